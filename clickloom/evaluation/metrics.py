@@ -15,14 +15,7 @@ from clickloom.functions import measures
 from clickloom.functions.literals import double
 from clickloom.operators.counts import summarise
 from clickloom.operators.joins import broadcast_if_small, skew_join
-from clickloom.operators.ranking import (
-    SLICE,
-    cut_into_slices,
-    over,
-    running_totals,
-    sort_into_slices,
-    sum_before,
-)
+from clickloom.operators.ranking import SLICE, cut_into_slices, over, running_totals, sum_before
 from clickloom.sources.storage import materialize
 
 Groups = Sequence[str]
@@ -182,7 +175,7 @@ def average_precision(scored: DataFrame, groups: Groups) -> DataFrame:
 def calibration(scored: DataFrame, groups: Groups) -> DataFrame:
     """Predicted beside observed click rates in each tenth of the scores; ties stay together."""
     counts = summarise(scored, [*groups, "score"], "count(*) AS size", "sum(label) AS clicks")
-    ranked = running_totals(sort_into_slices(counts, [*groups, "score"]), groups, ["score"], ["size"])
+    ranked = running_totals(counts, groups, ["score"], ["size"])
     return summarise(
         ranked.selectExpr("*", "int(10 * size_before div size_total) AS decile"),
         [*groups, "decile"],
@@ -227,7 +220,7 @@ def score_summary(scores: DataFrame, groups: Groups = ()) -> DataFrame:
 
 def _at_each_threshold(scored: DataFrame, groups: Groups) -> DataFrame:
     """Per distinct score, the clicks and the non-clicks that score at least as high."""
-    sliced = sort_into_slices(score_counts(scored, groups), [*groups, "score DESC"])
-    return running_totals(sliced, groups, ["score DESC"], ["positives", "negatives"]).selectExpr(
+    counts = score_counts(scored, groups)
+    return running_totals(counts, groups, ["score DESC"], ["positives", "negatives"]).selectExpr(
         "*", "positives_before + positives AS true_pos", "negatives_before + negatives AS false_pos"
     )

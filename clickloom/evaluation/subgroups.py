@@ -32,8 +32,7 @@ def weakest(
     listed: int = LISTED_SUBGROUPS,
 ) -> DataFrame:
     """Each model's subgroups with the lowest area under the ROC curve, over all the features."""
-    values = {name: fill_unknown(name) for name in features}
-    members = cells(scored, values, "category", *models, "score", "label")
+    members = cells(scored, map(fill_unknown, features), "category", *models, "score", "label")
     measured = (
         quality(members, [*models, "position", "category"])
         .where(f"row_count >= {min_rows} AND auc IS NOT NULL")

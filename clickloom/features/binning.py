@@ -1,84 +1,89 @@
 """Cutting numeric features into bins.
 
-Edges are tables with one row per feature: ``feature`` and the rising array ``edges``. Bin j covers
-(edge j, edge j + 1], and bin 0 also holds its lower edge. Spark's own bucketizers close bins on
-the left instead.
+Bin j covers (edge j, edge j + 1], and bin 0 also holds its lower edge. Spark's own bucketizers
+close bins on the left instead. A feature that cannot be cut has no entry among the edges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clickloom.functions.cleaning import finite
-from clickloom.functions.literals import double
-from clickloom.operators.counts import finite_values, summarise
-from clickloom.operators.ranking import exact_quantiles
+from clickloom.functions.cleaning import is_finite
+from clickloom.functions.literals import array, double
+from clickloom.operators.counts import finite_values, numeric_cells, per_feature
+from clickloom.operators.selection import exact_quantiles
+
+Edges = dict[str, list[float]]
 
 BINS = 10
 
 # The share of its range by which an equal-width grid is widened to take in its smallest value.
-MARGIN = double(0.001)
+MARGIN = 0.001
 
 
-def equal_frequency_edges(sorted_counts: DataFrame, bins: int = BINS) -> DataFrame:
-    """The distinct exact quantiles. A feature with a single value has no bins."""
-    quantiles = exact_quantiles(finite_values(sorted_counts), ["feature"], range(bins + 1), bins)
-    return distinct_edges(quantiles)
+def equal_frequency_edges(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> Edges:
+    """The distinct exact quantiles of each feature."""
+    return distinct_edges(exact_quantiles(rows, {f: f for f in features}, range(bins + 1), bins))
 
 
-def distinct_edges(quantiles: DataFrame) -> DataFrame:
-    edges = quantiles.selectExpr("feature", "array_distinct(quantiles) AS edges")
-    return edges.where("array_size(edges) > 1")
+def distinct_edges(quantiles: Mapping[str, Sequence[float]]) -> Edges:
+    return {name: sorted(set(edges)) for name, edges in quantiles.items() if len(set(edges)) > 1}
 
 
-def value_ranges(values: DataFrame) -> DataFrame:
-    """``feature, low, high`` for each feature that has a finite value."""
-    return summarise(finite_values(values), ["feature"], "min(value) AS low", "max(value) AS high")
+def value_ranges(rows: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """The smallest and largest finite value of each feature that has one."""
+    values = finite_values(numeric_cells(rows, features))
+    ranges = per_feature(values, features, "min(value)", "max(value)")
+    return {name: (low, high) for name, low, high in ranges.collect()}
 
 
-def equal_width_edges(values: DataFrame, bins: int = BINS) -> DataFrame:
-    """An even grid over each feature's range. A constant gets a narrow grid around its value."""
-    edge = f"""CASE WHEN pad > 0 AND 2 * j = {bins} THEN high
-                    WHEN j = {bins} THEN high + pad
-                    WHEN j = 0 THEN low - pad - {MARGIN} * (high - low)
-                    ELSE low - pad + j * (((high + pad) - (low - pad)) / {bins}) END"""
-    return (
-        value_ranges(values)
-        .selectExpr("*", f"if(low < high, 0, {MARGIN} * if(low = 0, 1, abs(low))) AS pad")
-        .selectExpr("feature", f"transform(sequence(0, {bins}), j -> {edge}) AS edges")
-    )
+def equal_width_edges(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> Edges:
+    """An even grid over each feature's range. A constant lies amid a narrow grid of its own."""
 
+    def grid(low: float, high: float) -> list[float]:
+        if low == high:
+            return [low + MARGIN * (abs(low) or 1) * (2 * j - bins) / bins for j in range(bins + 1)]
+        width = (high - low) / bins
+        return [low - MARGIN * (high - low), *(low + j * width for j in range(1, bins)), high]
 
-def bin_counts(values: DataFrame, edges: DataFrame, bins: int = BINS) -> DataFrame:
-    """The rows and clicks of each non-empty bin, from ``numeric_counts`` or ``numeric_cells``."""
-    passed = " + ".join(["0", *(f"int((value > get(edges, {j})) IS TRUE)" for j in range(1, bins))])
-    binned = finite_values(values).join(F.broadcast(edges), "feature")
-    return summarise(
-        binned.selectExpr("*", f"{passed} AS bin_no"),
-        ["feature", "bin_no"],
-        "min(edges[bin_no]) AS lower_edge",
-        "min(edges[bin_no + 1]) AS upper_edge",
-        "sum(row_count) AS total",
-        "sum(click_count) AS bad",
-    )
+    return {name: grid(*ends) for name, ends in value_ranges(rows, features).items()}
 
 
-def assign_bins(rows: DataFrame, features: Sequence[str], edges: DataFrame) -> DataFrame:
+def bin_counts(rows: DataFrame, features: Sequence[str], edges: Edges) -> DataFrame:
+    """The edges, rows (``total``) and clicks (``bad``) of each non-empty bin."""
+    longest = max(map(len, edges.values()), default=2)
+    padded = ((edges.get(name, []) + [math.inf] * longest)[:longest] for name in features)
+    own_edges = f"{array(array(map(double, feature_edges)) for feature_edges in padded)}[position]"
+    binned = (
+        finite_values(numeric_cells(rows, features))
+        .selectExpr("*", f"{own_edges} AS edges")
+        .selectExpr("*", f"{_bin_of('value', [f'edges[{j}]' for j in range(longest)])} AS bin_no")
+    )
+    return per_feature(
+        binned,
+        features,
+        f"{own_edges}[bin_no] AS lower_edge",
+        f"{own_edges}[bin_no + 1] AS upper_edge",
+        "count(*) AS total",
+        "sum(label) AS bad",
+        by=["bin_no"],
+    ).where(f"lower_edge < {double(math.inf)}")
+
+
+def assign_bins(rows: DataFrame, features: Sequence[str], edges: Edges) -> DataFrame:
     """Replace each feature by its bin number, or by null where it has no finite value or no bins.
 
     Values beyond the fitted range fall into the outer bins.
     """
-    fitted = dict(edges.select("feature", "edges").collect())
+    numbers = dict.fromkeys(features, "int(NULL)") | {
+        name: f"if({is_finite(name)}, {_bin_of(name, list(map(double, own)))}, NULL)"
+        for name, own in edges.items()
+    }
+    return rows.selectExpr(*(f"{numbers.get(name, name)} AS {name}" for name in rows.columns))
 
-    def bin_of(name: str) -> str:
-        if name not in fitted:
-            return "int(NULL)"
-        passed = " + ".join(["0", *(f"int({name} > {double(e)})" for e in fitted[name][1:-1])])
-        return f"if({finite(name)} IS NULL, NULL, {passed})"
 
-    return rows.selectExpr(
-        *(f"{bin_of(name)} AS {name}" if name in features else name for name in rows.columns)
-    )
+def _bin_of(value: str, edges: Sequence[str]) -> str:
+    return " + ".join(["0", *(f"int({value} > {edge})" for edge in edges[1:-1])])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ from clickloom.functions.literals import array
 from clickloom.layout import IMPRESSIONS, UNKNOWN, UNKNOWN_CODE, Layout
 from clickloom.operators.concurrency import together
 from clickloom.operators.counts import filled_category_counts, summarise
-from clickloom.operators.joins import LookupTable, broadcast_budget, found
+from clickloom.operators.joins import broadcast_budget
+from clickloom.operators.lookup import LookupTable, found
 from clickloom.sources import outputs, storage
 from clickloom.sources.tables import small_table
 
@@ -51,7 +53,10 @@ class CodeBook:
     def __init__(self, vocabulary: DataFrame):
         self.table = LookupTable(vocabulary, "code")
         self.entries = self.table.entries
-        self.unknown_codes = dict(self.entries.where(IS_UNKNOWN).select("feature", "code").collect())
+
+    @cached_property
+    def unknown_codes(self) -> dict[str, float]:
+        return dict(self.entries.where(IS_UNKNOWN).select("feature", "code").collect())
 
     def code_of(self, feature: str) -> str:
         """The feature's code, for rows that went through ``table.attach``."""

@@ -12,8 +12,7 @@ from clickloom.features.scaling import fit_scalings, scaling_table
 from clickloom.features.target_encoding import SMOOTHING, FoldedEncoder, encoding_table
 from clickloom.layout import IMPRESSIONS
 from clickloom.operators.concurrency import together
-from clickloom.operators.counts import filled_category_counts, numeric_counts
-from clickloom.operators.ranking import sort_values
+from clickloom.operators.counts import filled_category_counts
 from clickloom.operators.sampling import Holdout
 from clickloom.sources.outputs import publish_table
 from clickloom.sources.storage import materialize, scratch_folder
@@ -97,11 +96,8 @@ def vocabulary_refresh(spark: SparkSession, data_dir: str, artifact: str = "netw
 
 def equal_frequency_binning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every number by its decile bin."""
-    edges = binning.equal_frequency_edges(
-        sort_values(numeric_counts(_labelled(spark, data_dir), NUMERIC))
-    )
-    rows = read_table(spark, data_dir, "impressions").select(ROW_ID, "label", *NUMERIC)
-    return binning.assign_bins(rows, NUMERIC, edges)
+    rows = _labelled(spark, data_dir).select(ROW_ID, "label", *NUMERIC)
+    return binning.assign_bins(rows, NUMERIC, binning.equal_frequency_edges(rows, NUMERIC))
 
 
 def target_encoding_table(
@@ -114,7 +110,8 @@ def target_encoding_table(
 
 def target_encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace categories by click rates in both tables, with no row seeing its own label."""
-    train = _labelled(spark, data_dir).selectExpr("'train' origin", ROW_ID, "label", *CATEGORICAL)
+    labelled = _labelled(spark, data_dir, spread=True)
+    train = labelled.selectExpr("'train' AS origin", ROW_ID, "label", *CATEGORICAL)
     test = _unlabelled(spark, data_dir).selectExpr("'test'", ROW_ID, "int(NULL)", *CATEGORICAL)
     return FoldedEncoder(train, CATEGORICAL, ROW_ID).transform(train.union(test), "origin = 'train'")
 
@@ -160,16 +157,16 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.with_balanced_weights(_labels(spark, data_dir))
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "impressions", spread=True)
+def _labelled(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "impressions", spread)
 
 
 def _unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "unlabelled_impressions", spread=True)
+    return read_table(spark, data_dir, "unlabelled_impressions")
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "impressions").select(ROW_ID, "label")
+    return _labelled(spark, data_dir).select(ROW_ID, "label")
 
 
 def _category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickloom.functions.cleaning import finite, log_scale
-from clickloom.functions.literals import double
-from clickloom.operators.counts import finite_values, numeric_counts, summarise
-from clickloom.operators.ranking import exact_quantiles, sort_values
+from clickloom.functions.literals import double, double_at
+from clickloom.operators.counts import numeric_cells, per_feature
+from clickloom.operators.selection import exact_quantiles
 
 # The least scale, which keeps a constant feature from dividing by zero.
 SCALE_FLOOR = 1e-9
@@ -34,32 +33,23 @@ class Scaling:
 
 
 def scaling_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``feature, median, mean, scale, population_scale``, from one scan of the rows.
+    """``feature, median, mean, scale, population_scale``.
 
-    Moments are taken around the transformed median. Filled values then add nothing to the sums,
-    the sums lose no precision, and a constant feature has a deviation of exactly 0.
+    Moments are taken around the transformed median, so a constant feature has exactly its own
+    value as mean and exactly 0 as deviation. Any rounding left there would be blown up by the
+    scale floor.
     """
-    counts = sort_values(numeric_counts(rows, features))
-    medians = exact_quantiles(finite_values(counts), ["feature"], [1], 2).selectExpr(
-        "feature", "quantiles[0] AS median", f"{log_scale('quantiles[0]')} AS centre"
-    )
-    filled = f"coalesce({finite('value')}, median)"
-    gaps = counts.join(F.broadcast(medians), "feature", "left").selectExpr(
-        "*", f"{log_scale(filled)} - centre AS gap"
-    )
-    sums = summarise(
-        gaps,
-        ["feature", "median", "centre"],
-        "sum(row_count) AS n",
-        "sum(row_count * gap) AS total",
-        "sum(row_count * gap * gap) AS squares",
-    ).selectExpr("*", "squares - try_divide(total * total, n) AS scatter")
-    return sums.selectExpr(
-        "feature",
-        "median",
-        "centre + try_divide(total, n) AS mean",
-        f"greatest(sqrt(try_divide(scatter, n - 1)), {double(SCALE_FLOOR)}) AS scale",
-        "if(scatter = 0, 1, sqrt(try_divide(scatter, n))) AS population_scale",
+    medians = exact_quantiles(rows, {name: name for name in features}, [1], 2)
+    median = double_at([medians.get(name, [None])[0] for name in features], "position")
+    centre, logged = log_scale(median), log_scale(f"coalesce({finite('value')}, {median})")
+    gap = f"if(row_count > 0 AND {median} IS NOT NULL, {logged} - {centre}, NULL)"
+    return per_feature(
+        numeric_cells(rows, features).selectExpr("position", f"{gap} AS gap"),
+        features,
+        f"{median} AS median",
+        f"{centre} + avg(gap) AS mean",
+        f"greatest(stddev_samp(gap), {double(SCALE_FLOOR)}) AS scale",
+        "if(stddev_pop(gap) = 0, 1, stddev_pop(gap)) AS population_scale",
     )
 
 

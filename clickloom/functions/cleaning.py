@@ -18,9 +18,13 @@ NUMBER_PATTERN = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 LOG_FLOOR = -0.999
 
 
+def is_finite(number: str) -> str:
+    """False for NaN too, which Spark orders above infinity."""
+    return f"(abs({number}) < double('inf'))"
+
+
 def finite(number: str) -> str:
-    """The number, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return f"if(abs({number}) < double('inf'), {number}, NULL)"
+    return f"if({is_finite(number)}, {number}, NULL)"
 
 
 def nan_as_null(number: str) -> str:

@@ -9,8 +9,13 @@ def double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def number(value: float) -> str:
+    return f"{value}L" if isinstance(value, int) else double(value)
+
+
 def text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. '$' is escaped too, since Spark substitutes ${...} in SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def array(expressions: Iterable[str]) -> str:
@@ -20,3 +25,17 @@ def array(expressions: Iterable[str]) -> str:
 def name_at(names: Iterable[str], position: str) -> str:
     """The name that a 0-based position stands for, or null for a null position."""
     return f"get({array(map(text, names))}, {position})"
+
+
+def double_at(values: Iterable[float | None], position: str) -> str:
+    return f"get({array(map(double, values))}, {position})"
+
+
+def unfused(expression: str) -> str:
+    """The same value, but its projection stays out of whole-stage code generation.
+
+    Fused, a projection of dozens of features becomes one method that is too long for the JVM to
+    compile, and runs several times slower. Spark leaves out projections that hold a lambda and
+    generates many short methods for them instead.
+    """
+    return f"transform(array({expression}), same -> same)[0]"

@@ -19,6 +19,9 @@ from clickloom.sources.tables import small_table
 MANIFEST = "model.json"
 PREPROCESSOR = "preprocessor.json"
 
+# In an iteration over fewer rows than this, a task costs more to schedule than to run.
+MIN_TASK_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class ClickModel(ABC):
@@ -113,3 +116,8 @@ def require_both_labels(total: int, clicks: int) -> None:
         raise FaultyInputError(
             f"training needs clicks and non-clicks, but {clicks} of {total} rows are clicks"
         )
+
+
+def in_worthwhile_tasks(examples: DataFrame, row_count: int) -> DataFrame:
+    """Merge the partitions of a small table before an estimator passes over it many times."""
+    return examples.coalesce(max(2, row_count // MIN_TASK_ROWS))

@@ -17,8 +17,8 @@ from clickloom.features.preprocessor import ORDINAL, CodeBook, Preprocessor
 from clickloom.functions.literals import array, double, text
 from clickloom.functions.measures import sigmoid
 from clickloom.layout import UNKNOWN_CODE
-from clickloom.models.base import ClickModel, require_both_labels
-from clickloom.operators.counts import filled_category_counts
+from clickloom.models.base import ClickModel, in_worthwhile_tasks, require_both_labels
+from clickloom.operators.counts import cells, filled_category_counts, label_totals, per_feature
 from clickloom.operators.ranking import number_rows
 from clickloom.operators.sampling import FIT, subset
 from clickloom.sources.storage import materialize
@@ -68,14 +68,14 @@ class Equation:
 
         ``inputs`` is read more than once, so it should be stored.
         """
-        moments = (
-            f"array(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 1))"
-            for x in (f"coalesce({name}, 0)" for name in standardised)
-        )
-        total, clicks, *scales = inputs.selectExpr("count(*)", "count_if(label = 1)", *moments).head()
+        total, clicks = label_totals(inputs)
         require_both_labels(total, clicks)
         terms = dict.fromkeys(names, Term())
-        terms |= {name: Term(*scale) for name, scale in zip(standardised, scales)}
+        if standardised:
+            values = cells(inputs, (f"double(coalesce({name}, 0))" for name in standardised), "x")
+            spread = "if(min(x) < max(x), stddev_pop(x), 1)"
+            scales = per_feature(values, standardised, "avg(x)", spread).collect()
+            terms |= {name: Term(*scale) for name, *scale in scales}
         vector = array(term.standardise(name) for name, term in terms.items())
         examples = inputs.select(
             "label",
@@ -90,7 +90,7 @@ class Equation:
             standardization=False,
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
-        ).fit(examples)
+        ).fit(in_worthwhile_tasks(examples, total))
         return cls(
             {
                 name: replace(term, coefficient=float(coefficient))

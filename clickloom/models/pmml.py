@@ -92,7 +92,7 @@ def from_pmml(content: bytes, preprocessor: Preprocessor) -> LogisticModel:
         raise ArtifactError("the PMML document holds no logistic regression")
     derived = {field.get("name"): field[0] for field in regression.iterfind(".//{*}DerivedField")}
     names = {name.lower(): name for name in preprocessor.layout.features}
-    codes = []
+    codes: dict[str, list[list[float]]] = {}
 
     def trace(field: str) -> tuple[str, Term]:
         return unwrap(derived[field]) if field in derived else (names.get(field.lower()), Term())
@@ -102,10 +102,11 @@ def from_pmml(content: bytes, preprocessor: Preprocessor) -> LogisticModel:
         if kind == "FieldRef":
             return trace(node.get("field"))
         if kind == "MapValues" and float(node.get("defaultValue", "nan")) == UNKNOWN_CODE:
-            name, term = trace(node.find("{*}FieldColumnPair").get("field"))
-            rows = node.iterfind(".//{*}row")
-            codes.extend((name, float(given.text), float(taken.text)) for given, taken in rows)
-            return name, term
+            pair = node.find("{*}FieldColumnPair")
+            name, term = trace(pair.get("field"))
+            if name in preprocessor.layout.categorical and term == Term():
+                codes[name] = _inline_rows(node, pair.get("column"), node.get("outputColumn"))
+                return name, term
         if kind in ("-", "/"):
             (name, term), operand = unwrap(node[0]), float(node[1].text)
             if kind == "-":
@@ -120,14 +121,22 @@ def from_pmml(content: bytes, preprocessor: Preprocessor) -> LogisticModel:
         terms[name] = replace(term, coefficient=float(predictor.get("coefficient")))
     if set(terms) != set(names.values()):
         raise ArtifactError(f"the PMML predictors are not exactly {list(names.values())}")
+    if unmapped := set(preprocessor.layout.categorical) - set(codes):
+        raise ArtifactError(f"the PMML document has no code table for {sorted(unmapped)}")
+    records = [(name, *row) for name, rows in codes.items() for row in rows]
     spark = preprocessor.codes.entries.sparkSession
     return LogisticModel(
         preprocessor,
-        recoding=small_table(spark, codes, SCHEMAS["linear_codes"]),
+        recoding=small_table(spark, records, SCHEMAS["linear_codes"]),
         equation=Equation(terms, float(clicks.get("intercept"))),
     )
 
 
+def _inline_rows(table: ElementTree.Element, *columns: str) -> list[list[float]]:
+    tags = ["{*}" + column.rpartition(":")[2] for column in columns]
+    return [[float(row.findtext(tag)) for tag in tags] for row in table.iterfind(".//{*}row")]
+
+
 def _tag(tag: str, *children, value_of: float | None = None, **attributes) -> ElementTree.Element:
     element = ElementTree.Element(tag, {key: str(value) for key, value in attributes.items()})
     element.extend(children)

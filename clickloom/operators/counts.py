@@ -1,13 +1,17 @@
-"""Many feature columns as one long table, so that one scan and one shuffle serve all of them."""
+"""Many feature columns as one long table, so that one scan and one shuffle serve all of them.
+
+A feature travels as its 0-based ``position`` in the list given, which is cheaper to group by than
+its name, and gets its name back once the rows have been aggregated.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.cleaning import fill_unknown, nan_as_null
+from clickloom.functions.cleaning import fill_unknown, is_finite, nan_as_null
 from clickloom.functions.literals import array, name_at, text
 from clickloom.layout import UNKNOWN
 
@@ -17,11 +21,17 @@ def summarise(rows: DataFrame, groups: Sequence[str], *aggregates: str) -> DataF
     return rows.groupBy(*groups).agg(*map(F.expr, aggregates))
 
 
-def cells(rows: DataFrame, values: Mapping[str, str], name: str, *keep: str) -> DataFrame:
-    """One row per input row and feature: ``position``, ``feature`` and its value as ``name``."""
-    return rows.selectExpr(
-        *keep, f"posexplode({array(values.values())}) AS (position, {name})"
-    ).selectExpr("*", f"{name_at(values, 'position')} AS feature")
+def cells(rows: DataFrame, values: Iterable[str], name: str, *keep: str) -> DataFrame:
+    """One row per input row and value: ``keep``, ``position`` and the value as ``name``."""
+    return rows.selectExpr(*keep, f"posexplode({array(values)}) AS (position, {name})")
+
+
+def per_feature(
+    long_rows: DataFrame, features: Iterable[str], *aggregates: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate cells by ``feature`` and the columns ``by``."""
+    totals = summarise(long_rows, ["position", *by], *aggregates)
+    return totals.selectExpr(f"{name_at(features, 'position')} AS feature", "* EXCEPT (position)")
 
 
 def column_pairs(rows: DataFrame, levels: str) -> DataFrame:
@@ -38,34 +48,35 @@ def column_pairs(rows: DataFrame, levels: str) -> DataFrame:
 
 
 def numeric_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The columns of ``numeric_counts`` without the shuffle, for jobs that only need to bin."""
-    values = {name: nan_as_null(name) for name in features}
-    return cells(rows, values, "value", "1L AS row_count", "bigint(label) AS click_count")
+    """``position, value, row_count, label`` for every numeric cell, with NaN as null.
 
+    Every feature also gets a null cell whose ``row_count`` is 0 instead of 1, so that summaries
+    list every feature even for an empty table.
+    """
+    values = [nan_as_null(f"double({name})") for name in features]
+    return _cells_with_placeholders(rows, values, "value", "double(NULL)")
 
-def numeric_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``feature, value, row_count, click_count`` for every distinct number; NaN counts as null.
 
-    Every feature has a row for null, with a count of 0 if need be, so that summaries of these
-    counts list every feature even for an empty table.
-    """
-    values = {name: nan_as_null(f"double({name})") for name in features}
-    return _count(rows, values, "value", always="double(NULL)")
+def finite_values(values: DataFrame) -> DataFrame:
+    return values.where(is_finite("value"))
 
 
-def finite_values(counts: DataFrame) -> DataFrame:
-    return counts.where("abs(value) < double('inf')")
+def numeric_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``feature, value, row_count, click_count``; every feature has a row for null."""
+    return _count(numeric_cells(rows, features), features, "value")
 
 
 def category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """``feature, category, row_count, click_count``; every feature has a row for null."""
-    return _count(rows, {name: name for name in features}, "category", always="string(NULL)")
+    categories = _cells_with_placeholders(rows, features, "category", "string(NULL)")
+    return _count(categories, features, "category")
 
 
 def filled_category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """``category_counts`` with null counted as 'UNK'; every feature has a row for 'UNK'."""
-    values = {name: fill_unknown(name) for name in features}
-    return _count(rows, values, "category", always=text(UNKNOWN))
+    categories = _cells_with_placeholders(rows, features, "category", text(UNKNOWN))
+    filled = categories.withColumn("category", F.expr(fill_unknown("category")))
+    return _count(filled, features, "category")
 
 
 def label_totals(rows: DataFrame) -> tuple[int, int]:
@@ -73,15 +84,16 @@ def label_totals(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.selectExpr("count(*)", "count_if(label = 1)").collect()[0])
 
 
-def _count(rows: DataFrame, values: Mapping[str, str], name: str, always: str) -> DataFrame:
+def _cells_with_placeholders(
+    rows: DataFrame, values: Sequence[str], name: str, placeholder: str
+) -> DataFrame:
     label = "label" if "label" in rows.columns else "0 AS label"
-    observed = cells(rows, values, name, "1 AS weight", label).drop("feature")
     placeholders = rows.sparkSession.range(len(values), numPartitions=1).selectExpr(
-        "0 AS weight", "0 AS label", "int(id) AS position", f"{always} AS {name}"
+        "0", "0", "int(id)", placeholder
     )
-    return summarise(
-        observed.unionByName(placeholders),
-        ["position", name],
-        "sum(weight) AS row_count",
-        "sum(label) AS click_count",
-    ).selectExpr(f"{name_at(values, 'position')} AS feature", name, "row_count", "click_count")
+    return cells(rows, values, name, "1 AS row_count", label).union(placeholders)
+
+
+def _count(long_rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    totals = ("sum(row_count) AS row_count", "sum(label) AS click_count")
+    return per_feature(long_rows, features, *totals, by=[name])

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from clickloom.functions.literals import array, text
 from clickloom.operators.counts import summarise
 from clickloom.sources.storage import materialize
 
@@ -28,7 +25,7 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 def is_small(table: DataFrame) -> bool:
     """Whether the table, as measured, is within the budget for holding it in one place."""
-    size = table.selectExpr(f"coalesce(sum({_row_bytes(table.schema)}), 0)").collect()[0][0]
+    size = table.selectExpr(f"coalesce(sum({row_bytes(table.schema)}), 0)").collect()[0][0]
     return size <= broadcast_budget(table.sparkSession)
 
 
@@ -62,72 +59,7 @@ def skew_join(
     return rows.selectExpr("*", f"{salt} AS salt").join(repeated, [key, "salt"]).drop("salt")
 
 
-def found(feature: str) -> str:
-    """The column in which ``LookupTable.attach`` leaves a feature's value."""
-    return f"_found_{feature}"
-
-
-class LookupTable:
-    """A value per feature and category, to be looked up for many columns of a row at once.
-
-    The table is stored and measured. Features are broadcast, smallest first, as long as they fit
-    the budget together. The cells of all the others go through one skew-proof shuffle join, so
-    the wide rows are shuffled at most once, however many large features there are.
-    """
-
-    def __init__(self, entries: DataFrame, value: str):
-        """``entries`` has ``feature``, ``category`` and the column ``value``."""
-        self.entries = materialize(entries)
-        self._pairs = self.entries.selectExpr(
-            "feature", "concat(feature, ':', category) AS lookup_key", f"{value} AS lookup_value"
-        )
-        sizes = summarise(self._pairs, ["feature"], f"sum({_row_bytes(self._pairs.schema)})")
-        self.sizes: dict[str, int] = dict(sizes.collect())
-
-    def attach(self, rows: DataFrame, keys: Mapping[str, str], row_id: Sequence[str]) -> DataFrame:
-        """Add ``found(feature)`` for each feature and key expression; null if there is no entry.
-
-        The non-null columns ``row_id`` must identify a row.
-        """
-        budget = broadcast_budget(rows.sparkSession)
-        small, large = {}, {}
-        for feature in sorted(keys, key=lambda name: self.sizes.get(name, 0)):
-            budget -= self.sizes.get(feature, 0)
-            side = small if budget >= 0 else large
-            side[feature] = f"concat({text(feature + ':')}, {keys[feature]})"
-        if large:
-            rows = self._attach_by_shuffle(rows, large, list(row_id))
-        return self._attach_by_broadcast(rows, small) if small else rows
-
-    def _pairs_of(self, features: Mapping[str, str]) -> DataFrame:
-        return self._pairs.where(f"feature IN ({', '.join(map(text, features))})").drop("feature")
-
-    def _attach_by_broadcast(self, rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-        # All the joins probe the same relation, which Spark builds and ships once.
-        pairs = F.broadcast(self._pairs_of(keys))
-        for name, key in keys.items():
-            entries = pairs.toDF(f"_key_{name}", found(name))
-            rows = rows.join(entries, F.expr(f"_key_{name} = {key}"), "left")
-        return rows.drop(*(f"_key_{name}" for name in keys))
-
-    def _attach_by_shuffle(
-        self, rows: DataFrame, keys: Mapping[str, str], row_id: list[str]
-    ) -> DataFrame:
-        wanted = rows.selectExpr(
-            *row_id, f"posexplode({array(keys.values())}) AS (position, lookup_key)"
-        ).where("lookup_key IS NOT NULL")
-        matches = summarise(
-            skew_join(wanted, self._pairs_of(keys).hint("merge"), "lookup_key"),
-            row_id,
-            *(
-                f"any_value(if(position = {position}, lookup_value, NULL), true) AS {found(name)}"
-                for position, name in enumerate(keys)
-            ),
-        )
-        return rows.join(matches.hint("merge"), row_id, "left")
-
-
-def _row_bytes(schema: StructType) -> str:
+def row_bytes(schema: StructType) -> str:
     """The memory that a row takes in a hash table, with 32 bytes for the table's own slot."""
     return " + ".join(["32L", *(_field_bytes(field.name, field.dataType) for field in schema)])
 

@@ -1,4 +1,4 @@
-"""Ranks, running totals and exact quantiles within groups of any size.
+"""Ranks and running totals within groups of any size.
 
 A window over a group runs in one task. Here the rows are instead cut into consecutive slices of
 about equal size by a range shuffle, so a large group is spread over many slices. Each slice is
@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.literals import array
 from clickloom.operators.counts import summarise
 from clickloom.sources.storage import materialize
 
@@ -49,61 +48,31 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``slice_no``, which never falls along ``order`` (entries such as "score DESC").
 
     Equal keys share a slice, so aggregate them first. The cuts come from a sample and differ
-    between evaluations: a plan may read the result only once. Otherwise use ``sort_into_slices``.
+    between evaluations: a plan that reads the result twice has to store it first.
     """
     return rows.repartitionByRange(*_sort_keys(order)).withColumn(SLICE, F.spark_partition_id())
 
 
-def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``cut_into_slices``, stored so that every reader sees the same cuts."""
-    return materialize(cut_into_slices(rows, order))
-
-
-def sort_values(counts: DataFrame) -> DataFrame:
-    """Numeric counts, sliced by feature and value as ``exact_quantiles`` needs them."""
-    return sort_into_slices(counts, ["feature", "value"])
-
-
 def running_totals(
-    sliced: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
     """Add each weight's sum over the group's earlier rows (``_before``) and all (``_total``).
 
-    ``sliced`` comes from ``sort_into_slices`` by the groups and then ``order``.
+    Only groups that reach across a cut need a shift, so the table that is broadcast grows with the
+    number of slices and not with the number of groups.
     """
-    return _accumulate(_with_offsets(sliced, groups, weights), groups, order, weights)
-
-
-def exact_quantiles(
-    sliced: DataFrame, groups: Sequence[str], steps: Sequence[int], out_of: int
-) -> DataFrame:
-    """Per group, ``value_count`` and ``quantiles``: one for each fraction step / out_of.
-
-    ``sliced`` holds non-null numbers as ``value``, weighted by ``row_count`` and sliced by value.
-    Quantile p lies at position p * (n - 1) of the sorted values, interpolated linearly. Positions
-    are worked out on integers, and only the slices that hold one of them are sorted.
-    """
-    scaled = [f"({step} * (row_count_total - 1))" for step in steps]
-    below = [f"{position} div {out_of}" for position in scaled]
-    above = [f"({position} + {out_of - 1}) div {out_of}" for position in scaled]
-    holds_a_position = " OR ".join(
-        f"(row_count_offset <= {high} AND {low} < row_count_offset + row_count_here)"
-        for low, high in zip(below, above)
+    # Stored, so that both readers below see the same cuts.
+    sliced, place = materialize(cut_into_slices(rows, [*groups, *order])), [*groups, SLICE]
+    shifts = summarise(sliced, place, *(f"sum({w}) AS {w}" for w in weights)).selectExpr(
+        *place,
+        f"count(*) {over(groups)} AS slices",
+        *(f"{sum_before(w, groups, [SLICE])} AS {w}_shift" for w in weights),
+        *(f"sum({w}) {over(groups)} AS {w}_overall" for w in weights),
     )
-    needed = _with_offsets(sliced.where("row_count > 0"), groups, ["row_count"]).where(
-        f"row_count_offset IS NULL OR {holds_a_position}"
-    )
-
-    def interpolate(position: str, low: str, high: str) -> str:
-        lower, upper = (f"max(if(row_count_before <= {at}, value, NULL))" for at in (low, high))
-        fraction = f"(max({position} % {out_of}) / {out_of})"
-        return f"least({lower} + ({upper} - {lower}) * {fraction}, {upper})"
-
-    return summarise(
-        _accumulate(needed, groups, ["value"], ["row_count"]),
-        groups,
-        "max(row_count_total) AS value_count",
-        f"{array(map(interpolate, scaled, below, above))} AS quantiles",
+    return sliced.join(F.broadcast(shifts.where("slices > 1")), place, "left").selectExpr(
+        *rows.columns,
+        *(f"coalesce({w}_shift, 0) + {sum_before(w, place, order)} AS {w}_before" for w in weights),
+        *(f"coalesce({w}_overall, sum({w}) {over(place)}) AS {w}_total" for w in weights),
     )
 
 
@@ -131,32 +100,3 @@ def _sort_keys(order: Sequence[str]) -> list[Column]:
         F.expr(key.removesuffix(" DESC")).desc() if key.endswith(" DESC") else F.expr(key)
         for key in order
     ]
-
-
-def _with_offsets(sliced: DataFrame, groups: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Join each row to its group's weight in earlier slices, in its own slice and overall.
-
-    Only groups that reach across a cut need this, so the broadcast table grows with the number of
-    slices and not with the number of groups. The others get nulls.
-    """
-    place = [*groups, SLICE]
-    totals = summarise(sliced, place, *(f"sum({weight}) AS {weight}_here" for weight in weights))
-    offsets = totals.selectExpr(
-        "*",
-        f"count(*) {over(groups)} AS slices",
-        *(f"{sum_before(f'{w}_here', groups, [SLICE])} AS {w}_offset" for w in weights),
-        *(f"sum({w}_here) {over(groups)} AS {w}_total" for w in weights),
-    )
-    return sliced.join(F.broadcast(offsets.where("slices > 1").drop("slices")), place, "left")
-
-
-def _accumulate(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]
-) -> DataFrame:
-    place = [*groups, SLICE]
-    helpers = {f"{weight}_{part}" for weight in weights for part in ("here", "offset", "total")}
-    return rows.selectExpr(
-        *(name for name in rows.columns if name not in helpers),
-        *(f"coalesce({w}_offset, 0) + {sum_before(w, place, order)} {w}_before" for w in weights),
-        *(f"coalesce({w}_total, sum({w}) {over(place)}) AS {w}_total" for w in weights),
-    )

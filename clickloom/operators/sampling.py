@@ -7,23 +7,20 @@ file layout and after every task retry, and they shuffle no rows.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from clickloom.operators.counts import summarise
+from clickloom.functions.literals import number
 from clickloom.operators.ranking import number_rows, over
+from clickloom.operators.selection import Selected, select_ranks
 
 SEED = 42
 FIT, VALIDATION = "fit", "validation"
 
-# The largest cap for which each task's first rows are merged in one task.
-TOP_ROWS_LIMIT = 100_000
-
-# The bits by which a 64-bit key is shifted in each pass of the search for a cut-off.
-SEARCH_SHIFTS = (54, 42, 30, 18, 6, 0)
+# The largest cap whose rows are numbered in one task.
+SMALL_CAP = 100_000
 
 
 def random_key(row_id: str, *seeds: int) -> str:
@@ -33,12 +30,12 @@ def random_key(row_id: str, *seeds: int) -> str:
 
 def first_rows(rows: DataFrame, row_id: str, count: int) -> DataFrame:
     """The ``count`` rows with the smallest ids, numbered from 1 in ``row_no``."""
-    if count <= TOP_ROWS_LIMIT:
-        # The last id is found on the id column alone; the scan then skips most row groups.
-        last = rows.select(row_id).orderBy(row_id).limit(count).groupBy().max().collect()[0][0]
-        leading = rows.where("false" if last is None else f"{row_id} <= {last}L")
+    [last] = select_ranks(
+        rows, {row_id: row_id}, lambda sizes: {row_id: _last_rank(min(count, sizes[row_id]))}
+    ).values()
+    leading = rows.where(_up_to(row_id, last))
+    if count <= SMALL_CAP:
         return leading.selectExpr("*", f"bigint(row_number() {over([], [row_id])}) AS row_no")
-    leading = rows.where(_among_smallest(rows, row_id, "0", lambda sizes: {0: count}))
     numbered = number_rows(leading.selectExpr("*", "0 AS whole"), "whole", [row_id], "row_no")
     return numbered.selectExpr(*rows.columns, "row_no + 1 AS row_no")
 
@@ -68,12 +65,15 @@ class Holdout:
 
     def split(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add ``subset``: 'validation' for the rows held out and 'fit' for the rest."""
-        held_out = _among_smallest(
-            rows,
-            random_key(row_id, self.seed),
-            "label" if self.stratified else "0",
-            lambda sizes: _apportion(sizes, Fraction(str(self.share))),
-        )
+        key = random_key(row_id, self.seed)
+        strata = ("label = 0", "label = 1") if self.stratified else ("true",)
+
+        def last_ranks(sizes: dict[str, int]) -> dict[str, list[int]]:
+            quotas = _apportion(sizes, Fraction(str(self.share)))
+            return {stratum: _last_rank(quota) for stratum, quota in quotas.items()}
+
+        last = select_ranks(rows, {s: f"if({s}, {key}, NULL)" for s in strata}, last_ranks)
+        held_out = " OR ".join(f"({s} AND {_up_to(key, last[s])})" for s in strata)
         return rows.selectExpr("*", f"if({held_out}, '{VALIDATION}', '{FIT}') AS subset")
 
 
@@ -81,9 +81,11 @@ def subset(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(f"subset = '{name}'")
 
 
-def _apportion(sizes: dict[int, int], share: Fraction) -> dict[int, int]:
+def _apportion(sizes: dict[str, int], share: Fraction) -> dict[str, int]:
     """Divide ceil(share * n) among the strata by the largest remainder."""
     total = sum(sizes.values())
+    if not total:
+        return sizes
     wanted = math.ceil(share * total)
     quotas = {stratum: wanted * size // total for stratum, size in sizes.items()}
     by_remainder = sorted(sizes, key=lambda stratum: (-(wanted * sizes[stratum] % total), stratum))
@@ -92,38 +94,10 @@ def _apportion(sizes: dict[int, int], share: Fraction) -> dict[int, int]:
     return quotas
 
 
-def _among_smallest(rows: DataFrame, key: str, stratum: str, quotas_for) -> str:
-    """A condition that holds for the rows with the smallest keys, so many in each stratum.
+def _up_to(key: str, selected: Selected) -> str:
+    """Holds for the keys up to the one selected, and for none if no rank was asked for."""
+    return " OR ".join(f"{key} <= {number(last)}" for last in selected.at_rank.values()) or "false"
 
-    Nothing is sorted. A histogram of the keys' leading bits shows in which bucket a quota runs
-    out, and the next pass looks at further bits inside that bucket only. A pass collects at most
-    4,096 counts per stratum; two passes settle a million rows and four a trillion.
-    """
-    keyed = rows.selectExpr(f"{stratum} AS stratum", f"{key} AS key")
-    conditions, remaining, unsettled = [], None, ["true"]
-    for shift in SEARCH_SHIFTS:
-        buckets = keyed.where(" OR ".join(unsettled)).selectExpr(
-            "stratum", f"shiftright(key, {shift}) AS bucket"
-        )
-        histograms = defaultdict(list)
-        for name, bucket, size in sorted(summarise(buckets, buckets.columns, "count(*)").collect()):
-            histograms[name].append((bucket, size))
-        if remaining is None:
-            sizes = {name: sum(size for _, size in bars) for name, bars in histograms.items()}
-            remaining = quotas_for(sizes)
-        unsettled = []
-        for name, bars in histograms.items():
-            for bucket, size in bars:
-                if remaining[name] < size:
-                    break
-                remaining[name] -= size
-            else:
-                conditions.append(f"{stratum} = {name}")
-                continue
-            if remaining[name] and shift:
-                unsettled.append(f"(stratum = {name} AND shiftright(key, {shift}) = {bucket}L)")
-            else:
-                conditions.append(f"({stratum} = {name} AND {key} < {bucket << shift}L)")
-        if not unsettled:
-            break
-    return " OR ".join(conditions) or "false"
+
+def _last_rank(count: int) -> list[int]:
+    return [count - 1] if count > 0 else []

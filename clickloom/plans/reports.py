@@ -1,7 +1,7 @@
 """The two reports on raw training lines: feature analysis and the full data profile.
 
-Both cover every line. They parse the lines once, count the distinct values once, and derive most
-of their tables from those counts.
+Both cover every line. They parse the lines once into a typed table, store the value counts and
+correlations that several of their tables share, and write the tables side by side.
 """
 
 from __future__ import annotations
@@ -9,18 +9,19 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.layout import LINES, Layout
 from clickloom.operators.concurrency import together
 from clickloom.operators.counts import category_counts, numeric_counts
-from clickloom.operators.ranking import sort_values
 from clickloom.operators.sampling import first_rows
 from clickloom.plans.ingest import load_lines
+from clickloom.plans.report_page import render
 from clickloom.profiling import categorical, correlation, evidence, numeric, overview
 from clickloom.profiling.alerts import feature_alerts
 from clickloom.profiling.association import cramers_v
-from clickloom.sources import outputs
+from clickloom.sources import outputs, storage
 from clickloom.sources.lines import LineFormat, read_lines
 from clickloom.sources.storage import materialize
 from clickloom.sources.tables import small_table
@@ -51,9 +52,12 @@ def feature_report(
     with outputs.publish(spark, output) as folder:
         loaded = load_lines(lines, f"{folder}/input", LineFormat(layout), max_rows=max_rows)
         rows, total = loaded.rows, loaded.row_count
-        numbers, categories, pairs = _measure(rows, layout)
-        numbers = numbers.where("feature != 'label'")
-        bins = materialize(evidence.quantile_evidence(numbers))
+        bins, categories, pairs = together(
+            spark,
+            lambda: materialize(evidence.quantile_evidence(rows, layout.numeric)),
+            lambda: materialize(category_counts(rows, layout.categorical)),
+            lambda: materialize(correlation.all_correlations(rows, layout.numeric)),
+        )
         by_information = evidence.information_ranking(bins, layout.numeric)
         by_correlation = correlation.label_ranking(pairs)
         tables = _save_all(
@@ -65,7 +69,7 @@ def feature_report(
                 "missing_values": lambda: overview.missing_values(rows, layout),
                 "iv_ranking": lambda: by_information,
                 "box_plots": lambda: numeric.box_plots(
-                    numbers, evidence.leading_features(by_information)
+                    rows, evidence.leading_features(by_information)
                 ),
                 "woe_trends": lambda: evidence.leading_trends(bins, layout.numeric),
                 "category_overview": lambda: categorical.overview(categories),
@@ -73,11 +77,13 @@ def feature_report(
                 "correlation_matrix": lambda: correlation.full_matrix(pairs),
                 "label_correlation": lambda: by_correlation,
                 "high_correlation": lambda: correlation.high_pairs(pairs),
-                "numeric_statistics": lambda: numeric.statistics(numbers),
+                "numeric_statistics": lambda: numeric.statistics(rows, layout.numeric),
                 "woe_details": lambda: evidence.leading_details(bins, by_correlation, total),
             },
         )
-        summary = outputs.save_table(_headlines(spark, total, tables), f"{folder}/summary")
+        fetched = _fetch(spark, tables)
+        summary = outputs.save_table(_headlines(spark, total, fetched), f"{folder}/summary")
+        _save_page(spark, folder, "Feature analysis", {"summary": summary.toArrow()} | fetched)
     return {"summary": summary} | tables
 
 
@@ -96,37 +102,35 @@ def profile_report(
     with outputs.publish(spark, output) as folder:
         loaded = load_lines(lines, f"{folder}/input", LineFormat(layout), "quarantine", max_rows)
         rows, total = loaded.rows, loaded.row_count
-        labelled, categories, pairs = _measure(rows, layout)
+        labelled, categories, pairs = together(
+            spark,
+            lambda: materialize(numeric_counts(rows, ["label", *layout.numeric])),
+            lambda: materialize(category_counts(rows, layout.categorical)),
+            lambda: materialize(correlation.all_correlations(rows, layout.numeric)),
+        )
+        moments = numeric.moments(rows, layout.numeric)
         numbers = labelled.where("feature != 'label'")
-        return _save_all(
+        tables = _save_all(
             spark,
             folder,
             {
                 "overview": lambda: overview.table_overview(rows, layout),
-                "alerts": lambda: feature_alerts(numbers, categories, pairs),
+                "alerts": lambda: feature_alerts(moments, numbers, categories, pairs),
                 "columns": lambda: overview.column_catalogue(labelled, categories, layout),
-                "numeric_profile": lambda: numeric.full_profile(numbers),
+                "numeric_profile": lambda: numeric.full_profile(rows, layout.numeric, numbers),
                 "categorical_profile": lambda: categorical.full_profile(categories),
-                "histograms": lambda: numeric.histograms(numbers),
+                "histograms": lambda: numeric.histograms(rows, layout.numeric),
                 "common_values": lambda: numeric.common_values(labelled, total),
                 "common_categories": lambda: categorical.top_categories(categories, total),
                 "extreme_values": lambda: numeric.extreme_values(numbers),
                 "pearson": lambda: correlation.full_matrix(pairs),
                 "cramers_v": lambda: cramers_v(rows, [*layout.categorical, "label"], layout.row_id),
                 "missingness": lambda: overview.missingness_correlation(rows, layout),
-                "label_interactions": lambda: numeric.label_grid(numbers),
+                "label_interactions": lambda: numeric.label_grid(rows, layout.numeric),
             },
         )
-
-
-def _measure(rows: DataFrame, layout: Layout) -> list[DataFrame]:
-    """The stored counts of the label and the numbers, of the categories, and all correlations."""
-    return together(
-        rows.sparkSession,
-        lambda: sort_values(numeric_counts(rows, ["label", *layout.numeric])),
-        lambda: materialize(category_counts(rows, layout.categorical)),
-        lambda: materialize(correlation.all_correlations(rows, layout.numeric)),
-    )
+        _save_page(spark, folder, "Data profile", _fetch(spark, tables))
+    return tables
 
 
 def _save_all(
@@ -138,28 +142,31 @@ def _save_all(
     return dict(zip(tables, together(spark, *(partial(save, name) for name in tables))))
 
 
-def _headlines(spark: SparkSession, total: int, tables: Tables) -> DataFrame:
-    """The report in one row, from tables that have one row per label or feature."""
-    names = ("label_distribution", "missing_values", "iv_ranking", "label_correlation")
-    labels, missing, information, correlations = together(
-        spark, *(tables[name].collect for name in names)
-    )
-    shares = {row.label: row.share for row in labels}
-    kinds = [row.kind for row in missing]
-    top_iv = min(information, key=lambda row: row.rank_no)
-    defined = [row for row in correlations if row.r is not None]
-    top_r = min(defined, key=lambda row: row.rank_no, default=None)
+def _fetch(spark: SparkSession, tables: Tables) -> dict[str, pa.Table]:
+    """Report tables have a fixed number of rows per feature or pair, so they can be collected."""
+    return dict(zip(tables, together(spark, *(table.toArrow for table in tables.values()))))
+
+
+def _save_page(spark: SparkSession, folder: str, title: str, tables: dict[str, pa.Table]) -> None:
+    storage.write_bytes(spark, f"{folder}/report.html", render(title, tables).encode("utf-8"))
+
+
+def _headlines(spark: SparkSession, total: int, tables: dict[str, pa.Table]) -> DataFrame:
+    shares = {row["label"]: row["share"] for row in tables["label_distribution"].to_pylist()}
+    kinds = tables["missing_values"]["kind"].to_pylist()
+    information = tables["iv_ranking"].sort_by("rank_no").to_pylist()
+    correlations = tables["label_correlation"].sort_by("rank_no").to_pylist()
     summary = (
         total,
         *(shares.get(label, 0.0) if total else None for label in (1, 0)),
         len(kinds),
         kinds.count("numeric"),
         kinds.count("categorical"),
-        top_iv.feature,
-        top_iv.iv,
-        sum(row.iv > STRONG_IV for row in information),
-        top_r and top_r.feature,
-        top_r and top_r.r,
-        sum(abs(row.r) > STRONG_CORRELATION for row in defined),
+        information[0]["feature"],
+        information[0]["iv"],
+        sum(row["iv"] > STRONG_IV for row in information),
+        None if correlations[0]["r"] is None else correlations[0]["feature"],
+        correlations[0]["r"],
+        sum(abs(row["r"] or 0) > STRONG_CORRELATION for row in correlations),
     )
     return small_table(spark, [summary], SUMMARY_SCHEMA)

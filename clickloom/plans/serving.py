@@ -19,6 +19,7 @@ from clickloom.models.pmml import from_pmml, to_pmml
 from clickloom.operators.concurrency import together
 from clickloom.operators.joins import is_small
 from clickloom.sources import outputs, storage
+from clickloom.sources.lines import LineFormat
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +29,16 @@ EXPORT_TOLERANCE = 1e-3
 
 def score_rows(model: ClickModel, rows: DataFrame, output: str) -> DataFrame:
     """Publish ``scores``: each row's click ``probability`` and ``predicted_label``."""
-    predicted = f"int({predicts_click('probability')}) AS predicted_label"
-    return outputs.publish_table(model.score(rows).selectExpr("*", predicted), "scores", output)
+    return outputs.publish_table(_predictions(model, rows), "scores", output)
+
+
+def score_lines(model: ClickModel, lines: DataFrame, output: str) -> DataFrame:
+    """``score_rows`` for raw unlabelled lines; the broken ones are published as ``quarantine``."""
+    line_format = LineFormat(model.layout, labelled=False)
+    predictions = _predictions(model, line_format.accepted(lines))
+    with outputs.publish(lines.sparkSession, output) as folder:
+        outputs.save_table(line_format.rejected(lines), f"{folder}/quarantine")
+        return outputs.save_table(predictions, f"{folder}/scores")
 
 
 def save_portable(model: ClickModel, folder: str) -> str | None:
@@ -63,6 +72,11 @@ def export_models(models: Mapping[str, ClickModel], rows: DataFrame, output: str
     return checks
 
 
+def _predictions(model: ClickModel, rows: DataFrame) -> DataFrame:
+    predicted = f"int({predicts_click('probability')}) AS predicted_label"
+    return model.score(rows).selectExpr("*", predicted)
+
+
 def _export(name: str, model: ClickModel, rows: DataFrame, folder: str) -> DataFrame:
     path = save_portable(model, f"{folder}/{name}")
     if path is None:

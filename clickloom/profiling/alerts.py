@@ -27,13 +27,15 @@ CORRELATED = {
 }
 
 
-def feature_alerts(numbers: DataFrame, categories: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``feature, alert, measure``, from the features' value counts and their correlations."""
+def feature_alerts(
+    moments: DataFrame, numbers: DataFrame, categories: DataFrame, pairs: DataFrame
+) -> DataFrame:
+    """``feature, alert, measure``, from the moments, the value counts and the correlations."""
     partners = correlation.between_features(pairs).selectExpr(
         "explode(array(feature_a, feature_b)) AS feature", "r"
     )
     return (
-        _raised(numeric.moments(numbers), ANY_FEATURE | NUMERIC)
+        _raised(moments.join(numeric.distinct_values(numbers), "feature"), ANY_FEATURE | NUMERIC)
         .union(_raised(categorical.diversity(categories), ANY_FEATURE | CATEGORICAL))
         .union(_raised(summarise(partners, ["feature"], "max(abs(r)) AS strongest"), CORRELATED))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.literals import array, name_at
 from clickloom.operators.counts import cells, column_pairs, summarise
-from clickloom.operators.joins import LookupTable, found
+from clickloom.operators.lookup import LookupTable, found
 from clickloom.sources.storage import materialize
 from clickloom.sources.tables import small_table
 
@@ -44,7 +44,7 @@ def cramers_v(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame
 
 def _margins(rows: DataFrame, values: dict[str, str]) -> DataFrame:
     """Per value of each column, ``totals``: its rows in which each of the columns is non-null."""
-    present = cells(rows, values, "category", *values).where("category IS NOT NULL")
+    present = cells(rows, values.values(), "category", *values).where("category IS NOT NULL")
     totals = array(f"count({name})" for name in values)
     return summarise(present, ["position", "category"], f"{totals} AS totals")
 

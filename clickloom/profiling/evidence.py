@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.features.binning import BINS, bin_counts, equal_frequency_edges
+from clickloom.features.binning import BINS, Edges, bin_counts, equal_frequency_edges
 from clickloom.features.vocabulary import IS_UNKNOWN, MIN_COUNT
 from clickloom.functions import measures
 from clickloom.functions.cleaning import fill_unknown
@@ -24,7 +24,7 @@ from clickloom.operators.counts import (
     label_totals,
     summarise,
 )
-from clickloom.operators.joins import LookupTable, found
+from clickloom.operators.lookup import LookupTable, found
 from clickloom.operators.ranking import over, with_rank
 from clickloom.sources.tables import small_table
 
@@ -34,10 +34,10 @@ LEADERS = 5
 IN_FEATURE = over(["feature"])
 
 
-def evidence_table(values: DataFrame, edges: DataFrame, bins: int = BINS) -> DataFrame:
+def evidence_table(rows: DataFrame, features: Sequence[str], edges: Edges) -> DataFrame:
     """Each non-empty bin's counts, shares, weight of evidence and part of the information value."""
     shares = (
-        bin_counts(values, edges, bins)
+        bin_counts(rows, features, edges)
         .selectExpr("*", "total - bad AS good", "bad / total AS bad_rate")
         .selectExpr(
             "*",
@@ -53,9 +53,9 @@ def evidence_table(values: DataFrame, edges: DataFrame, bins: int = BINS) -> Dat
     )
 
 
-def quantile_evidence(sorted_counts: DataFrame, bins: int = BINS) -> DataFrame:
+def quantile_evidence(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> DataFrame:
     """``evidence_table`` over bins of equal frequency."""
-    return evidence_table(sorted_counts, equal_frequency_edges(sorted_counts, bins), bins)
+    return evidence_table(rows, features, equal_frequency_edges(rows, features, bins))
 
 
 def information_ranking(evidence: DataFrame, features: Sequence[str]) -> DataFrame:

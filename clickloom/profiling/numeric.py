@@ -1,158 +1,144 @@
-"""The distribution of each numeric feature.
-
-All of it is worked out from ``numeric_counts``, so a report scans the rows once. Arguments named
-``sorted_counts`` must have gone through ``sort_values``. Every broadcast table here has one row
-per feature, or per feature and label.
-"""
+"""The distribution of each numeric feature. Apart from the counts of gaps, only finite values count."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.features.binning import value_ranges
 from clickloom.functions.cleaning import finite
-from clickloom.operators.counts import finite_values, summarise
-from clickloom.operators.ranking import SLICE, exact_quantiles, sort_values, top_rows
-from clickloom.sources.storage import materialize
+from clickloom.functions.literals import double, double_at
+from clickloom.operators.counts import finite_values, numeric_cells, per_feature, summarise
+from clickloom.operators.ranking import top_rows
+from clickloom.operators.selection import exact_quantiles
+from clickloom.sources.tables import small_table
 
 HISTOGRAM_BINS = 50
 LISTED_VALUES = 10
+PERCENTS = (5, 25, 50, 75, 95)
 
 # How many interquartile ranges a box plot's whisker may reach beyond its box.
 WHISKER_REACH = 1.5
 
 
-def moments(counts: DataFrame) -> DataFrame:
+def moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Counts, range, mean, sample variance and bias-corrected skewness and excess kurtosis.
 
-    Powers are summed around the mean, in a second pass over the counts, so that large values
-    cost no precision.
+    A constant feature is recognised by its extremes, since rounding can leave it a tiny variance.
     """
-    values = counts.selectExpr("*", f"{finite('value')} AS x")
-    first_pass = summarise(
-        values,
-        ["feature"],
+    population = per_feature(
+        numeric_cells(rows, features).selectExpr("*", f"{finite('value')} AS x"),
+        features,
         "sum(row_count) AS all_rows",
-        "sum(if(value IS NULL, row_count, 0)) AS missing_count",
-        "sum(if(x IS NULL AND value IS NOT NULL, row_count, 0)) AS infinite_count",
-        "count(x) AS distinct_count",
-        "sum(if(x = 0, row_count, 0)) AS zero_count",
-        "sum(if(x < 0, row_count, 0)) AS negative_count",
-        "sum(if(x IS NULL, 0, row_count)) AS n",
+        "sum(row_count) - count(value) AS missing_count",
+        "count(value) - count(x) AS infinite_count",
+        "count_if(x = 0) AS zero_count",
+        "count_if(x < 0) AS negative_count",
+        "count(x) AS n",
         "min(x) AS minimum",
         "max(x) AS maximum",
-        "sum(row_count * x) AS total",
-    ).selectExpr("*", "if(distinct_count = 1, minimum, try_divide(total, n)) AS mean")
-    gaps = values.join(F.broadcast(first_pass), "feature").selectExpr("*", "x - mean AS gap")
-    sums = summarise(
-        gaps,
-        ["feature"],
-        *(f"max({name}) AS {name}" for name in first_pass.columns[1:]),
-        "sum(row_count * gap * gap) AS m2",
-        "sum(row_count * gap * gap * gap) AS m3",
-        "sum(row_count * gap * gap * gap * gap) AS m4",
+        "sum(x) AS total",
+        "if(min(x) = max(x), min(x), try_divide(sum(x), count(x))) AS mean",
+        "var_samp(x) * int(min(x) < max(x)) AS variance",
+        "skewness(x) AS g1",
+        "kurtosis(x) AS g2",
     )
-    return sums.selectExpr(
-        *first_pass.columns,
-        "try_divide(m2, n - 1) AS variance",
-        "sqrt(try_divide(m2, n - 1)) AS std",
-        """CASE WHEN n < 3 THEN NULL WHEN m2 = 0 THEN 0
-                ELSE n * sqrt(n - 1) / (n - 2) * (m3 / m2 / sqrt(m2)) END AS skewness""",
-        """CASE WHEN n < 4 THEN NULL WHEN m2 = 0 THEN 0
-                ELSE (n - 1) / (n - 2) / (n - 3) * (m4 / m2 / m2 * n * (n + 1) - 3 * (n - 1))
-           END AS kurtosis""",
+    return population.selectExpr(
+        "* EXCEPT (g1, g2)",
+        "sqrt(variance) AS std",
+        """CASE WHEN n < 3 THEN NULL WHEN variance = 0 THEN 0
+                ELSE g1 * sqrt(n * (n - 1D)) / (n - 2) END AS skewness""",
+        """CASE WHEN n < 4 THEN NULL WHEN variance = 0 THEN 0
+                ELSE ((n + 1) * g2 + 6) * (n - 1) / (n - 2) / (n - 3) END AS kurtosis""",
     )
 
 
-def statistics(sorted_counts: DataFrame) -> DataFrame:
+def distinct_values(counts: DataFrame) -> DataFrame:
+    """``feature, distinct_count`` from ``numeric_counts``."""
+    return summarise(counts, ["feature"], f"count({finite('value')}) AS distinct_count")
+
+
+def statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Missing share, mean, deviation, range and exact quartiles."""
-    quartiles = exact_quantiles(finite_values(sorted_counts), ["feature"], [1, 2, 3], 4)
-    return (
-        moments(sorted_counts)
-        .join(F.broadcast(quartiles), "feature", "left")
-        .selectExpr(
-            "feature",
-            "missing_count",
-            "try_divide(missing_count, all_rows) AS missing_ratio",
-            "mean",
-            "std",
-            "minimum",
-            "quantiles[0] AS q25",
-            "quantiles[1] AS median",
-            "quantiles[2] AS q75",
-            "maximum",
-        )
+    names = ("q25", "median", "q75")
+    quartiles = exact_quantiles(rows, {name: name for name in features}, [1, 2, 3], 4)
+    return _beside(moments(rows, features), quartiles, names).selectExpr(
+        "feature",
+        "missing_count",
+        "try_divide(missing_count, all_rows) AS missing_ratio",
+        "mean",
+        "std",
+        "minimum",
+        *names,
+        "maximum",
     )
 
 
-def full_profile(sorted_counts: DataFrame) -> DataFrame:
-    """``moments`` with exact percentiles and the median absolute deviation from the median."""
-    percents = (5, 25, 50, 75, 95)
-    values = finite_values(sorted_counts)
-    percentiles = exact_quantiles(values, ["feature"], percents, 100).selectExpr(
-        "feature", *(f"quantiles[{place}] AS p{p:02d}" for place, p in enumerate(percents))
-    )
-    percentiles = F.broadcast(materialize(percentiles))
-    deviations = values.join(percentiles, "feature").selectExpr(
-        "feature", "abs(value - p50) AS value", "row_count"
-    )
-    spreads = exact_quantiles(sort_values(deviations), ["feature"], [1], 2)
-    return (
-        moments(sorted_counts)
-        .join(percentiles, "feature", "left")
-        .join(F.broadcast(spreads), "feature", "left")
-        .selectExpr(
-            "feature",
-            *(f"{kind}_count" for kind in ("missing", "infinite", "distinct", "zero", "negative")),
-            "minimum",
-            "maximum",
-            "maximum - minimum AS value_range",
-            "total",
-            "mean",
-            "variance",
-            "std",
-            "try_divide(std, mean) AS cv",
-            "skewness",
-            "kurtosis",
-            *(f"p{p:02d}" for p in percents),
-            "p75 - p25 AS iqr",
-            "quantiles[0] AS mad",
-        )
+def full_profile(rows: DataFrame, features: Sequence[str], counts: DataFrame) -> DataFrame:
+    """``moments`` with the distinct values, exact percentiles and the median absolute deviation."""
+    names = [f"p{percent:02d}" for percent in PERCENTS]
+    percentiles = exact_quantiles(rows, {name: name for name in features}, PERCENTS, 100)
+    deviations = {
+        name: f"abs({name} - {double(values[PERCENTS.index(50)])})"
+        for name, values in percentiles.items()
+    }
+    spreads = exact_quantiles(rows, deviations, [1], 2)
+    robust = {name: values + spreads[name] for name, values in percentiles.items()}
+    counted = moments(rows, features).join(distinct_values(counts), "feature")
+    return _beside(counted, robust, [*names, "mad"]).selectExpr(
+        "feature",
+        *(f"{kind}_count" for kind in ("missing", "infinite", "distinct", "zero", "negative")),
+        "minimum",
+        "maximum",
+        "maximum - minimum AS value_range",
+        "total",
+        "mean",
+        "variance",
+        "std",
+        "try_divide(std, mean) AS cv",
+        "skewness",
+        "kurtosis",
+        *names,
+        "p75 - p25 AS iqr",
+        "mad",
     )
 
 
-def histograms(values: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histograms(rows: DataFrame, features: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histograms with their empty bins; a constant feature has one bin."""
-    grid = ["feature", "low", "high"]
-    filled = summarise(_on_grid(values, bins), [*grid, "bin_no"], "sum(row_count) AS row_count")
-    bars = summarise(filled, grid, "map_from_entries(collect_list((bin_no, row_count))) AS bars")
-    return bars.selectExpr(
-        "*", f"explode(sequence(0, if(low < high, {bins - 1}, 0))) AS bin_no"
-    ).selectExpr(
-        "feature",
-        "bin_no",
-        f"low + bin_no * (high - low) / {bins} AS lower_edge",
-        f"low + (bin_no + 1) * (high - low) / {bins} AS upper_edge",
-        "coalesce(bars[bin_no], 0) AS row_count",
+    ranges = value_ranges(rows, features)
+    all_bins = small_table(
+        rows.sparkSession,
+        [
+            (name, j, low + j * (high - low) / bins, low + (j + 1) * (high - low) / bins)
+            for name, (low, high) in ranges.items()
+            for j in range(bins if low < high else 1)
+        ],
+        "feature STRING, bin_no INT, lower_edge DOUBLE, upper_edge DOUBLE",
+    )
+    filled = per_feature(_binned(rows, features, ranges, bins), features, "count(*) n", by=["bin_no"])
+    return all_bins.join(F.broadcast(filled), ["feature", "bin_no"], "left").selectExpr(
+        *all_bins.columns, "coalesce(n, 0) AS row_count"
     )
 
 
-def label_grid(values: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def label_grid(rows: DataFrame, features: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The clicks and non-clicks in each histogram bin, with their mean value and their share."""
-    grid = summarise(
-        _per_label(_on_grid(values, bins), "bin_no"),
-        ["feature", "bin_no", "label"],
-        "sum(row_count) AS row_count",
-        "sum(row_count * value) / sum(row_count) AS mean_value",
+    grid = per_feature(
+        _binned(rows, features, value_ranges(rows, features), bins),
+        features,
+        "count(*) AS row_count",
+        "avg(value) AS mean_value",
+        by=["bin_no", "label"],
     )
     share = "row_count / sum(row_count) OVER (PARTITION BY feature, bin_no)"
     return grid.selectExpr("*", f"{share} AS label_share")
 
 
 def common_values(counts: DataFrame, all_rows: int, listed: int = LISTED_VALUES) -> DataFrame:
+    """The most frequent values, from ``numeric_counts``."""
     top = top_rows(finite_values(counts), ["feature"], ["row_count DESC", "value"], listed)
     return top.selectExpr(
         "feature",
@@ -164,6 +150,7 @@ def common_values(counts: DataFrame, all_rows: int, listed: int = LISTED_VALUES)
 
 
 def extreme_values(counts: DataFrame, listed: int = LISTED_VALUES) -> DataFrame:
+    """The smallest and the largest values, from ``numeric_counts``."""
     sides = finite_values(counts).selectExpr(
         "*", "stack(2, 'smallest', value, 'largest', -value) AS (side, inward)"
     )
@@ -172,31 +159,44 @@ def extreme_values(counts: DataFrame, listed: int = LISTED_VALUES) -> DataFrame:
     )
 
 
-def box_plots(sorted_counts: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Quartiles and whiskers of the given features, for each label."""
-    group = ["feature", "label"]
-    chosen = sorted_counts.where(F.col("feature").isin(list(features)))
-    values = _per_label(finite_values(chosen), SLICE)
-    boxes = exact_quantiles(values, group, [1, 2, 3], 4).selectExpr(
-        *group, "value_count", "quantiles[0] AS q1", "quantiles[1] AS median", "quantiles[2] AS q3"
+def box_plots(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Quartiles and whiskers of the features, for each label."""
+    columns = {
+        (position, label): f"if(label = {label}, {name}, NULL)"
+        for position, name in enumerate(features)
+        for label in (0, 1)
+    }
+    boxes = small_table(
+        rows.sparkSession,
+        [(*key, *box) for key, box in exact_quantiles(rows, columns, [1, 2, 3], 4).items()],
+        "position INT, label INT, q1 DOUBLE, median DOUBLE, q3 DOUBLE",
+    )
+    reach = f"{double(WHISKER_REACH)} * (q3 - q1)"
+    return per_feature(
+        finite_values(numeric_cells(rows, features)).join(F.broadcast(boxes), ["position", "label"]),
+        features,
+        "count(*) AS value_count",
+        f"min(if(value >= q1 - {reach}, least(value, q1), q1)) AS whisker_low",
+        *(f"max({name}) AS {name}" for name in ("q1", "median", "q3")),
+        f"max(if(value <= q3 + {reach}, greatest(value, q3), q3)) AS whisker_high",
+        by=["label"],
     )
-    reach = f"{WHISKER_REACH}D * (q3 - q1)"
-    return summarise(
-        values.join(F.broadcast(boxes), group),
-        boxes.columns,
-        f"least(min(if(value >= q1 - {reach}, value, NULL)), q1) AS whisker_low",
-        f"greatest(max(if(value <= q3 + {reach}, value, NULL)), q3) AS whisker_high",
-    ).select(*group, "value_count", "whisker_low", "q1", "median", "q3", "whisker_high")
 
 
-def _on_grid(values: DataFrame, bins: int) -> DataFrame:
-    bin_no = f"if(low < high, least(floor({bins} * (value - low) / (high - low)), {bins - 1}), 0)"
-    ranged = finite_values(values).join(F.broadcast(value_ranges(values)), "feature")
-    return ranged.selectExpr("*", f"int({bin_no}) AS bin_no")
+def _binned(
+    rows: DataFrame, features: Sequence[str], ranges: Mapping[str, tuple[float, float]], bins: int
+) -> DataFrame:
+    lows, highs = zip(*(ranges.get(name, (0, 0)) for name in features))
+    low, high = double_at(lows, "position"), double_at(highs, "position")
+    bin_no = f"least(floor({bins} * (value - {low}) / ({high} - {low})), {bins - 1})"
+    values = finite_values(numeric_cells(rows, features))
+    return values.selectExpr("*", f"int(if({low} < {high}, {bin_no}, 0)) AS bin_no")
 
 
-def _per_label(values: DataFrame, *keep: str) -> DataFrame:
-    split = "inline(array((0, row_count - click_count AS n), (1, click_count AS n)))"
-    return values.selectExpr("feature", "value", *keep, f"{split} AS (label, row_count)").where(
-        "row_count > 0"
-    )
+def _beside(
+    table: DataFrame, numbers: Mapping[str, Sequence[float]], names: Sequence[str]
+) -> DataFrame:
+    """Add each feature's numbers as the columns ``names``; features without any get nulls."""
+    schema = ", ".join(["feature STRING", *(f"{name} DOUBLE" for name in names)])
+    records = [(feature, *values) for feature, values in numbers.items()]
+    return table.join(small_table(table.sparkSession, records, schema), "feature", "left")

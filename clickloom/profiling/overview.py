@@ -57,10 +57,11 @@ def missingness_correlation(rows: DataFrame, layout: Layout) -> DataFrame:
     # One more flag, always set, makes the number of rows just another pair count.
     patterns = rows.selectExpr(f"concat({flags}, '1') AS pattern").groupBy("pattern").count()
     gaps = f"filter(sequence(0, {count}), i -> substr(pattern, i + 1, 1) = '1')"
+    # From a plain explode Spark would infer a filter, and evaluate it for every input row.
     together = summarise(
         patterns.selectExpr("count", f"{gaps} AS gaps")
-        .selectExpr("*", "explode(gaps) AS a")
-        .selectExpr("*", "explode(gaps) AS b")
+        .selectExpr("*", "explode_outer(gaps) AS a")
+        .selectExpr("*", "explode_outer(gaps) AS b")
         .where("a <= b"),
         ["a", "b"],
         "sum(count) AS row_count",

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.features.binning import equal_width_edges
 from clickloom.layout import IMPRESSIONS
-from clickloom.operators.counts import category_counts, numeric_cells, numeric_counts
-from clickloom.operators.ranking import sort_values
+from clickloom.operators.counts import category_counts, numeric_counts
 from clickloom.profiling import categorical, correlation, evidence, numeric, overview, sketches
 from clickloom.profiling.alerts import feature_alerts
 from clickloom.profiling.association import cramers_v
-from clickloom.sources.storage import materialize
 from clickloom.sources.tables import read_table
 
 NUMERIC, CATEGORICAL = IMPRESSIONS.numeric, IMPRESSIONS.categorical
@@ -41,50 +39,51 @@ def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag constant, unique, sparse, skewed, imbalanced, very diverse and redundant features."""
-    rows = _spread(spark, data_dir)
+    rows = _table(spark, data_dir)
     return feature_alerts(
-        materialize(numeric_counts(rows, NUMERIC)),
+        numeric.moments(rows, NUMERIC),
+        numeric_counts(rows, NUMERIC),
         category_counts(rows, CATEGORICAL),
-        correlation.correlations(rows, combinations(NUMERIC, 2)),
+        correlation.correlations(_spread(spark, data_dir), combinations(NUMERIC, 2)),
     )
 
 
 def numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each numeric feature's missing share, mean, deviation, range and exact quartiles."""
-    return numeric.statistics(_sorted_numbers(spark, data_dir))
+    return numeric.statistics(_table(spark, data_dir), NUMERIC)
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each numeric feature in full: counts, moments, percentiles and robust spread."""
-    return numeric.full_profile(_sorted_numbers(spark, data_dir))
+    rows = _table(spark, data_dir)
+    return numeric.full_profile(rows, NUMERIC, numeric_counts(rows, NUMERIC))
 
 
 def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a histogram of 50 equally wide bins for each numeric feature."""
-    return numeric.histograms(numeric_cells(_table(spark, data_dir), NUMERIC))
+    return numeric.histograms(_table(spark, data_dir), NUMERIC)
 
 
 def profile_common_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten most frequent values of the label and of each numeric feature."""
-    counts = numeric_counts(_spread(spark, data_dir), ["label", *NUMERIC])
+    counts = numeric_counts(_table(spark, data_dir), ["label", *NUMERIC])
     return numeric.common_values(counts, _table(spark, data_dir).count())
 
 
 def profile_extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each numeric feature's ten smallest and largest values, to expose placeholders."""
-    return numeric.extreme_values(numeric_counts(_spread(spark, data_dir), NUMERIC))
+    return numeric.extreme_values(numeric_counts(_table(spark, data_dir), NUMERIC))
 
 
 def label_interaction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count clicks and non-clicks across the range of each numeric feature."""
-    return numeric.label_grid(numeric_cells(_spread(spark, data_dir), NUMERIC))
+    return numeric.label_grid(_table(spark, data_dir), NUMERIC)
 
 
 def boxplot_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare clicks and non-clicks by the box plots of the five most informative numbers."""
-    counts = _sorted_numbers(spark, data_dir)
-    ranking = evidence.information_ranking(evidence.quantile_evidence(counts), NUMERIC)
-    return numeric.box_plots(counts, evidence.leading_features(ranking))
+    leaders = evidence.leading_features(iv_ranking(spark, data_dir))
+    return numeric.box_plots(_table(spark, data_dir), leaders)
 
 
 def category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +125,13 @@ def cramers_v_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_equal_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the weight of evidence of each exact decile bin of each numeric feature."""
-    return evidence.quantile_evidence(_sorted_numbers(spark, data_dir))
+    return evidence.quantile_evidence(_table(spark, data_dir), NUMERIC)
 
 
 def woe_equal_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the weight of evidence of ten equally wide bins of each numeric feature."""
-    values = numeric_cells(_spread(spark, data_dir), NUMERIC)
-    return evidence.evidence_table(values, equal_width_edges(values))
+    rows = _table(spark, data_dir)
+    return evidence.evidence_table(rows, NUMERIC, equal_width_edges(rows, NUMERIC))
 
 
 def iv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +155,7 @@ def woe_detail_top5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_iv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the categorical features by the information they keep once rare values are merged."""
-    return evidence.categorical_ranking(_spread(spark, data_dir), IMPRESSIONS)
+    return evidence.categorical_ranking(_table(spark, data_dir), IMPRESSIONS)
 
 
 def category_cross_screening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +180,8 @@ def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_woe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact weight of evidence of bins whose edges are estimated deciles."""
-    rows = _spread(spark, data_dir)
-    edges = sketches.quantile_edges(rows, NUMERIC)
-    return evidence.evidence_table(numeric_cells(rows, NUMERIC), edges)
+    edges = sketches.quantile_edges(_spread(spark, data_dir), NUMERIC)
+    return evidence.evidence_table(_table(spark, data_dir), NUMERIC, edges)
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,9 +192,5 @@ def _spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "impressions", spread=True)
 
 
-def _sorted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sort_values(numeric_counts(_spread(spark, data_dir), NUMERIC))
-
-
 def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_counts(_spread(spark, data_dir), CATEGORICAL)
+    return category_counts(_table(spark, data_dir), CATEGORICAL)

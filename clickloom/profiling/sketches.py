@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from clickloom.features.binning import BINS, distinct_edges
+from clickloom.features.binning import BINS, Edges, distinct_edges
 from clickloom.functions.cleaning import finite
-from clickloom.functions.literals import array, double, name_at
-from clickloom.operators.counts import cells, summarise
+from clickloom.functions.literals import array, double
+from clickloom.operators.counts import cells, per_feature
 
 # A quantile estimate's rank is off by at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 4000
@@ -48,9 +48,10 @@ def percentiles(rows: DataFrame, features: Sequence[str], every: int = 5) -> Dat
     )
 
 
-def quantile_edges(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> DataFrame:
+def quantile_edges(rows: DataFrame, features: Sequence[str], bins: int = BINS) -> Edges:
     """Bin edges of nearly equal frequency."""
-    return distinct_edges(quantiles(rows, features, bins))
+    estimated = quantiles(rows, features, bins).where("value_count > 0")
+    return distinct_edges(dict(estimated.select("feature", "quantiles").collect()))
 
 
 def cardinalities(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -89,5 +90,4 @@ def dominant_categories(
 def _sketch(rows: DataFrame, values: Mapping[str, str], *aggregates: str) -> DataFrame:
     """One task merges all sketches of a feature, so their number follows the cores, not the data."""
     tasks = SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    sketches = summarise(cells(rows.coalesce(tasks), values, "value"), ["position"], *aggregates)
-    return sketches.selectExpr(f"{name_at(values, 'position')} AS feature", "* EXCEPT (position)")
+    return per_feature(cells(rows.coalesce(tasks), values.values(), "value"), values, *aggregates)

@@ -16,7 +16,7 @@ from clickloom.functions.cleaning import finite, is_missing_token, parse_categor
 from clickloom.functions.literals import name_at
 from clickloom.layout import LINES, Layout
 from clickloom.operators.joins import broadcast_if_small
-from clickloom.operators.ranking import running_totals, sort_into_slices
+from clickloom.operators.ranking import running_totals
 from clickloom.sources import storage
 from clickloom.sources.tables import LINE_SCHEMA, read_parquet
 
@@ -43,13 +43,13 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     scan = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file_path",
         "_metadata.file_block_start AS block_start",
-        "_metadata.file_name AS file_name",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "monotonically_increasing_id() AS serial",
         "value AS raw_line",
     )
     lines, block = storage.pin_partitions(scan), ["file_path", "block_start"]
     blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    shifts = running_totals(sort_into_slices(blocks, block), [], block, ["size"]).selectExpr(
+    shifts = running_totals(blocks, [], block, ["size"]).selectExpr(
         *block, "size_before + 1 - first AS shift"
     )
     return lines.join(broadcast_if_small(shifts), block).selectExpr(
@@ -116,7 +116,7 @@ class LineFormat:
         if fault:
             field = f" in {fault.column_name}: {fault.raw_value!r}" if fault.column_name else ""
             raise FaultyInputError(
-                f"line {fault.line_id} of {fault.file_name}: {fault.reason}{field}"
+                f"line {fault.line_id} (in {fault.file_name}): {fault.reason}{field}"
             )
 
     def audit(self, lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,20 +52,24 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def row_groups(table: DataFrame, enough: int) -> int:
-    """How many tasks can share the scan of a Parquet table; footers are read for few files only."""
-    spark = table.sparkSession
-    files = table._jdf.inputFiles()
-    if len(files) >= enough:
-        return len(files)
+class Footer(NamedTuple):
+    """What a Parquet file says about itself."""
+
+    columns: set[str]
+    row_groups: int
+
+
+def first_footer(table: DataFrame) -> tuple[Footer | None, int]:
+    """The footer of one file of a Parquet table, and the number of its files."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return None, 0
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    uri = getattr(spark._jvm, "java.net.URI")
-    count = 0
-    for file in files:
-        _, location = _locate(spark, uri(file))
-        with closing(reader.open(spark._jsc.hadoopConfiguration(), location)) as footer:
-            count += footer.getRowGroups().size()
-    return count
+    _, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(files[0]))
+    with closing(reader.open(spark._jsc.hadoopConfiguration(), location)) as file:
+        schema = file.getFileMetaData().getSchema()
+        names = {schema.getFieldName(place).lower() for place in range(schema.getFieldCount())}
+        return Footer(names, file.getRowGroups().size()), len(files)
 
 
 def pin_partitions(scan: DataFrame) -> DataFrame:

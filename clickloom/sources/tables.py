@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickloom.errors import FaultyInputError
 from clickloom.layout import IMPRESSIONS
 from clickloom.sources import storage
 
@@ -36,15 +37,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
-    """Read a Parquet file or folder.
+    """Read a Parquet file or folder, refusing one that lacks a declared column.
 
     Jobs that do much work per row ask for ``spread``: a table with too few row groups to occupy
     half the cores is then dealt out to all of them. Larger tables are never shuffled for this.
     """
     storage.require(spark, path)
     table = spark.read.schema(schema).parquet(path)
+    footer, files = storage.first_footer(table)
+    if footer is None:
+        return table
+    if lacking := [name for name in table.columns if name.lower() not in footer.columns]:
+        raise FaultyInputError(f"{path} lacks the columns {', '.join(lacking)}")
     cores = spark.sparkContext.defaultParallelism
-    if spread and 2 * storage.row_groups(table, enough=min(cores, 64)) < min(cores, 64):
+    if spread and 2 * files * footer.row_groups < cores:
         return table.repartition(cores, table.columns[0])
     return table
 

@@ -18,7 +18,7 @@ from clickloom.features.vocabulary import MIN_COUNT, frequency_codes
 from clickloom.functions import measures
 from clickloom.functions.cleaning import finite, nan_as_null
 from clickloom.layout import IMPRESSIONS, Layout
-from clickloom.operators.counts import cells, filled_category_counts, summarise
+from clickloom.operators.counts import cells, filled_category_counts, per_feature, summarise
 from clickloom.streaming import runner
 from clickloom.streaming.table import MergedTable
 
@@ -68,10 +68,10 @@ class RunningNumericProfile:
         return MergedTable(self.spark, f"{self.output}/profile", schema)
 
     def start(self, impressions: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        values = {name: nan_as_null(name) for name in self.layout.numeric}
-        profile = summarise(
+        values = map(nan_as_null, self.layout.numeric)
+        profile = per_feature(
             cells(impressions, values, "value", "label").selectExpr("*", f"{finite('value')} AS x"),
-            ["feature", "label"],
+            self.layout.numeric,
             "count(*) AS row_count",
             "count(*) - count(value) AS missing_count",
             "count(x) AS value_count",
@@ -79,6 +79,7 @@ class RunningNumericProfile:
             "stddev_samp(x) * int(min(x) < max(x)) AS std",
             "min(x) AS minimum",
             "max(x) AS maximum",
+            by=["label"],
         )
         writer = profile.writeStream.outputMode("complete").foreachBatch(self.profile.replace)
         return [runner.start(writer, f"{self.output}/checkpoint", every)]

@@ -5,7 +5,9 @@ import pytest
 
 from clickloom.operators.joins import BROADCAST_SETTING
 from clickloom.session import build_session
+from clickloom.sources.tables import small_table
 from tests.awkward import write_awkward_tables
+from tests.support import TOY, toy_records
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +44,11 @@ def awkward_dir(tiny_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def toy_rows(spark):
+    return small_table(spark, toy_records(3000), TOY.schema())
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

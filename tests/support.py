@@ -8,6 +8,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clickloom.layout import Layout
+
+TOY = Layout(numeric=("views", "noise", "never"), categorical=("site", "visitor"), row_id="id")
+
+
+def toy_records(count: int) -> list[tuple]:
+    """Rows in the TOY layout whose clicks depend on ``views`` and ``site``, with some odd cells."""
+    rng = np.random.default_rng(7)
+    views, site = rng.lognormal(2, 1, count).round(), rng.choice(3, count, p=[0.5, 0.3, 0.2])
+    clicked = rng.logistic(size=count) < 1.5 * np.log1p(views) + site - 5.5
+    odd_views = {1: None, 2: math.nan, 3: math.inf, 4: -5.0}
+    return [
+        (
+            3 * place - 100,
+            int(clicked[place]),
+            odd_views.get(place % 97, views[place]),
+            rng.normal(),
+            None,
+            None if place % 89 == 0 else ("news", "", "shop")[site[place]],
+            f"visitor-{place}",
+        )
+        for place in range(count)
+    ]
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:

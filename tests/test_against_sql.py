@@ -4,18 +4,15 @@ from importlib import import_module
 
 import pytest
 
+from clickloom.cli import named_queries
 from tests.support import assert_same_rows, physical_plan, run_sql
 
-AREAS = ("sources", "profiling", "features", "evaluation", "models", "plans", "streaming")
-
 
 def stated_queries():
-    for area in AREAS:
-        queries, statements = (import_module(f"clickloom.{area}.{m}") for m in ("queries", "sql"))
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__:
-                if statement := getattr(statements, name.upper(), None):
-                    yield pytest.param(query, statement, id=name)
+    for name, query in named_queries().items():
+        statements = import_module(query.__module__.replace(".queries", ".sql"))
+        if statement := getattr(statements, name.upper(), None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize("query, statement", list(stated_queries()))
