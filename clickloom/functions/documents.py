@@ -11,11 +11,12 @@ def with_json_object(rows: DataFrame, source: str, fields: str, name: str) -> Da
 
     ``from_json`` stops at the first closing brace and ignores what follows. So the text is parsed
     as the head of a list that must end with a seal, which is the text's own hash and therefore
-    cannot be supplied by the text.
+    cannot be supplied by the text. It also skips over faults inside a value, but reports those.
     """
     seal = f"string(xxhash64({source}))"
-    sealed = F.expr(f"""concat('[', {source}, ',{{"_seal":"', {seal}, '"}}]')""")
-    schema = f"ARRAY<STRUCT<{fields}, _seal STRING>>"
-    listed = rows.withColumn(name, F.from_json(sealed, schema, {"allowSingleQuotes": "false"}))
-    whole = f"array_size({name}) = 2 AND get({name}, 1)._seal = {seal}"
-    return listed.withColumn(name, F.expr(f"if({whole}, get({name}, 0), NULL)"))
+    sealed = F.expr(f"""concat('{{"list":[', {source}, ',{{"_seal":"', {seal}, '"}}]}}')""")
+    schema = f"list ARRAY<STRUCT<{fields}, _seal STRING>>, fault STRING"
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+    parsed = rows.withColumn(name, F.from_json(sealed, schema, options))
+    whole = f"{name}.fault IS NULL AND get({name}.list, 1)._seal = {seal}"
+    return parsed.withColumn(name, F.expr(f"if({whole}, get({name}.list, 0), NULL)"))

@@ -51,10 +51,11 @@ class LookupTable:
         The non-null columns ``row_id`` must identify a row.
         """
         budget = broadcast_budget(rows.sparkSession)
+        inline = -1 if _is_handed_in(rows) else budget * INLINE_SHARE
         by_size = sorted(keys, key=lambda name: self.sizes.get(name, 0))
         tiny, small, large = {}, {}, {}
         for name, spent in zip(by_size, accumulate(self.sizes.get(name, 0) for name in by_size)):
-            way = tiny if spent <= budget * INLINE_SHARE else small if spent <= budget else large
+            way = tiny if spent <= inline else small if spent <= budget else large
             way[name] = keys[name]
         if large:
             rows = self._attach_by_shuffle(rows, large, list(row_id))
@@ -113,5 +114,13 @@ class LookupTable:
         return self._of(features).selectExpr(key, "lookup_value")
 
 
+def _is_handed_in(rows: DataFrame) -> bool:
+    """Whether the rows come straight from Python.
+
+    Spark projects such rows before it folds constants, so it would parse one anew for each row.
+    """
+    return rows._jdf.queryExecution().analyzed().collectLeaves().head().nodeName() == "LocalRelation"
+
+
 def _qualified(keys: Mapping[str, str]) -> list[str]:
     return [f"concat({text(name + ':')}, {key})" for name, key in keys.items()]

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.joins import BROADCAST_SETTING, broadcast_if_small, skew_join
 from clickloom.operators.lookup import LookupTable, found
+from clickloom.sources.storage import materialize
 from clickloom.sources.tables import small_table
 from tests.support import physical_plan
 
@@ -43,7 +44,7 @@ def test_every_way_of_looking_up_gives_the_same_values(spark, configure, budget,
     entries = [(*key, code) for key, code in known.items()]
     table = LookupTable(small_table(spark, entries, "feature STRING, category STRING, code INT"), "code")
     records = [(n, a, (str(9 * n), "x", None)[n % 3], "x") for n, a in enumerate([*TRICKY, None, "x"])]
-    rows = small_table(spark, records, "id BIGINT, a STRING, b STRING, c STRING")
+    rows = materialize(small_table(spark, records, "id BIGINT, a STRING, b STRING, c STRING"))
 
     attached = table.attach(rows, {name: name for name in "abc"}, ["id"])
 
