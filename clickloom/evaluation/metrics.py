@@ -14,8 +14,15 @@ from pyspark.sql import DataFrame
 from clickloom.functions import measures
 from clickloom.functions.literals import double
 from clickloom.operators.counts import summarise
-from clickloom.operators.joins import broadcast_if_small, skew_join
-from clickloom.operators.ranking import SLICE, cut_into_slices, over, running_totals, sum_before
+from clickloom.operators.joins import sized_join, skew_join
+from clickloom.operators.ranking import (
+    SLICE,
+    cut_into_slices,
+    over,
+    running_totals,
+    slice_per_task,
+    sum_before,
+)
 from clickloom.sources.storage import materialize
 
 Groups = Sequence[str]
@@ -30,7 +37,7 @@ GRID_END = 20
 def with_labels(scores: DataFrame, labelled: DataFrame, row_id: str, *keep: str) -> DataFrame:
     """The logged scores in [0, 1] that belong to a known row, with its label and ``keep``."""
     usable = scores.where(measures.is_probability("score"))
-    return skew_join(usable, labelled.select(row_id, "label", *keep), row_id)
+    return skew_join(usable, labelled.select(row_id, "label", *keep), [row_id])
 
 
 def score_counts(scored: DataFrame, groups: Groups) -> DataFrame:
@@ -52,7 +59,8 @@ def quality(scored: DataFrame, groups: Groups) -> DataFrame:
     totals = [f"sum({name}) AS {name}" for name in sums]
     place = [*groups, SLICE]
     lower_in_slice = sum_before("negatives", place, ["score"])
-    per_score = cut_into_slices(score_counts(scored, groups), [*groups, "score"]).selectExpr(
+    sliced = cut_into_slices(score_counts(scored, groups), [*groups, "score"])
+    per_score = slice_per_task(sliced).selectExpr(
         "*",
         "(positives + negatives) * score AS score_sum",
         f"if({measures.predicts_click('score')}, positives, negatives) AS correct",
@@ -82,37 +90,43 @@ def quality(scored: DataFrame, groups: Groups) -> DataFrame:
     )
 
 
-def estimated_auc(scored: DataFrame, groups: Groups, tolerance: float = AUC_TOLERANCE) -> DataFrame:
-    """The area under the ROC curve within ``tolerance``, usually without sorting any scores.
+def auc_bounds(scored: DataFrame, groups: Groups, grid_steps: int = GRID_STEPS) -> DataFrame:
+    """Per group, an ``estimate`` of the area under the ROC curve and its largest ``error``.
 
-    Scores are counted on a fixed grid of log-odds, and pairs inside one step count half. That
-    also bounds the error; a group whose scores crowd too closely for the bound is ranked exactly.
+    Scores are counted on a fixed grid of log-odds, so a group's size does not matter. Pairs within
+    one step count half, and they are the only ones in doubt, unless the step holds a single score.
     """
-    log_odds = f"coalesce(ln(score), -{GRID_END}) - coalesce(ln(1 - score), -{GRID_END})"
-    step = f"floor({GRID_STEPS} * greatest(least({log_odds}, {GRID_END}), -{GRID_END}))"
+    log_odds = f"if(score = 1, {GRID_END}, coalesce(ln(score / (1 - score)), -{GRID_END}))"
+    step = f"floor({grid_steps} * greatest(least({log_odds}, {GRID_END}), -{GRID_END}))"
     steps = summarise(
         scored.selectExpr("*", f"{step} AS step"),
         [*groups, "step"],
         "count_if(label = 1) AS positives",
         "count_if(label = 0) AS negatives",
         "min(score) < max(score) AS mixed",
-    ).selectExpr("*", f"{sum_before('negatives', groups, ['step'])} AS lower")
+    )
     pairs = "double(sum(positives)) * sum(negatives)"
-    estimates = materialize(
-        summarise(
-            steps,
-            groups,
-            "sum(positives) AS positives",
-            "sum(negatives) AS negatives",
-            f"try_divide(sum(positives * (lower + negatives / 2)), {pairs}) AS estimate",
-            f"sum(if(mixed, positives / 2 * negatives, 0)) > {double(tolerance)} * {pairs} AS vague",
-        )
+    return summarise(
+        steps.selectExpr("*", f"{sum_before('negatives', groups, ['step'])} AS lower"),
+        groups,
+        "sum(positives) AS positives",
+        "sum(negatives) AS negatives",
+        f"try_divide(sum(positives * (lower + negatives / 2)), {pairs}) AS estimate",
+        f"try_divide(sum(if(mixed, positives / 2 * negatives, 0)), {pairs}) AS error",
     )
-    vague = estimates.where("vague").select(*groups)
+
+
+def estimated_auc(scored: DataFrame, groups: Groups, tolerance: float = AUC_TOLERANCE) -> DataFrame:
+    """The area under the ROC curve within ``tolerance``, usually without sorting any scores.
+
+    Only a group whose scores crowd too closely for ``auc_bounds`` is ranked exactly.
+    """
+    bounds, is_vague = materialize(auc_bounds(scored, groups)), f"error > {double(tolerance)}"
+    sharp = bounds.where(f"({is_vague}) IS NOT TRUE").drop("error")
+    vague = bounds.where(is_vague).select(*groups)
     if vague.isEmpty():
-        return estimates.drop("vague")
-    exact = quality(scored.join(broadcast_if_small(vague), list(groups), "semi"), groups)
-    sharp = estimates.where("NOT vague").drop("vague")
+        return sharp
+    exact = quality(sized_join(scored, vague, groups), groups)
     return sharp.union(exact.select(*groups, "positives", "negatives", "auc"))
 
 

@@ -6,16 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from clickloom.evaluation.metrics import Groups, quality
+from clickloom.evaluation.metrics import Groups, auc_bounds, quality
 from clickloom.functions.cleaning import fill_unknown
 from clickloom.functions.literals import name_at
-from clickloom.operators.counts import cells
+from clickloom.operators.counts import cells, summarise
+from clickloom.operators.joins import sized_join
 from clickloom.operators.ranking import top_rows
+from clickloom.sources.storage import materialize
 
 # Smaller subgroups are too noisy to be called weak.
 MIN_SUBGROUP_ROWS = 100
 LISTED_SUBGROUPS = 10
 
+# The grid on which subgroups are screened, and the allowance for rounding in their bounds.
+SCREENING_STEPS = 16
+ROUNDING = 1e-9
+
 
 def quality_by(scored: DataFrame, models: Groups, feature: str) -> DataFrame:
     """``quality`` for each value of one feature (scope 'group') and overall (scope 'all')."""
@@ -31,13 +37,23 @@ def weakest(
     min_rows: int = MIN_SUBGROUP_ROWS,
     listed: int = LISTED_SUBGROUPS,
 ) -> DataFrame:
-    """Each model's subgroups with the lowest area under the ROC curve, over all the features."""
+    """Each model's subgroups with the lowest area under the ROC curve, over all the features.
+
+    Ranking every score once per feature would be the bulk of the work. Cheap bounds come first,
+    and a subgroup is ranked exactly unless ``listed`` others are certain to lie below it.
+    """
+    subgroup = [*models, "position", "category"]
     members = cells(scored, map(fill_unknown, features), "category", *models, "score", "label")
-    measured = (
-        quality(members, [*models, "position", "category"])
-        .where(f"row_count >= {min_rows} AND auc IS NOT NULL")
-        .selectExpr("*", f"{name_at(features, 'position')} AS feature")
+    bounds = materialize(
+        auc_bounds(members, subgroup, SCREENING_STEPS).where(
+            f"positives + negatives >= {min_rows} AND estimate IS NOT NULL"
+        )
     )
-    return top_rows(measured, models, ["auc", "feature", "category"], listed).select(
+    lowest = top_rows(bounds, models, ["estimate + error"], listed)
+    bars = summarise(lowest, models, "max(estimate + error) AS bar")
+    candidates = sized_join(bounds, bars, models).where(f"estimate - error <= bar + {ROUNDING}")
+    measured = quality(sized_join(members, candidates.select(*subgroup), subgroup), subgroup)
+    named = measured.selectExpr("*", f"{name_at(features, 'position')} AS feature")
+    return top_rows(named, models, ["auc", "feature", "category"], listed).select(
         *models, "rank_no", "feature", "category", "row_count", "positives", "auc"
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from clickloom.functions.cleaning import finite, log_scale
-from clickloom.functions.literals import double, double_at
+from clickloom.functions.literals import array, double, double_at
 from clickloom.operators.counts import numeric_cells, per_feature
 from clickloom.operators.selection import exact_quantiles
 
@@ -40,9 +40,11 @@ def scaling_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     scale floor.
     """
     medians = exact_quantiles(rows, {name: name for name in features}, [1], 2)
-    median = double_at([medians.get(name, [None])[0] for name in features], "position")
-    centre, logged = log_scale(median), log_scale(f"coalesce({finite('value')}, {median})")
-    gap = f"if(row_count > 0 AND {median} IS NOT NULL, {logged} - {centre}, NULL)"
+    fills = [medians.get(name, [None])[0] for name in features]
+    median = double_at(fills, "position")
+    centres = array(double(None) if fill is None else log_scale(double(fill)) for fill in fills)
+    centre, logged = f"get({centres}, position)", log_scale(f"coalesce({finite('value')}, {median})")
+    gap = f"if(row_count > 0, {logged} - {centre}, NULL)"
     return per_feature(
         numeric_cells(rows, features).selectExpr("position", f"{gap} AS gap"),
         features,

@@ -34,19 +34,6 @@ def per_feature(
     return totals.selectExpr(f"{name_at(features, 'position')} AS feature", "* EXCEPT (position)")
 
 
-def column_pairs(rows: DataFrame, levels: str) -> DataFrame:
-    """Add ``a, level_a, b, level_b`` for every two non-null places a < b of a per-column array.
-
-    The pairs are those of one row's columns, so their number is set by the layout alone.
-    """
-    return (
-        rows.selectExpr("*", f"posexplode_outer({levels}) AS (a, level_a)")
-        .where("level_a IS NOT NULL")
-        .selectExpr("*", f"posexplode_outer({levels}) AS (b, level_b)")
-        .where("a < b AND level_b IS NOT NULL")
-    )
-
-
 def numeric_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """``position, value, row_count, label`` for every numeric cell, with NaN as null.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -29,20 +31,30 @@ def is_small(table: DataFrame) -> bool:
     return size <= broadcast_budget(table.sparkSession)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def sized_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], costly: bool = False
+) -> DataFrame:
+    """Inner join to a table with one row per key: by broadcast if it is small, else ``skew_join``.
+
+    The latter reads the rows twice, so rows that are ``costly`` to compute are stored first.
+    """
     table = materialize(table)
-    return F.broadcast(table) if is_small(table) else table
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys))
+    return skew_join(materialize(rows) if costly else rows, table.hint("merge"), keys)
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Inner join to a table with one row per key, spreading each hot key over all tasks.
 
     The table's row for a hot key is repeated once per salt. A row's salt depends on its content
     and on the partition it comes from, so even identical copies part ways.
     """
-    fingerprint = f"xxhash64({key})"
+    # The hash must agree on both sides even if one holds INT and the other BIGINT.
+    common = rows.select(*keys).union(table.select(*keys)).dtypes
+    fingerprint = f"xxhash64({', '.join(f'CAST({key} AS {kind})' for key, kind in common)})"
     probe = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(PROBE_FRACTION, seed=0)
     hot = (
         summarise(probe, ["fingerprint"], "count(*) AS seen")
@@ -51,12 +63,12 @@ def skew_join(
         .take(MAX_HOT_KEYS)
     )
     if not hot:
-        return rows.join(table, key)
+        return rows.join(table, list(keys))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = f"if({fingerprint} IN ({', '.join(f'{row[0]}L' for row in hot)}), {tasks}, 1)"
     salt = f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {salts})"
     repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    return rows.selectExpr("*", f"{salt} AS salt").join(repeated, [key, "salt"]).drop("salt")
+    return rows.selectExpr("*", f"{salt} AS salt").join(repeated, [*keys, "salt"]).drop("salt")
 
 
 def row_bytes(schema: StructType) -> str:

@@ -97,7 +97,7 @@ class LookupTable:
             *row_id, f"posexplode({array(_qualified(keys))}) AS (position, lookup_key)"
         ).where("lookup_key IS NOT NULL")
         matches = summarise(
-            skew_join(wanted, self._keyed(keys).hint("merge"), "lookup_key"),
+            skew_join(wanted, self._keyed(keys).hint("merge"), ["lookup_key"]),
             row_id,
             *(
                 f"any_value(if(position = {position}, lookup_value, NULL), true) AS {found(name)}"

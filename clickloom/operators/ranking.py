@@ -53,6 +53,12 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*_sort_keys(order)).withColumn(SLICE, F.spark_partition_id())
 
 
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window within slices. Its own shuffle by hash would pile some of them up."""
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(tasks, SLICE)
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
@@ -69,7 +75,8 @@ def running_totals(
         *(f"{sum_before(w, groups, [SLICE])} AS {w}_shift" for w in weights),
         *(f"sum({w}) {over(groups)} AS {w}_overall" for w in weights),
     )
-    return sliced.join(F.broadcast(shifts.where("slices > 1")), place, "left").selectExpr(
+    shifted = slice_per_task(sliced).join(F.broadcast(shifts.where("slices > 1")), place, "left")
+    return shifted.selectExpr(
         *rows.columns,
         *(f"coalesce({w}_shift, 0) + {sum_before(w, place, order)} AS {w}_before" for w in weights),
         *(f"coalesce({w}_overall, sum({w}) {over(place)}) AS {w}_total" for w in weights),

@@ -6,91 +6,98 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.functions.literals import array, name_at
-from clickloom.operators.counts import cells, column_pairs, summarise
+from clickloom.operators.column_pairs import pair_counts
+from clickloom.operators.counts import cells, summarise
+from clickloom.operators.joins import sized_join
 from clickloom.operators.lookup import LookupTable, found
-from clickloom.sources.storage import materialize
 from clickloom.sources.tables import small_table
 
+# The level shared by all values that occur once. Their totals are 1 and their cells hold one row
+# each, so they need no lookup and can be counted together.
+ONCE = -1
+
 
 def cramers_v(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
     """Bias-corrected Cramér's V (Bergsma, 2013) of every two columns, where both are non-null.
 
     Chi-squared over n is the sum of count² / (row total * column total) over the cells, minus 1,
-    so empty cells never have to be listed. The totals are looked up on the rows before the cells
-    are counted. The cells, by far the largest table, are then shuffled once and never joined.
+    so empty cells never have to be listed.
     """
     values = {name: f"string({name})" for name in columns}
-    margins = materialize(_margins(rows, values))
-    pairs = list(combinations(range(len(columns)), 2))
-    table = (
-        small_table(rows.sparkSession, pairs, "a INT, b INT")
-        .join(_table_sizes(margins), ["a", "b"], "left")
-        .join(_cell_sums(rows, values, margins, row_id), ["a", "b"], "left")
+    repeated = LookupTable(_repeated_values(rows, values), "level")
+    # With the less diverse column first in each pair, the row totals to be joined are few.
+    order = sorted(columns, key=lambda name: repeated.sizes.get(name, 0))
+    pairs = small_table(
+        rows.sparkSession,
+        [(*names, *sorted(map(order.index, names))) for names in combinations(columns, 2)],
+        "feature_a STRING, feature_b STRING, a BIGINT, b BIGINT",
+    )
+    counts = pair_counts(
+        repeated.attach(rows, values, [row_id]),
+        [f"if({name} IS NULL, NULL, coalesce({found(name)}, {ONCE}))" for name in order],
+    )
+    row_totals = _row_totals(repeated.entries, [order.index(name) for name in columns]).union(
+        pairs.selectExpr("a", "b", str(ONCE), "1")
     )
+    in_order = f"feature_a = {name_at(order, 'int(a)')}"
     corrected = "greatest(0, cell_sum - 1 - (r - 1D) * (k - 1) / (n - 1))"
-    levels = "least(r - pow(r - 1, 2) / (n - 1), k - pow(k - 1, 2) / (n - 1))"
-    return table.selectExpr(
-        f"{name_at(columns, 'a')} AS feature_a",
-        f"{name_at(columns, 'b')} AS feature_b",
+    fewer_levels = "least(r - pow(r - 1, 2) / (n - 1), k - pow(k - 1, 2) / (n - 1))"
+    defined = "least(r, k) > 1 AND greatest(r, k) < n"
+    return pairs.join(F.broadcast(_table_sums(counts, row_totals)), ["a", "b"], "left").selectExpr(
+        "feature_a",
+        "feature_b",
         "coalesce(n, 0) AS pair_rows",
-        "coalesce(r, 0) AS levels_a",
-        "coalesce(k, 0) AS levels_b",
-        f"""if(least(r, k) > 1 AND greatest(r, k) < n, sqrt({corrected} / ({levels} - 1)), NULL)
-            AS cramers_v""",
+        f"coalesce(if({in_order}, r, k), 0) AS levels_a",
+        f"coalesce(if({in_order}, k, r), 0) AS levels_b",
+        f"if({defined}, sqrt({corrected} / ({fewer_levels} - 1)), NULL) AS cramers_v",
     )
 
 
-def _margins(rows: DataFrame, values: dict[str, str]) -> DataFrame:
-    """Per value of each column, ``totals``: its rows in which each of the columns is non-null."""
+def _repeated_values(rows: DataFrame, values: dict[str, str]) -> DataFrame:
+    """Each one's ``level`` and ``totals``: its rows in which each of the columns is non-null."""
     present = cells(rows, values.values(), "category", *values).where("category IS NOT NULL")
     totals = array(f"count({name})" for name in values)
-    return summarise(present, ["position", "category"], f"{totals} AS totals")
+    return (
+        summarise(present, ["position", "category"], "count(*) AS seen", f"{totals} AS totals")
+        .where("seen > 1")
+        .selectExpr(
+            "*", f"{name_at(values, 'position')} AS feature", "monotonically_increasing_id() level"
+        )
+    )
 
 
-def _table_sizes(margins: DataFrame) -> DataFrame:
-    """Per pair of columns, the rows n and the levels r and k of its contingency table."""
-    sides = margins.selectExpr("position", "posexplode(totals) AS (other, total)").selectExpr(
-        "least(position, other) AS a",
-        "greatest(position, other) AS b",
-        "position < other AS leads",
-        "total",
-    )
-    return summarise(
-        sides.where("total > 0"),
-        ["a", "b"],
-        "sum(if(leads, total, 0)) AS n",
-        "count_if(leads) AS r",
-        "count_if(NOT leads) AS k",
+def _row_totals(repeated: DataFrame, places: Sequence[int]) -> DataFrame:
+    place = array(f"{place}L" for place in places)
+    return (
+        repeated.selectExpr("position", "level", "posexplode(totals) AS (other, total)")
+        .selectExpr(f"{place}[position] AS a", f"{place}[other] AS b", "level AS level_a", "total")
+        .where("a < b AND total > 0")
     )
 
 
-def _cell_sums(
-    rows: DataFrame, values: dict[str, str], margins: DataFrame, row_id: str
-) -> DataFrame:
-    """Per pair of columns, the sum over its cells.
+def _table_sums(counts: DataFrame, row_totals: DataFrame) -> DataFrame:
+    """Per pair: its n rows, its r by k levels, and the sum over its cells.
 
-    A value that occurs once needs no lookup, as its totals are 1, and no counting, as its cells
-    hold one row each. Such values have level -1, and their cells are pooled before the shuffle.
+    Column totals need no join, as they fall out of summing column by column. And since the shares
+    of a row's cells add up to 1, all shares together count the r rows.
     """
-    repeated = margins.where("totals[position] > 1").selectExpr(
-        f"{name_at(values, 'position')} AS feature",
-        "category",
-        "struct(monotonically_increasing_id() AS level, totals) AS margin",
+    shares = sized_join(counts.drop("click_count"), row_totals, ["a", "b", "level_a"], costly=True)
+    cell_size = f"if(level_a = {ONCE} OR level_b = {ONCE}, 1, row_count)"
+    per_column = summarise(
+        shares.selectExpr("*", "row_count / total AS share"),
+        ["a", "b", "level_b"],
+        "sum(row_count) AS n",
+        "sum(share) AS shares",
+        f"sum(share * {cell_size}) AS squares",
     )
-    levels = array(f"if({name} IS NULL, NULL, coalesce({found(name)}.level, -1))" for name in values)
-    totals = array(f"{found(name)}.totals" for name in values)
-    known = LookupTable(repeated, "margin").attach(rows.select(row_id, *values), values, [row_id])
-    pooled = "(level_a = -1 OR level_b = -1)"
-    placed = column_pairs(
-        known.selectExpr(f"{levels} AS levels", f"{totals} AS totals"), "levels"
-    ).selectExpr(
-        "a",
-        "b",
-        f"if({pooled}, -1, level_a) AS level_a",
-        f"if({pooled}, -1, level_b) AS level_b",
-        "double(coalesce(get(totals[a], b), 1)) * coalesce(get(totals[b], a), 1) AS margins",
+    return summarise(
+        per_column,
+        ["a", "b"],
+        "sum(n) AS n",
+        "bigint(rint(sum(shares))) AS r",
+        f"sum(if(level_b = {ONCE}, n, 1)) AS k",
+        f"sum(squares / if(level_b = {ONCE}, 1, n)) AS cell_sum",
     )
-    counts = summarise(placed, placed.columns, "double(count(*)) AS size")
-    return summarise(counts, ["a", "b"], f"sum(size * if({pooled}, 1, size) / margins) AS cell_sum")

@@ -6,12 +6,13 @@ from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickloom.functions.cleaning import finite
-from clickloom.functions.literals import array, double, name_at
+from clickloom.functions.literals import double
 from clickloom.functions.measures import correlation_strength
-from clickloom.operators.counts import summarise
+from clickloom.operators.column_pairs import pair_moments
 from clickloom.operators.ranking import with_rank
+from clickloom.sources.tables import small_table
 
 # Two features whose absolute correlation exceeds this may be redundant.
 HIGH_CORRELATION = 0.7
@@ -20,41 +21,24 @@ HIGH_CORRELATION = 0.7
 def correlations(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     """``feature_a, feature_b, pair_rows, r`` for the given pairs of columns, in one scan.
 
-    The pairs run through one small aggregate keyed by their number. An aggregate per pair would
-    generate a method too long for the JVM to compile. ``r`` is null if a side is constant, which
-    is decided by its extremes, not by a variance that rounding may have left above zero.
+    ``r`` is null if a side is constant, which is decided by its extremes and not by a variance
+    that rounding may have left above zero.
     """
-    firsts, seconds = zip(*pairs)
-    columns = list(dict.fromkeys(firsts + seconds))
-
-    def value_in(names: Sequence[str]) -> str:
-        return f"numbers[{array(str(columns.index(name)) for name in names)}[pair]]"
-
-    points = (
-        rows.selectExpr(f"{array(finite(f'double({name})') for name in columns)} AS numbers")
-        .selectExpr("numbers", f"explode(sequence(0, {len(firsts) - 1})) AS pair")
-        .selectExpr("pair", f"{value_in(firsts)} AS x", f"{value_in(seconds)} AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-    )
-    placeholders = rows.sparkSession.range(len(firsts), numPartitions=1).selectExpr(
-        "int(id)", "double(NULL) AS x", "double(NULL) AS y"
-    )
-    sums = summarise(
-        points.union(placeholders),
-        ["pair"],
-        "count(x) AS pair_rows",
-        "min(x) < max(x) AND min(y) < max(y) AS varies",
-        "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r",
-    ).selectExpr(
-        f"{name_at(firsts, 'pair')} AS feature_a", f"{name_at(seconds, 'pair')} AS feature_b", "*"
+    pairs = list(pairs)
+    columns = sorted({name for pair in pairs for name in pair})
+    moments = pair_moments(rows, columns, [(columns.index(a), columns.index(b)) for a, b in pairs])
+    named = small_table(
+        rows.sparkSession,
+        [(number, *pair) for number, pair in enumerate(pairs)],
+        "pair INT, feature_a STRING, feature_b STRING",
     )
-    return sums.selectExpr(
+    ratios = moments.selectExpr("*", "try_divide(xy, sqrt(xx) * sqrt(yy)) AS r")
+    return named.join(F.broadcast(ratios), "pair", "left").selectExpr(
         "feature_a",
         "feature_b",
-        "pair_rows",
-        """CASE WHEN varies IS NOT TRUE THEN NULL WHEN feature_a = feature_b THEN 1
-                WHEN isnan(r) THEN NULL WHEN abs(r) > 1 OR pair_rows = 2 THEN sign(r)
-                ELSE r END AS r""",
+        "coalesce(n, 0) AS pair_rows",
+        """CASE WHEN vary IS NOT TRUE THEN NULL WHEN feature_a = feature_b THEN 1
+                WHEN isnan(r) THEN NULL WHEN abs(r) > 1 OR n = 2 THEN sign(r) ELSE r END AS r""",
     )
 
 

@@ -18,12 +18,8 @@ from clickloom.functions import measures
 from clickloom.functions.cleaning import fill_unknown
 from clickloom.functions.literals import name_at
 from clickloom.layout import Layout
-from clickloom.operators.counts import (
-    column_pairs,
-    filled_category_counts,
-    label_totals,
-    summarise,
-)
+from clickloom.operators.column_pairs import pair_counts
+from clickloom.operators.counts import filled_category_counts, label_totals, summarise
 from clickloom.operators.lookup import LookupTable, found
 from clickloom.operators.ranking import over, with_rank
 from clickloom.sources.tables import small_table
@@ -129,20 +125,14 @@ def cross_screening(rows: DataFrame, layout: Layout, min_count: int = MIN_COUNT)
     frequent = filled_category_counts(rows, features).where(f"row_count >= {min_count}")
     levels = LookupTable(frequent.withColumn("level", F.monotonically_increasing_id()), "level")
     keys = {name: fill_unknown(name) for name in features}
-    coded = levels.attach(rows, keys, [layout.row_id]).select(
-        "label", F.array(*map(found, features)).alias("levels")
-    )
-    combined = summarise(
-        column_pairs(coded, "levels"),
-        ["a", "b", "level_a", "level_b"],
-        "count(*) AS row_count",
-        "sum(label) AS click_count",
-    ).where(f"row_count >= {min_count}")
+    coded = levels.attach(rows, keys, [layout.row_id])
+    counts = pair_counts(coded, list(map(found, features)), "label")
+    combined = counts.where(f"row_count >= {min_count}")
     pairs = list(combinations(range(len(features)), 2))
     crosses = _information(combined, small_table(rows.sparkSession, pairs, "a INT, b INT"), totals)
     crosses = crosses.selectExpr(
-        f"{name_at(features, 'a')} AS feature_a",
-        f"{name_at(features, 'b')} AS feature_b",
+        f"{name_at(features, 'int(a)')} AS feature_a",
+        f"{name_at(features, 'int(b)')} AS feature_b",
         "* EXCEPT (a, b)",
     )
     singles = _single_information(levels.entries, layout, totals).select("feature", "iv")

@@ -44,7 +44,7 @@ def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         numeric.moments(rows, NUMERIC),
         numeric_counts(rows, NUMERIC),
         category_counts(rows, CATEGORICAL),
-        correlation.correlations(_spread(spark, data_dir), combinations(NUMERIC, 2)),
+        correlation.correlations(rows, combinations(NUMERIC, 2)),
     )
 
 
@@ -103,18 +103,18 @@ def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two of the numeric features and the label, each pair on its complete rows."""
-    return correlation.full_matrix(correlation.all_correlations(_spread(spark, data_dir), NUMERIC))
+    return correlation.full_matrix(correlation.all_correlations(_table(spark, data_dir), NUMERIC))
 
 
 def label_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the numeric features by the strength of their correlation with clicks."""
     pairs = [(name, "label") for name in NUMERIC]
-    return correlation.label_ranking(correlation.correlations(_spread(spark, data_dir), pairs))
+    return correlation.label_ranking(correlation.correlations(_table(spark, data_dir), pairs))
 
 
 def high_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find numeric features so strongly correlated that one of the two may be redundant."""
-    pairs = correlation.correlations(_spread(spark, data_dir), combinations(NUMERIC, 2))
+    pairs = correlation.correlations(_table(spark, data_dir), combinations(NUMERIC, 2))
     return correlation.high_pairs(pairs)
 
 

@@ -15,7 +15,7 @@ from clickloom.errors import FaultyInputError
 from clickloom.functions.cleaning import finite, is_missing_token, parse_category, parse_number
 from clickloom.functions.literals import name_at
 from clickloom.layout import LINES, Layout
-from clickloom.operators.joins import broadcast_if_small
+from clickloom.operators.joins import sized_join
 from clickloom.operators.ranking import running_totals
 from clickloom.sources import storage
 from clickloom.sources.tables import LINE_SCHEMA, read_parquet
@@ -52,7 +52,7 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     shifts = running_totals(blocks, [], block, ["size"]).selectExpr(
         *block, "size_before + 1 - first AS shift"
     )
-    return lines.join(broadcast_if_small(shifts), block).selectExpr(
+    return sized_join(lines, shifts, block).selectExpr(
         "serial + shift AS line_id", "file_name", "raw_line"
     )
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators.joins import BROADCAST_SETTING, broadcast_if_small, skew_join
+from clickloom.operators.joins import BROADCAST_SETTING, sized_join, skew_join
 from clickloom.operators.lookup import LookupTable, found
 from clickloom.sources.storage import materialize
 from clickloom.sources.tables import small_table
@@ -14,8 +14,8 @@ TRICKY = ("", "'", '"', "\\", "\\u0041", "${env:HOME}", "{x}", "%_\\%", "a\nb\t\
 @pytest.mark.usefixtures("as_if_large")
 def test_identical_copies_of_a_hot_key_are_spread_and_all_kept(spark):
     rows = spark.range(600_000, numPartitions=64).selectExpr("if(id % 3 = 0, 7, id) AS key")
-    table = spark.range(500_000).selectExpr("id AS key", "2 * id AS doubled")
-    joined = skew_join(rows, table, "key")
+    table = spark.range(500_000).selectExpr("int(id) AS key", "2 * id AS doubled")
+    joined = skew_join(rows, table, ["key"])
     totals = ("count(*)", "sum(doubled)")
     assert joined.selectExpr(*totals).head() == rows.join(table, "key").selectExpr(*totals).head()
     per_task = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
@@ -24,7 +24,7 @@ def test_identical_copies_of_a_hot_key_are_spread_and_all_kept(spark):
 
 @pytest.mark.parametrize("rows, broadcast", [(10, True), (1000, False)])
 def test_only_a_table_measured_as_small_is_broadcast(spark, as_if_large, rows, broadcast):
-    joined = spark.range(5).join(broadcast_if_small(spark.range(rows)), "id")
+    joined = sized_join(spark.range(5), spark.range(rows), ["id"])
     assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
 
 
