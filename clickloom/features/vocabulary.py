@@ -68,10 +68,15 @@ def coverage(
 def code_changes(old_codes: DataFrame, counts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """What refitting the frequency codes on ``counts`` would add, drop, keep and renumber."""
     key = ["feature", "category"]
+    old = old_codes.selectExpr(*key, "int(code) AS old_code")
+    seen = counts.join(old, key, "left").where(f"row_count >= {min_count} OR old_code IS NOT NULL")
     candidates = materialize(
-        counts.join(old_codes.selectExpr(*key, "int(code) AS old_code"), key, "full")
-        .selectExpr(*key, "old_code", "coalesce(row_count, 0) AS row_count")
-        .where(f"row_count >= {min_count} OR old_code IS NOT NULL")
+        summarise(
+            seen.unionByName(old, allowMissingColumns=True),
+            key,
+            "max(old_code) AS old_code",
+            "coalesce(max(row_count), 0) AS row_count",
+        )
     )
     coded = frequency_codes(candidates, min_count).drop("position")
     dropped = candidates.where(f"row_count < {min_count}")

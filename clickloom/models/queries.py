@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.evaluation.metrics import quality
+from clickloom.layout import LINES
 from clickloom.models.layers import DEEPFM, MLP
 from clickloom.models.saved import stored_linear_model, stored_networks
 from clickloom.operators.concurrency import together
-from clickloom.plans.serving import export_models, score_rows
+from clickloom.plans.serving import export_models, score_lines, score_rows
+from clickloom.sources.lines import read_lines
 from clickloom.sources.storage import scratch_folder
-from clickloom.sources.tables import read_table
+from clickloom.sources.tables import read_table, table_path
 
 
 def score_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,13 @@ def score_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_rows(model, _new_rows(spark, data_dir), scratch_folder(spark, "scores"))
 
 
+def score_test_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score raw test lines directly with the stored logistic model, setting broken ones aside."""
+    model = stored_linear_model(spark, data_dir).with_layout(LINES)
+    lines = read_lines(spark, table_path(data_dir, "test_lines"))
+    return score_lines(model, lines, scratch_folder(spark, "scores"))
+
+
 def score_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the new impressions with the stored two-layer network and write the probabilities."""
     [model] = stored_networks(spark, data_dir, MLP)

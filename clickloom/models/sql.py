@@ -3,6 +3,7 @@
 from clickloom.evaluation.sql import quality
 from clickloom.features.sql import names_table, saved_inputs
 from clickloom.layout import IMPRESSIONS
+from clickloom.sources.sql import INGEST_TEST_LINES
 
 
 def linear_scores(table: str) -> str:
@@ -69,6 +70,11 @@ SCORE_LINEAR_MODEL = f"""
 SELECT *, (probability > 0.5)::INT AS predicted_label
 FROM ({linear_scores("unlabelled_impressions")})"""
 
+SCORE_TEST_LINES = f"""
+WITH typed AS MATERIALIZED (SELECT line_id AS impression_id, * FROM ({INGEST_TEST_LINES}))
+SELECT impression_id AS line_id, probability, (probability > 0.5)::INT AS predicted_label
+FROM ({linear_scores("typed")})"""
+
 SCORE_MLP = mlp_scores("unlabelled_impressions")
 
 SCORE_DEEPFM = deepfm_scores("unlabelled_impressions")

@@ -38,8 +38,8 @@ def with_rank(rows: DataFrame, order: Sequence[str], groups: Sequence[str] = ())
 def top_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank_no``.
 
-    Spark applies a limit on a row number in every task before the shuffle, so only ``count`` rows
-    per task and group are ever brought together.
+    Spark applies such a limit, up to 1,000, in every task before the shuffle, so only ``count``
+    rows per task and group are ever brought together.
     """
     return with_rank(rows, order, groups).where(f"rank_no <= {count}")
 

@@ -2,7 +2,7 @@
 
 from clickloom.features.sql import long_form
 from clickloom.profiling.sql import IV_RANKING, LABEL_CORRELATION_RANKING, MISSING_VALUES
-from clickloom.sources.sql import CATEGORICAL, INGEST_TRAIN_LINES, NUMERIC, VALIDATE_TRAIN_LINES
+from clickloom.sources.sql import CATEGORICAL, INGEST_STRICT_LINES, INGEST_TRAIN_LINES, NUMERIC
 
 FEATURE_REPORT_JOB = f"""
 WITH impressions AS MATERIALIZED (SELECT line_id AS impression_id, * FROM ({INGEST_TRAIN_LINES})),
@@ -26,10 +26,7 @@ KINDS = (
     ("categorical", CATEGORICAL, "'Categorical feature ' || upper(feature)"),
 )
 
-PROFILE_REPORT_JOB = f"""
-WITH sound AS MATERIALIZED (
-    FROM ({INGEST_TRAIN_LINES}) ANTI JOIN ({VALIDATE_TRAIN_LINES}) USING (line_id)
-)""" + " UNION ALL ".join(
+PROFILE_REPORT_JOB = f"WITH sound AS MATERIALIZED ({INGEST_STRICT_LINES})" + " UNION ALL ".join(
     f"""
     SELECT feature AS column_name, '{kind}' AS kind, {description} AS description,
            count(*) AS row_count, count(*) - count(x) AS missing_count,

@@ -25,6 +25,12 @@ def ingest_test_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, source, scratch_folder(spark, "test"), TEST_FORMAT).rows
 
 
+def ingest_strict_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the training lines that keep to the declared types, and quarantine all others."""
+    source = table_path(data_dir, "train_lines")
+    return ingest(spark, source, scratch_folder(spark, "strict"), bad_numbers="quarantine").rows
+
+
 def validate_train_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the first fault of each training line that a strict load would refuse."""
     lines = read_lines(spark, table_path(data_dir, "train_lines"))

@@ -56,6 +56,9 @@ FROM (SELECT *, CASE WHEN fate = 'too_many_fields' THEN [] WHEN fate = 'bad_labe
       FROM ({split_lines("train")}) WHERE fate != 'blank')
 WHERE culprit IS NOT NULL"""
 
+INGEST_STRICT_LINES = f"""
+SELECT * FROM ({INGEST_TRAIN_LINES}) ANTI JOIN ({VALIDATE_TRAIN_LINES}) USING (line_id)"""
+
 INGEST_FILE_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{origin}' AS origin, file_name, count(*) AS total_lines,

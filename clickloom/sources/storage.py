@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +55,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 class Footer(NamedTuple):
-    """What a Parquet file says about itself."""
+    """A Parquet file's columns, with those of its partition folders, and its row groups."""
 
     columns: set[str]
     row_groups: int
@@ -68,7 +70,8 @@ def first_footer(table: DataFrame) -> tuple[Footer | None, int]:
     _, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(files[0]))
     with closing(reader.open(spark._jsc.hadoopConfiguration(), location)) as file:
         schema = file.getFileMetaData().getSchema()
-        names = {schema.getFieldName(place).lower() for place in range(schema.getFieldCount())}
+        stored = [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+        names = {name.lower() for name in stored + re.findall(r"/(\w+)=", files[0])}
         return Footer(names, file.getRowGroups().size()), len(files)
 
 
@@ -101,6 +104,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new ``scratch_folder`` that is removed again when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them where the loss of an executor does not reach them."""
     shared_folder(rows.sparkSession)

@@ -78,7 +78,7 @@ def test_one_worker_takes_the_steps_of_textbook_adam(vectors):
         np.testing.assert_allclose(trained, weights[name], atol=1e-6)
 
 
-def test_many_workers_and_blocks_learn_the_same_in_any_layout(vectors, monkeypatch):
+def test_many_workers_and_blocks_learn_the_same_in_any_layout(vectors, tmp_path, monkeypatch):
     settings = TrainingSettings(epochs=2, batch_size=8, learning_rate=0.03, workers=5, sync_batches=13)
     flat = Trainer(vectors, SMALL_DEEPFM, settings).run()
     monkeypatch.setattr(training, "FAN_IN", 2)
@@ -89,7 +89,8 @@ def test_many_workers_and_blocks_learn_the_same_in_any_layout(vectors, monkeypat
     scores = layers.probabilities(SMALL_DEEPFM, trainer.tensors(tree, tree.state[0]), X[1000:])
     assert tree.history[-1].val_auc == pytest.approx(pairwise_auc(LABELS[1000:], scores))
     assert tree.history[-1].val_auc > 0.85
-    sizes = [[len(shard.examples) // 16 for shard in block.collect()] for block in trainer._pack(tree)]
+    blocks = trainer._pack(tree, str(tmp_path / "shards"))
+    sizes = [[len(shard.examples) // 16 for shard in block.collect()] for block in blocks]
     assert np.shape(sizes) == (2, 5) and np.sum(sizes) == 1000
 
 
