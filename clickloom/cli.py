@@ -87,7 +87,9 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 def _train_resumable(spark: SparkSession, args: Arguments) -> None:
     """Train a network on a typed table; run it again to go on after a stop."""
     rows = _typed(spark, args.table, args)
-    model = training.train_resumable(rows, args.output, _model(args), _holdout(args), args.stop_after)
+    model = training.train_resumable(
+        rows, args.output, _model(args), _holdout(args), args.stop_after
+    )
     model.history_table().show(len(model.history))
 
 
@@ -173,8 +175,10 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(name, **{"help" if isinstance(meaning, str) else "choices": meaning})
         sub.add_argument("--cores", type=int, help="run on this machine, not on a cluster")
         if row_id:
-            sub.add_argument("--numeric", nargs="+", default=IMPRESSIONS.numeric, metavar="NAME")
-            sub.add_argument("--categorical", nargs="+", default=IMPRESSIONS.categorical, metavar="NAME")
+            for kind in ("numeric", "categorical"):
+                names = getattr(IMPRESSIONS, kind)
+                usual = f"the {kind} features (default: {names[0]} to {names[-1]})"
+                sub.add_argument(f"--{kind}", nargs="+", default=names, metavar="NAME", help=usual)
             sub.add_argument("--row-id", default=row_id, help=f"the id column (default: {row_id})")
         return sub
 
@@ -196,7 +200,9 @@ def _parser() -> argparse.ArgumentParser:
         "--models", nargs="+", choices=list(PRESETS), default=["logistic", "boosted_trees", "mlp"]
     )
     command(_score, by_line, model_folder="a saved model", source=lines, output=output)
-    stream = command(_stream, by_impression, job=STREAMS, source="the folder to watch", output=output)
+    stream = command(
+        _stream, by_impression, job=STREAMS, source="the folder to watch", output=output
+    )
     stream.add_argument("--every", help="an interval such as '1 minute'; else stop when caught up")
     stream.add_argument("--model-folder", help="the saved model that scores requests")
     stream.add_argument("--labels", help=f"for hourly-quality: {table}")

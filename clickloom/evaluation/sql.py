@@ -52,7 +52,8 @@ SELECT model_name, score, label, (sum(label) OVER higher)::BIGINT AS true_pos,
        sum(label) OVER higher / nullif(sum(label) OVER whole, 0) AS recall_rate,
        sum(1 - label) OVER higher / nullif(sum(1 - label) OVER whole, 0) AS false_pos_rate
 FROM {SERVED}
-WINDOW whole AS (PARTITION BY model_name), higher AS (PARTITION BY model_name ORDER BY score DESC))"""
+WINDOW whole AS (PARTITION BY model_name),
+       higher AS (PARTITION BY model_name ORDER BY score DESC))"""
 
 PRECISION_RECALL_CURVE = f"""
 SELECT DISTINCT * EXCLUDE (label) RENAME (score AS threshold) FROM {AT_OR_ABOVE}"""
@@ -64,7 +65,8 @@ FROM {AT_OR_ABOVE} GROUP BY model_name"""
 
 CALIBRATION_DECILES = f"""
 SELECT model_name, decile, count(*) AS row_count, min(score) AS min_score, max(score) AS max_score,
-       avg(score) AS mean_score, count(*) FILTER (label = 1) AS click_count, avg(label) AS click_rate
+       avg(score) AS mean_score, count(*) FILTER (label = 1) AS click_count,
+       avg(label) AS click_rate
 FROM (SELECT *, (10 * (rank() OVER (PARTITION BY model_name ORDER BY score) - 1)
                  // count(*) OVER (PARTITION BY model_name))::INT AS decile FROM {SERVED})
 GROUP BY model_name, decile"""

@@ -15,7 +15,9 @@ from clickloom.layout import IMPRESSIONS, Layout
 from clickloom.sources.tables import small_table
 
 
-def load_preprocessor(catalogue: DataFrame, name: str, layout: Layout = IMPRESSIONS) -> Preprocessor:
+def load_preprocessor(
+    catalogue: DataFrame, name: str, layout: Layout = IMPRESSIONS
+) -> Preprocessor:
     return Preprocessor.from_json(catalogue.sparkSession, _json_text(catalogue, name), layout)
 
 
@@ -32,7 +34,7 @@ def saved_codes(catalogue: DataFrame, name: str, layout: Layout = IMPRESSIONS) -
 
 
 def check_preprocessors(catalogue: DataFrame, layout: Layout = IMPRESSIONS) -> DataFrame:
-    """Each document's ``status`` against the layout and, if 'ok', its number of known categories."""
+    """Each document's ``status`` against the layout and, if 'ok', how many categories it knows."""
     sections = ("num_params", "cat_params", "config")
     fields = ", ".join(f"{name} VARIANT" for name in sections)
     readable = " AND ".join(f"startswith(to_json(document.{name}), '{{')" for name in sections)
@@ -47,13 +49,13 @@ def check_preprocessors(catalogue: DataFrame, layout: Layout = IMPRESSIONS) -> D
                       ELSE 'ok' END"""
     size = """aggregate(
         map_values(try_cast(document.cat_params AS MAP<STRING, VARIANT>)), 0L,
-        (total, section) ->
-            total + coalesce(array_size(try_variant_get(section, '$.high_freq', 'ARRAY<VARIANT>')), 0)
+        (total, section) -> total
+            + coalesce(array_size(try_variant_get(section, '$.high_freq', 'ARRAY<VARIANT>')), 0)
     )"""
     return (
         with_json_object(catalogue, "json_text", fields, "document")
         .selectExpr("artifact_name", "document", f"{status} AS status")
-        .selectExpr("artifact_name", "status", f"if(status = 'ok', {size}, NULL) AS vocabulary_size")
+        .selectExpr("* EXCEPT (document)", f"if(status = 'ok', {size}, NULL) AS vocabulary_size")
     )
 
 

@@ -52,15 +52,14 @@ def preprocessor_save_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_preprocessor_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which saved preprocessors are readable and match the feature layout."""
-    return catalogue.check_preprocessors(read_table(spark, data_dir, "saved_preprocessors"))
+    return catalogue.check_preprocessors(_catalogue(spark, data_dir))
 
 
 def frequency_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each impression the networks' inputs: standardised numbers and frequency codes."""
     rows = _labelled(spark, data_dir)
-    return Preprocessor(ROUNDED_FREQUENCY).fit(rows).transform(rows).selectExpr(
-        ROW_ID, "label", *_with_int_codes()
-    )
+    inputs = Preprocessor(ROUNDED_FREQUENCY).fit(rows).transform(rows)
+    return inputs.selectExpr(ROW_ID, "label", *_with_int_codes())
 
 
 def ordinal_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,18 +78,20 @@ def transform_with_saved_preprocessor(
     spark: SparkSession, data_dir: str, artifact: str = "network"
 ) -> DataFrame:
     """Apply a saved preprocessor to the new impressions without refitting anything."""
-    saved = catalogue.load_preprocessor(read_table(spark, data_dir, "saved_preprocessors"), artifact)
+    saved = catalogue.load_preprocessor(_catalogue(spark, data_dir), artifact)
     return saved.transform(_unlabelled(spark, data_dir)).selectExpr(ROW_ID, *_with_int_codes())
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the new traffic each vocabulary still knows, a sign of when to refit."""
-    return vocabulary.coverage(_labelled(spark, data_dir), _unlabelled(spark, data_dir), CATEGORICAL)
+    return vocabulary.coverage(
+        _labelled(spark, data_dir), _unlabelled(spark, data_dir), CATEGORICAL
+    )
 
 
 def vocabulary_refresh(spark: SparkSession, data_dir: str, artifact: str = "network") -> DataFrame:
     """List the codes that a refit would add, drop, keep or change in a saved preprocessor."""
-    old = catalogue.saved_codes(read_table(spark, data_dir, "saved_preprocessors"), artifact)
+    old = catalogue.saved_codes(_catalogue(spark, data_dir), artifact)
     return vocabulary.code_changes(old, _category_counts(spark, data_dir))
 
 
@@ -113,7 +114,8 @@ def target_encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = _labelled(spark, data_dir, spread=True)
     train = labelled.selectExpr("'train' AS origin", ROW_ID, "label", *CATEGORICAL)
     test = _unlabelled(spark, data_dir).selectExpr("'test'", ROW_ID, "int(NULL)", *CATEGORICAL)
-    return FoldedEncoder(train, CATEGORICAL, ROW_ID).transform(train.union(test), "origin = 'train'")
+    encoder = FoldedEncoder(train, CATEGORICAL, ROW_ID)
+    return encoder.transform(train.union(test), "origin = 'train'")
 
 
 def category_cross_features(
@@ -165,6 +167,10 @@ def _unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "unlabelled_impressions")
 
 
+def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "saved_preprocessors")
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir).select(ROW_ID, "label")
 

@@ -43,7 +43,8 @@ def scaling_table(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     fills = [medians.get(name, [None])[0] for name in features]
     median = double_at(fills, "position")
     centres = array(double(None) if fill is None else log_scale(double(fill)) for fill in fills)
-    centre, logged = f"get({centres}, position)", log_scale(f"coalesce({finite('value')}, {median})")
+    centre = f"get({centres}, position)"
+    logged = log_scale(f"coalesce({finite('value')}, {median})")
     gap = f"if(row_count > 0, {logged} - {centre}, NULL)"
     return per_feature(
         numeric_cells(rows, features).selectExpr("position", f"{gap} AS gap"),

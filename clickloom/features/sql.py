@@ -44,7 +44,8 @@ SELECT feature, x AS category, count(*) AS freq FROM {filled("impressions")} GRO
 FIT_CODE_MAPS = f"""
 SELECT feature, category, sum(freq)::BIGINT AS freq,
        if(category = 'UNK', -1,
-          row_number() OVER (PARTITION BY feature ORDER BY sum(freq) DESC, category) - 1)::INT AS code
+          row_number() OVER (PARTITION BY feature ORDER BY sum(freq) DESC, category) - 1
+       )::INT AS code
 FROM ({CATEGORY_FREQUENCIES} UNION ALL SELECT feature, 'UNK', 0 FROM {names_table(CATEGORICAL)})
 GROUP BY feature, category HAVING sum(freq) >= 100 OR category = 'UNK'"""
 
@@ -102,13 +103,15 @@ JOIN {names_table(NUMERIC + CATEGORICAL)} USING (feature) GROUP BY impression_id
 
 def saved_sections(artifact: str, section: str) -> str:
     return f"""(SELECT entry.key AS feature, entry.value AS part
-                FROM (SELECT unnest(map_entries((json_text -> '{section}')::MAP(VARCHAR, JSON))) entry
+                FROM (SELECT unnest(map_entries((json_text -> '{section}')::MAP(VARCHAR, JSON)))
+                          AS entry
                       FROM saved_preprocessors WHERE artifact_name = '{artifact}'))"""
 
 
 def saved_code_maps(artifact: str) -> str:
     return f"""
-    SELECT feature, entry.key AS category, entry.value AS code, list_contains(known, entry.key) listed
+    SELECT feature, entry.key AS category, entry.value AS code,
+           list_contains(known, entry.key) AS listed
     FROM (SELECT feature, (part -> 'high_freq')::VARCHAR[] AS known,
                  unnest(map_entries((part -> 'code_map')::MAP(VARCHAR, INT))) AS entry
           FROM {saved_sections(artifact, "cat_params")})"""
@@ -116,8 +119,8 @@ def saved_code_maps(artifact: str) -> str:
 
 def saved_inputs(table: str, artifact: str) -> str:
     """``impression_id, feature, input`` under a saved preprocessor."""
-    parameters = f"""SELECT feature, {each(("median", "mean", "scale"), "(part ->> '@')::DOUBLE AS @")}
-                     FROM {saved_sections(artifact, "num_params")}"""
+    numbers = each(("median", "mean", "scale"), "(part ->> '@')::DOUBLE AS @")
+    parameters = f"SELECT feature, {numbers} FROM {saved_sections(artifact, 'num_params')}"
     codes = f"SELECT * FROM ({saved_code_maps(artifact)}) WHERE listed OR category = 'UNK'"
     return f"({standardised(table, parameters)} UNION ALL {coded(table, codes)})"
 

@@ -44,7 +44,7 @@ def sorted_codes(counts: DataFrame, min_count: int = MIN_COUNT + 1) -> DataFrame
 def coverage(
     fitted_rows: DataFrame, new_rows: DataFrame, features: Sequence[str], min_count: int = MIN_COUNT
 ) -> DataFrame:
-    """Per feature, the new rows that a vocabulary of the fitted rows knows, and why not the rest."""
+    """Per feature, the new rows whose value is known, rare, unseen or missing."""
     # Marking the new rows in place of a label counts both tables in one shuffle, with no join.
     both = fitted_rows.selectExpr("0 AS label", *features).unionByName(
         new_rows.selectExpr("1 AS label", *features)

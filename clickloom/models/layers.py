@@ -6,7 +6,9 @@ a norm layer holds ``weight``, ``bias`` and the running ``mean`` and ``var``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -95,15 +97,21 @@ def pairwise_term(fields: np.ndarray) -> np.ndarray:
     return (np.einsum("rd,rd->r", total, total) - np.einsum("rfd,rfd->r", fields, fields)) / 2
 
 
-def in_pieces(x: np.ndarray) -> list[np.ndarray]:
-    return np.split(x, range(SCORING_ROWS, len(x), SCORING_ROWS))
+def piecewise(per_row: Callable[[np.ndarray], np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Apply a function to the rows in pieces of one fixed size, the last one being padded.
+
+    Matrix products round differently at a ragged edge. Without the padding, equal rows could get
+    scores that differ in the last bit and would no longer tie.
+    """
+    padded = np.pad(x, ((0, -len(x) % SCORING_ROWS), (0, 0)))
+    pieces = padded.reshape(-1, SCORING_ROWS, x.shape[1])
+    return np.concatenate([per_row(piece) for piece in pieces])[: len(x)]
 
 
 def probabilities(architecture: Architecture, tensors: Tensors, x: np.ndarray) -> np.ndarray:
     """Click probabilities. The layers work in the precision of ``x``."""
     tensors = {name: tensor.astype(x.dtype) for name, tensor in tensors.items()}
-    z = np.concatenate([log_odds(architecture, tensors, piece) for piece in in_pieces(x)])
-    return sigmoid(z.astype(np.float64))
+    return sigmoid(piecewise(partial(log_odds, architecture, tensors), x).astype(np.float64))
 
 
 def log_odds(architecture: Architecture, tensors: Tensors, x: np.ndarray) -> np.ndarray:

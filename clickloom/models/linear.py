@@ -33,7 +33,7 @@ class LogisticSettings:
 
     c: float = 0.1
     max_iterations: int = 5000
-    tolerance: float = 1e-5
+    tolerance: float = 1e-4
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,9 @@ class Term:
     def standardise(self, column: str) -> str:
         return f"((coalesce({column}, 0) - {double(self.center)}) / {double(self.spread)})"
 
+    def contribution(self, column: str) -> str:
+        return f"{double(self.coefficient)} * {self.standardise(column)}"
+
 
 @dataclass(frozen=True)
 class Equation:
@@ -101,7 +104,7 @@ class Equation:
         )
 
     def probability(self) -> str:
-        parts = (f"{double(t.coefficient)} * {t.standardise(name)}" for name, t in self.terms.items())
+        parts = (term.contribution(name) for name, term in self.terms.items())
         return sigmoid(" + ".join([double(self.intercept), *parts]))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -177,7 +180,9 @@ class LogisticModel(ClickModel):
             .distinct()
         )
         ranked = number_rows(seen, "term", ["code"], "rank")
-        return materialize(ranked.selectExpr("term", "double(code) code_in", "double(rank) code_out"))
+        return materialize(
+            ranked.selectExpr("term", "double(code) AS code_in", "double(rank) AS code_out")
+        )
 
     def _score(self, rows: DataFrame) -> DataFrame:
         inputs = self._encoder.transform(rows)
@@ -191,5 +196,6 @@ class LogisticModel(ClickModel):
 
     @classmethod
     def _load(cls, spark, folder, manifest, preprocessor) -> LogisticModel:
-        terms, codes = (read_table(spark, folder, name) for name in ("linear_terms", "linear_codes"))
+        terms = read_table(spark, folder, "linear_terms")
+        codes = read_table(spark, folder, "linear_codes")
         return cls.from_tables(preprocessor, terms, codes)

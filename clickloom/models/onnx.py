@@ -53,7 +53,9 @@ def to_onnx(model: NetworkModel) -> bytes:
         target = to or f"{operator}_{len(nodes)}"
         attributes = [_attribute(name, value) for name, value in options.items()]
         nodes.append(
-            _message(NODE, input=list(sources), output=target, op_type=operator, attribute=attributes)
+            _message(
+                NODE, input=list(sources), output=target, op_type=operator, attribute=attributes
+            )
         )
         return target
 

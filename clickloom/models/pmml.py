@@ -17,6 +17,7 @@ from clickloom.operators.joins import is_small
 from clickloom.sources.tables import SCHEMAS, small_table
 
 NAMESPACE = "http://www.dmg.org/PMML-4_4"
+NUMBER = {"optype": "continuous", "dataType": "double"}
 
 
 def to_pmml(model: LogisticModel) -> bytes:
@@ -38,16 +39,15 @@ def to_pmml(model: LogisticModel) -> bytes:
         for function, operand in (("-", terms[name].center), ("/", terms[name].spread)):
             constant = _tag("Constant", value_of=operand, dataType="double")
             source = _tag("Apply", source, constant, function=function)
-        return _tag("DerivedField", source, name=f"input({name})", **number)
+        return _tag("DerivedField", source, name=f"input({name})", **NUMBER)
 
-    number = {"optype": "continuous", "dataType": "double"}
     labels = (_tag("Value", value=label) for label in (0, 1))
     predictors = (
         _tag("NumericPredictor", name=f"input({name})", coefficient=terms[name].coefficient)
         for name in features
     )
     probabilities = (
-        _tag("OutputField", name=f"probability({n})", feature="probability", value=n, **number)
+        _tag("OutputField", name=f"probability({n})", feature="probability", value=n, **NUMBER)
         for n in (0, 1)
     )
     document = _tag(
@@ -56,7 +56,7 @@ def to_pmml(model: LogisticModel) -> bytes:
         _tag(
             "DataDictionary",
             _tag("DataField", *labels, name="label", optype="categorical", dataType="integer"),
-            *(_tag("DataField", name=name, **number) for name in features),
+            *(_tag("DataField", name=name, **NUMBER) for name in features),
         ),
         _tag(
             "RegressionModel",
@@ -67,7 +67,9 @@ def to_pmml(model: LogisticModel) -> bytes:
             ),
             _tag("Output", *probabilities),
             _tag("LocalTransformations", *map(derived, features)),
-            _tag("RegressionTable", *predictors, intercept=model.equation.intercept, targetCategory=1),
+            _tag(
+                "RegressionTable", *predictors, intercept=model.equation.intercept, targetCategory=1
+            ),
             _tag("RegressionTable", intercept=0.0, targetCategory=0),
             functionName="classification",
             normalizationMethod="logit",

@@ -60,10 +60,12 @@ def deepfm_scores(table: str) -> str:
     for depth in (1, 2, 3):
         hidden = layer(hidden, f"deepfm.dense{depth}", NORMALISED, f"deepfm.norm{depth}")
     joined = f"""SELECT impression_id, list_prepend(fm, v) AS v FROM ({hidden})
-                 JOIN (SELECT impression_id, {PAIRWISE} AS fm FROM embedded) USING (impression_id)"""
+                 JOIN (SELECT impression_id, {PAIRWISE} AS fm FROM embedded)
+                     USING (impression_id)"""
     return f"""
     WITH embedded AS MATERIALIZED ({layer(network_inputs(table), "deepfm.embed")})
-    SELECT impression_id, 1 / (1 + exp(-v[1])) AS probability FROM ({layer(joined, "deepfm.out")})"""
+    SELECT impression_id, 1 / (1 + exp(-v[1])) AS probability
+    FROM ({layer(joined, "deepfm.out")})"""
 
 
 SCORE_LINEAR_MODEL = f"""

@@ -57,7 +57,9 @@ def pair_moments(
     columns = (f"double({number}) AS _{place}" for place, number in enumerate(numbers))
     partials = rows.selectExpr(*columns).mapInArrow(partial(_measure_pairs, pairs), schema)
     all_chunks = "OVER (PARTITION BY pair)"
-    gaps = (f"mean_{v} - sum(n * mean_{v}) {all_chunks} / sum(n) {all_chunks} AS d{v}" for v in "xy")
+    gaps = (
+        f"mean_{v} - sum(n * mean_{v}) {all_chunks} / sum(n) {all_chunks} AS d{v}" for v in "xy"
+    )
     return summarise(
         partials.selectExpr("*", *gaps),
         ["pair"],
@@ -79,7 +81,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
 
 def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoded = (
-        pa.record_batch([column.dictionary_encode() for column in batch.columns], batch.column_names)
+        pa.record_batch(
+            [column.dictionary_encode() for column in batch.columns], batch.column_names
+        )
         for batch in batches
     )
     for chunk in _chunks(encoded, COUNTED_ROWS):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.literals import array, text, unfused
 from clickloom.operators.counts import summarise
 from clickloom.operators.joins import broadcast_budget, row_bytes, skew_join
-from clickloom.sources.storage import materialize
+from clickloom.sources.storage import materialize, starts_local
 
 # The part of the broadcast budget that may be spent on constants in the plan.
 INLINE_SHARE = 1 / 64
@@ -51,7 +51,8 @@ class LookupTable:
         The non-null columns ``row_id`` must identify a row.
         """
         budget = broadcast_budget(rows.sparkSession)
-        inline = -1 if _is_handed_in(rows) else budget * INLINE_SHARE
+        # Spark projects local rows before it folds constants, and would parse them for each row.
+        inline = -1 if starts_local(rows) else budget * INLINE_SHARE
         by_size = sorted(keys, key=lambda name: self.sizes.get(name, 0))
         tiny, small, large = {}, {}, {}
         for name, spent in zip(by_size, accumulate(self.sizes.get(name, 0) for name in by_size)):
@@ -114,13 +115,5 @@ class LookupTable:
         return self._of(features).selectExpr(key, "lookup_value")
 
 
-def _is_handed_in(rows: DataFrame) -> bool:
-    """Whether the rows come straight from Python.
-
-    Spark projects such rows before it folds constants, so it would parse one anew for each row.
-    """
-    return rows._jdf.queryExecution().analyzed().collectLeaves().head().nodeName() == "LocalRelation"
-
-
 def _qualified(keys: Mapping[str, str]) -> list[str]:
     return [f"concat({text(name + ':')}, {key})" for name, key in keys.items()]

@@ -96,7 +96,8 @@ def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) ->
         .selectExpr("*", f"spark_partition_id() AS {SLICE}", "monotonically_increasing_id() serial")
     )
     shifts = summarise(serial, [group, SLICE], "count(*) AS size", "min(serial) AS first")
-    shifts = shifts.selectExpr(group, SLICE, f"{sum_before('size', [group], [SLICE])} - first shift")
+    earlier = sum_before("size", [group], [SLICE])
+    shifts = shifts.selectExpr(group, SLICE, f"{earlier} - first AS shift")
     return serial.join(F.broadcast(shifts), [group, SLICE]).selectExpr(
         *rows.columns, f"serial + shift AS {name}"
     )

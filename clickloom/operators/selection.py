@@ -42,7 +42,7 @@ def select_ranks[Name: Hashable](
     columns: Mapping[Name, str],
     wanted: Callable[[dict[Name, int]], Mapping[Name, Iterable[int]]],
 ) -> dict[Name, Selected]:
-    """Find values by rank in expressions that are all BIGINT or all finite DOUBLE; nulls are skipped.
+    """Find values by rank, nulls aside, in expressions that are all BIGINT or all finite DOUBLE.
 
     ``wanted`` is given every column's number of values and names the ranks to find in each.
     """
@@ -101,7 +101,8 @@ def _histogram[Name](
     rows: DataFrame, columns: Mapping[Name, str], bits: int | None
 ) -> list[tuple[Name, Bar]]:
     values = rows.selectExpr(f"posexplode({array(columns.values())}) AS (position, value)")
-    gridded = values.where("value IS NOT NULL").selectExpr("*", f"{_on_grid('value', bits)} AS step")
+    step = _on_grid("value", bits)
+    gridded = values.where("value IS NOT NULL").selectExpr("*", f"{step} AS step")
     bars = summarise(gridded, ["position", "step"], "min(value)", "max(value)", "count(*)")
     names, fields = list(columns), (field.to_pylist() for field in bars.drop("step").toArrow())
     return [(names[position], Bar(*bar)) for position, *bar in zip(*fields)]

@@ -73,7 +73,9 @@ def train_deepfm_resumable(spark: SparkSession, data_dir: str, pause_after: int
 
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a regression, boosted trees and a network on one split and rank them."""
-    models = {"logistic": LogisticModel()} | {name: preset(name) for name in ("boosted_trees", "mlp")}
+    models = {"logistic": LogisticModel()} | {
+        name: preset(name) for name in ("boosted_trees", "mlp")
+    }
     rows = _impressions(spark, data_dir)
     return experiments.compare_models(rows, scratch_folder(spark, "comparison"), models)
 

@@ -52,8 +52,9 @@ def feature_report(
     with outputs.publish(spark, output) as folder:
         loaded = load_lines(lines, f"{folder}/input", LineFormat(layout), max_rows=max_rows)
         rows, total = loaded.rows, loaded.row_count
-        bins, categories, pairs = together(
+        missing, bins, categories, pairs = together(
             spark,
+            lambda: materialize(overview.missing_values(rows, layout)),
             lambda: materialize(evidence.quantile_evidence(rows, layout.numeric)),
             lambda: materialize(category_counts(rows, layout.categorical)),
             lambda: materialize(correlation.all_correlations(rows, layout.numeric)),
@@ -66,7 +67,8 @@ def feature_report(
             {
                 "label_distribution": lambda: overview.label_distribution(rows),
                 "preview": lambda: first_rows(rows, layout.row_id, PREVIEW_ROWS),
-                "missing_values": lambda: overview.missing_values(rows, layout),
+                "missing_numbers": lambda: missing.where("kind = 'numeric'"),
+                "missing_categories": lambda: missing.where("kind = 'categorical'"),
                 "iv_ranking": lambda: by_information,
                 "box_plots": lambda: numeric.box_plots(
                     rows, evidence.leading_features(by_information)
@@ -153,15 +155,14 @@ def _save_page(spark: SparkSession, folder: str, title: str, tables: dict[str, p
 
 def _headlines(spark: SparkSession, total: int, tables: dict[str, pa.Table]) -> DataFrame:
     shares = {row["label"]: row["share"] for row in tables["label_distribution"].to_pylist()}
-    kinds = tables["missing_values"]["kind"].to_pylist()
+    with_missing = [tables[name].num_rows for name in ("missing_numbers", "missing_categories")]
     information = tables["iv_ranking"].sort_by("rank_no").to_pylist()
     correlations = tables["label_correlation"].sort_by("rank_no").to_pylist()
     summary = (
         total,
         *(shares.get(label, 0.0) if total else None for label in (1, 0)),
-        len(kinds),
-        kinds.count("numeric"),
-        kinds.count("categorical"),
+        sum(with_missing),
+        *with_missing,
         information[0]["feature"],
         information[0]["iv"],
         sum(row["iv"] > STRONG_IV for row in information),

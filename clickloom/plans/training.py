@@ -50,12 +50,13 @@ def train_from_lines(
     with its portable file, ``train_scores``, ``test_scores`` and ``metrics.json``.
     """
     layout = model.layout
+    labelled, unlabelled = LineFormat(layout), LineFormat(layout, labelled=False)
     train_lines, test_lines = read_lines(spark, train_source), read_lines(spark, test_source)
     with outputs.publish(spark, output) as folder:
         train, test = together(
             spark,
-            lambda: load_lines(train_lines, f"{folder}/train", LineFormat(layout), max_rows=max_rows),
-            lambda: load_lines(test_lines, f"{folder}/test", LineFormat(layout, labelled=False)),
+            lambda: load_lines(train_lines, f"{folder}/train", labelled, max_rows=max_rows),
+            lambda: load_lines(test_lines, f"{folder}/test", unlabelled),
         )
         preprocessor, rows = together(
             spark,
@@ -64,13 +65,14 @@ def train_from_lines(
         )
         replace(model, preprocessor=preprocessor).fit(rows).save(f"{folder}/model")
         model = model.load(spark, f"{folder}/model", layout)
+        train_scores, test_scores = model.score(rows), model.score(test.rows)
         (train_scores, report), (test_scores, summary), _ = together(
             spark,
-            lambda: _score_labelled(model, rows, f"{folder}/train_scores"),
-            lambda: _score_unlabelled(model, test.rows, f"{folder}/test_scores"),
+            lambda: _save_labelled(train_scores, f"{folder}/train_scores"),
+            lambda: _save_unlabelled(test_scores, f"{folder}/test_scores"),
             lambda: save_portable(model, f"{folder}/model"),
         )
-        _save_report(spark, folder, report := report | {"test": summary})
+        report = _save_report(model, report | {"test": summary}, folder)
     scores = train_scores.selectExpr("'train' AS origin", "*").unionByName(
         test_scores.selectExpr("'test' AS origin", "'test' AS subset", "*"),
         allowMissingColumns=True,
@@ -92,11 +94,11 @@ def train_from_rows(
         model = model.fit(rows)
         (scores, report), *_ = together(
             spark,
-            lambda: _score_labelled(model, rows, f"{folder}/scores"),
+            lambda: _save_labelled(model.score(rows), f"{folder}/scores"),
             lambda: model.save(f"{folder}/model"),
             lambda: save_portable(model, f"{folder}/model"),
         )
-        _save_report(spark, folder, report)
+        report = _save_report(model, report, folder)
     return Trained(folder, model, scores, report)
 
 
@@ -151,23 +153,25 @@ def _prepare_once(rows: DataFrame, output: str, model: NetworkModel, holdout: Ho
     return folder
 
 
-def _score_labelled(model: ClickModel, rows: DataFrame, path: str) -> tuple[DataFrame, dict]:
-    scores = outputs.save_table(model.score(rows), path)
+def _save_labelled(scores: DataFrame, path: str) -> tuple[DataFrame, dict]:
+    """The stored scores, and each subset's quality."""
+    scores = outputs.save_table(scores, path)
     measured = metrics.quality(scores.withColumnRenamed("probability", "score"), ["subset"])
-    report = {row.pop("subset"): row for row in measured.toArrow().to_pylist()}
-    if isinstance(model, NetworkModel):
-        best = best_epoch(model.history)
-        report["epochs"] = [epoch._asdict() for epoch in model.history]
-        report["best_val_auc"] = best and best.val_auc
-    return scores, report
+    return scores, {row.pop("subset"): row for row in measured.toArrow().to_pylist()}
 
 
-def _score_unlabelled(model: ClickModel, rows: DataFrame, path: str) -> tuple[DataFrame, dict]:
-    scores = outputs.save_table(model.score(rows), path)
+def _save_unlabelled(scores: DataFrame, path: str) -> tuple[DataFrame, dict]:
+    """The stored scores, and their mean and range."""
+    scores = outputs.save_table(scores, path)
     summary = metrics.score_summary(scores.withColumnRenamed("probability", "score"))
     return scores, summary.head().asDict()
 
 
-def _save_report(spark: SparkSession, folder: str, report: dict) -> None:
-    outputs.save_json(spark, f"{folder}/metrics.json", report)
-    log.info("%s: %s", folder, {name: part for name, part in report.items() if name != "epochs"})
+def _save_report(model: ClickModel, report: dict, folder: str) -> dict:
+    log.info("%s: %s", folder, report)
+    if isinstance(model, NetworkModel):
+        best = best_epoch(model.history)
+        epochs = [epoch._asdict() for epoch in model.history]
+        report = report | {"best_val_auc": best.val_auc if best else None, "epochs": epochs}
+    outputs.save_json(model.spark, f"{folder}/metrics.json", report)
+    return report

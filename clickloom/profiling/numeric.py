@@ -1,4 +1,4 @@
-"""The distribution of each numeric feature. Apart from the counts of gaps, only finite values count."""
+"""The distribution of each numeric feature. Statistics are those of its finite values."""
 
 from __future__ import annotations
 
@@ -118,7 +118,8 @@ def histograms(rows: DataFrame, features: Sequence[str], bins: int = HISTOGRAM_B
         ],
         "feature STRING, bin_no INT, lower_edge DOUBLE, upper_edge DOUBLE",
     )
-    filled = per_feature(_binned(rows, features, ranges, bins), features, "count(*) n", by=["bin_no"])
+    binned = _binned(rows, features, ranges, bins)
+    filled = per_feature(binned, features, "count(*) AS n", by=["bin_no"])
     return all_bins.join(F.broadcast(filled), ["feature", "bin_no"], "left").selectExpr(
         *all_bins.columns, "coalesce(n, 0) AS row_count"
     )
@@ -172,8 +173,9 @@ def box_plots(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         "position INT, label INT, q1 DOUBLE, median DOUBLE, q3 DOUBLE",
     )
     reach = f"{double(WHISKER_REACH)} * (q3 - q1)"
+    values = finite_values(numeric_cells(rows, features))
     return per_feature(
-        finite_values(numeric_cells(rows, features)).join(F.broadcast(boxes), ["position", "label"]),
+        values.join(F.broadcast(boxes), ["position", "label"]),
         features,
         "count(*) AS value_count",
         f"min(if(value >= q1 - {reach}, least(value, q1), q1)) AS whisker_low",

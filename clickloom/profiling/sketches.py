@@ -1,4 +1,4 @@
-"""Estimates from one scan and a fixed-size summary per feature, where exact counts cost too much."""
+"""Estimates from one scan and a small summary per feature, where exact answers cost too much."""
 
 from __future__ import annotations
 
@@ -88,6 +88,6 @@ def dominant_categories(
 
 
 def _sketch(rows: DataFrame, values: Mapping[str, str], *aggregates: str) -> DataFrame:
-    """One task merges all sketches of a feature, so their number follows the cores, not the data."""
+    """One task merges a feature's sketches, so their number follows the cores, not the data."""
     tasks = SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     return per_feature(cells(rows.coalesce(tasks), values.values(), "value"), values, *aggregates)

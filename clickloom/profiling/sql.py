@@ -160,7 +160,8 @@ WITH cells AS (
               / nullif(sum(o) OVER (PARTITION BY feature_a, feature_b), 0) AS e
     FROM observed
 ), tests AS (
-    SELECT feature_a, feature_b, sum(o)::BIGINT AS n, count(DISTINCT u) AS r, count(DISTINCT v) AS k,
+    SELECT feature_a, feature_b, sum(o)::BIGINT AS n,
+           count(DISTINCT u) AS r, count(DISTINCT v) AS k,
            fsum((o - e) * (o - e) / nullif(e, 0)) + sum(o) - fsum(e) AS chi2
     FROM expected GROUP BY 1, 2
 )
@@ -211,13 +212,15 @@ FROM (SELECT feature, count(bin_no)::INT AS bin_count, coalesce(sum(iv_part), 0)
 WOE_TREND_TOP5 = f"""
 SELECT feature, {rank_by("bin_no", "feature")} - 1 AS point_no, rank_no, iv, lower_edge, upper_edge,
        woe
-FROM ({WOE_EQUAL_FREQUENCY}) JOIN ({IV_RANKING}) USING (feature) WHERE rank_no <= 5"""
+FROM ({WOE_EQUAL_FREQUENCY}) JOIN ({IV_RANKING}) USING (feature)
+WHERE rank_no <= 5"""
 
 WOE_DETAIL_TOP5 = f"""
 SELECT feature, bin_no, rank_no, lower_edge, upper_edge, total AS sample_count,
        100 * total / {ALL_ROWS} AS sample_pct, bad, good, 100 * bad_rate AS bad_rate_pct, woe,
        iv_part, sum(iv_part) OVER (PARTITION BY feature) AS iv
-FROM ({WOE_EQUAL_FREQUENCY}) JOIN ({LABEL_CORRELATION_RANKING}) USING (feature) WHERE rank_no <= 5"""
+FROM ({WOE_EQUAL_FREQUENCY}) JOIN ({LABEL_CORRELATION_RANKING}) USING (feature)
+WHERE rank_no <= 5"""
 
 BOXPLOT_BY_LABEL = f"""
 SELECT feature, label, count(*) AS value_count,
@@ -241,7 +244,8 @@ FROM (SELECT feature, count(*) AS group_count, sum(iv_part) AS iv
 
 MERGED_CROSSES = f"""
 SELECT a.feature AS feature_a, b.feature AS feature_b, a.label,
-       if(count(*) OVER (PARTITION BY a.feature, b.feature, a.x, b.x) < 100, NULL, [a.x, b.x]) merged
+       if(count(*) OVER (PARTITION BY a.feature, b.feature, a.x, b.x) < 100, NULL, [a.x, b.x])
+           AS merged
 FROM {filled("impressions")} a JOIN {filled("impressions")} b USING (impression_id)
 WHERE a.feature[2:]::INT < b.feature[2:]::INT"""
 

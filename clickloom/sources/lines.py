@@ -21,17 +21,11 @@ from clickloom.sources import storage
 from clickloom.sources.tables import LINE_SCHEMA, read_parquet
 
 
-def read_lines(spark: SparkSession, path: str, source_format: str | None = None) -> DataFrame:
-    """``line_id, file_name, raw_line`` from text files or from a Parquet table of lines.
-
-    ``source_format`` is "text" or "parquet"; by default a path ending in .parquet is a table.
-    """
-    source_format = source_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "text")
-    if source_format == "parquet":
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, file_name, raw_line`` from a table whose path ends in .parquet, or text files."""
+    if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, LINE_SCHEMA, spread=True)
-    if source_format == "text":
-        return _read_text(spark, path)
-    raise ValueError(f"unknown source format {source_format!r}")
+    return _read_text(spark, path)
 
 
 def _read_text(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Small files and shared working space, on any file system that Spark can reach."""
+"""Small files and shared working space, on any file system that Spark can reach.
+
+PySpark has no file-system API of its own, so all of the library's calls into the JVM are here.
+"""
 
 from __future__ import annotations
 
@@ -85,6 +88,12 @@ def pin_partitions(scan: DataFrame) -> DataFrame:
     return DataFrame(pinned, spark)
 
 
+def starts_local(rows: DataFrame) -> bool:
+    """Whether the rows derive from data handed in from Python and not from a distributed source."""
+    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    return source.nodeName() == "LocalRelation"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that ``spark.checkpoint.dir`` names.
 

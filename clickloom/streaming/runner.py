@@ -54,7 +54,7 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, unless the session names a store."""
+    """Queries started in this block keep their state in RocksDB, unless another store is set."""
     if spark.conf.get(STATE_STORE_SETTING, None) is not None:
         yield
         return

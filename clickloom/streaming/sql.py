@@ -22,7 +22,8 @@ LEFT JOIN ({INGEST_TRAIN_LINES}) USING (line_id) GROUP BY file_name"""
 STREAM_SCORE_REQUESTS = f"""
 WITH requests AS MATERIALIZED (
     SELECT request_id AS impression_id, requested_at, json_type(doc) = 'OBJECT' AS readable,
-           {each(NUMERIC, number("(doc ->> '@')") + " AS @")}, {each(CATEGORICAL, "doc ->> '@' AS @")}
+           {each(NUMERIC, number("(doc ->> '@')") + " AS @")},
+           {each(CATEGORICAL, "doc ->> '@' AS @")}
     FROM (SELECT DISTINCT request_id, requested_at, try_cast(payload AS JSON) AS doc
           FROM score_requests)
 )

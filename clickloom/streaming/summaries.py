@@ -45,7 +45,9 @@ class RunningVocabulary:
         def handle(batch: DataFrame, batch_id: int) -> None:
             self.counts.upsert(filled_category_counts(batch, self.layout.categorical), batch_id)
 
-        return [runner.each_batch(impressions, handle, self.output, every)]
+        # Columns are not pruned across the batch function's boundary.
+        needed = impressions.select("label", *self.layout.categorical)
+        return [runner.each_batch(needed, handle, self.output, every)]
 
     def result(self) -> DataFrame:
         """The categories that are frequent by now, with their codes."""

@@ -18,7 +18,8 @@ ODD_TEXTS = (None, "", "UNK", "unk ", "é", "é", "￮", "\U0001f600", "it's \\
 ODD_FIELDS = (
     None, "", "\r", "\r\r", "\t", " ", "1", "0\r", "1.0\t+3\t.5\t4.\t1e2\t 7 \t-0", "-0\t1e999",
     "2\t1", "NA\t1", "label\ti1", "1e0\t3d\t0x10\tinf\tNaN\t1_0\t٣\t.\t1e\t--1\t3\r\t 1 2",
-    "0" + "\t" * 38, "0" + "\t" * 39, "0" + "\t" * 40, "1" + "\t5" * 13 + "\tNA\t NA\tnull\t007\t\"q",
+    "0" + "\t" * 38, "0" + "\t" * 39, "0" + "\t" * 40,
+    "1" + "\t5" * 13 + "\tNA\t NA\tnull\t007\t\"q",
 )
 
 ODD_PAYLOADS = (

@@ -1,13 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from clickloom.operators.joins import BROADCAST_SETTING
+from clickloom.cli import named_queries
 from clickloom.session import build_session
 from clickloom.sources.tables import small_table
 from tests.awkward import write_awkward_tables
-from tests.support import TOY, toy_records
+from tests.support import AS_IF_LARGE, TOY, configured, physical_plan, toy_records
 
 
 @pytest.fixture(scope="session")
@@ -52,25 +54,29 @@ def toy_rows(spark):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    previous = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in previous.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small data take the paths of large data: many slices, and little room to broadcast."""
-    configure(
-        {
-            BROADCAST_SETTING: 1500,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="class")
+def results(request, setting):
+    """The pending results of the queries that a class's tests name, run a few at a time.
+
+    The class's ``setting`` gives the session and the data folder.
+    """
+
+    def run(name):
+        rows = named_queries()[name](*setting)
+        for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert step not in physical_plan(rows)
+        return rows.toArrow()
+
+    tests = (item for item in request.session.items if item.cls is request.cls)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+    pool.shutdown(cancel_futures=True)

@@ -1,6 +1,7 @@
 """Comparing results, and the plain calculations that they are compared with."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,9 +10,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.layout import Layout
+from clickloom.operators.joins import BROADCAST_SETTING
 
 TOY = Layout(numeric=("views", "noise", "never"), categorical=("site", "visitor"), row_id="id")
 
+# Small data takes the paths of large data when it has many slices and little room to broadcast.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: 1500,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
+
+@contextmanager
+def configured(spark, settings: dict[str, object]):
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def toy_records(count: int) -> list[tuple]:
     """Rows in the TOY layout whose clicks depend on ``views`` and ``site``, with some odd cells."""
@@ -41,9 +65,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, tolerance=1e-9) -> None:
+def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows in any order, with floating values within the tolerance."""
-    actual = actual.toArrow()
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
@@ -80,7 +104,9 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        return len(left) == len(right) and all(
+            _close(*pair, tolerance) for pair in zip(left, right)
+        )
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right

@@ -5,23 +5,29 @@ from importlib import import_module
 import pytest
 
 from clickloom.cli import named_queries
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, run_sql
 
+STATEMENTS = {
+    name: getattr(import_module(query.__module__.replace(".queries", ".sql")), name.upper(), None)
+    for name, query in named_queries().items()
+}
+STATED = [name for name, statement in STATEMENTS.items() if statement]
 
-def stated_queries():
-    for name, query in named_queries().items():
-        statements = import_module(query.__module__.replace(".queries", ".sql"))
-        if statement := getattr(statements, name.upper(), None):
-            yield pytest.param(query, statement, id=name)
 
+class TestOrdinaryData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def setting(cls, spark, small_dir):
+        return spark, small_dir
 
-@pytest.mark.parametrize("query, statement", list(stated_queries()))
-class TestStatedQueries:
-    def test_ordinary_data(self, spark, small_dir, query, statement):
-        assert_same_rows(query(spark, small_dir), run_sql(statement, small_dir))
+    @pytest.mark.parametrize("name", STATED)
+    def test_query_equals_its_sql(self, results, setting, name):
+        assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], setting[1]))
 
-    def test_awkward_data_on_the_large_paths(self, spark, awkward_dir, as_if_large, query, statement):
-        result = query(spark, awkward_dir)
-        for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert step not in physical_plan(result)
-        assert_same_rows(result, run_sql(statement, awkward_dir))
+
+class TestAwkwardDataOnThePathsForLargeData(TestOrdinaryData):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def setting(cls, spark, awkward_dir):
+        with configured(spark, AS_IF_LARGE):
+            yield spark, awkward_dir

@@ -73,10 +73,17 @@ def test_a_missing_input_is_named(spark, tmp_path, name):
 def test_lines_are_numbered_in_file_order_however_files_are_cut(
     spark, tiny_dir, tmp_path, as_if_large, configure, block_bytes
 ):
-    configure({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 1})
+    configure(
+        {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": 1}
+    )
     stored = pq.read_table(f"{tiny_dir}/train_lines.parquet")["raw_line"].to_pylist()
     lines = [line or "" for line in stored]
-    files = {"day 1.txt": lines[:5], "day 2.txt.gz": lines[5:90], "day 3.txt": [], "day 4.txt": lines[90:]}
+    files = {
+        "day 1.txt": lines[:5],
+        "day 2.txt.gz": lines[5:90],
+        "day 3.txt": [],
+        "day 4.txt": lines[90:],
+    }
     for name, part in files.items():
         content = "".join(f"{line}\n" for line in part).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)

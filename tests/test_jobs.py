@@ -7,7 +7,7 @@ import pytest
 from clickloom import cli
 from clickloom.layout import LINES
 from clickloom.models.presets import preset
-from clickloom.plans import experiments, queries, reports
+from clickloom.plans import experiments, reports
 from clickloom.sources import outputs
 from clickloom.sources.sql import INGEST_TEST_LINES, INGEST_TRAIN_LINES
 from tests.support import TOY, assert_same_rows, pairwise_auc, run_sql, toy_records
@@ -39,49 +39,60 @@ def run(spark, capsys):
     return command
 
 
-@pytest.mark.parametrize(
-    "job", [queries.lr_click_model_job, queries.mlp_click_model_job, queries.deepfm_click_model_job]
-)
-def test_a_job_on_raw_lines_scores_each_accepted_line_once(spark, small_dir, job):
-    scores = job(spark, small_dir).toPandas()
-    for origin, statement in (("test", INGEST_TEST_LINES), ("train", INGEST_TRAIN_LINES)):
-        accepted = run_sql(statement, small_dir).to_pandas()
-        assert sorted(scores[scores.origin == origin].line_id) == sorted(accepted.line_id)
-    assert (scores.subset == "validation").sum() == math.ceil(len(accepted) / 5)
-    assert scores.label.isna().equals(scores.subset == "test")
-    assert scores.probability.between(0, 1).all()
-    assert held_out_auc(scores) > 0.63
-    lines = accepted.merge(scores[scores.origin == "train"], on=["line_id", "label"])
-    alike = lines.groupby(list(LINES.features), dropna=False).probability
-    assert len(lines) == len(accepted) and alike.size().max() > 1
-    assert (alike.max() - alike.min()).max() < 1e-12
-
-
-@pytest.mark.parametrize("job", [queries.mlp_baseline_job, queries.train_deepfm_resumable])
-def test_training_logs_show_learning(spark, small_dir, job):
-    log = job(spark, small_dir).toPandas()
-    assert log.epoch_no.tolist() == list(range(1, 11))
-    assert (log.val_rows == -(-(log.fit_rows + log.val_rows) // 5)).all()
-    assert log.train_loss.iloc[-1] < log.train_loss.iloc[0]
-    assert log.val_auc.iloc[-1] > 0.63
-    if "is_best" in log:
-        assert log.index[log.is_best].tolist() == [log.val_auc.idxmax()]
-
-
-@pytest.mark.parametrize("job", [queries.train_boosted_trees, queries.train_factorization_machine])
-def test_trees_and_factors_rank_and_calibrate(spark, small_dir, job):
-    scores = job(spark, small_dir).toPandas()
-    held_out = scores[scores.subset == "validation"]
-    assert scores.impression_id.is_unique and scores.probability.between(0, 1).all()
-    assert held_out_auc(scores) > 0.70
-    assert held_out.probability.mean() == pytest.approx(held_out.label.mean(), abs=0.05)
-
-
-def test_model_families_share_one_split(spark, small_dir):
-    ranking = queries.compare_model_families(spark, small_dir).toPandas().sort_values("rank_no")
-    assert set(ranking.model_name) == {"logistic", "boosted_trees", "mlp"}
-    assert ranking.auc.is_monotonic_decreasing and ranking.auc.between(0.68, 0.9).all()
-    assert len(ranking[["fit_rows", "val_rows"]].drop_duplicates()) == 1
+class TestTrainingJobs:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def setting(cls, spark, small_dir):
+        return spark, small_dir
+
+    @pytest.mark.parametrize(
+        "name", ["lr_click_model_job", "mlp_click_model_job", "deepfm_click_model_job"]
+    )
+    def test_a_job_on_raw_lines_scores_each_accepted_line_once(self, results, small_dir, name):
+        scores = results[name].result().to_pandas()
+        for origin, statement in (("test", INGEST_TEST_LINES), ("train", INGEST_TRAIN_LINES)):
+            accepted = run_sql(statement, small_dir).to_pandas()
+            assert sorted(scores[scores.origin == origin].line_id) == sorted(accepted.line_id)
+        assert (scores.subset == "validation").sum() == math.ceil(len(accepted) / 5)
+        assert scores.label.isna().equals(scores.subset == "test")
+        assert scores.probability.between(0, 1).all()
+        assert held_out_auc(scores) > 0.63
+        lines = accepted.merge(scores[scores.origin == "train"], on=["line_id", "label"])
+        alike = lines.groupby(list(LINES.features), dropna=False).probability
+        assert len(lines) == len(accepted) and alike.size().max() > 1
+        assert alike.max().equals(alike.min())
+
+    @pytest.mark.parametrize("name", ["mlp_baseline_job", "train_deepfm_resumable"])
+    def test_training_logs_show_learning(self, results, name):
+        log = results[name].result().to_pandas()
+        assert log.epoch_no.tolist() == list(range(1, 11))
+        assert (log.val_rows == -(-(log.fit_rows + log.val_rows) // 5)).all()
+        assert log.train_loss.iloc[-1] < log.train_loss.iloc[0]
+        assert log.val_auc.iloc[-1] > 0.63
+        if "is_best" in log:
+            assert log.index[log.is_best].tolist() == [log.val_auc.idxmax()]
+
+    @pytest.mark.parametrize("name", ["train_boosted_trees", "train_factorization_machine"])
+    def test_trees_and_factors_rank_and_calibrate(self, results, name):
+        scores = results[name].result().to_pandas()
+        held_out = scores[scores.subset == "validation"]
+        assert scores.impression_id.is_unique and scores.probability.between(0, 1).all()
+        assert held_out_auc(scores) > 0.70
+        assert held_out.probability.mean() == pytest.approx(held_out.label.mean(), abs=0.05)
+
+    @pytest.mark.parametrize("name", ["compare_model_families"])
+    def test_model_families_share_one_split(self, results, name):
+        ranking = results[name].result().to_pandas().sort_values("rank_no")
+        assert set(ranking.model_name) == {"logistic", "boosted_trees", "mlp"}
+        assert ranking.auc.is_monotonic_decreasing and ranking.auc.between(0.68, 0.9).all()
+        assert len(ranking[["fit_rows", "val_rows"]].drop_duplicates()) == 1
+
+    @pytest.mark.parametrize("name", ["engineered_feature_lift"])
+    def test_feature_lift_is_measured_against_plain_codes(self, results, name):
+        lift = results[name].result().to_pandas().set_index("feature_set")
+        assert set(lift.index) == {"codes", "target", "target_crosses"}
+        assert lift.auc.between(0.68, 0.9).all()
+        assert lift.auc_lift.tolist() == pytest.approx((lift.auc - lift.auc["codes"]).tolist())
 
 
 def test_a_ranking_agrees_with_the_written_probabilities(spark, toy_rows, tmp_path):
@@ -95,13 +106,6 @@ def test_a_ranking_agrees_with_the_written_probabilities(spark, toy_rows, tmp_pa
         assert row.accuracy == pytest.approx(((own.probability > 0.5) == own.label).mean())
 
 
-def test_feature_lift_is_measured_against_plain_codes(spark, small_dir):
-    lift = queries.engineered_feature_lift(spark, small_dir).toPandas().set_index("feature_set")
-    assert set(lift.index) == {"codes", "target", "target_crosses"}
-    assert lift.auc.between(0.68, 0.9).all()
-    assert lift.auc_lift.tolist() == pytest.approx((lift.auc - lift.auc["codes"]).tolist())
-
-
 def test_a_model_trained_from_the_command_line_scores_alike_later(spark, run, toy_files, tmp_path):
     folder = Path(run("train", "mlp", *toy_files, tmp_path / "mlp", "--set", "epochs=2"))
     report = json.loads((folder / "metrics.json").read_text())

@@ -8,7 +8,9 @@ from clickloom.sources.tables import small_table
 from tests.support import physical_plan
 
 # Made-up categories that would break careless quoting.
-TRICKY = ("", "'", '"', "\\", "\\u0041", "${env:HOME}", "{x}", "%_\\%", "a\nb\t\0", "\U0001f600", "b:x")
+TRICKY = (
+    "", "'", '"', "\\", "\\u0041", "${env:HOME}", "{x}", "%_\\%", "a\nb\t\0", "\U0001f600", "b:x"
+)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -42,8 +44,12 @@ def test_every_way_of_looking_up_gives_the_same_values(spark, configure, budget,
     known = {("a", category): code for code, category in enumerate(TRICKY)}
     known |= {("b", str(number)): 100 + number for number in range(100)} | {("b", "x"): -5}
     entries = [(*key, code) for key, code in known.items()]
-    table = LookupTable(small_table(spark, entries, "feature STRING, category STRING, code INT"), "code")
-    records = [(n, a, (str(9 * n), "x", None)[n % 3], "x") for n, a in enumerate([*TRICKY, None, "x"])]
+    table = LookupTable(
+        small_table(spark, entries, "feature STRING, category STRING, code INT"), "code"
+    )
+    records = [
+        (n, a, (str(9 * n), "x", None)[n % 3], "x") for n, a in enumerate([*TRICKY, None, "x"])
+    ]
     rows = materialize(small_table(spark, records, "id BIGINT, a STRING, b STRING, c STRING"))
 
     attached = table.attach(rows, {name: name for name in "abc"}, ["id"])

@@ -22,7 +22,9 @@ SCORES = {
 @pytest.fixture
 def scored(spark):
     records = [(name, *row) for name, scores in SCORES.items() for row in zip(LABELS, scores)]
-    return small_table(spark, [*records, ("no clicks", 0, 0.3)], "model STRING, label INT, score DOUBLE")
+    return small_table(
+        spark, [*records, ("no clicks", 0, 0.3)], "model STRING, label INT, score DOUBLE"
+    )
 
 
 def test_the_exact_auc_equals_a_count_of_pairs(scored, as_if_large):
@@ -42,7 +44,8 @@ def test_the_estimate_keeps_its_tolerance_even_for_crowded_scores(scored):
 
 def test_served_models_are_estimated_closely(spark, small_dir):
     exact, estimated = (
-        sorted(query(spark, small_dir).collect()) for query in (queries.model_auc, queries.approx_auc)
+        sorted(query(spark, small_dir).collect())
+        for query in (queries.model_auc, queries.approx_auc)
     )
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], abs=0.002)

@@ -99,7 +99,8 @@ def test_terms_for_other_features_are_refused(spark, tiny_dir):
 def test_stored_models_agree_with_their_exported_files(spark, tiny_dir):
     checks = queries.portable_model_export(spark, tiny_dir).toPandas().set_index("model_name")
     assert checks["format"].to_dict() == {"linear": "pmml", "mlp": "onnx", "deepfm": "onnx"}
-    assert set(checks.checked_rows) == {read_table(spark, tiny_dir, "unlabelled_impressions").count()}
+    new_rows = read_table(spark, tiny_dir, "unlabelled_impressions")
+    assert set(checks.checked_rows) == {new_rows.count()}
     assert checks.max_difference.max() < 1e-5
 
 

@@ -28,7 +28,9 @@ LABELS = (RNG.logistic(size=1200) < 2 * X[:, 0] + (X[:, 1] - 9000) / 250).astype
 @pytest.fixture
 def vectors(spark):
     records = [(n, LABELS[n], "fit" if n < 1000 else "validation", X[n]) for n in range(1200)]
-    return small_table(spark, records, "row_id BIGINT, label INT, subset STRING, features ARRAY<FLOAT>")
+    return small_table(
+        spark, records, "row_id BIGINT, label INT, subset STRING, features ARRAY<FLOAT>"
+    )
 
 
 @pytest.mark.parametrize(
@@ -79,7 +81,9 @@ def test_one_worker_takes_the_steps_of_textbook_adam(vectors):
 
 
 def test_many_workers_and_blocks_learn_the_same_in_any_layout(vectors, tmp_path, monkeypatch):
-    settings = TrainingSettings(epochs=2, batch_size=8, learning_rate=0.03, workers=5, sync_batches=13)
+    settings = TrainingSettings(
+        epochs=2, batch_size=8, learning_rate=0.03, workers=5, sync_batches=13
+    )
     flat = Trainer(vectors, SMALL_DEEPFM, settings).run()
     monkeypatch.setattr(training, "FAN_IN", 2)
     trainer = Trainer(vectors.repartition(3), SMALL_DEEPFM, settings)
@@ -95,7 +99,9 @@ def test_many_workers_and_blocks_learn_the_same_in_any_layout(vectors, tmp_path,
 
 
 def test_validation_rows_are_never_trained_on(vectors):
-    flipped = vectors.selectExpr("* EXCEPT (label)", "if(subset = 'fit', label, 1 - label) AS label")
+    flipped = vectors.selectExpr(
+        "* EXCEPT (label)", "if(subset = 'fit', label, 1 - label) AS label"
+    )
     runs = [Trainer(v, SMALL_MLP, TrainingSettings(epochs=1)).run() for v in (vectors, flipped)]
     np.testing.assert_array_equal(runs[0].state, runs[1].state)
 
@@ -145,7 +151,9 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, toy_rows, tmp_path, monkeyp
 def test_damaged_tensors_are_refused(spark, tiny_dir, damage, complaint):
     preprocessor = stored_preprocessor(spark, tiny_dir, "network")
     weights = read_table(spark, tiny_dir, "net_weights")
-    damaged = weights.selectExpr(*(f"{damage.get(name, name)} AS {name}" for name in weights.columns))
+    damaged = weights.selectExpr(
+        *(f"{damage.get(name, name)} AS {name}" for name in weights.columns)
+    )
     for architecture in (MLP, DEEPFM):
         with pytest.raises(ArtifactError, match=complaint):
             NetworkModel.from_table(preprocessor, damaged, architecture)

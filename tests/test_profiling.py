@@ -19,7 +19,8 @@ def column(spark, values):
 def test_percentages_round_the_exact_quotient_half_even(spark):
     cases = [(part, 20_000) for part in range(2000)] + [(10**12 + 1, 3 * 10**12), (1, 3), (7, 7)]
     rows = small_table(spark, cases, "part BIGINT, whole BIGINT")
-    for part, whole, rounded in rows.selectExpr("*", measures.percentage("part", "whole")).collect():
+    percentages = rows.selectExpr("*", measures.percentage("part", "whole"))
+    for part, whole, rounded in percentages.collect():
         exact = (Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_EVEN)
         assert rounded == float(exact)
 
@@ -34,7 +35,9 @@ def test_bands_at_their_boundaries(spark):
     assert bands([0.019, 0.02, 0.1, 0.3, 0.31], measures.information_band) == powers
 
 
-@pytest.mark.parametrize("values", [[0, 0, 0, 0, 1, 2, 3, None], [5, 5, 5], [0, 2.5, 5, 10], [0, 0]])
+@pytest.mark.parametrize(
+    "values", [[0, 0, 0, 0, 1, 2, 3, None], [5, 5, 5], [0, 2.5, 5, 10], [0, 0]]
+)
 def test_bins_equal_those_of_pandas(spark, values):
     rows, series = column(spark, values), pd.Series(values, dtype=float)
     for fit, expected in (
@@ -82,7 +85,9 @@ def test_estimated_quantiles_are_within_their_rank_error(spark, data_dir, table)
             continue
         assert rows.estimate.is_monotonic_increasing
         assert rows.estimate.iloc[[0, -1]].tolist() == [values.min(), values.max()]
-        assert all(near_quantile(values, row.estimate, row.percent / 100) for row in rows.itertuples())
+        assert all(
+            near_quantile(values, row.estimate, row.percent / 100) for row in rows.itertuples()
+        )
 
 
 def test_estimated_bins_have_exact_counts(spark, data_dir, table):
@@ -92,7 +97,9 @@ def test_estimated_bins_have_exact_counts(spark, data_dir, table):
         values = table[feature]
         assert rows.total.sum() == values.count()
         for row in rows.itertuples():
-            inside = values.between(row.lower_edge, row.upper_edge, "right" if row.bin_no else "both")
+            inside = values.between(
+                row.lower_edge, row.upper_edge, "right" if row.bin_no else "both"
+            )
             assert (row.total, row.bad) == (inside.sum(), table.label[inside].sum())
             assert any(near_quantile(values, row.upper_edge, k / 10) for k in range(1, 11))
 

@@ -40,7 +40,9 @@ def forget_last_commits(output):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_order_batches_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, kind, table, statement):
+def test_order_batches_and_a_crash_change_nothing(
+    spark, awkward_dir, tmp_path, kind, table, statement
+):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
     extras = {
@@ -66,7 +68,8 @@ def test_order_batches_and_a_crash_change_nothing(spark, awkward_dir, tmp_path,
 
 
 def test_a_batch_that_fails_halfway_leaves_no_trace(spark, tiny_dir, tmp_path, monkeypatch):
-    job, source = summaries.RunningVocabulary(spark, str(tmp_path)), f"{tiny_dir}/impressions.parquet"
+    job = summaries.RunningVocabulary(spark, str(tmp_path))
+    source = f"{tiny_dir}/impressions.parquet"
 
     def fail(*_):
         raise OSError("the storage is unreachable")
@@ -97,7 +100,8 @@ def test_redeliveries_within_a_horizon_are_scored_once(spark, tiny_dir, tmp_path
     inbox.mkdir()
     for number, ids in enumerate([(1, 2), (2, 3)]):
         calls = [
-            {"request_id": n, "requested_at": start + timedelta(hours=n), "payload": "{}"} for n in ids
+            {"request_id": n, "requested_at": start + timedelta(hours=n), "payload": "{}"}
+            for n in ids
         ]
         pq.write_table(pa.Table.from_pylist(calls), inbox / f"{number}.parquet")
     model = stored_linear_model(spark, tiny_dir)
