@@ -2,9 +2,12 @@
 
 from clickloom.features.sql import filled
 
+# DuckDB drops a range filter that a file's minimum and maximum satisfy, and those ignore NaN.
+USABLE = "(score BETWEEN 0 AND 1 AND NOT isnan(score))"
+
 
 def labelled(table: str) -> str:
-    return f"(FROM {table} JOIN impressions USING (impression_id) WHERE score BETWEEN 0 AND 1)"
+    return f"(FROM {table} JOIN impressions USING (impression_id) WHERE {USABLE})"
 
 
 def loss(score: str) -> str:
@@ -92,9 +95,9 @@ SELECT run_name, epoch_no, row_count AS val_rows, log_loss AS val_loss, auc AS v
            OVER (PARTITION BY run_name ORDER BY auc DESC NULLS LAST, epoch_no) AS is_best
 FROM {quality(labelled("epoch_scores"), "run_name, epoch_no")}"""
 
-PREDICTION_STATS = """
+PREDICTION_STATS = f"""
 SELECT model_name, count(usable) AS valid_count, count(*) - count(usable) AS invalid_count,
        avg(usable) AS mean_score, min(usable) AS min_score, max(usable) AS max_score,
        count(*) FILTER (usable > 0.5) AS predicted_clicks
-FROM (SELECT model_name, if(score BETWEEN 0 AND 1, score, NULL) AS usable FROM score_log)
+FROM (SELECT model_name, if({USABLE}, score, NULL) AS usable FROM score_log)
 GROUP BY model_name"""

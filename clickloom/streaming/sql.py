@@ -1,6 +1,6 @@
 """What the streams hold once they have caught up, stated in DuckDB's SQL for the tests."""
 
-from clickloom.evaluation.sql import SERVED, loss
+from clickloom.evaluation.sql import SERVED, USABLE, loss
 from clickloom.features.sql import NUMBERS, filled
 from clickloom.models.sql import linear_scores
 from clickloom.sources.sql import (
@@ -50,7 +50,7 @@ SELECT model_name, to_timestamp(floor(epoch(scored_at) / 3600) * 3600) AS hour_s
        avg(((score > 0.5) = (label = 1))::INT) AS accuracy, avg({loss("score")}) AS log_loss
 FROM {SERVED} GROUP BY 1, 2"""
 
-STREAM_LATEST_SCORES = """
-SELECT impression_id, model_name, score, scored_at FROM score_log WHERE score BETWEEN 0 AND 1
+STREAM_LATEST_SCORES = f"""
+SELECT impression_id, model_name, score, scored_at FROM score_log WHERE {USABLE}
 QUALIFY row_number()
     OVER (PARTITION BY impression_id, model_name ORDER BY scored_at DESC, score DESC) = 1"""
