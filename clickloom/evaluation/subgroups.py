@@ -43,6 +43,7 @@ def weakest(
     and a subgroup is ranked exactly unless ``listed`` others are certain to lie below it.
     """
     subgroup = [*models, "position", "category"]
+    scored = materialize(scored.select(*models, "score", "label", *features))
     members = cells(scored, map(fill_unknown, features), "category", *models, "score", "label")
     bounds = materialize(
         auc_bounds(members, subgroup, SCREENING_STEPS).where(

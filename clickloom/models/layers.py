@@ -36,6 +36,10 @@ class Architecture:
     embedding: int = 0
     first_order: bool = False
 
+    def __post_init__(self) -> None:
+        if not self.hidden or (self.first_order and not self.embedding):
+            raise ValueError("a network needs a hidden layer, and first_order needs an embedding")
+
     @property
     def input_layers(self) -> tuple[str, ...]:
         return ("embed", "linear") if self.embedding else ("dense1",)
@@ -86,15 +90,37 @@ def dense(tensors: Tensors, layer: str, x: np.ndarray) -> np.ndarray:
     return x @ tensors[f"{layer}.weight"].T + tensors[f"{layer}.bias"]
 
 
-def field_vectors(tensors: Tensors, x: np.ndarray) -> np.ndarray:
-    """The embedding of a batch, as [row, field, dimension]."""
-    return dense(tensors, "embed", x).reshape(*x.shape, -1)
+class Embedding:
+    """DeepFM's field vectors for one batch, held implicitly.
+
+    They are linear in the inputs, and so is the layer that reads them. Multiplying the weights
+    with each other first gives the same results without ever forming the wide per-row vectors.
+    """
+
+    def __init__(self, tensors: Tensors, x: np.ndarray):
+        self.tensors = tensors
+        self.x = np.column_stack([x, np.ones(len(x), x.dtype)])
+        self.own = np.column_stack([tensors["embed.weight"], tensors["embed.bias"]])
+        fields = self.own.reshape(x.shape[1], -1)
+        self.others = (fields.sum(axis=0) - fields).reshape(self.own.shape)
+
+    def pairwise_term(self) -> np.ndarray:
+        """The sum of the dot products of all pairs of fields, a quadratic form of the inputs."""
+        return np.einsum("ri,ri->r", self.x @ (self.own.T @ self.others), self.x) / 2
 
+    def first_layer(self) -> np.ndarray:
+        return self.x @ (self.tensors["dense1.weight"] @ self.own).T + self.tensors["dense1.bias"]
 
-def pairwise_term(fields: np.ndarray) -> np.ndarray:
-    """The sum of the dot products of all pairs of fields, in time linear in the fields."""
-    total = fields.sum(axis=1)
-    return (np.einsum("rd,rd->r", total, total) - np.einsum("rfd,rfd->r", fields, fields)) / 2
+    def gradients(self, layer_slope: np.ndarray, pairwise_slope: np.ndarray) -> Tensors:
+        by_input = layer_slope.T @ self.x
+        own = self.tensors["dense1.weight"].T @ by_input
+        own += self.others @ ((self.x.T * pairwise_slope) @ self.x)
+        return {
+            "dense1.weight": by_input @ self.own.T,
+            "dense1.bias": layer_slope.sum(axis=0),
+            "embed.weight": own[:, :-1],
+            "embed.bias": own[:, -1],
+        }
 
 
 def piecewise(per_row: Callable[[np.ndarray], np.ndarray], x: np.ndarray) -> np.ndarray:
@@ -116,18 +142,15 @@ def probabilities(architecture: Architecture, tensors: Tensors, x: np.ndarray) -
 
 def log_odds(architecture: Architecture, tensors: Tensors, x: np.ndarray) -> np.ndarray:
     """The forward pass used for scoring: stored norm statistics and no dropout."""
-    hidden = x
-    if architecture.embedding:
-        fields = field_vectors(tensors, x)
-        hidden = fields.reshape(len(x), -1)
+    hidden, embedding = x, Embedding(tensors, x) if architecture.embedding else None
     for depth in architecture.depths:
-        hidden = np.maximum(dense(tensors, f"dense{depth}", hidden), 0)
-        if architecture.embedding:
+        hidden = _activate(tensors, depth, hidden, embedding)
+        if embedding:
             norm = f"norm{depth}"
             gain = tensors[f"{norm}.weight"] / np.sqrt(tensors[f"{norm}.var"] + NORM_EPSILON)
             hidden = (hidden - tensors[f"{norm}.mean"]) * gain + tensors[f"{norm}.bias"]
-    if architecture.embedding:
-        hidden = np.column_stack([pairwise_term(fields), hidden])
+    if embedding:
+        hidden = np.column_stack([embedding.pairwise_term(), hidden])
     return _output(architecture, tensors, x, hidden)
 
 
@@ -143,21 +166,19 @@ def loss_and_gradients(
 
     The running statistics of the norm layers are updated in place.
     """
-    hidden, trace = x, {}
-    if architecture.embedding:
-        fields = field_vectors(tensors, x)
-        hidden = fields.reshape(len(x), -1)
+    hidden, embedding = x, Embedding(tensors, x) if architecture.embedding else None
+    trace = {}
     for depth in architecture.depths:
         below, normalised = hidden, None
-        hidden = np.maximum(dense(tensors, f"dense{depth}", below), 0)
+        hidden = _activate(tensors, depth, below, embedding)
         active = hidden > 0
-        if architecture.embedding:
+        if embedding:
             hidden, normalised = _normalise(tensors, f"norm{depth}", hidden)
         kept = (rng.random(hidden.shape, np.float32) >= dropout) / x.dtype.type(1 - dropout)
         hidden = hidden * kept
         trace[depth] = (below, active, normalised, kept)
-    if architecture.embedding:
-        hidden = np.column_stack([pairwise_term(fields), hidden])
+    if embedding:
+        hidden = np.column_stack([embedding.pairwise_term(), hidden])
     z = _output(architecture, tensors, x, hidden)
 
     gradients: Tensors = {}
@@ -171,21 +192,26 @@ def loss_and_gradients(
     if architecture.first_order:
         through_dense("linear", x, error)
     slope = through_dense("out", hidden, error)
-    if architecture.embedding:
+    if embedding:
         pairwise_slope, slope = slope[:, 0], slope[:, 1:]
     for depth in reversed(architecture.depths):
         below, active, normalised, kept = trace[depth]
         slope = slope * kept
-        if normalised:
+        if embedding:
             slope = _through_norm(tensors, gradients, f"norm{depth}", *normalised, slope)
-        slope = through_dense(f"dense{depth}", below, slope * active)
-    if architecture.embedding:
-        other_fields = fields.sum(axis=1, keepdims=True) - fields
-        slope += other_fields.reshape(len(x), -1) * pairwise_slope[:, None]
-        through_dense("embed", x, slope)
+        if embedding and depth == 1:
+            gradients |= embedding.gradients(slope * active, pairwise_slope)
+        else:
+            slope = through_dense(f"dense{depth}", below, slope * active)
     return float(np.mean(np.logaddexp(0, z) - labels * z)), gradients
 
 
+def _activate(tensors, depth, below, embedding):
+    if embedding and depth == 1:
+        return np.maximum(embedding.first_layer(), 0)
+    return np.maximum(dense(tensors, f"dense{depth}", below), 0)
+
+
 def _output(architecture, tensors, x, hidden):
     z = dense(tensors, "out", hidden)[:, 0]
     return z + dense(tensors, "linear", x)[:, 0] if architecture.first_order else z
