@@ -13,7 +13,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.errors import ClickloomError
+from clickloom.errors import ClickloomError, SettingError
 from clickloom.layout import IMPRESSIONS, LINES, Layout
 from clickloom.models.base import ClickModel
 from clickloom.models.network import NetworkModel
@@ -127,7 +127,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         case "latest-scores":
             job, schema = summaries.LatestScores(spark, output), SCHEMAS["score_log"]
         case _:
-            raise ClickloomError("requests needs --model-folder, and hourly-quality needs --labels")
+            raise SettingError("requests needs --model-folder, and hourly-quality needs --labels")
     runner.wait_for(*job.start(runner.read_stream(spark, args.source, schema), args.every))
 
 
@@ -199,12 +199,13 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument(
         "--models", nargs="+", choices=list(PRESETS), default=["logistic", "boosted_trees", "mlp"]
     )
-    command(_score, by_line, model_folder="a saved model", source=lines, output=output)
+    saved = "a saved model, or the output folder of a training job"
+    command(_score, by_line, model_folder=saved, source=lines, output=output)
     stream = command(
         _stream, by_impression, job=STREAMS, source="the folder to watch", output=output
     )
     stream.add_argument("--every", help="an interval such as '1 minute'; else stop when caught up")
-    stream.add_argument("--model-folder", help="the saved model that scores requests")
+    stream.add_argument("--model-folder", help=f"for requests: {saved}")
     stream.add_argument("--labels", help=f"for hourly-quality: {table}")
     query = command(_query, "")
     query.add_argument("name", choices=named_queries(), metavar="name")

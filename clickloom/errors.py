@@ -5,6 +5,10 @@ class ClickloomError(Exception):
     """Base of all errors raised by this library."""
 
 
+class SettingError(ClickloomError, ValueError):
+    """A job was given a setting that it cannot work with."""
+
+
 class MissingInputError(ClickloomError, FileNotFoundError):
     """An input path or a saved artifact does not exist."""
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, replace
 
+from clickloom.errors import SettingError
+
 # The category that stands for missing and rare values, and its usual code.
 UNKNOWN = "UNK"
 UNKNOWN_CODE = -1
@@ -25,11 +27,11 @@ class Layout:
         names = (self.row_id, "label", *self.features)
         for name in names:
             if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-                raise ValueError(f"column name {name!r} is not a plain identifier")
+                raise SettingError(f"column name {name!r} is not a plain identifier")
         if len({name.lower() for name in names}) < len(names):
-            raise ValueError("column names must differ from each other and from 'label'")
+            raise SettingError("column names must differ from each other and from 'label'")
         if not self.numeric or not self.categorical:
-            raise ValueError("a layout needs at least one numeric and one categorical feature")
+            raise SettingError("a layout needs at least one numeric and one categorical feature")
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -13,7 +13,7 @@ from clickloom.models.layers import Architecture
 from clickloom.models.linear import LogisticModel
 from clickloom.models.mllib import BoostedTreesModel, FactorizationModel
 from clickloom.models.network import NetworkModel
-from clickloom.sources import outputs
+from clickloom.sources import outputs, storage
 from clickloom.sources.tables import read_table
 
 FAMILIES = {
@@ -23,7 +23,9 @@ FAMILIES = {
 
 
 def load_model(spark: SparkSession, folder: str, layout: Layout = IMPRESSIONS) -> ClickModel:
-    """Whatever model ``ClickModel.save`` left in the folder."""
+    """The model saved in a folder or, given a training job's output, that of its current run."""
+    if runs := outputs.published(spark, folder):
+        folder = next(iter(storage.find(spark, f"{runs[-1]}/{{model,best}}")), runs[-1])
     family = outputs.load_json(spark, f"{folder}/{MANIFEST}").get("family")
     if family not in FAMILIES:
         raise ArtifactError(f"{folder} holds a model of the unknown family {family!r}")

@@ -12,6 +12,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from clickloom.errors import SettingError
 from clickloom.functions.literals import number
 from clickloom.operators.ranking import number_rows, over
 from clickloom.operators.selection import Selected, select_ranks
@@ -43,7 +44,7 @@ def first_rows(rows: DataFrame, row_id: str, count: int) -> DataFrame:
 def sample_rows(rows: DataFrame, row_id: str, fraction: float, seed: int = SEED) -> DataFrame:
     """Keep each row with the given probability, independently of any split with the same seed."""
     if not 0 <= fraction <= 1:
-        raise ValueError(f"fraction must be between 0 and 1, not {fraction}")
+        raise SettingError(f"fraction must be between 0 and 1, not {fraction}")
     draw = f"shiftrightunsigned({random_key(row_id, seed, -1)}, 11)"
     return rows.where(f"{draw} < {round(fraction * 2**53)}L")
 
@@ -61,7 +62,7 @@ class Holdout:
 
     def __post_init__(self) -> None:
         if not 0 < self.share < 1:
-            raise ValueError(f"the validation share must lie between 0 and 1, not {self.share}")
+            raise SettingError(f"the validation share must lie between 0 and 1, not {self.share}")
 
     def split(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add ``subset``: 'validation' for the rows held out and 'fit' for the rest."""

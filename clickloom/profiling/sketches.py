@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from clickloom.errors import SettingError
 from clickloom.features.binning import BINS, Edges, distinct_edges
 from clickloom.functions.cleaning import finite
 from clickloom.functions.literals import array, double
@@ -40,7 +41,7 @@ def quantiles(rows: DataFrame, features: Sequence[str], steps: int) -> DataFrame
 def percentiles(rows: DataFrame, features: Sequence[str], every: int = 5) -> DataFrame:
     """One row per feature and percent 0, ``every``, ..., 100."""
     if 100 % every:
-        raise ValueError(f"{every} does not divide 100")
+        raise SettingError(f"{every} does not divide 100")
     return (
         quantiles(rows, features, 100 // every)
         .selectExpr("*", f"posexplode(sequence(0, 100, {every})) AS (step, percent)")

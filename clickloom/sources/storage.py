@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.errors import ClickloomError, MissingInputError
+from clickloom.errors import MissingInputError, SettingError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -103,7 +103,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and context.master.partition("[")[0] != "local":
-            raise ClickloomError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise SettingError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="clickloom-"))
     return configured or context.getCheckpointDir()
 

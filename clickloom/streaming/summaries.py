@@ -19,6 +19,7 @@ from clickloom.functions import measures
 from clickloom.functions.cleaning import finite, nan_as_null
 from clickloom.layout import IMPRESSIONS, Layout
 from clickloom.operators.counts import cells, filled_category_counts, per_feature, summarise
+from clickloom.operators.joins import sized_join
 from clickloom.streaming import runner
 from clickloom.streaming.table import MergedTable
 
@@ -107,7 +108,7 @@ class HourlyQuality:
 
     def start(self, scores: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            scored = with_labels(batch, self.labelled, self.row_id)
+            scored = with_labels(batch, self._labels_for(batch), self.row_id)
             singles = scored.withColumn("hour", F.window("scored_at", "1 hour")).selectExpr(
                 "model_name",
                 "hour.start AS hour_start",
@@ -136,6 +137,13 @@ class HourlyQuality:
             "loss / row_count AS log_loss",
         )
 
+    def _labels_for(self, batch: DataFrame) -> DataFrame:
+        """Only the batch's range of ids is scanned, and only its own ids go on to the join."""
+        low, high = batch.select(F.min(self.row_id), F.max(self.row_id)).head()
+        labels = self.labelled.select(self.row_id, "label")
+        in_range = labels.where(F.col(self.row_id).between(low, high))
+        return sized_join(in_range, batch.select(self.row_id).distinct(), [self.row_id])
+
     @staticmethod
     def _merge(sums: DataFrame) -> DataFrame:
         added = ("row_count", "clicks", "correct", "score_sum", "loss")

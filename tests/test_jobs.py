@@ -106,6 +106,17 @@ def test_a_ranking_agrees_with_the_written_probabilities(spark, toy_rows, tmp_pa
         assert row.accuracy == pytest.approx(((own.probability > 0.5) == own.label).mean())
 
 
+def test_only_a_cross_lifts_a_model_when_clicks_depend_on_a_pair(toy_rows, tmp_path):
+    rows = toy_rows.selectExpr(
+        "* EXCEPT (label, site, visitor)",
+        "if(pmod(hash(id), 2) = 0, 'a', NULL) AS site",
+        "if(pmod(hash(id, 1), 2) = 0, 'a', '') AS visitor",
+    ).selectExpr("*", "int((site IS NULL) = (visitor = '')) AS label")
+    lift = experiments.feature_lift(rows, str(tmp_path), TOY, [("site", "visitor")])
+    expected = {"codes": 0.5, "target": 0.5, "target_crosses": 1}
+    assert dict(lift.select("feature_set", "auc").collect()) == pytest.approx(expected, abs=0.1)
+
+
 def test_a_model_trained_from_the_command_line_scores_alike_later(spark, run, toy_files, tmp_path):
     folder = Path(run("train", "mlp", *toy_files, tmp_path / "mlp", "--set", "epochs=2"))
     report = json.loads((folder / "metrics.json").read_text())
@@ -113,7 +124,7 @@ def test_a_model_trained_from_the_command_line_scores_alike_later(spark, run, to
     assert report["validation"]["auc"] == pytest.approx(report["epochs"][-1]["val_auc"], abs=1e-3)
     assert (folder / "model" / "model.onnx").exists()
 
-    scored = run("score", folder / "model", toy_files[1], tmp_path / "scored")
+    scored = run("score", tmp_path / "mlp", toy_files[1], tmp_path / "scored")
     again = spark.read.parquet(f"{scored}/scores").drop("predicted_label")
     assert_same_rows(again, spark.read.parquet(str(folder / "test_scores")))
 

@@ -66,28 +66,56 @@ def test_a_model_fails_clearly_when_it_cannot_work(spark, toy_rows, tmp_path, na
         model.fit(toy_rows.where("label = 0"))
 
 
+class PlainRegression:
+    """The balanced, penalised regression solved by Newton's method; the intercept comes last."""
+
+    def __init__(self, inputs, labels):
+        self.x, self.y = np.column_stack([inputs, np.ones(len(labels))]), np.asarray(labels)
+        self.weights = 0.1 * len(self.y) / (2 * np.bincount(self.y)[self.y])
+        self.penalised = np.append(np.ones(inputs.shape[1]), 0)
+        self.best = np.zeros(len(self.penalised))
+        for _ in range(20):
+            p = 1 / (1 + np.exp(-self.x @ self.best))
+            slope = self.x.T @ (self.weights * (p - self.y)) + self.penalised * self.best
+            curvature = (self.x.T * (self.weights * p * (1 - p))) @ self.x + np.diag(self.penalised)
+            self.best -= np.linalg.solve(curvature, slope)
+
+    def objective(self, beta):
+        z = self.x @ beta
+        return self.weights @ (np.logaddexp(0, z) - self.y * z) + self.penalised @ beta**2 / 2
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_the_regression_reaches_the_minimum_that_newton_finds(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     matrix = ordinal_feature_matrix(spark, data_dir).toPandas()
     numbers = matrix[list(IMPRESSIONS.numeric)].astype(float).fillna(0)
     ranks = matrix[list(IMPRESSIONS.categorical)].rank(method="dense") - 1
-    x, y = np.column_stack([numbers, ranks, np.ones(len(matrix))]), matrix.label.to_numpy()
-    weights, penalised = 0.1 * len(y) / (2 * np.bincount(y)[y]), np.append(np.ones(39), 0)
-
-    def objective(beta):
-        return weights @ (np.logaddexp(0, x @ beta) - y * (x @ beta)) + penalised @ beta**2 / 2
-
-    best = np.zeros(40)
-    for _ in range(20):
-        p = 1 / (1 + np.exp(-x @ best))
-        curvature = (x.T * (weights * p * (1 - p))) @ x + np.diag(penalised)
-        best -= np.linalg.solve(curvature, x.T @ (weights * (p - y)) + penalised * best)
+    plain = PlainRegression(numbers.join(ranks), matrix.label)
 
     result = lr_coefficients(spark, data_dir).toPandas().set_index("term")
-    reached = objective(result.coefficient[[*IMPRESSIONS.features, "intercept"]].to_numpy())
+    reached = plain.objective(result.coefficient[[*IMPRESSIONS.features, "intercept"]].to_numpy())
     assert result.objective.tolist() == pytest.approx([reached] * 40, rel=1e-10)
-    assert reached == pytest.approx(objective(best), rel=1e-5)
+    assert reached == pytest.approx(plain.objective(plain.best), rel=1e-5)
+
+
+def test_the_second_stage_is_fitted_on_the_fit_rows_alone(toy_rows):
+    # The frequent site 'shop' is held out entirely, so its code is unseen in training.
+    rows = toy_rows.selectExpr("*", "if(site = 'shop' OR noise > 1, 'validation', 'fit') AS subset")
+    unfitted = TOY_MODELS["logistic"]
+    model = replace(unfitted, preprocessor=unfitted.preprocessor.fit(rows)).fit(rows)
+
+    table = model.preprocessor.transform(rows).toPandas().set_index("id").sort_index()
+    fit = table[table.subset == "fit"]
+    numbers = ["views", "noise"]
+    inputs = (table[numbers] - fit[numbers].mean()) / fit[numbers].std(ddof=0)
+    ranks = {code: rank for rank, code in enumerate(sorted(set(fit.site)))}
+    inputs["site"] = table.site.map(ranks).fillna(-1)
+    *slopes, intercept = PlainRegression(inputs.loc[fit.index], fit.label).best
+
+    scores = model.score(rows).toPandas().sort_values("id").probability
+    assert (inputs.site == -1).any()
+    np.testing.assert_allclose(scores, 1 / (1 + np.exp(-inputs @ slopes - intercept)), atol=1e-3)
 
 
 def test_terms_for_other_features_are_refused(spark, tiny_dir):

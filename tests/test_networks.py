@@ -13,7 +13,7 @@ from clickloom.models.shards import TrainingSettings
 from clickloom.models.training import Trainer
 from clickloom.operators.sampling import Holdout, subset
 from clickloom.plans.training import train_resumable
-from clickloom.sources import outputs
+from clickloom.sources import outputs, storage
 from clickloom.sources.tables import read_table, small_table
 from tests.support import TOY, pairwise_auc
 
@@ -80,7 +80,7 @@ def test_one_worker_takes_the_steps_of_textbook_adam(vectors):
         np.testing.assert_allclose(trained, weights[name], atol=1e-6)
 
 
-def test_many_workers_and_blocks_learn_the_same_in_any_layout(vectors, tmp_path, monkeypatch):
+def test_many_workers_and_blocks_learn_the_same_in_any_layout(spark, vectors, tmp_path, monkeypatch):
     settings = TrainingSettings(
         epochs=2, batch_size=8, learning_rate=0.03, workers=5, sync_batches=13
     )
@@ -93,7 +93,7 @@ def test_many_workers_and_blocks_learn_the_same_in_any_layout(vectors, tmp_path,
     scores = layers.probabilities(SMALL_DEEPFM, trainer.tensors(tree, tree.state[0]), X[1000:])
     assert tree.history[-1].val_auc == pytest.approx(pairwise_auc(LABELS[1000:], scores))
     assert tree.history[-1].val_auc > 0.85
-    blocks = trainer._pack(tree, str(tmp_path / "shards"))
+    blocks = map(spark.read.parquet, trainer._pack(tree, str(tmp_path / "shards")))
     sizes = [[len(shard.examples) // 16 for shard in block.collect()] for block in blocks]
     assert np.shape(sizes) == (2, 5) and np.sum(sizes) == 1000
 
@@ -106,6 +106,20 @@ def test_validation_rows_are_never_trained_on(vectors):
     np.testing.assert_array_equal(runs[0].state, runs[1].state)
 
 
+def test_rows_without_a_split_are_all_trained_on(spark, toy_rows):
+    model = preset("mlp", TOY, epochs=1).fit(toy_rows)
+    [epoch] = model.history_table().collect()
+    assert (epoch.fit_rows, epoch.val_rows, epoch.val_auc, epoch.is_best) == (3000, 0, None, False)
+    assert not storage.find(spark, f"{storage.shared_folder(spark)}/shards-*")
+
+
+@pytest.mark.parametrize("architecture", [MLP, DEEPFM])
+def test_a_score_does_not_depend_on_the_rest_of_its_batch(architecture):
+    tensors, x = layers.initial_tensors(architecture, 39, RNG), RNG.normal(size=(700, 39))
+    alone = [layers.probabilities(architecture, tensors, row[None])[0] for row in x[-20:]]
+    assert layers.probabilities(architecture, tensors, x)[-20:].tolist() == alone
+
+
 def test_a_resumed_run_equals_an_unbroken_one(spark, toy_rows, tmp_path, monkeypatch):
     model, output = preset("deepfm", TOY, epochs=4, hidden=(8,), learning_rate=0.1), str(tmp_path)
     unbroken = model.fit(Holdout().split(toy_rows, "id"))
