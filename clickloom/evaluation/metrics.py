@@ -41,6 +41,7 @@ def with_labels(scores: DataFrame, labelled: DataFrame, row_id: str, *keep: str)
 
 
 def score_counts(scored: DataFrame, groups: Groups) -> DataFrame:
+    """The clicks and non-clicks at each distinct score."""
     return summarise(
         scored,
         [*groups, "score"],

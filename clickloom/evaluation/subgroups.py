@@ -39,8 +39,9 @@ def weakest(
 ) -> DataFrame:
     """Each model's subgroups with the lowest area under the ROC curve, over all the features.
 
-    Ranking every score once per feature would be the bulk of the work. Cheap bounds come first,
-    and a subgroup is ranked exactly unless ``listed`` others are certain to lie below it.
+    Ranking every score once per feature would be the bulk of the work. Cheap bounds come first.
+    A subgroup's scores are ranked only if its bounds leave a doubt and fewer than ``listed``
+    others are certain to lie below it.
     """
     subgroup = [*models, "position", "category"]
     scored = materialize(scored.select(*models, "score", "label", *features))
@@ -53,7 +54,13 @@ def weakest(
     lowest = top_rows(bounds, models, ["estimate + error"], listed)
     bars = summarise(lowest, models, "max(estimate + error) AS bar")
     candidates = sized_join(bounds, bars, models).where(f"estimate - error <= bar + {ROUNDING}")
-    measured = quality(sized_join(members, candidates.select(*subgroup), subgroup), subgroup)
+    in_doubt = candidates.where("error > 0").select(*subgroup)
+    ranked = quality(sized_join(members, in_doubt, subgroup), subgroup)
+    measured = ranked.select(*subgroup, "row_count", "positives", "auc").union(
+        candidates.where("error = 0").selectExpr(
+            *subgroup, "positives + negatives", "positives", "estimate"
+        )
+    )
     named = measured.selectExpr("*", f"{name_at(features, 'position')} AS feature")
     return top_rows(named, models, ["auc", "feature", "category"], listed).select(
         *models, "rank_no", "feature", "category", "row_count", "positives", "auc"

@@ -30,6 +30,7 @@ def equal_frequency_edges(rows: DataFrame, features: Sequence[str], bins: int =
 
 
 def distinct_edges(quantiles: Mapping[str, Sequence[float]]) -> Edges:
+    """Quantiles as edges: ties are merged, and a feature with a single value gets no bins."""
     return {name: sorted(set(edges)) for name, edges in quantiles.items() if len(set(edges)) > 1}
 
 

@@ -83,6 +83,7 @@ class Preprocessor:
         return self.scalings is not None and self.codes is not None
 
     def fit(self, rows: DataFrame) -> Preprocessor:
+        """Fit the numbers and the vocabulary side by side. Labels play no part."""
         scalings, codes = together(
             rows.sparkSession,
             lambda: fit_scalings(rows, self.layout.numeric, population=self.recipe.ordinal),
@@ -242,7 +243,10 @@ def parse_document(content: str | bytes, layout: Layout) -> dict:
 def _scaling(section: dict) -> Scaling:
     """Other writers spell the parameters of a feature without values as NaN."""
     values = (section["median"], section["mean"], section["scale"])
-    return Scaling(*(None if v is None or math.isnan(v) else float(v) for v in values))
+    scaling = Scaling(*(None if v is None or math.isnan(v) else float(v) for v in values))
+    if scaling.median is not None and (scaling.mean is None or (scaling.scale or 0) <= 0):
+        raise ArtifactError(f"the saved preprocessor holds the unusable parameters {section}")
+    return scaling
 
 
 def _entries(feature: str, section: dict) -> list[tuple]:

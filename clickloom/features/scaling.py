@@ -25,6 +25,7 @@ class Scaling:
     scale: float | None
 
     def apply(self, column: str, decimals: int | None = None) -> str:
+        """The expression for the column's model input."""
         if self.median is None:
             return double(None)
         filled = f"coalesce({finite(column)}, {double(self.median)})"

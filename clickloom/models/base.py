@@ -75,6 +75,7 @@ class ClickModel(ABC):
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, layout: Layout = IMPRESSIONS) -> Self:
+        """Read what ``save`` wrote, refusing another family, other columns or damaged weights."""
         manifest = outputs.load_json(spark, f"{folder}/{MANIFEST}")
         if manifest["family"] != cls.family:
             raise ArtifactError(f"{folder} holds a {manifest['family']} model, not {cls.family}")

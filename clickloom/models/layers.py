@@ -49,6 +49,7 @@ class Architecture:
         return range(1, len(self.hidden) + 1)
 
     def shapes(self, inputs: int) -> dict[str, tuple[int, ...]]:
+        """Every tensor of the network by name, in the order in which a state holds them."""
         dense, norms, width = {}, {}, inputs
         if self.embedding:
             width = inputs * self.embedding
@@ -112,6 +113,7 @@ class Embedding:
         return self.x @ (self.tensors["dense1.weight"] @ self.own).T + self.tensors["dense1.bias"]
 
     def gradients(self, layer_slope: np.ndarray, pairwise_slope: np.ndarray) -> Tensors:
+        """The gradients of both layers, from the loss's slope at the two outputs above."""
         by_input = layer_slope.T @ self.x
         own = self.tensors["dense1.weight"].T @ by_input
         own += self.others @ ((self.x.T * pairwise_slope) @ self.x)

@@ -37,6 +37,7 @@ INT_ATTRIBUTE, INTS_ATTRIBUTE = 2, 7
 
 
 def to_onnx(model: NetworkModel) -> bytes:
+    """The file's content: the scoring pass of the network, with its tensors as constants."""
     model.require_fitted()
     architecture, inputs = model.architecture, len(model.layout.features)
     nodes, constants = [], []

@@ -21,6 +21,7 @@ NUMBER = {"optype": "continuous", "dataType": "double"}
 
 
 def to_pmml(model: LogisticModel) -> bytes:
+    """A regression model with one derived field per feature: mapped, centred and scaled."""
     model.require_fitted()
     if not is_small(model.recoding):
         raise ArtifactError("the code tables are too large for one PMML document")
@@ -100,6 +101,7 @@ def from_pmml(content: bytes, preprocessor: Preprocessor) -> LogisticModel:
         return unwrap(derived[field]) if field in derived else (names.get(field.lower()), Term())
 
     def unwrap(node: ElementTree.Element) -> tuple[str, Term]:
+        """The feature at the bottom of an expression, and the scaling applied to it."""
         kind = node.get("function") or node.tag.rpartition("}")[2]
         if kind == "FieldRef":
             return trace(node.get("field"))

@@ -26,6 +26,21 @@ def cells(rows: DataFrame, values: Iterable[str], name: str, *keep: str) -> Data
     return rows.selectExpr(*keep, f"posexplode({array(values)}) AS (position, {name})")
 
 
+def padded_cells(
+    rows: DataFrame, values: Sequence[str], name: str, placeholder: str = "NULL"
+) -> DataFrame:
+    """``cells`` with the ``label`` and a ``row_count`` of 1, and one placeholder cell per feature.
+
+    A placeholder has a ``row_count`` of 0. It makes a summary list every feature, even if the
+    table is empty.
+    """
+    label = "label" if "label" in rows.columns else "0 AS label"
+    placeholders = rows.sparkSession.range(len(values), numPartitions=1).selectExpr(
+        "0 AS row_count", "0 AS label", "int(id) AS position", f"{placeholder} AS {name}"
+    )
+    return cells(rows, values, name, "1 AS row_count", label).unionByName(placeholders)
+
+
 def per_feature(
     long_rows: DataFrame, features: Iterable[str], *aggregates: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -35,13 +50,8 @@ def per_feature(
 
 
 def numeric_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``position, value, row_count, label`` for every numeric cell, with NaN as null.
-
-    Every feature also gets a null cell whose ``row_count`` is 0 instead of 1, so that summaries
-    list every feature even for an empty table.
-    """
-    values = [nan_as_null(f"double({name})") for name in features]
-    return _cells_with_placeholders(rows, values, "value", "double(NULL)")
+    """``padded_cells`` of numeric features, as ``value``, with NaN as null."""
+    return padded_cells(rows, [nan_as_null(f"double({name})") for name in features], "value")
 
 
 def finite_values(values: DataFrame) -> DataFrame:
@@ -55,13 +65,12 @@ def numeric_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """``feature, category, row_count, click_count``; every feature has a row for null."""
-    categories = _cells_with_placeholders(rows, features, "category", "string(NULL)")
-    return _count(categories, features, "category")
+    return _count(padded_cells(rows, features, "category"), features, "category")
 
 
 def filled_category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """``category_counts`` with null counted as 'UNK'; every feature has a row for 'UNK'."""
-    categories = _cells_with_placeholders(rows, features, "category", text(UNKNOWN))
+    categories = padded_cells(rows, features, "category", text(UNKNOWN))
     filled = categories.withColumn("category", F.expr(fill_unknown("category")))
     return _count(filled, features, "category")
 
@@ -71,16 +80,6 @@ def label_totals(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.selectExpr("count(*)", "count_if(label = 1)").collect()[0])
 
 
-def _cells_with_placeholders(
-    rows: DataFrame, values: Sequence[str], name: str, placeholder: str
-) -> DataFrame:
-    label = "label" if "label" in rows.columns else "0 AS label"
-    placeholders = rows.sparkSession.range(len(values), numPartitions=1).selectExpr(
-        "0", "0", "int(id)", placeholder
-    )
-    return cells(rows, values, name, "1 AS row_count", label).union(placeholders)
-
-
 def _count(long_rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
     totals = ("sum(row_count) AS row_count", "sum(label) AS click_count")
     return per_feature(long_rows, features, *totals, by=[name])

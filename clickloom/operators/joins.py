@@ -44,9 +44,7 @@ def sized_join(
     return skew_join(materialize(rows) if costly else rows, table.hint("merge"), keys)
 
 
-def skew_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join to a table with one row per key, spreading each hot key over all tasks.
 
     The table's row for a hot key is repeated once per salt. A row's salt depends on its content
@@ -58,7 +56,7 @@ def skew_join(
     probe = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(PROBE_FRACTION, seed=0)
     hot = (
         summarise(probe, ["fingerprint"], "count(*) AS seen")
-        .where(f"seen >= {hot_key_rows * PROBE_FRACTION}")
+        .where(f"seen >= {HOT_KEY_ROWS * PROBE_FRACTION}")
         .orderBy(F.desc("seen"))
         .take(MAX_HOT_KEYS)
     )
@@ -72,7 +70,7 @@ def skew_join(
 
 
 def row_bytes(schema: StructType) -> str:
-    """The memory that a row takes in a hash table, with 32 bytes for the table's own slot."""
+    """The memory that a row of numbers, texts and arrays of numbers takes in a hash table."""
     return " + ".join(["32L", *(_field_bytes(field.name, field.dataType) for field in schema)])
 
 
@@ -81,7 +79,4 @@ def _field_bytes(field: str, kind: DataType) -> str:
         return f"16 + coalesce(octet_length({field}), 0)"
     if isinstance(kind, ArrayType):
         return f"24 + 8 * coalesce(array_size({field}), 0)"
-    if isinstance(kind, StructType):
-        parts = (_field_bytes(f"{field}.{part.name}", part.dataType) for part in kind)
-        return " + ".join(["16", *parts])
     return "8"

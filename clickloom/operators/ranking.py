@@ -27,6 +27,7 @@ def over(groups: Sequence[str], order: Sequence[str] = (), frame: str = "") -> s
 
 
 def sum_before(weight: str, groups: Sequence[str], order: Sequence[str]) -> str:
+    """The weight of the rows that come before this one in its window."""
     return f"coalesce(sum({weight}) {over(groups, order, EARLIER_ROWS)}, 0)"
 
 

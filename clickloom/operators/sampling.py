@@ -79,6 +79,7 @@ class Holdout:
 
 
 def subset(rows: DataFrame, name: str) -> DataFrame:
+    """The 'fit' or the 'validation' rows of a split."""
     return rows.where(f"subset = '{name}'")
 
 

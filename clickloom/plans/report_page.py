@@ -25,6 +25,7 @@ ORDER = (
 
 
 def render(title: str, tables: Mapping[str, pa.Table]) -> str:
+    """One section per table, under a row of links. All values are escaped."""
     links = " ".join(f'<a href="#{name}">{_heading(name)}</a>' for name in tables)
     sections = "\n".join(
         f'<section id="{name}"><h2>{_heading(name)}</h2><div>{_table(table)}</div></section>'

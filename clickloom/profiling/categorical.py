@@ -12,6 +12,7 @@ LISTED_CATEGORIES = 10
 
 
 def top_categories(counts: DataFrame, all_rows: int, listed: int = LISTED_CATEGORIES) -> DataFrame:
+    """The most frequent values, with their percentage of all rows, nulls included."""
     present = counts.where("category IS NOT NULL")
     return top_rows(present, ["feature"], ["row_count DESC", "category"], listed).selectExpr(
         "feature",

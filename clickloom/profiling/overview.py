@@ -20,6 +20,7 @@ SEVERE_MISSING_PERCENT = 20
 
 
 def label_distribution(rows: DataFrame) -> DataFrame:
+    """The rows of each label that occurs, with their share and rounded percentage."""
     counts = summarise(rows, ["label"], "count(*) AS row_count")
     return counts.selectExpr("*", "sum(row_count) OVER () AS total").selectExpr(
         "label",

@@ -11,7 +11,7 @@ from clickloom.errors import SettingError
 from clickloom.features.binning import BINS, Edges, distinct_edges
 from clickloom.functions.cleaning import finite
 from clickloom.functions.literals import array, double
-from clickloom.operators.counts import cells, per_feature
+from clickloom.operators.counts import padded_cells, per_feature
 
 # A quantile estimate's rank is off by at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 4000
@@ -56,6 +56,7 @@ def quantile_edges(rows: DataFrame, features: Sequence[str], bins: int = BINS) -
 
 
 def cardinalities(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The exact number of non-null cells, and an estimate of how many values they hold."""
     # The sketch would skip empty text, so it is given hashes.
     return _sketch(
         rows,
@@ -79,7 +80,7 @@ def dominant_categories(
         _sketch(
             rows,
             {name: name for name in features},
-            "count(*) AS all_rows",
+            "sum(row_count) AS all_rows",
             f"approx_top_k(value, {most}, {tracked}) FILTER (WHERE value IS NOT NULL) AS top",
         )
         .selectExpr("feature", "all_rows", "inline(top) AS (category, estimate)")
@@ -91,4 +92,5 @@ def dominant_categories(
 def _sketch(rows: DataFrame, values: Mapping[str, str], *aggregates: str) -> DataFrame:
     """One task merges a feature's sketches, so their number follows the cores, not the data."""
     tasks = SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return per_feature(cells(rows.coalesce(tasks), values.values(), "value"), values, *aggregates)
+    long_rows = padded_cells(rows.coalesce(tasks), list(values.values()), "value")
+    return per_feature(long_rows, values, *aggregates)

@@ -37,6 +37,7 @@ def published(spark: SparkSession, output: str, name: str = "run") -> list[str]:
 
 
 def current_run(spark: SparkSession, output: str) -> str:
+    """The folder of the newest complete run."""
     runs = published(spark, output)
     if not runs:
         raise MissingInputError(f"no complete run in {output}")

@@ -80,7 +80,7 @@ def test_one_worker_takes_the_steps_of_textbook_adam(vectors):
         np.testing.assert_allclose(trained, weights[name], atol=1e-6)
 
 
-def test_many_workers_and_blocks_learn_the_same_in_any_layout(spark, vectors, tmp_path, monkeypatch):
+def test_workers_and_blocks_learn_the_same_in_any_layout(spark, vectors, tmp_path, monkeypatch):
     settings = TrainingSettings(
         epochs=2, batch_size=8, learning_rate=0.03, workers=5, sync_batches=13
     )

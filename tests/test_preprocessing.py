@@ -64,6 +64,12 @@ def test_only_listed_categories_keep_their_saved_code(spark):
     assert loaded.transform(pair_rows(spark, "a")).head().x == pytest.approx((math.log(4) - 1) / 2)
 
 
+@pytest.mark.parametrize("numbers", [{}, {"x": {"median": 1, "mean": 0, "scale": 0}}])
+def test_unusable_numeric_parameters_are_refused(spark, numbers):
+    with pytest.raises(ArtifactError):
+        Preprocessor.from_json(spark, json.dumps(DOCUMENT | {"num_params": numbers}), PAIR)
+
+
 def test_an_unfitted_preprocessor_refuses_to_work(toy_rows, tmp_path):
     with pytest.raises(NotFittedError):
         Preprocessor(layout=TOY).transform(toy_rows)
