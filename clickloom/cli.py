@@ -107,6 +107,13 @@ def _score(spark: SparkSession, args: Arguments) -> None:
     print(current_run(spark, args.output))
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Export a saved model as PMML or ONNX, and check the file on raw unlabelled lines."""
+    model = load_model(spark, args.model_folder, _layout(args))
+    rows = LineFormat(model.layout, labelled=False).accepted(read_lines(spark, args.source))
+    serving.export_models({model.family: model}, rows, args.output).show()
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table up to date from a folder of arriving Parquet files."""
     layout, output = _layout(args), args.output
@@ -201,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     saved = "a saved model, or the output folder of a training job"
     command(_score, by_line, model_folder=saved, source=lines, output=output)
+    command(_export, by_line, model_folder=saved, source=lines, output=output)
     stream = command(
         _stream, by_impression, job=STREAMS, source="the folder to watch", output=output
     )

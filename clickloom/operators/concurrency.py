@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs at the same time."""
+"""How much runs at once."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, which a cluster sets to suit the size of its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions side by side, so that one's small stages do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

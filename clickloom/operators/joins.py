@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from clickloom.operators.concurrency import shuffle_tasks
 from clickloom.operators.counts import summarise
 from clickloom.sources.storage import materialize
 
@@ -62,7 +63,7 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFra
     )
     if not hot:
         return rows.join(table, list(keys))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     salts = f"if({fingerprint} IN ({', '.join(f'{row[0]}L' for row in hot)}), {tasks}, 1)"
     salt = f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {salts})"
     repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.concurrency import shuffle_tasks
 from clickloom.operators.counts import summarise
 from clickloom.sources.storage import materialize
 
@@ -56,8 +57,7 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def slice_per_task(sliced: DataFrame) -> DataFrame:
     """Prepare for a window within slices. Its own shuffle by hash would pile some of them up."""
-    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartitionById(tasks, SLICE)
+    return sliced.repartitionById(shuffle_tasks(sliced.sparkSession), SLICE)
 
 
 def running_totals(

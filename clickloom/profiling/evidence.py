@@ -1,7 +1,8 @@
 """Weight of evidence and information value: how well a feature separates clicks from the rest.
 
 As in credit scoring, "bad" counts label 1 and "good" label 0, so the weight of evidence is
-positive where clicks are rarer than usual.
+positive where clicks are rarer than usual. What is broadcast or collected here has one row per
+feature.
 """
 
 from __future__ import annotations

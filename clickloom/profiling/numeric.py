@@ -1,4 +1,7 @@
-"""The distribution of each numeric feature. Statistics are those of its finite values."""
+"""The distribution of each numeric feature. Statistics are those of its finite values.
+
+What is broadcast here has one row per feature and bin, or per feature and label.
+"""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from clickloom.errors import SettingError
 from clickloom.features.binning import BINS, Edges, distinct_edges
 from clickloom.functions.cleaning import finite
 from clickloom.functions.literals import array, double
+from clickloom.operators.concurrency import shuffle_tasks
 from clickloom.operators.counts import padded_cells, per_feature
 
 # A quantile estimate's rank is off by at most n / QUANTILE_ACCURACY.
@@ -23,7 +24,9 @@ REGISTER_BITS = 16
 TRACKED_CATEGORIES = 10_000
 
 DOMINANT_SHARE = 0.01
-SKETCHES_PER_CORE = 4
+
+# How many scanning tasks there may be for each task that the cluster runs at once.
+SKETCHES_PER_TASK = 4
 
 
 def quantiles(rows: DataFrame, features: Sequence[str], steps: int) -> DataFrame:
@@ -90,7 +93,8 @@ def dominant_categories(
 
 
 def _sketch(rows: DataFrame, values: Mapping[str, str], *aggregates: str) -> DataFrame:
-    """One task merges a feature's sketches, so their number follows the cores, not the data."""
-    tasks = SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    """One task merges a feature's sketches, so their number follows the cluster, not the data."""
+    spark = rows.sparkSession
+    tasks = SKETCHES_PER_TASK * max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
     long_rows = padded_cells(rows.coalesce(tasks), list(values.values()), "value")
     return per_feature(long_rows, values, *aggregates)

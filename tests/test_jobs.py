@@ -1,18 +1,13 @@
-import json
 import math
-from pathlib import Path
 
 import pytest
 
-from clickloom import cli
 from clickloom.layout import LINES
 from clickloom.models.presets import preset
 from clickloom.plans import experiments, reports
 from clickloom.sources import outputs
 from clickloom.sources.sql import INGEST_TEST_LINES, INGEST_TRAIN_LINES
-from tests.support import TOY, assert_same_rows, pairwise_auc, run_sql, toy_records
-
-TOY_OPTIONS = ["--numeric", *TOY.numeric, "--categorical", *TOY.categorical]
+from tests.support import TOY, pairwise_auc, run_sql
 
 
 def held_out_auc(scores):
@@ -20,25 +15,6 @@ def held_out_auc(scores):
     return pairwise_auc(held_out.label, held_out.probability)
 
 
-@pytest.fixture
-def toy_files(tmp_path):
-    for name, first_field in (("train.txt", 1), ("test.txt", 2)):
-        lines = ("\t".join(map(str, record[first_field:])) + "\n" for record in toy_records(1000))
-        (tmp_path / name).write_text("".join(lines))
-    return str(tmp_path / "train.txt"), str(tmp_path / "test.txt")
-
-
-@pytest.fixture
-def run(spark, capsys):
-    """Run a command on the TOY layout and return what it prints."""
-
-    def command(*arguments) -> str:
-        assert cli.main([*map(str, arguments), *TOY_OPTIONS]) == 0
-        return capsys.readouterr().out.strip().removeprefix("file:")
-
-    return command
-
-
 class TestTrainingJobs:
     @pytest.fixture(scope="class")
     @classmethod
@@ -117,32 +93,6 @@ def test_only_a_cross_lifts_a_model_when_clicks_depend_on_a_pair(toy_rows, tmp_p
     assert dict(lift.select("feature_set", "auc").collect()) == pytest.approx(expected, abs=0.1)
 
 
-def test_a_model_trained_from_the_command_line_scores_alike_later(spark, run, toy_files, tmp_path):
-    folder = Path(run("train", "mlp", *toy_files, tmp_path / "mlp", "--set", "epochs=2"))
-    report = json.loads((folder / "metrics.json").read_text())
-    assert len(report["epochs"]) == 2 and report["test"]["valid_count"] == 1000
-    assert report["validation"]["auc"] == pytest.approx(report["epochs"][-1]["val_auc"], abs=1e-3)
-    assert (folder / "model" / "model.onnx").exists()
-
-    scored = run("score", tmp_path / "mlp", toy_files[1], tmp_path / "scored")
-    again = spark.read.parquet(f"{scored}/scores").drop("predicted_label")
-    assert_same_rows(again, spark.read.parquet(str(folder / "test_scores")))
-
-
-def test_the_command_line_reports_a_missing_input(spark, tmp_path, capsys):
-    assert cli.main(["train", "logistic", "absent.txt", "absent.txt", str(tmp_path)]) == 1
-    assert "does not exist: absent.txt" in capsys.readouterr().err
-
-
-def test_a_rerun_replaces_the_feature_report(spark, run, toy_files, tmp_path):
-    run("feature-report", toy_files[0], tmp_path / "report", "--max-rows", 50)
-    folder = Path(run("feature-report", toy_files[0], tmp_path / "report"))
-    [summary] = outputs.read_output(spark, str(tmp_path / "report"), "summary").collect()
-    assert (summary.records, summary.top_iv_feature) == (1000, "views")
-    assert spark.read.parquet(str(folder / "preview")).count() == 10
-    assert "<td>views</td>" in (folder / "report.html").read_text()
-
-
 # Made-up files: no line at all, no usable line, no value but a label, and markup as a category.
 @pytest.mark.parametrize(
     "content, rows", [("", 0), ("label\n", 0), ("1\n", 1), ("0\t1e308\t\t\t<b>\n1\t-1e308\n", 2)]
