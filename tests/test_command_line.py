@@ -65,7 +65,8 @@ def test_a_loaded_table_feeds_training_export_and_a_stream(spark, run, toy_files
 
     run("stream", "vocabulary", table, tmp_path / "vocabulary", by_line)
     frequent = RunningVocabulary(spark, str(tmp_path / "vocabulary"), TOY).result()
-    assert dict(frequent.select("category", "code").collect()) == {"news": 0, "": 1, "shop": 2}
+    # The second most frequent site is the empty text, which a raw line cannot tell from a gap.
+    assert dict(frequent.select("category", "code").collect()) == {"news": 0, "UNK": -1, "shop": 2}
 
 
 def test_a_named_query_is_published(spark, tiny_dir, tmp_path):
