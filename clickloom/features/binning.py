@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from clickloom.functions.cleaning import is_finite
-from clickloom.functions.literals import array, double
+from clickloom.functions.literals import array, double, unfused
 from clickloom.operators.counts import finite_values, numeric_cells, per_feature
 from clickloom.operators.selection import exact_quantiles
 
@@ -80,10 +80,12 @@ def assign_bins(rows: DataFrame, features: Sequence[str], edges: Edges) -> DataF
     Values beyond the fitted range fall into the outer bins.
     """
     numbers = dict.fromkeys(features, "int(NULL)") | {
-        name: f"if({is_finite(name)}, {_bin_of(name, list(map(double, own)))}, NULL)"
-        for name, own in edges.items()
+        name: f"if({is_finite(name)}, {_bin_of(name, list(map(double, edges[name])))}, NULL)"
+        for name in features
+        if name in edges
     }
-    return rows.selectExpr(*(f"{numbers.get(name, name)} AS {name}" for name in rows.columns))
+    others = [name for name in rows.columns if name not in numbers]
+    return rows.selectExpr(*others, *unfused(numbers))
 
 
 def _bin_of(value: str, edges: Sequence[str]) -> str:

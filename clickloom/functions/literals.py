@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def double(value: float | None) -> str:
@@ -31,11 +31,13 @@ def double_at(values: Iterable[float | None], position: str) -> str:
     return f"get({array(map(double, values))}, {position})"
 
 
-def unfused(expression: str) -> str:
-    """The same value, but its projection stays out of whole-stage code generation.
+def unfused(columns: Mapping[str, str]) -> list[str]:
+    """Named expressions for a projection that is to stay out of whole-stage code generation.
 
     Fused, a projection of dozens of features becomes one method that is too long for the JVM to
-    compile, and runs several times slower. Spark leaves out projections that hold a lambda and
-    generates many short methods for them instead.
+    compile, and runs several times slower. Spark leaves out a projection that holds a lambda and
+    generates many short methods for it instead, so the first value is passed through one.
     """
-    return f"transform(array({expression}), same -> same)[0]"
+    (name, first), *others = columns.items()
+    through_lambda = f"transform(array({first}), same -> same)[0]"
+    return [f"{value} AS {name}" for name, value in [(name, through_lambda), *others]]

@@ -79,9 +79,7 @@ class LookupTable:
             constant = f"from_json({text(json.dumps(maps))}, 'ARRAY<MAP<STRING, {kind}>>')"
             return f"{constant}[pmod(hash({keys[name]}), {len(maps)})][{keys[name]}]"
 
-        first, *others = map(lookup, keys)
-        values = zip(keys, [unfused(first), *others])
-        return rows.selectExpr("*", *(f"{value} AS {found(name)}" for name, value in values))
+        return rows.selectExpr("*", *unfused({found(name): lookup(name) for name in keys}))
 
     def _attach_by_broadcast(self, rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
         """All the joins probe the same relation, which Spark builds and ships once."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.errors import FaultyInputError
 from clickloom.functions.cleaning import finite, is_missing_token, parse_category, parse_number
-from clickloom.functions.literals import name_at
+from clickloom.functions.literals import name_at, unfused
 from clickloom.layout import LINES, Layout
 from clickloom.operators.joins import sized_join
 from clickloom.operators.ranking import running_totals
@@ -162,7 +162,7 @@ class LineFormat:
             .selectExpr(
                 "*",
                 *(f"{finite(f'_{name}')} AS {name}" for name in numeric),
-                *(f"{parse_category(self._field(name))} AS {name}" for name in categorical),
+                *unfused({name: parse_category(self._field(name)) for name in categorical}),
             )
             .selectExpr("*", f"CASE {leftmost_bad} END AS bad_field")
         )
