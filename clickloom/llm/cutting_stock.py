@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Lengths are rounded up to this many sizes, the rows of the linear program.
-SIZE_CLASSES = 512
+SIZE_CLASSES = 256
 # The program stops once it is provably this close to its optimum, or else after so many rounds.
 GAP = 1e-3
 MAX_PRICING_ROUNDS = 2000
