@@ -16,15 +16,16 @@ from typing import NamedTuple
 # Words that passwords and placeholders are commonly made of, the likeliest first.
 COMMON_WORDS = tuple(
     """
-    password admin test secret changeme example default none null true false your my the here
-    token key api user pass root guest login welcome letmein dummy sample placeholder redacted
-    hidden required optional string value insert replace enter todo foo bar abc hello love iloveyou
-    master access dragon monkey shadow sunshine princess football baseball soccer hockey superman
-    batman freedom whatever trust money computer internet server database system service company
-    office private public local demo temp new old spring summer autumn winter january february march
-    april may june july august september october november december monday friday sunday red blue
-    green black white orange purple apple banana coffee cookie cheese pepper tiger horse cat dog
-    angel flower happy lucky magic star moon world home family michael daniel thomas robert jessica
+    password 123456 qwerty 123 1234 12345 admin test secret changeme example default none null true
+    false your my the here token key api user pass root guest login welcome letmein dummy sample
+    placeholder redacted hidden required optional string value insert replace enter todo foo bar abc
+    hello love iloveyou master access dragon monkey shadow sunshine princess football baseball
+    soccer hockey superman batman freedom whatever trust money computer internet server database
+    system service company office private public local demo temp new old spring summer autumn winter
+    january february march april may june july august september october november december monday
+    friday sunday red blue green black white orange purple apple banana coffee cookie cheese pepper
+    tiger horse cat dog angel flower happy lucky magic star moon world home family michael daniel
+    thomas robert jessica
     """.split()
 )
 # The rows of a US keyboard, without and with shift. Each starts half a key right of the one above.
