@@ -43,7 +43,8 @@ def test_remembered_words_equal_the_whole(vocabulary, monkeypatch):
     for first in range(0, len(texts), 20):
         some = texts[first : first + 30]
         ids, offsets = codec.encode(pa.array(some))
-        assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == [*map(codec.encode_one, some)]
+        by_text = [row.tolist() for row in np.split(ids, offsets[1:-1])]
+        assert by_text == list(map(codec.encode_one, some))
 
 
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():

@@ -23,7 +23,8 @@ def test_split_groups_chains_and_odd_rows(spark, monkeypatch, as_if_large, size,
 
 
 def test_the_threshold_itself_links(spark):
-    rows = [(1, "a b c d e f g h i j k l"), (2, "A B c d e f g h i j k"), (3, "c d e f g h i j k l")]
+    rows = [(1, "a b c d e f g h i j k l"), (2, "A B c d e f g h i j k")]
+    rows.append((3, "c d e f g h i j k l"))
     found = jaccard.link_documents(documents(spark, rows), 3, 0.9)
     assert set(bag(found)) == {(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0)}
 
@@ -48,4 +49,5 @@ def test_components_of_a_long_path_and_a_hub(spark, monkeypatch, as_if_large):
     with workspace(spark, "components") as store:
         table = small_table(spark, edges, "node BIGINT, parent BIGINT").repartition(8)
         roots = dict(linking.connected_components(table, store).collect())
-    assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(1001, 1300), 9999], 1000)
+    around_hub = dict.fromkeys([*range(1001, 1300), 9999], 1000)
+    assert roots == dict.fromkeys(range(1, 100), 0) | around_hub

@@ -86,7 +86,8 @@ def test_the_query_places_every_id_once_with_little_padding(spark, tiny_dir, cor
 
 def test_odd_rows_in_any_partitioning(spark, byte_pairs):
     library = Tokenizer.from_file(byte_pairs)
-    pieces, again = (pack_documents(documents(spark, ODD_ROWS, n), byte_pairs, 1, 96) for n in (1, 5))
+    tables = (documents(spark, ODD_ROWS, partitions) for partitions in (1, 5))
+    pieces, again = (pack_documents(docs, byte_pairs, end_id=1, capacity=96) for docs in tables)
     assert bag(pieces) == bag(again)
     sizes = sequence_sizes(bag(pieces, "sequence_id", "offset", "length").elements(), 96)
     sequences = sorted(assemble_sequences(pieces, pad_id=-1, capacity=96).collect())
