@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.errors import MissingInputError
-from clickloom.features.preprocessor import Preprocessor, parse_document
+from clickloom.features.document import parse_document
+from clickloom.features.preprocessor import Preprocessor
 from clickloom.functions.documents import with_json_object
 from clickloom.functions.literals import text
 from clickloom.layout import IMPRESSIONS, Layout

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
@@ -10,23 +9,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.errors import ArtifactError, NotFittedError
+from clickloom.features.document import (
+    VOCABULARY_SCHEMA,
+    listed_vocabulary,
+    parse_document,
+    read_document,
+    write_document,
+)
 from clickloom.features.scaling import Scaling, fit_scalings
 from clickloom.features.vocabulary import IS_UNKNOWN, MIN_COUNT, frequency_codes, sorted_codes
 from clickloom.functions.literals import array
 from clickloom.layout import IMPRESSIONS, UNKNOWN, UNKNOWN_CODE, Layout
 from clickloom.operators.concurrency import together
 from clickloom.operators.counts import filled_category_counts, summarise
-from clickloom.operators.joins import broadcast_budget
 from clickloom.operators.lookup import LookupTable, found
-from clickloom.sources import outputs, storage
 from clickloom.sources.tables import small_table
 
-VOCABULARY_SCHEMA = "feature STRING, category STRING, position BIGINT, code BIGINT"
-VOCABULARY_SUFFIX = ".vocabulary"
-
-# The largest vocabulary that ``describe`` puts into one array.
-MAX_LISTED_BYTES = 512 << 20
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -99,7 +97,7 @@ class Preprocessor:
         self._require_fitted()
         layout = self.layout
         keys = {name: name for name in layout.categorical}
-        return self.codes.table.attach(rows, keys, [layout.row_id]).selectExpr(
+        return self.codes.table.attach(rows, keys).selectExpr(
             *layout.other_columns(rows.columns),
             *(
                 f"{self.scalings[name].apply(name, self.recipe.decimals)} AS {name}"
@@ -115,10 +113,8 @@ class Preprocessor:
         return self.transform(rows).selectExpr(*others, f"{inputs} AS features")
 
     def describe(self) -> DataFrame:
-        """One row per feature with its parameters. Each vocabulary has to fit into one array."""
+        """One row per feature with its parameters. ``codes.entries`` has one per category."""
         self._require_fitted()
-        if max(self.codes.table.sizes.values()) > MAX_LISTED_BYTES:
-            raise ArtifactError("a vocabulary is too large to list; read codes.entries instead")
         blank = Scaling(None, None, None)
         features = small_table(
             self.codes.entries.sparkSession,
@@ -138,55 +134,32 @@ class Preprocessor:
         return features.join(vocabularies, "feature", "left")
 
     def save(self, path: str) -> None:
-        """Write one UTF-8 JSON document.
-
-        A vocabulary beyond the broadcast budget is not gathered into it but written as a Parquet
-        table beside it, which ``load`` picks up.
-        """
+        """Write one UTF-8 JSON document, which holds the whole vocabulary."""
         self._require_fitted()
-        document = {
-            "num_params": {name: asdict(scaling) for name, scaling in self.scalings.items()},
-            "cat_params": {},
-            "config": {
-                "num_cols": list(self.layout.numeric),
-                "cat_cols": list(self.layout.categorical),
-            },
-        }
+        config = {"num_cols": list(self.layout.numeric), "cat_cols": list(self.layout.categorical)}
         if self.recipe != FREQUENCY:
-            document["config"]["recipe"] = asdict(self.recipe)
-        if self._is_small():
-            document["cat_params"] = self._category_sections()
-        else:
-            self.codes.entries.write.parquet(path + VOCABULARY_SUFFIX)
-            document["config"]["separate_vocabulary"] = True
-        outputs.save_json(self.codes.entries.sparkSession, path, document)
+            config["recipe"] = asdict(self.recipe)
+        num_params = {name: asdict(scaling) for name, scaling in self.scalings.items()}
+        write_document(num_params, config, self.codes.entries, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, layout: Layout = IMPRESSIONS) -> Preprocessor:
-        return cls.from_json(spark, storage.read_bytes(spark, path), layout, path)
+        """Restore a saved document, refusing one that was made for other columns."""
+        return cls._restore(*read_document(spark, path, layout), layout)
 
     @classmethod
     def from_json(
-        cls,
-        spark: SparkSession,
-        content: str | bytes,
-        layout: Layout = IMPRESSIONS,
-        path: str | None = None,
+        cls, spark: SparkSession, content: str | bytes, layout: Layout = IMPRESSIONS
     ) -> Preprocessor:
-        """Restore a saved document, refusing one that was made for other columns."""
+        """``load`` for a document given as text."""
         document = parse_document(content, layout)
+        return cls._restore(document, listed_vocabulary(spark, document, layout), layout)
+
+    @classmethod
+    def _restore(cls, document: dict, vocabulary: DataFrame, layout: Layout) -> Preprocessor:
         try:
             recipe = Recipe(**document["config"].get("recipe", {}))
             scalings = {name: _scaling(document["num_params"][name]) for name in layout.numeric}
-            if document["config"].get("separate_vocabulary"):
-                vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(path + VOCABULARY_SUFFIX)
-            else:
-                entries = [
-                    entry
-                    for name in layout.categorical
-                    for entry in _entries(name, document["cat_params"][name])
-                ]
-                vocabulary = small_table(spark, entries, VOCABULARY_SCHEMA)
         except (KeyError, TypeError, AttributeError) as error:
             raise ArtifactError(f"the saved preprocessor is incomplete: {error!r}") from error
         return cls(recipe, layout, scalings, CodeBook(vocabulary))
@@ -206,40 +179,11 @@ class Preprocessor:
             entries, ["feature", "category"], "max(position) AS position", "max(code) AS code"
         )
 
-    def _category_sections(self) -> dict:
-        sections = {name: {"high_freq": [], "code_map": {}} for name in self.layout.categorical}
-        for entry in self.codes.entries.toArrow().sort_by("position").to_pylist():
-            section = sections[entry["feature"]]
-            section["code_map"][entry["category"]] = entry["code"]
-            if entry["position"] is not None:
-                section["high_freq"].append(entry["category"])
-        return sections
-
-    def _is_small(self) -> bool:
-        budget = broadcast_budget(self.codes.entries.sparkSession)
-        return sum(self.codes.table.sizes.values()) <= budget
-
     def _require_fitted(self) -> None:
         if not self.is_fitted:
             raise NotFittedError("the preprocessor is not fitted; call fit() or load() first")
 
 
-def parse_document(content: str | bytes, layout: Layout) -> dict:
-    """The JSON of a saved preprocessor, once its sections and column lists have been checked."""
-    try:
-        document = json.loads(content)
-    except ValueError as error:
-        raise ArtifactError(f"the saved preprocessor is not valid JSON: {error}") from error
-    for section in ("num_params", "cat_params", "config"):
-        if not isinstance(document, dict) or not isinstance(document.get(section), dict):
-            raise ArtifactError(f"the saved preprocessor has no section {section!r}")
-    for key, expected in (("num_cols", layout.numeric), ("cat_cols", layout.categorical)):
-        saved = document["config"].get(key)
-        if saved != list(expected):
-            raise ArtifactError(f"the saved {key} are {saved}, but {list(expected)} are expected")
-    return document
-
-
 def _scaling(section: dict) -> Scaling:
     """Other writers spell the parameters of a feature without values as NaN."""
     values = (section["median"], section["mean"], section["scale"])
@@ -247,11 +191,3 @@ def _scaling(section: dict) -> Scaling:
     if scaling.median is not None and (scaling.mean is None or (scaling.scale or 0) <= 0):
         raise ArtifactError(f"the saved preprocessor holds the unusable parameters {section}")
     return scaling
-
-
-def _entries(feature: str, section: dict) -> list[tuple]:
-    positions = {UNKNOWN: None} | {name: place for place, name in enumerate(section["high_freq"])}
-    return [
-        (feature, category, position, section["code_map"].get(category, UNKNOWN_CODE))
-        for category, position in positions.items()
-    ]

@@ -124,7 +124,7 @@ def category_cross_features(
     """Code the frequent combinations of pairs of features, saving the vocabularies."""
     rows = _labelled(spark, data_dir)
     crosses = publish_table(interactions.cross_vocabulary(rows, pairs), "cross_vocabulary")
-    return interactions.with_cross_codes(rows, pairs, crosses, ROW_ID).drop(*IMPRESSIONS.features)
+    return interactions.with_cross_codes(rows, pairs, crosses).drop(*IMPRESSIONS.features)
 
 
 def numeric_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:

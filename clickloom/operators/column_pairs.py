@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -22,14 +23,16 @@ from clickloom.operators.counts import summarise
 # The task code travels with the tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows per chunk. Counting holds four bytes per value and usually takes a whole partition at once,
-# since a larger chunk leaves far fewer partial counts to send back and to shuffle.
-COUNTED_ROWS = 3_000_000
-MEASURED_ROWS = 200_000
+# What a task holds at a time. A larger chunk leaves fewer partial results to shuffle.
+CHUNK_BYTES = 64 << 20
+# The cells of one column pair are merged in buckets, one for this many rows of the table.
+BUCKET_ROWS = 1_000_000
 
 NO_LEVEL = -(2**63)
 
 CELL = ("a", "b", "level_a", "level_b")
+TABLE_SUMS = ("n", "r", "k", "cell_sum")
+PACKED_CELLS = ("level_a", "level_b", "total_a", "total_b", "size")
 MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y")
 
 
@@ -44,6 +47,28 @@ def pair_counts(rows: DataFrame, levels: Sequence[str], label: str = "0") -> Dat
     return summarise(partials, CELL, "sum(size) AS row_count", "sum(size * label) AS click_count")
 
 
+def pair_table_sums(rows: DataFrame, values: Sequence[str], row_count: int) -> DataFrame:
+    """What chi-squared needs of the contingency table of each ``pair`` of places a < b.
+
+    That is its ``n`` rows, its ``r`` by ``k`` levels, and the ``cell_sum`` of count² / (row total *
+    column total). A value is null or a text of numbers between commas: its level and, for each
+    place, its rows in which that place is not null. So cells know their totals without a join. A
+    negative level marks a value that occurs once, whose cells are summed where they are found.
+    """
+    sums = ", ".join(f"{name} DOUBLE" for name in TABLE_SUMS)
+    cells = ", ".join(f"{name} BINARY" for name in PACKED_CELLS)
+    columns = (f"{value} AS _{place}" for place, value in enumerate(values))
+    scatter = partial(_scatter_cells, row_count // BUCKET_ROWS + 1)
+    merged = (
+        rows.selectExpr(*columns)
+        .mapInArrow(scatter, f"pair BIGINT, bucket BIGINT, {sums}, {cells}")
+        .groupBy("pair", "bucket")
+        .applyInArrow(_merge_cells, f"pair BIGINT, {sums}")
+    )
+    whole = (f"bigint(rint(sum({name}))) AS {name}" for name in ("n", "r", "k"))
+    return summarise(merged, ["pair"], *whole, "sum(cell_sum) AS cell_sum")
+
+
 def pair_moments(
     rows: DataFrame, numbers: Sequence[str], pairs: Sequence[tuple[int, int]]
 ) -> DataFrame:
@@ -69,25 +94,73 @@ def pair_moments(
     ).selectExpr("int(pair) AS pair", "* EXCEPT (pair)")
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     batches = iter(batches)
     for first in batches:
-        chunk, size = [first], len(first)
-        while size < rows and (batch := next(batches, None)) is not None:
+        chunk, size = [first], first.nbytes
+        while size < CHUNK_BYTES and (batch := next(batches, None)) is not None:
             chunk.append(batch)
-            size += len(batch)
+            size += batch.nbytes
         yield pa.Table.from_batches(chunk)
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _coded_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.DictionaryArray]]:
     encoded = (
         pa.record_batch(
             [column.dictionary_encode() for column in batch.columns], batch.column_names
         )
         for batch in batches
     )
-    for chunk in _chunks(encoded, COUNTED_ROWS):
-        label_column, *columns = (column.combine_chunks() for column in chunk.columns)
+    return ([column.combine_chunks() for column in chunk.columns] for chunk in _chunks(encoded))
+
+
+def _scatter_cells(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for columns in _coded_chunks(batches):
+        numbers = (pc.split_pattern(column.dictionary, ",").flatten() for column in columns)
+        facts = [own.cast(pa.int64()).to_numpy().reshape(-1, len(columns) + 1) for own in numbers]
+        codes = [column.indices.fill_null(-1).to_numpy() for column in columns]
+        for pair, (a, b) in enumerate(combinations(range(len(columns)), 2)):
+            keys = codes[a].astype(np.int64) << 32 | codes[b]
+            keys, size = np.unique(keys[keys >= 0], return_counts=True)
+            level_a, total_a = (facts[a][keys >> 32, place] for place in (0, 1 + b))
+            level_b, total_b = (facts[b][keys & 0xFFFFFFFF, place] for place in (0, 1 + a))
+            once, shares = (level_a < 0) | (level_b < 0), size / total_a
+            # The shares of a level's cells add up to 1, so all shares together count the levels.
+            sums = [part.sum() for part in (size, shares, size / total_b, (shares / total_b)[once])]
+            cells = np.stack([level_a, level_b, total_a, total_b, size])[:, ~once]
+            yield _by_bucket(pair, sums, cells, buckets)
+
+
+def _by_bucket(pair: int, sums: list[float], cells: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for the cells of each bucket, and at least one. The first also carries the sums."""
+    bucket = (cells[0] * 0x2545F4914F6CDD1D + cells[1] * 0x5851F42D4C957F2D >> 16) % buckets
+    used, sizes = np.unique(bucket, return_counts=True) if len(bucket) else ([0], [0])
+    offsets = pa.py_buffer(np.cumsum([0, *sizes], dtype=np.int32) * 8)
+    fields = (pa.py_buffer(field.tobytes()) for field in cells[:, bucket.argsort(kind="stable")])
+    return pa.record_batch(
+        [
+            np.full(len(used), pair),
+            used,
+            *np.outer(sums, np.arange(len(used)) == 0),
+            *(pa.Array.from_buffers(pa.binary(), len(used), [None, offsets, f]) for f in fields),
+        ],
+        ["pair", "bucket", *TABLE_SUMS, *PACKED_CELLS],
+    )
+
+
+def _merge_cells(rows: pa.Table) -> pa.Table:
+    level_a, level_b, total_a, total_b, size = (
+        np.frombuffer(b"".join(rows[name].to_pylist()), np.int64) for name in PACKED_CELLS
+    )
+    a, b = (np.unique(levels, return_inverse=True)[1] for levels in (level_a, level_b))
+    _, cell = np.unique(a << 32 | b, return_inverse=True)
+    sums = {name: rows[name].to_numpy().sum(keepdims=True) for name in TABLE_SUMS}
+    sums["cell_sum"] += np.sum(size / total_a * np.bincount(cell, size)[cell] / total_b)
+    return pa.table({"pair": rows["pair"][:1], **sums})
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for label_column, *columns in _coded_chunks(batches):
         labels = label_column.dictionary_decode().to_numpy()
         levels = [column.dictionary.to_numpy() for column in columns]
         codes = [column.indices.to_numpy() for column in columns]
@@ -104,7 +177,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _measure_pairs(
     pairs: Sequence[tuple[int, int]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches, MEASURED_ROWS):
+    for chunk in _chunks(batches):
         columns = [column.to_numpy() for column in chunk.columns]
         finite, measured = [np.isfinite(column) for column in columns], []
         for pair, (a, b) in enumerate(pairs):

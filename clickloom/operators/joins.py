@@ -19,7 +19,8 @@ BROADCAST_SETTING = "spark.clickloom.broadcastBytes"
 # Hot keys are looked for in a sample. It only picks the keys to salt; no row is left out.
 PROBE_FRACTION = 0.001
 HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 2048
+# Beyond this many keys per task, each further key holds under that fraction of a task's rows.
+HOT_KEYS_PER_TASK = 4
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -32,17 +33,12 @@ def is_small(table: DataFrame) -> bool:
     return size <= broadcast_budget(table.sparkSession)
 
 
-def sized_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], costly: bool = False
-) -> DataFrame:
-    """Inner join to a table with one row per key: by broadcast if it is small, else ``skew_join``.
-
-    The latter reads the rows twice, so rows that are ``costly`` to compute are stored first.
-    """
+def sized_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join to a table with one row per key: by broadcast if small, else ``skew_join``."""
     table = materialize(table)
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys))
-    return skew_join(materialize(rows) if costly else rows, table.hint("merge"), keys)
+    return skew_join(rows, table.hint("merge"), keys)
 
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,19 +51,19 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFra
     common = rows.select(*keys).union(table.select(*keys)).dtypes
     fingerprint = f"xxhash64({', '.join(f'CAST({key} AS {kind})' for key, kind in common)})"
     probe = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(PROBE_FRACTION, seed=0)
+    tasks = shuffle_tasks(rows.sparkSession)
     hot = (
         summarise(probe, ["fingerprint"], "count(*) AS seen")
         .where(f"seen >= {HOT_KEY_ROWS * PROBE_FRACTION}")
         .orderBy(F.desc("seen"))
-        .take(MAX_HOT_KEYS)
+        .take(HOT_KEYS_PER_TASK * tasks)
     )
     if not hot:
         return rows.join(table, list(keys))
-    tasks = shuffle_tasks(rows.sparkSession)
     salts = f"if({fingerprint} IN ({', '.join(f'{row[0]}L' for row in hot)}), {tasks}, 1)"
     salt = f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {salts})"
-    repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt")
-    return rows.selectExpr("*", f"{salt} AS salt").join(repeated, [*keys, "salt"]).drop("salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return rows.selectExpr("*", f"{salt} AS _salt").join(repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def row_bytes(schema: StructType) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 from itertools import accumulate
 
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.literals import array, text, unfused
 from clickloom.operators.counts import summarise
-from clickloom.operators.joins import broadcast_budget, row_bytes, skew_join
+from clickloom.operators.joins import broadcast_budget, row_bytes
 from clickloom.sources.storage import materialize, starts_local
 
 # The part of the broadcast budget that may be spent on constants in the plan.
 INLINE_SHARE = 1 / 64
 
+# Frequent keys are looked for in a sample. It only picks what to broadcast; no row is left out.
+PROBE_ROWS = 1_000_000
+
 
 def found(feature: str) -> str:
     """The column in which ``LookupTable.attach`` leaves a feature's value."""
@@ -30,8 +33,9 @@ class LookupTable:
 
     The table is stored and measured, and each feature takes the cheapest way that its size allows.
     The smallest become constants of the plan, which needs no join. The next are broadcast, as long
-    as they fit the budget together. The cells of all the others go through one skew-proof shuffle
-    join, so the wide rows are shuffled once at most, however many large features there are.
+    as they fit the budget together. Of all the others, the most frequent keys are broadcast. Only
+    the cells that miss those go through a shuffle join, which thus has no hot key, and the wide
+    rows are shuffled once at most, however many large features there are.
     """
 
     def __init__(self, entries: DataFrame, value: str):
@@ -45,23 +49,22 @@ class LookupTable:
         size = f"sum({row_bytes(self._values.schema)})"
         return dict(summarise(self._values, ["feature"], size).collect())
 
-    def attach(self, rows: DataFrame, keys: Mapping[str, str], row_id: Sequence[str]) -> DataFrame:
-        """Add ``found(feature)`` for each feature and key expression; null if there is no entry.
-
-        The non-null columns ``row_id`` must identify a row.
-        """
+    def attach(self, rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+        """Add ``found(feature)`` for each feature and key expression; null if there is no entry."""
         budget = broadcast_budget(rows.sparkSession)
         # Spark projects local rows before it folds constants, and would parse them for each row.
         inline = -1 if starts_local(rows) else budget * INLINE_SHARE
         by_size = sorted(keys, key=lambda name: self.sizes.get(name, 0))
+        totals = list(accumulate(self.sizes.get(name, 0) for name in by_size))
+        for_whole_features = budget if totals[-1] <= budget else budget // 2
         tiny, small, large = {}, {}, {}
-        for name, spent in zip(by_size, accumulate(self.sizes.get(name, 0) for name in by_size)):
-            way = tiny if spent <= inline else small if spent <= budget else large
+        for name, spent in zip(by_size, totals):
+            way = tiny if spent <= inline else small if spent <= for_whole_features else large
             way[name] = keys[name]
         if large:
-            rows = self._attach_by_shuffle(rows, large, list(row_id))
+            rows = self._attach_by_shuffle(rows, large, budget - for_whole_features)
         if small:
-            rows = self._attach_by_broadcast(rows, small)
+            rows = _join_broadcast(rows, small, self._keyed(small)).drop(*map(_matched, small))
         return self._attach_inline(rows, tiny) if tiny else rows
 
     def _attach_inline(self, rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
@@ -81,29 +84,42 @@ class LookupTable:
 
         return rows.selectExpr("*", *unfused({found(name): lookup(name) for name in keys}))
 
-    def _attach_by_broadcast(self, rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
-        """All the joins probe the same relation, which Spark builds and ships once."""
-        pairs = F.broadcast(self._keyed(keys))
-        for name, key in zip(keys, _qualified(keys)):
-            entries = pairs.toDF(f"_key_{name}", found(name))
-            rows = rows.join(entries, F.expr(f"_key_{name} = {key}"), "left")
-        return rows.drop(*(f"_key_{name}" for name in keys))
-
-    def _attach_by_shuffle(
-        self, rows: DataFrame, keys: Mapping[str, str], row_id: list[str]
-    ) -> DataFrame:
-        wanted = rows.selectExpr(
-            *row_id, f"posexplode({array(_qualified(keys))}) AS (position, lookup_key)"
-        ).where("lookup_key IS NOT NULL")
+    def _attach_by_shuffle(self, rows: DataFrame, keys: Mapping[str, str], room: int) -> DataFrame:
+        # Stored, so that the rows are computed once and each has a number that only it has.
+        numbered = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _serial"))
+        numbered = _join_broadcast(numbered, keys, self._most_frequent(numbered, keys, room))
+        missed = (f"nvl2({_matched(name)}, NULL, {key})" for name, key in _qualified(keys).items())
+        wanted = numbered.selectExpr(
+            "_serial", f"posexplode({array(missed)}) AS (position, lookup_key)"
+        )
         matches = summarise(
-            skew_join(wanted, self._keyed(keys).hint("merge"), ["lookup_key"]),
-            row_id,
+            wanted.join(self._keyed(keys).hint("merge"), "lookup_key"),
+            ["_serial"],
             *(
-                f"any_value(if(position = {position}, lookup_value, NULL), true) AS {found(name)}"
+                f"any_value(if(position = {position}, lookup_value, NULL), true) AS _rare_{name}"
                 for position, name in enumerate(keys)
             ),
         )
-        return rows.join(matches.hint("merge"), row_id, "left")
+        return numbered.join(matches.hint("merge"), "_serial", "left").select(
+            *rows.columns,
+            *(F.coalesce(found(name), f"_rare_{name}").alias(found(name)) for name in keys),
+        )
+
+    def _most_frequent(self, rows: DataFrame, keys: Mapping[str, str], room: int) -> DataFrame:
+        """The keys that serve the most cells per byte and fit ``room``, with or without a value."""
+        probe = rows.sample(min(1.0, PROBE_ROWS / max(rows.count(), 1)), seed=0)
+        cells = probe.selectExpr(f"explode({array(_qualified(keys).values())}) AS lookup_key")
+        counts = summarise(cells.dropna(), ["lookup_key"], "count(*) AS seen")
+        entries = self._keyed(keys)
+        size = f"({row_bytes(entries.schema)})"
+        graded = counts.join(entries.hint("merge"), "lookup_key", "left").selectExpr(
+            *entries.columns, f"{size} AS size", f"floor(log2(seen / {size})) AS grade"
+        )
+        graded = materialize(graded)
+        grades = sorted(summarise(graded, ["grade"], "sum(size)").collect(), reverse=True)
+        spent = accumulate(size for _, size in grades)
+        fitting = [grade for (grade, _), total in zip(grades, spent) if total <= room]
+        return graded.where(F.col("grade").isin(fitting)).select(entries.columns)
 
     def _of(self, features: Iterable[str]) -> DataFrame:
         return self._values.where(f"feature IN ({', '.join(map(text, features))})")
@@ -113,5 +129,17 @@ class LookupTable:
         return self._of(features).selectExpr(key, "lookup_value")
 
 
-def _qualified(keys: Mapping[str, str]) -> list[str]:
-    return [f"concat({text(name + ':')}, {key})" for name, key in keys.items()]
+def _join_broadcast(rows: DataFrame, keys: Mapping[str, str], entries: DataFrame) -> DataFrame:
+    """All the joins probe the same relation, which Spark builds and ships once."""
+    for name, key in _qualified(keys).items():
+        named = F.broadcast(entries).toDF(_matched(name), found(name))
+        rows = rows.join(named, F.expr(f"{_matched(name)} = {key}"), "left")
+    return rows
+
+
+def _matched(feature: str) -> str:
+    return f"_key_{feature}"
+
+
+def _qualified(keys: Mapping[str, str]) -> dict[str, str]:
+    return {name: f"concat({text(name + ':')}, {key})" for name, key in keys.items()}

@@ -12,10 +12,12 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.features.binning import distinct_edges
 from clickloom.layout import LINES, Layout
 from clickloom.operators.concurrency import together
 from clickloom.operators.counts import category_counts, numeric_counts
-from clickloom.operators.sampling import first_rows
+from clickloom.operators.ranking import over
+from clickloom.operators.selection import exact_quantiles
 from clickloom.plans.ingest import load_lines
 from clickloom.plans.report_page import render
 from clickloom.profiling import categorical, correlation, evidence, numeric, overview
@@ -40,22 +42,16 @@ SUMMARY_SCHEMA = """records BIGINT, positive_share DOUBLE, negative_share DOUBLE
     top_corr_feature STRING, top_corr DOUBLE, strong_corr_features INT"""
 
 
-def feature_report(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    layout: Layout = LINES,
-    max_rows: int | None = None,
-) -> Tables:
+def feature_report(spark: SparkSession, source: str, output: str, layout: Layout = LINES) -> Tables:
     """Publish the tables that show which features help to predict clicks, and return them."""
     lines = read_lines(spark, source)
     with outputs.publish(spark, output) as folder:
-        loaded = load_lines(lines, f"{folder}/input", LineFormat(layout), max_rows=max_rows)
+        loaded = load_lines(lines, f"{folder}/input", LineFormat(layout))
         rows, total = loaded.rows, loaded.row_count
-        missing, bins, categories, pairs = together(
+        missing, (bins, quartiles), categories, pairs = together(
             spark,
             lambda: materialize(overview.missing_values(rows, layout)),
-            lambda: materialize(evidence.quantile_evidence(rows, layout.numeric)),
+            lambda: _bins_and_quartiles(rows, layout),
             lambda: materialize(category_counts(rows, layout.categorical)),
             lambda: materialize(correlation.all_correlations(rows, layout.numeric)),
         )
@@ -66,7 +62,7 @@ def feature_report(
             folder,
             {
                 "label_distribution": lambda: overview.label_distribution(rows),
-                "preview": lambda: first_rows(rows, layout.row_id, PREVIEW_ROWS),
+                "preview": lambda: _preview(rows, layout.row_id),
                 "missing_numbers": lambda: missing.where("kind = 'numeric'"),
                 "missing_categories": lambda: missing.where("kind = 'categorical'"),
                 "iv_ranking": lambda: by_information,
@@ -79,7 +75,7 @@ def feature_report(
                 "correlation_matrix": lambda: correlation.full_matrix(pairs),
                 "label_correlation": lambda: by_correlation,
                 "high_correlation": lambda: correlation.high_pairs(pairs),
-                "numeric_statistics": lambda: numeric.statistics(rows, layout.numeric),
+                "numeric_statistics": lambda: numeric.statistics(rows, layout.numeric, quartiles),
                 "woe_details": lambda: evidence.leading_details(bins, by_correlation, total),
             },
         )
@@ -89,20 +85,14 @@ def feature_report(
     return {"summary": summary} | tables
 
 
-def profile_report(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    layout: Layout = LINES,
-    max_rows: int | None = None,
-) -> Tables:
+def profile_report(spark: SparkSession, source: str, output: str, layout: Layout = LINES) -> Tables:
     """Publish a profile of the lines that keep to the declared types, and return its tables.
 
     Lines with any fault, a bad number included, go to ``input/quarantine``.
     """
     lines = read_lines(spark, source)
     with outputs.publish(spark, output) as folder:
-        loaded = load_lines(lines, f"{folder}/input", LineFormat(layout), "quarantine", max_rows)
+        loaded = load_lines(lines, f"{folder}/input", LineFormat(layout), "quarantine")
         rows, total = loaded.rows, loaded.row_count
         labelled, categories, pairs = together(
             spark,
@@ -126,7 +116,7 @@ def profile_report(
                 "common_categories": lambda: categorical.top_categories(categories, total),
                 "extreme_values": lambda: numeric.extreme_values(numbers),
                 "pearson": lambda: correlation.full_matrix(pairs),
-                "cramers_v": lambda: cramers_v(rows, [*layout.categorical, "label"], layout.row_id),
+                "cramers_v": lambda: cramers_v(rows, [*layout.categorical, "label"]),
                 "missingness": lambda: overview.missingness_correlation(rows, layout),
                 "label_interactions": lambda: numeric.label_grid(rows, layout.numeric),
             },
@@ -135,6 +125,20 @@ def profile_report(
     return tables
 
 
+def _bins_and_quartiles(rows: DataFrame, layout: Layout) -> tuple[DataFrame, dict]:
+    """The evidence of the decile bins, and the quartiles, from one selection of twentieths."""
+    steps = [5, 10, 15, *range(0, 21, 2)]
+    found = exact_quantiles(rows, {name: name for name in layout.numeric}, steps, 20)
+    edges = distinct_edges({name: values[3:] for name, values in found.items()})
+    bins = materialize(evidence.evidence_table(rows, layout.numeric, edges))
+    return bins, {name: values[:3] for name, values in found.items()}
+
+
+def _preview(rows: DataFrame, row_id: str) -> DataFrame:
+    first = rows.orderBy(row_id).limit(PREVIEW_ROWS)
+    return first.selectExpr("*", f"bigint(row_number() {over([], [row_id])}) AS row_no")
+
+
 def _save_all(
     spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
 ) -> Tables:

@@ -8,96 +8,57 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.literals import array, name_at
-from clickloom.operators.column_pairs import pair_counts
+from clickloom.functions.literals import name_at
+from clickloom.operators.column_pairs import pair_table_sums
 from clickloom.operators.counts import cells, summarise
-from clickloom.operators.joins import sized_join
 from clickloom.operators.lookup import LookupTable, found
 from clickloom.sources.tables import small_table
 
-# The level shared by all values that occur once. Their totals are 1 and their cells hold one row
-# each, so they need no lookup and can be counted together.
-ONCE = -1
 
-
-def cramers_v(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+def cramers_v(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bias-corrected Cramér's V (Bergsma, 2013) of every two columns, where both are non-null.
 
     Chi-squared over n is the sum of count² / (row total * column total) over the cells, minus 1,
     so empty cells never have to be listed.
     """
     values = {name: f"string({name})" for name in columns}
-    repeated = LookupTable(_repeated_values(rows, values), "level")
-    # With the less diverse column first in each pair, the row totals to be joined are few.
-    order = sorted(columns, key=lambda name: repeated.sizes.get(name, 0))
+    repeated = LookupTable(_repeated_values(rows, values), "facts")
+    # All totals of a value that occurs once are 1, so it needs no entry.
+    once = "-1" + ",1" * len(columns)
+    sums = pair_table_sums(
+        repeated.attach(rows.select(*columns), values),
+        [f"nvl2({name}, coalesce({found(name)}, '{once}'), NULL)" for name in columns],
+        rows.count(),
+    )
     pairs = small_table(
         rows.sparkSession,
-        [(*names, *sorted(map(order.index, names))) for names in combinations(columns, 2)],
-        "feature_a STRING, feature_b STRING, a BIGINT, b BIGINT",
-    )
-    counts = pair_counts(
-        repeated.attach(rows, values, [row_id]),
-        [f"if({name} IS NULL, NULL, coalesce({found(name)}, {ONCE}))" for name in order],
-    )
-    row_totals = _row_totals(repeated.entries, [order.index(name) for name in columns]).union(
-        pairs.selectExpr("a", "b", str(ONCE), "1")
+        [(pair, *names) for pair, names in enumerate(combinations(columns, 2))],
+        "pair BIGINT, feature_a STRING, feature_b STRING",
     )
-    in_order = f"feature_a = {name_at(order, 'int(a)')}"
     corrected = "greatest(0, cell_sum - 1 - (r - 1D) * (k - 1) / (n - 1))"
     fewer_levels = "least(r - pow(r - 1, 2) / (n - 1), k - pow(k - 1, 2) / (n - 1))"
     defined = "least(r, k) > 1 AND greatest(r, k) < n"
-    return pairs.join(F.broadcast(_table_sums(counts, row_totals)), ["a", "b"], "left").selectExpr(
+    return pairs.join(F.broadcast(sums), "pair", "left").selectExpr(
         "feature_a",
         "feature_b",
         "coalesce(n, 0) AS pair_rows",
-        f"coalesce(if({in_order}, r, k), 0) AS levels_a",
-        f"coalesce(if({in_order}, k, r), 0) AS levels_b",
+        "coalesce(r, 0) AS levels_a",
+        "coalesce(k, 0) AS levels_b",
         f"if({defined}, sqrt({corrected} / ({fewer_levels} - 1)), NULL) AS cramers_v",
     )
 
 
 def _repeated_values(rows: DataFrame, values: dict[str, str]) -> DataFrame:
-    """Each one's ``level`` and ``totals``: its rows in which each of the columns is non-null."""
-    present = cells(rows, values.values(), "category", *values).where("category IS NOT NULL")
-    totals = array(f"count({name})" for name in values)
+    """Each one's ``facts``: its level, and its rows in which each of the columns is non-null."""
+    flags = [f"{name} IS NOT NULL AS _has_{name}" for name in values]
+    present = cells(rows, values.values(), "category", *flags).where("category IS NOT NULL")
+    totals = f"concat_ws(',', {', '.join(f'count_if(_has_{name})' for name in values)}) AS totals"
     return (
-        summarise(present, ["position", "category"], "count(*) AS seen", f"{totals} AS totals")
+        summarise(present, ["position", "category"], "count(*) AS seen", totals)
         .where("seen > 1")
         .selectExpr(
-            "*", f"{name_at(values, 'position')} AS feature", "monotonically_increasing_id() level"
+            f"{name_at(values, 'position')} AS feature",
+            "category",
+            "concat(monotonically_increasing_id(), ',', totals) AS facts",
         )
     )
-
-
-def _row_totals(repeated: DataFrame, places: Sequence[int]) -> DataFrame:
-    place = array(f"{place}L" for place in places)
-    return (
-        repeated.selectExpr("position", "level", "posexplode(totals) AS (other, total)")
-        .selectExpr(f"{place}[position] AS a", f"{place}[other] AS b", "level AS level_a", "total")
-        .where("a < b AND total > 0")
-    )
-
-
-def _table_sums(counts: DataFrame, row_totals: DataFrame) -> DataFrame:
-    """Per pair: its n rows, its r by k levels, and the sum over its cells.
-
-    Column totals need no join, as they fall out of summing column by column. And since the shares
-    of a row's cells add up to 1, all shares together count the r rows.
-    """
-    shares = sized_join(counts.drop("click_count"), row_totals, ["a", "b", "level_a"], costly=True)
-    cell_size = f"if(level_a = {ONCE} OR level_b = {ONCE}, 1, row_count)"
-    per_column = summarise(
-        shares.selectExpr("*", "row_count / total AS share"),
-        ["a", "b", "level_b"],
-        "sum(row_count) AS n",
-        "sum(share) AS shares",
-        f"sum(share * {cell_size}) AS squares",
-    )
-    return summarise(
-        per_column,
-        ["a", "b"],
-        "sum(n) AS n",
-        "bigint(rint(sum(shares))) AS r",
-        f"sum(if(level_b = {ONCE}, n, 1)) AS k",
-        f"sum(squares / if(level_b = {ONCE}, 1, n)) AS cell_sum",
-    )

@@ -126,7 +126,7 @@ def cross_screening(rows: DataFrame, layout: Layout, min_count: int = MIN_COUNT)
     frequent = filled_category_counts(rows, features).where(f"row_count >= {min_count}")
     levels = LookupTable(frequent.withColumn("level", F.monotonically_increasing_id()), "level")
     keys = {name: fill_unknown(name) for name in features}
-    coded = levels.attach(rows, keys, [layout.row_id])
+    coded = levels.attach(rows, keys)
     counts = pair_counts(coded, list(map(found, features)), "label")
     combined = counts.where(f"row_count >= {min_count}")
     pairs = list(combinations(range(len(features)), 2))

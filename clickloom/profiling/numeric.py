@@ -63,10 +63,13 @@ def distinct_values(counts: DataFrame) -> DataFrame:
     return summarise(counts, ["feature"], f"count({finite('value')}) AS distinct_count")
 
 
-def statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Missing share, mean, deviation, range and exact quartiles."""
+def statistics(
+    rows: DataFrame, features: Sequence[str], quartiles: Mapping[str, list[float]] | None = None
+) -> DataFrame:
+    """Missing share, mean, deviation, range and exact quartiles, found here unless given."""
     names = ("q25", "median", "q75")
-    quartiles = exact_quantiles(rows, {name: name for name in features}, [1, 2, 3], 4)
+    if quartiles is None:
+        quartiles = exact_quantiles(rows, {name: name for name in features}, [1, 2, 3], 4)
     return _beside(moments(rows, features), quartiles, names).selectExpr(
         "feature",
         "missing_count",

@@ -120,7 +120,7 @@ def high_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cramers_v_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the association of every two categorical features, and of each with the label."""
-    return cramers_v(_spread(spark, data_dir), [*CATEGORICAL, "label"], IMPRESSIONS.row_id)
+    return cramers_v(_spread(spark, data_dir), [*CATEGORICAL, "label"])
 
 
 def woe_equal_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.errors import MissingInputError
 from clickloom.sources import storage
+from clickloom.sources.tables import small_table
 
 COMPLETE = "_COMPLETE"
 
@@ -62,6 +63,22 @@ def publish_table(rows: DataFrame, table: str, output: str | None = None) -> Dat
         return save_table(rows, f"{folder}/{table}")
 
 
+def save_document(frame: Sequence[str], entries: DataFrame, path: str) -> None:
+    """Write one text file of any size, without ever holding it in one place.
+
+    ``frame`` are its fixed lines. Each of the ``entries`` is a further ``line``, which goes
+    ``after`` the fixed line of that number, in order of ``place``. Executors sort and write the
+    lines, and their files are then strung together.
+    """
+    spark = entries.sparkSession
+    fixed = small_table(spark, list(enumerate(frame)), "after INT, line STRING")
+    lines = fixed.unionByName(entries, allowMissingColumns=True).orderBy("after", "place")
+    with storage.temporary_folder(spark, "document") as folder:
+        lines.select("line").write.text(folder, compression="none")
+        parts = storage.find(spark, f"{folder}/part-*")
+        storage.concatenate(spark, sorted(parts, key=lambda part: (len(part), part)), path)
+
+
 def save_json(spark: SparkSession, path: str, document: dict) -> None:
     content = json.dumps(document, ensure_ascii=False, indent=2)
     storage.write_bytes(spark, path, content.encode("utf-8"))

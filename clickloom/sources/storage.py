@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -50,11 +50,31 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. An existing one is never replaced."""
+    with _created(spark, path) as stream:
+        stream.write(content)
+
+
+def concatenate(spark: SparkSession, parts: Iterable[str], path: str) -> None:
+    """Create a file from others, which pass through a small buffer."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    with _created(spark, path) as target:
+        for part in parts:
+            file_system, location = _locate(spark, part)
+            with closing(file_system.open(location)) as source:
+                copy(source, target, spark._jsc.hadoopConfiguration(), False)
+
+
+def _created(spark: SparkSession, path: str) -> closing:
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"refusing to replace {path}")
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(content)
+    return closing(file_system.create(location, False))
+
+
+def is_parquet(spark: SparkSession, file: str) -> bool:
+    file_system, location = _locate(spark, file)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(4)) == b"PAR1"
 
 
 class Footer(NamedTuple):

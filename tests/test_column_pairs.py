@@ -2,17 +2,19 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from clickloom.operators import column_pairs
+from clickloom.profiling.association import cramers_v
 from clickloom.sources.tables import small_table
 
 
 @pytest.fixture(autouse=True)
 def several_chunks_per_task(configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
-    monkeypatch.setattr(column_pairs, "COUNTED_ROWS", 20)
-    monkeypatch.setattr(column_pairs, "MEASURED_ROWS", 20)
+    monkeypatch.setattr(column_pairs, "CHUNK_BYTES", 400)
+    monkeypatch.setattr(column_pairs, "BUCKET_ROWS", 100)
 
 
 def test_pair_counts_equal_a_plain_count(spark):
@@ -39,3 +41,21 @@ def test_pair_moments_ignore_outliers_in_incomplete_rows(spark):
     [measured] = column_pairs.pair_moments(rows, ["x", "y", "NULL"], [(0, 2), (0, 1)]).collect()
     (xx, xy), (_, yy) = np.cov(x, y) * 599
     assert measured == pytest.approx((1, 600, xx, yy, xy, True))
+
+
+def test_cramers_v_over_many_buckets_equals_the_full_table(spark):
+    rng = np.random.default_rng(2)
+    records = [
+        [None if rng.random() < 0.1 else str(value) for value in (x, x % 3, rng.zipf(1.3))]
+        for x in rng.zipf(1.5, 600)
+    ]
+    rows = small_table(spark, records, "x STRING, y STRING, z STRING")
+    frame = rows.toPandas()
+    for first, second, *measured in cramers_v(rows, rows.columns).collect():
+        table = pd.crosstab(frame[first], frame[second]).to_numpy()
+        n, (r, k) = table.sum(), table.shape
+        expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / n
+        chi_squared = ((table - expected) ** 2 / expected).sum()
+        excess = max(0, chi_squared / n - (r - 1) * (k - 1) / (n - 1))
+        levels = min(count - (count - 1) ** 2 / (n - 1) for count in (r, k))
+        assert measured == pytest.approx([n, r, k, np.sqrt(excess / (levels - 1))])

@@ -52,10 +52,26 @@ def test_every_way_of_looking_up_gives_the_same_values(spark, configure, budget,
     ]
     rows = materialize(small_table(spark, records, "id BIGINT, a STRING, b STRING, c STRING"))
 
-    attached = table.attach(rows, {name: name for name in "abc"}, ["id"])
+    attached = table.attach(rows, {name: name for name in "abc"})
 
     plan = physical_plan(attached)
     assert {join for join in ("BroadcastHashJoin", "SortMergeJoin") if join in plan} == joins
     assert sorted(map(tuple, attached.select("id", *map(found, "abc")).collect())) == [
         (n, known.get(("a", a)), known.get(("b", b)), None) for n, a, b, _ in records
     ]
+
+
+@pytest.mark.parametrize("budget", [10**8, 2000, 0])
+def test_rows_that_share_an_id_keep_their_own_values(spark, configure, budget):
+    configure({BROADCAST_SETTING: budget})
+    entries = spark.range(200).selectExpr("'a' AS feature", "string(id) AS category", "id AS code")
+    rows = spark.range(300).selectExpr("7 AS id", "string(id) AS a")
+    attached = LookupTable(entries, "code").attach(rows, {"a": "a"}).select("a", found("a"))
+    assert dict(attached.collect()) == {str(n): n if n < 200 else None for n in range(300)}
+
+
+def test_frequent_keys_are_broadcast_whether_or_not_they_have_an_entry(spark):
+    entries = spark.range(900).selectExpr("'a' AS feature", "string(id) AS category", "id AS code")
+    rows = spark.range(900).selectExpr("array('5', 'new', string(id))[int(id % 3)] AS a")
+    frequent = LookupTable(entries, "code")._most_frequent(rows, {"a": "a"}, room=500)
+    assert dict(frequent.collect()) == {"a:5": 5, "a:new": None}

@@ -5,13 +5,13 @@ from dataclasses import replace
 import pytest
 
 from clickloom.errors import ArtifactError, MissingInputError, NotFittedError
-from clickloom.features.catalogue import check_preprocessors, load_preprocessor
+from clickloom.features.catalogue import check_preprocessors, load_preprocessor, saved_codes
 from clickloom.features.preprocessor import Preprocessor, Recipe
 from clickloom.features.target_encoding import FoldedEncoder
 from clickloom.layout import Layout
 from clickloom.operators.joins import BROADCAST_SETTING
 from clickloom.sources.tables import SCHEMAS, small_table
-from tests.support import TOY, assert_same_rows
+from tests.support import AS_IF_LARGE, TOY, assert_same_rows
 
 PAIR = Layout(("x",), ("c",), "id")
 DOCUMENT = {
@@ -53,13 +53,38 @@ def test_a_loaded_preprocessor_equals_the_saved_one(
     fitted.save(str(path))
     loaded = Preprocessor.load(spark, str(path), TOY)
     assert_same_rows(loaded.transform(toy_rows), fitted.transform(toy_rows), tolerance=0)
-    assert bool(json.loads(path.read_text("utf-8"))["cat_params"]) == (budget > 100)
+    assert_same_rows(loaded.describe(), fitted.describe(), tolerance=0)
     with pytest.raises(ArtifactError, match="cat_cols"):
         Preprocessor.load(spark, str(path), replace(TOY, categorical=TOY.categorical[::-1]))
 
 
-def test_only_listed_categories_keep_their_saved_code(spark):
-    loaded = Preprocessor.from_json(spark, json.dumps(DOCUMENT), PAIR)
+def test_the_document_is_complete_and_the_same_at_every_size(spark, tmp_path, configure):
+    # Made-up categories that would break careless quoting.
+    categories = ["", '"', "\\", "a,", "[x]", '": 1,', "a\nb\r", " \U0001f600", "null"]
+    rows = pair_rows(spark, [name for n, name in enumerate(categories) for _ in range(20 - n)])
+    for budget in (1 << 26, 100):
+        configure(AS_IF_LARGE | {BROADCAST_SETTING: budget})
+        Preprocessor(Recipe(min_count=2), PAIR).fit(rows).save(str(tmp_path / f"{budget}.json"))
+    [content] = {path.read_text("utf-8") for path in tmp_path.glob("*.json")}
+    code_map = {name: code for code, name in enumerate(categories)} | {"UNK": -1}
+    assert json.loads(content)["cat_params"]["c"] == {"high_freq": categories, "code_map": code_map}
+
+    catalogue = small_table(spark, [("new", content)], SCHEMAS["saved_preprocessors"])
+    assert check_preprocessors(catalogue, PAIR).head() == ("new", "ok", len(categories))
+    assert dict(saved_codes(catalogue, "new", PAIR).drop("feature").collect()) == code_map
+    from_file = Preprocessor.load(spark, str(tmp_path / "100.json"), PAIR)
+    for loaded in (from_file, load_preprocessor(catalogue, "new", PAIR)):
+        assert codes(loaded, spark, code_map) == list(code_map.values())
+    for damaged in (content.replace('"[x]",', '"[x],'), content[:-30]):
+        (tmp_path / "damaged").write_text(damaged)
+        with pytest.raises(ArtifactError):
+            Preprocessor.load(spark, str(tmp_path / "damaged"), PAIR)
+
+
+@pytest.mark.parametrize("indent", [None, 2, 4])
+def test_only_listed_categories_keep_their_saved_code(spark, tmp_path, indent):
+    (tmp_path / "saved.json").write_text(json.dumps(DOCUMENT, indent=indent))
+    loaded = Preprocessor.load(spark, str(tmp_path / "saved.json"), PAIR)
     assert codes(loaded, spark, ["a", "b", "uncoded", None]) == [4, 9, -1, 9]
     assert loaded.transform(pair_rows(spark, "a")).head().x == pytest.approx((math.log(4) - 1) / 2)
 
