@@ -60,26 +60,26 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load raw tab-separated lines into a typed table and a quarantine."""
     line_format = LineFormat(_layout(args), labelled=not args.unlabelled)
-    ingest(spark, args.source, args.output, line_format, args.bad_numbers, args.max_rows)
+    ingest(spark, args.source, args.output, line_format, args.bad_numbers, args.max_lines)
     print(current_run(spark, args.output))
 
 
 def _feature_report(spark: SparkSession, args: Arguments) -> None:
     """Report which features of the raw training lines help to predict clicks."""
-    reports.feature_report(spark, args.source, args.output, _layout(args), args.max_rows)
+    reports.feature_report(spark, args.source, args.output, _layout(args))
     print(current_run(spark, args.output))
 
 
 def _profile_report(spark: SparkSession, args: Arguments) -> None:
     """Profile every column of the raw training lines."""
-    reports.profile_report(spark, args.source, args.output, _layout(args), args.max_rows)
+    reports.profile_report(spark, args.source, args.output, _layout(args))
     print(current_run(spark, args.output))
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
-    """Train a model on raw lines, save and export it, and score the test lines."""
+    """Train a model on raw lines, save it, and score the test lines."""
     trained = training.train_from_lines(
-        spark, args.train, args.test, args.output, _model(args), _holdout(args), args.max_rows
+        spark, args.train, args.test, args.output, _model(args), _holdout(args), args.max_lines
     )
     print(trained.folder)
 
@@ -115,12 +115,12 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Keep a table up to date from a folder of arriving Parquet files."""
+    """Keep a table up to date from a folder of arriving files: Parquet or, for lines, text."""
     layout, output = _layout(args), args.output
     match args.job:
         case "lines":
             job = intake.LineIntake(spark, output, LineFormat(replace(layout, row_id=LINES.row_id)))
-            schema = SCHEMAS["train_lines"]
+            schema = None
         case "requests" if args.model_folder:
             job = intake.RequestScoring(spark, output, load_model(spark, args.model_folder, layout))
             schema = SCHEMAS["score_requests"]
@@ -135,7 +135,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
             job, schema = summaries.LatestScores(spark, output), SCHEMAS["score_log"]
         case _:
             raise SettingError("requests needs --model-folder, and hourly-quality needs --labels")
-    runner.wait_for(*job.start(runner.read_stream(spark, args.source, schema), args.every))
+    if schema is None:
+        arrivals = runner.read_line_stream(spark, args.source)
+    else:
+        arrivals = runner.read_stream(spark, args.source, schema)
+    runner.wait_for(*job.start(arrivals, args.every))
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -189,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--row-id", default=row_id, help=f"the id column (default: {row_id})")
         return sub
 
-    lines = "tab-separated files, or a .parquet table of lines"
+    lines = "tab-separated files, or a Parquet table of lines"
     table, output = "a Parquet table of typed, labelled rows", "the folder to publish in"
     networks = [name for name, model in PRESETS.items() if isinstance(model, NetworkModel)]
     by_line, by_impression = LINES.row_id, IMPRESSIONS.row_id
@@ -197,8 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_ingest, by_line, source=lines, output=output)
     load.add_argument("--unlabelled", action="store_true", help="the lines have no label")
     load.add_argument("--bad-numbers", choices=("null", "quarantine", "fail"), default="null")
-    features = command(_feature_report, by_line, source=lines, output=output)
-    profile = command(_profile_report, by_line, source=lines, output=output)
+    command(_feature_report, by_line, source=lines, output=output)
+    command(_profile_report, by_line, source=lines, output=output)
     train = command(_train, by_line, model=list(PRESETS), train=lines, test=lines, output=output)
     resume = command(_train_resumable, by_impression, model=networks, table=table, output=output)
     resume.add_argument("--stop-after", type=int, metavar="EPOCH")
@@ -221,8 +225,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help=output)
     query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in named_queries().items())
 
-    for sub in (load, features, profile, train):
-        sub.add_argument("--max-rows", type=int, help="for a trial, use only the first rows")
+    for sub in (load, train):
+        sub.add_argument("--max-lines", type=int, help="for a trial, read only the first lines")
     for sub in (train, resume):
         sub.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     for sub in (train, resume, compare):

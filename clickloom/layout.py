@@ -11,6 +11,9 @@ from clickloom.errors import SettingError
 UNKNOWN = "UNK"
 UNKNOWN_CODE = -1
 
+# Columns that jobs read or return beside the features.
+RESERVED = "subset features probability predicted_label line_id file_name raw_line row_no".split()
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -30,6 +33,8 @@ class Layout:
                 raise SettingError(f"column name {name!r} is not a plain identifier")
         if len({name.lower() for name in names}) < len(names):
             raise SettingError("column names must differ from each other and from 'label'")
+        if taken := [name for name in self.features if name.lower() in RESERVED]:
+            raise SettingError(f"a feature cannot be called {taken[0]!r}; jobs use that column")
         if not self.numeric or not self.categorical:
             raise SettingError("a layout needs at least one numeric and one categorical feature")
 

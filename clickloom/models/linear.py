@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from clickloom.errors import ArtifactError
 from clickloom.features.examples import balanced_weight
 from clickloom.features.preprocessor import ORDINAL, CodeBook, Preprocessor
-from clickloom.functions.literals import array, double, text
+from clickloom.functions.literals import array, double, name_at
 from clickloom.functions.measures import sigmoid
 from clickloom.layout import UNKNOWN_CODE
 from clickloom.models.base import ClickModel, in_worthwhile_tasks, require_both_labels
-from clickloom.operators.counts import cells, filled_category_counts, label_totals, per_feature
+from clickloom.operators.counts import cells, label_totals, per_feature
 from clickloom.operators.ranking import number_rows
 from clickloom.operators.sampling import FIT, subset
 from clickloom.sources.storage import materialize
@@ -170,15 +170,9 @@ class LogisticModel(ClickModel):
         return replace(model, equation=equation)
 
     def _rank_codes(self, rows: DataFrame) -> DataFrame:
-        book = self.preprocessor.codes
-        fallbacks = ", ".join(f"{text(name)}, {code}L" for name, code in book.unknown_codes.items())
-        seen = (
-            filled_category_counts(rows, self.layout.categorical)
-            .where("row_count > 0")
-            .join(book.entries, ["feature", "category"], "left")
-            .selectExpr("feature AS term", f"coalesce(code, map({fallbacks})[feature]) AS code")
-            .distinct()
-        )
+        features = self.layout.categorical
+        codes = cells(self.preprocessor.transform(rows), features, "code").distinct()
+        seen = codes.selectExpr(f"{name_at(features, 'position')} AS term", "code")
         ranked = number_rows(seen, "term", ["code"], "rank")
         return materialize(
             ranked.selectExpr("term", "double(code) AS code_in", "double(rank) AS code_out")

@@ -11,32 +11,43 @@ from xml.etree import ElementTree
 
 from clickloom.errors import ArtifactError
 from clickloom.features.preprocessor import Preprocessor
+from clickloom.functions.literals import text
 from clickloom.layout import UNKNOWN_CODE
 from clickloom.models.linear import Equation, LogisticModel, Term
-from clickloom.operators.joins import is_small
+from clickloom.sources.outputs import save_document
 from clickloom.sources.tables import SCHEMAS, small_table
 
 NAMESPACE = "http://www.dmg.org/PMML-4_4"
 NUMBER = {"optype": "continuous", "dataType": "double"}
 
 
-def to_pmml(model: LogisticModel) -> bytes:
-    """A regression model with one derived field per feature: mapped, centred and scaled."""
+def save_pmml(model: LogisticModel, path: str) -> None:
+    """Write a regression model with one derived field per feature: mapped, centred and scaled.
+
+    Executors write the rows of the code tables, so these may be of any size.
+    """
     model.require_fitted()
-    if not is_small(model.recoding):
-        raise ArtifactError("the code tables are too large for one PMML document")
+    frame = _frame(model).replace("<InlineTable />", "<InlineTable>\n</InlineTable>").split("\n")
+    openings = (number for number, line in enumerate(frame) if line.endswith("<InlineTable>"))
+    lines = ", ".join(f"{text(name)}, {n}" for name, n in zip(model.layout.categorical, openings))
+    rows = model.recoding.selectExpr(
+        f"map({lines})[term] AS after",
+        "code_in AS place",
+        "concat('<row><input>', code_in, '</input><output>', code_out, '</output></row>') AS line",
+    )
+    save_document(frame, rows.where("after IS NOT NULL"), path)
+
+
+def _frame(model: LogisticModel) -> str:
+    """The document with empty code tables."""
     features, terms = model.layout.features, model.equation.terms
-    tables = {name: _tag("InlineTable") for name in model.layout.categorical}
-    for term, code_in, code_out in sorted(model.recoding.collect()):
-        row = _tag("row", _tag("input", value_of=code_in), _tag("output", value_of=code_out))
-        tables[term].append(row)
 
     def derived(name: str) -> ElementTree.Element:
         source = _tag("FieldRef", field=name)
-        if name in tables:
+        if name in model.layout.categorical:
             pair = _tag("FieldColumnPair", field=name, column="input")
             options = {"outputColumn": "output", "defaultValue": UNKNOWN_CODE, "dataType": "double"}
-            source = _tag("MapValues", pair, tables[name], **options)
+            source = _tag("MapValues", pair, _tag("InlineTable"), **options)
         for function, operand in (("-", terms[name].center), ("/", terms[name].spread)):
             constant = _tag("Constant", value_of=operand, dataType="double")
             source = _tag("Apply", source, constant, function=function)
@@ -79,7 +90,7 @@ def to_pmml(model: LogisticModel) -> bytes:
         version="4.4",
     )
     ElementTree.indent(document)
-    return ElementTree.tostring(document, encoding="utf-8", xml_declaration=True)
+    return ElementTree.tostring(document, encoding="utf-8", xml_declaration=True).decode()
 
 
 def from_pmml(content: bytes, preprocessor: Preprocessor) -> LogisticModel:

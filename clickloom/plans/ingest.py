@@ -9,7 +9,6 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators.concurrency import together
-from clickloom.operators.sampling import first_rows
 from clickloom.profiling.overview import with_descriptions
 from clickloom.sources import outputs
 from clickloom.sources.lines import TRAIN_FORMAT, LineFormat, read_lines
@@ -35,12 +34,15 @@ def ingest(
     output: str,
     line_format: LineFormat = TRAIN_FORMAT,
     bad_numbers: BadNumbers = "null",
-    max_rows: int | None = None,
+    max_lines: int | None = None,
 ) -> Loaded:
-    """Publish ``rows``, ``quarantine`` and ``counts.json`` in ``output``; see ``load_lines``."""
-    lines = read_lines(spark, source)
+    """Publish ``rows``, ``quarantine`` and ``counts.json`` in ``output``; see ``load_lines``.
+
+    ``max_lines`` loads only the first lines, for a trial.
+    """
+    lines = read_lines(spark, source, max_lines)
     with outputs.publish(spark, output) as folder:
-        return load_lines(lines, folder, line_format, bad_numbers, max_rows)
+        return load_lines(lines, folder, line_format, bad_numbers, max_lines)
 
 
 def load_lines(
@@ -48,21 +50,19 @@ def load_lines(
     folder: str,
     line_format: LineFormat = TRAIN_FORMAT,
     bad_numbers: BadNumbers = "null",
-    max_rows: int | None = None,
+    max_lines: int | None = None,
 ) -> Loaded:
     """Write the accepted lines as typed rows, and the others unchanged with their reason.
 
     ``bad_numbers`` says what a field that is no number leads to: a null, the quarantine of its
-    line, or a failure before anything is written, as does then any other fault. ``max_rows`` keeps
-    only the first accepted lines, for a trial run.
+    line, or a failure before anything is written, as does then any other fault. If the lines were
+    read with ``max_lines``, pass it on: ``counts.json`` records it.
     """
     spark, layout = lines.sparkSession, line_format.layout
     if bad_numbers == "fail":
         line_format.require_sound(lines)
     strict = bad_numbers == "quarantine"
     accepted = line_format.accepted(lines, strict=strict)
-    if max_rows is not None:
-        accepted = first_rows(accepted, layout.row_id, max_rows).drop("row_no")
     set_aside = line_format.faults(lines) if strict else line_format.rejected(lines)
 
     def store(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -76,6 +76,6 @@ def load_lines(
     )
     loaded = Loaded(*typed, *quarantined)
     counts = {"loaded_lines": loaded.row_count, "quarantined_lines": loaded.quarantined_count}
-    outputs.save_json(spark, f"{folder}/counts.json", counts)
+    outputs.save_json(spark, f"{folder}/counts.json", counts | {"max_lines": max_lines})
     log.info("%s: %s", folder, counts)
     return loaded

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.literals import double
-from clickloom.layout import LINES
+from clickloom.layout import IMPRESSIONS, LINES, Layout
+from clickloom.models.base import ClickModel
 from clickloom.models.linear import LogisticModel
-from clickloom.models.presets import preset
+from clickloom.models.network import NetworkModel
+from clickloom.models.presets import PRESETS, preset
 from clickloom.operators.sampling import Holdout
 from clickloom.plans import experiments, reports, training
 from clickloom.sources.storage import scratch_folder
 from clickloom.sources.tables import read_table, table_path
 
+# The session setting for the number of workers that train a network in these jobs.
+WORKERS_SETTING = "spark.clickloom.trainingWorkers"
+
 
 def lr_click_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the class-balanced logistic model on the raw lines, save it and score every line."""
@@ -67,14 +72,14 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_deepfm_resumable(spark: SparkSession, data_dir: str, pause_after: int = 5) -> DataFrame:
     """Train DeepFM in two sittings, the second from saved state, and return the epochs' log."""
     rows, output = _impressions(spark, data_dir), scratch_folder(spark, "deepfm")
-    training.train_resumable(rows, output, preset("deepfm"), stop_after=pause_after)
-    return training.train_resumable(rows, output, preset("deepfm")).history_table()
+    training.train_resumable(rows, output, _model(spark, "deepfm"), stop_after=pause_after)
+    return training.train_resumable(rows, output, _model(spark, "deepfm")).history_table()
 
 
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a regression, boosted trees and a network on one split and rank them."""
     models = {"logistic": LogisticModel()} | {
-        name: preset(name) for name in ("boosted_trees", "mlp")
+        name: _model(spark, name) for name in ("boosted_trees", "mlp")
     }
     rows = _impressions(spark, data_dir)
     return experiments.compare_models(rows, scratch_folder(spark, "comparison"), models)
@@ -85,18 +90,25 @@ def engineered_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.feature_lift(_impressions(spark, data_dir), scratch_folder(spark, "lift"))
 
 
+def _model(spark: SparkSession, name: str, layout: Layout = IMPRESSIONS) -> ClickModel:
+    workers = spark.conf.get(WORKERS_SETTING, None)
+    if workers and isinstance(PRESETS[name], NetworkModel):
+        return preset(name, layout, workers=int(workers))
+    return preset(name, layout)
+
+
 def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "impressions", spread=True)
 
 
 def _from_rows(spark: SparkSession, data_dir: str, name: str) -> training.Trained:
     rows = _impressions(spark, data_dir)
-    return training.train_from_rows(rows, scratch_folder(spark, name), preset(name))
+    return training.train_from_rows(rows, scratch_folder(spark, name), _model(spark, name))
 
 
 def _from_lines(
     spark: SparkSession, data_dir: str, name: str, holdout: Holdout = Holdout()
 ) -> training.Trained:
     train, test = table_path(data_dir, "train_lines"), table_path(data_dir, "test_lines")
-    output = scratch_folder(spark, name)
-    return training.train_from_lines(spark, train, test, output, preset(name, LINES), holdout)
+    output, model = scratch_folder(spark, name), _model(spark, name, LINES)
+    return training.train_from_lines(spark, train, test, output, model, holdout)

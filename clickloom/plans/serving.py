@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.errors import ArtifactError
-from clickloom.functions.literals import double, text
+from clickloom.features.preprocessor import Preprocessor
+from clickloom.functions.literals import text
 from clickloom.functions.measures import predicts_click
 from clickloom.models.base import PREPROCESSOR, ClickModel
 from clickloom.models.linear import LogisticModel
 from clickloom.models.network import NetworkModel
 from clickloom.models.onnx import onnx_probability, to_onnx
-from clickloom.models.pmml import from_pmml, to_pmml
+from clickloom.models.pmml import from_pmml, save_pmml
 from clickloom.operators.concurrency import together
-from clickloom.operators.joins import is_small
 from clickloom.sources import outputs, storage
 from clickloom.sources.lines import LineFormat
 
-log = logging.getLogger(__name__)
-
 # How far a probability from an exported file may lie from Spark's; ONNX runs in single precision.
-EXPORT_TOLERANCE = 1e-3
+EXPORT_TOLERANCE = {"pmml": 1e-9, "onnx": 1e-4}
 
 
 def score_rows(model: ClickModel, rows: DataFrame, output: str) -> DataFrame:
@@ -41,34 +39,20 @@ def score_lines(model: ClickModel, lines: DataFrame, output: str) -> DataFrame:
         return outputs.save_table(predictions, f"{folder}/scores")
 
 
-def save_portable(model: ClickModel, folder: str) -> str | None:
-    """Write the model as ONNX or PMML and return the path, or None if it has no such form."""
-    model.require_fitted()
-    if isinstance(model, NetworkModel):
-        path, content = f"{folder}/model.onnx", to_onnx(model)
-    elif isinstance(model, LogisticModel) and is_small(model.recoding):
-        path, content = f"{folder}/model.pmml", to_pmml(model)
-    else:
-        log.info("this %s model is kept as Spark tables only", model.family)
-        return None
-    storage.write_bytes(model.spark, path, content)
-    return path
-
-
 def export_models(models: Mapping[str, ClickModel], rows: DataFrame, output: str) -> DataFrame:
     """Publish each model's portable file and preprocessor, and the table ``checks``.
 
     Every file is read back and made to score all ``rows`` beside the model it came from. Nothing
-    is published if a probability differs by more than the tolerance.
+    is published if a probability differs by more than the tolerance of its format.
     """
     spark = rows.sparkSession
     with outputs.publish(spark, output) as folder:
         exports = (partial(_export, name, model, rows, folder) for name, model in models.items())
         checks = reduce(DataFrame.union, together(spark, *exports))
         checks = outputs.save_table(checks, f"{folder}/checks")
-        failed = checks.where("mismatched_rows > 0").collect()
-        if failed:
-            raise ArtifactError(f"exported files disagree with their models: {failed}")
+        for check in checks.where("scored_rows > 0").collect():
+            if not check.max_difference <= EXPORT_TOLERANCE[check.file_format]:
+                raise ArtifactError(f"an exported file disagrees with its model: {check}")
     return checks
 
 
@@ -78,28 +62,28 @@ def _predictions(model: ClickModel, rows: DataFrame) -> DataFrame:
 
 
 def _export(name: str, model: ClickModel, rows: DataFrame, folder: str) -> DataFrame:
-    path = save_portable(model, f"{folder}/{name}")
-    if path is None:
-        raise ArtifactError(f"model {name!r} has no portable form")
+    if not isinstance(model, LogisticModel | NetworkModel):
+        raise ArtifactError(f"the {model.family} model {name!r} has no portable form")
+    spark, layout = model.spark, model.layout
+    file_format = "onnx" if isinstance(model, NetworkModel) else "pmml"
+    path = f"{folder}/{name}/model.{file_format}"
     model.preprocessor.save(f"{folder}/{name}/{PREPROCESSOR}")
-    content = storage.read_bytes(model.spark, path)
-    if isinstance(model, NetworkModel):
-        both = model.preprocessor.vectors(rows, "double").select(
-            model.probability("features").alias("probability"),
-            onnx_probability(content, "features").alias("served"),
-        )
+    preprocessor = Preprocessor.load(spark, f"{folder}/{name}/{PREPROCESSOR}", layout)
+    scored = model.score(rows.select(F.struct(*layout.features).alias("_raw"), *layout.features))
+    expected = scored.selectExpr("probability AS _expected", "_raw.*")
+    if file_format == "onnx":
+        storage.write_bytes(spark, path, to_onnx(model))
+        probability = onnx_probability(storage.read_bytes(spark, path), "features")
+        served = preprocessor.vectors(expected, "double").withColumn("probability", probability)
     else:
-        served = from_pmml(content, model.preprocessor).score(rows)
-        both = model.score(rows).join(
-            served.withColumnRenamed("probability", "served"), model.layout.row_id
-        )
-    return both.selectExpr("served", "abs(served - probability) AS difference").selectExpr(
+        save_pmml(model, path)
+        served = from_pmml(storage.read_bytes(spark, path), preprocessor).score(expected)
+    return served.selectExpr(
         f"{text(name)} AS model_name",
-        f"{text(path.rpartition('.')[2])} AS format",
-        f"{text(path.removeprefix(folder + '/'))} AS file_name",
-        f"{len(content)}L AS file_bytes",
-        "count(*) AS checked_rows",
-        f"count_if((difference <= {double(EXPORT_TOLERANCE)}) IS NOT TRUE) AS mismatched_rows",
-        "max(difference) AS max_difference",
-        "avg(served) AS mean_probability",
+        f"{text(file_format)} AS file_format",
+        "count(*) AS scored_rows",
+        "avg(probability) AS mean_probability",
+        "min(probability) AS min_probability",
+        "max(probability) AS max_probability",
+        "max(coalesce(abs(probability - _expected), double('inf'))) AS max_difference",
     )

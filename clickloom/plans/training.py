@@ -17,7 +17,6 @@ from clickloom.operators.concurrency import together
 from clickloom.operators.counts import label_totals
 from clickloom.operators.sampling import FIT, Holdout, subset
 from clickloom.plans.ingest import load_lines
-from clickloom.plans.serving import save_portable
 from clickloom.sources import outputs
 from clickloom.sources.lines import LineFormat, read_lines
 
@@ -41,21 +40,26 @@ def train_from_lines(
     output: str,
     model: ClickModel,
     holdout: Holdout = Holdout(),
-    max_rows: int | None = None,
+    max_lines: int | None = None,
 ) -> Trained:
     """Load raw lines, train ``model``, save it, load it again and score every line with it.
 
     The preprocessor, which never sees a label, is fitted on all training lines; the classifier
-    only on those not held out. The run holds the typed ``train`` and ``test`` lines, ``model``
-    with its portable file, ``train_scores``, ``test_scores`` and ``metrics.json``.
+    only on those not held out. The run holds the typed ``train`` and ``test`` lines, ``model``,
+    ``train_scores``, ``test_scores`` and ``metrics.json``. A network saves each epoch in
+    ``progress`` beside the runs, where a rerun on the same lines goes on. ``max_lines`` reads only
+    the first training lines, for a trial.
     """
     layout = model.layout
     labelled, unlabelled = LineFormat(layout), LineFormat(layout, labelled=False)
-    train_lines, test_lines = read_lines(spark, train_source), read_lines(spark, test_source)
+    train_lines = read_lines(spark, train_source, max_lines)
+    test_lines = read_lines(spark, test_source)
+    if isinstance(model, NetworkModel):
+        model = replace(model, progress_root=f"{output}/progress")
     with outputs.publish(spark, output) as folder:
         train, test = together(
             spark,
-            lambda: load_lines(train_lines, f"{folder}/train", labelled, max_rows=max_rows),
+            lambda: load_lines(train_lines, f"{folder}/train", labelled, max_lines=max_lines),
             lambda: load_lines(test_lines, f"{folder}/test", unlabelled),
         )
         preprocessor, rows = together(
@@ -66,11 +70,10 @@ def train_from_lines(
         replace(model, preprocessor=preprocessor).fit(rows).save(f"{folder}/model")
         model = model.load(spark, f"{folder}/model", layout)
         train_scores, test_scores = model.score(rows), model.score(test.rows)
-        (train_scores, report), (test_scores, summary), _ = together(
+        (train_scores, report), (test_scores, summary) = together(
             spark,
             lambda: _save_labelled(train_scores, f"{folder}/train_scores"),
             lambda: _save_unlabelled(test_scores, f"{folder}/test_scores"),
-            lambda: save_portable(model, f"{folder}/model"),
         )
         report = _save_report(model, report | {"test": summary}, folder)
     scores = train_scores.selectExpr("'train' AS origin", "*").unionByName(
@@ -92,11 +95,10 @@ def train_from_rows(
     rows = holdout.split(rows, model.layout.row_id)
     with outputs.publish(spark, output) as folder:
         model = model.fit(rows)
-        (scores, report), *_ = together(
+        (scores, report), _ = together(
             spark,
             lambda: _save_labelled(model.score(rows), f"{folder}/scores"),
             lambda: model.save(f"{folder}/model"),
-            lambda: save_portable(model, f"{folder}/model"),
         )
         report = _save_report(model, report, folder)
     return Trained(folder, model, scores, report)
@@ -135,7 +137,10 @@ def train_resumable(
 def _prepare_once(rows: DataFrame, output: str, model: NetworkModel, holdout: Holdout) -> str:
     """The folder with the training vectors, refusing one that was made from other rows."""
     spark, row_id = rows.sparkSession, model.layout.row_id
-    row_count, checksum = rows.selectExpr("count(*)", f"bit_xor(xxhash64({row_id}, label))").head()
+    # The hash skips a null, so each value comes with a flag that keeps it in its column.
+    values = ", ".join(f"{name} IS NULL, {name}" for name in ("label", *model.layout.features))
+    checked = rows.selectExpr("count(*)", f"bit_xor(xxhash64({row_id}, {values}))")
+    row_count, checksum = checked.head()
     origin = {"rows": row_count, "checksum": checksum}
     origin |= asdict(holdout) | asdict(model.preprocessor.recipe)
     if outputs.published(spark, output):

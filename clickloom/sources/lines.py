@@ -6,42 +6,66 @@ header and no quoting. Everything after ``read_lines`` works row by row, so also
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.errors import FaultyInputError
+from clickloom.errors import FaultyInputError, SettingError
 from clickloom.functions.cleaning import finite, is_missing_token, parse_category, parse_number
 from clickloom.functions.literals import name_at, unfused
 from clickloom.layout import LINES, Layout
 from clickloom.operators.joins import sized_join
 from clickloom.operators.ranking import running_totals
+from clickloom.operators.sampling import first_rows
 from clickloom.sources import storage
 from clickloom.sources.tables import LINE_SCHEMA, read_parquet
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_id, file_name, raw_line`` from a table whose path ends in .parquet, or text files."""
-    if path.rstrip("/").endswith(".parquet"):
-        return read_parquet(spark, path, LINE_SCHEMA, spread=True)
-    return _read_text(spark, path)
+def read_lines(spark: SparkSession, path: str, max_lines: int | None = None) -> DataFrame:
+    """``line_id, file_name, raw_line`` from text files or a Parquet table, as their content shows.
 
-
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines are numbered from 1 in file order, however the files are cut into tasks.
-
-    A first pass counts the lines of each file block, which gives every block its first number.
+    ``max_lines`` takes only the first lines, for a trial, and leaves most of the others unread.
     """
-    storage.require(spark, path)
-    scan = spark.read.text(path, lineSep="\n").selectExpr(
+    if max_lines is not None and max_lines < 0:
+        raise SettingError("max_lines cannot be negative")
+    if holds_table(spark, path):
+        lines = read_parquet(spark, path, LINE_SCHEMA, spread=max_lines is None)
+        if max_lines is None:
+            return lines
+        return first_rows(lines, "line_id", max_lines).drop("row_no")
+    if max_lines is None:
+        return number_lines(storage.pin_partitions(_scan_text(spark, path)))
+    return _first_text_lines(spark, path, max_lines)
+
+
+def holds_table(spark: SparkSession, path: str) -> bool:
+    """Whether the first file of a path is Parquet; without any file, whether it is named so."""
+    first = next(_files(spark, path), None)
+    return storage.is_parquet(spark, first) if first else path.rstrip("/").endswith(".parquet")
+
+
+def located_lines(text: DataFrame) -> DataFrame:
+    """The lines of a scan or stream of text files, each with its file and its block of the file."""
+    return text.selectExpr(
         "_metadata.file_path AS file_path",
         "_metadata.file_block_start AS block_start",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "monotonically_increasing_id() AS serial",
         "value AS raw_line",
     )
-    lines, block = storage.pin_partitions(scan), ["file_path", "block_start"]
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """Number ``located_lines`` from 1 in file order. Their tasks must be the same in every pass.
+
+    A first pass counts the lines of each file block, which gives every block its first number.
+    """
+    lines = located.selectExpr("*", "monotonically_increasing_id() AS serial")
+    block = ["file_path", "block_start"]
     blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
     shifts = running_totals(blocks, [], block, ["size"]).selectExpr(
         *block, "size_before + 1 - first AS shift"
@@ -51,6 +75,35 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _scan_text(spark: SparkSession, *paths: str) -> DataFrame:
+    return located_lines(spark.read.text(list(paths), lineSep="\n"))
+
+
+def _files(spark: SparkSession, path: str) -> Iterator[str]:
+    storage.require(spark, path)
+    return map(unquote, sorted(spark.read.text(path).inputFiles()))
+
+
+def _first_text_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
+    """Files are opened in order until they have given enough, and each task stops early."""
+
+    def head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = count
+        for batch in batches:
+            yield batch[:wanted]
+            if (wanted := wanted - len(batch)) <= 0:
+                return
+
+    heads, found = _scan_text(spark, path).limit(0), 0
+    for file in _files(spark, path):
+        if found >= count:
+            break
+        scan = _scan_text(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+        stored = storage.materialize(scan.mapInArrow(head, scan.schema))
+        heads, found = heads.union(stored), found + stored.count()
+    return number_lines(heads).where(f"line_id <= {count}")
+
+
 @dataclass(frozen=True)
 class LineFormat:
     """The declared columns of a raw file and the rules for loading its lines.
@@ -69,37 +122,37 @@ class LineFormat:
 
     def accepted(self, lines: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
         """The typed rows. ``strict`` also leaves out lines with a bad number."""
-        parsed = self._parse(lines).where("NOT blank AND rejection IS NULL")
+        parsed = self._parse(lines).where("NOT _blank AND _rejection IS NULL")
         if strict:
             # A filter would be pushed below the parsing and repeat it once per numeric field.
-            sound = "if(bad_field IS NULL, array(true), array())"
-            parsed = parsed.selectExpr("*", f"explode({sound}) AS sound")
+            sound = "if(_bad_field IS NULL, array(true), array())"
+            parsed = parsed.selectExpr("*", f"explode({sound}) AS _sound")
         return parsed.selectExpr(f"line_id AS {self.layout.row_id}", *keep, *self.columns)
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The lines that cannot be loaded, unchanged, each with its ``reason``."""
         return (
             self._classify(lines)
-            .where("NOT blank AND rejection IS NOT NULL")
-            .selectExpr("line_id", "file_name", "rejection AS reason", "raw_line")
+            .where("NOT _blank AND _rejection IS NOT NULL")
+            .selectExpr("line_id", "file_name", "_rejection AS reason", "raw_line")
         )
 
     def faults(self, lines: DataFrame) -> DataFrame:
         """The first fault of each line that breaks the declared types, and the field at fault."""
-        place = "CASE WHEN rejection IS NULL THEN bad_field WHEN rejection = 'bad_label' THEN 0 END"
-        reasons = """CASE WHEN rejection IS NOT NULL THEN array(rejection)
-                          WHEN bad_field IS NOT NULL THEN array('bad_number') END"""
+        place = "CASE WHEN _rejection IS NULL THEN _bad_field WHEN _rejection = 'bad_label' THEN 0 END"
+        reasons = """CASE WHEN _rejection IS NOT NULL THEN array(_rejection)
+                          WHEN _bad_field IS NOT NULL THEN array('bad_number') END"""
         return (
             self._parse(lines)
-            .where("NOT blank")
-            .selectExpr("*", f"{place} AS place", f"explode({reasons}) AS reason")
+            .where("NOT _blank")
+            .selectExpr("*", f"{place} AS _place", f"explode({reasons}) AS _reason")
             .selectExpr(
                 "line_id",
                 "file_name",
-                "reason",
-                f"{name_at(self.columns, 'place')} AS column_name",
-                "get(fields, place) AS raw_value",
-                "field_count",
+                "_reason AS reason",
+                f"{name_at(self.columns, '_place')} AS column_name",
+                "get(_fields, _place) AS raw_value",
+                "_field_count AS field_count",
                 "raw_line",
             )
         )
@@ -115,17 +168,18 @@ class LineFormat:
 
     def audit(self, lines: DataFrame) -> DataFrame:
         """Per file, what became of its lines and how many bad numbers were turned into nulls."""
-        loaded = "NOT blank AND rejection IS NULL"
+        loaded = "NOT _blank AND _rejection IS NULL"
+        short = f"_field_count < {len(self.columns)}"
         coerced = " + ".join(f"int({self._is_bad(name)})" for name in self.layout.numeric)
         return (
             self._parse(lines)
             .groupBy("file_name")
             .agg(
                 F.expr("count(*) AS total_lines"),
-                F.expr("count_if(blank) AS blank_lines"),
-                F.expr("count_if(NOT blank AND rejection IS NOT NULL) AS rejected_lines"),
+                F.expr("count_if(_blank) AS blank_lines"),
+                F.expr("count_if(NOT _blank AND _rejection IS NOT NULL) AS rejected_lines"),
                 F.expr(f"count_if({loaded}) AS loaded_lines"),
-                F.expr(f"count_if({loaded} AND field_count < {len(self.columns)}) AS short_lines"),
+                F.expr(f"count_if({loaded} AND {short}) AS short_lines"),
                 F.expr(f"sum(if({loaded}, {coerced}, 0)) AS coerced_cells"),
             )
         )
@@ -133,20 +187,20 @@ class LineFormat:
     def _classify(self, lines: DataFrame) -> DataFrame:
         """Decide each line's fate without splitting it, so that filters on the fate are cheap."""
         line = r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
-        first_number = parse_number(r"substring_index(line, '\t', 1)")
+        first_number = parse_number(r"substring_index(_line, '\t', 1)")
         bad_label = "WHEN label IS NULL THEN 'bad_label'" if self.labelled else ""
         return (
-            lines.selectExpr("line_id", "file_name", "raw_line", f"{line} AS line")
+            lines.selectExpr("line_id", "file_name", "raw_line", f"{line} AS _line")
             .selectExpr(
                 "*",
-                "coalesce(line, '') = '' AS blank",
-                r"octet_length(line) - octet_length(replace(line, '\t', '')) + 1 AS field_count",
+                "coalesce(_line, '') = '' AS _blank",
+                r"octet_length(_line) - octet_length(replace(_line, '\t', '')) + 1 AS _field_count",
                 f"CASE {first_number} WHEN 0 THEN 0 WHEN 1 THEN 1 END AS label",
             )
             .selectExpr(
                 "*",
-                f"""CASE WHEN field_count > {len(self.columns)} THEN 'too_many_fields'
-                         {bad_label} END AS rejection""",
+                f"""CASE WHEN _field_count > {len(self.columns)} THEN 'too_many_fields'
+                         {bad_label} END AS _rejection""",
             )
         )
 
@@ -157,18 +211,18 @@ class LineFormat:
         )
         return (
             self._classify(lines)
-            .selectExpr("*", r"split(line, '\t', -1) AS fields")
-            .selectExpr("*", *(f"{parse_number(self._field(name))} AS _{name}" for name in numeric))
+            .selectExpr("*", r"split(_line, '\t', -1) AS _fields")
+            .selectExpr("*", *(f"{parse_number(self._field(n))} AS _number_{n}" for n in numeric))
             .selectExpr(
                 "*",
-                *(f"{finite(f'_{name}')} AS {name}" for name in numeric),
+                *(f"{finite(f'_number_{name}')} AS {name}" for name in numeric),
                 *unfused({name: parse_category(self._field(name)) for name in categorical}),
             )
-            .selectExpr("*", f"CASE {leftmost_bad} END AS bad_field")
+            .selectExpr("*", f"CASE {leftmost_bad} END AS _bad_field")
         )
 
     def _field(self, name: str) -> str:
-        return f"get(fields, {self.columns.index(name)})"
+        return f"get(_fields, {self.columns.index(name)})"
 
     def _is_bad(self, name: str) -> str:
         return f"({name} IS NULL AND {is_missing_token(self._field(name))} IS FALSE)"

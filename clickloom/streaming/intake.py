@@ -6,6 +6,8 @@ same folder goes on where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,42 +15,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.models.base import ClickModel
 from clickloom.operators.counts import summarise
-from clickloom.sources import storage
-from clickloom.sources.lines import TRAIN_FORMAT, LineFormat
+from clickloom.sources.lines import TRAIN_FORMAT, LineFormat, number_lines
 from clickloom.sources.requests import parse_requests
 from clickloom.streaming import runner
 from clickloom.streaming.table import MergedTable
 
+# The lines of text files get their ids here: this many are set aside for each batch.
+BATCH_LINES = 1 << 36
+
 
 @dataclass(frozen=True)
 class LineIntake:
-    """Appends arriving lines to a typed table or, if they are broken, to a quarantine."""
+    """Appends arriving lines to a typed table or, if they are broken, to a quarantine.
+
+    Lines that bring their own id are stored once per id, however often they are delivered.
+    """
 
     spark: SparkSession
     output: str
     line_format: LineFormat = TRAIN_FORMAT
 
     def start(self, lines: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        tables = {
-            "rows": self.line_format.accepted(lines, "file_name"),
-            "quarantine": self.line_format.rejected(lines),
-        }
-        return [
-            runner.start(
-                rows.writeStream.format("parquet").option("path", f"{self.output}/{name}"),
-                f"{self.output}/checkpoint/{name}",
-                every,
-            )
-            for name, rows in tables.items()
-        ]
+        """Follow a stream of ``runner.read_line_stream``."""
+        numbered = "line_id" in lines.columns
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with _cached(batch if numbered else _numbered(batch, batch_id)) as arrived:
+                self._rows.upsert(self.line_format.accepted(arrived, "file_name"), batch_id)
+                self._rejected.upsert(self.line_format.rejected(arrived), batch_id)
+
+        first_deliveries = lines.dropDuplicates(["line_id"]) if numbered else lines
+        with runner.state_on_disk(self.spark):
+            return [runner.each_batch(first_deliveries, handle, self.output, every)]
 
     def rows(self) -> DataFrame:
-        typed = self.line_format.layout.schema(self.line_format.labelled)
-        return self._read("rows", f"{typed}, file_name STRING")
+        return self._rows.read()
 
     def quarantine(self) -> DataFrame:
-        schema = "line_id BIGINT, file_name STRING, reason STRING, raw_line STRING"
-        return self._read("quarantine", schema)
+        return self._rejected.read()
 
     def result(self) -> DataFrame:
         """What the two tables hold of each file."""
@@ -64,24 +68,27 @@ class LineIntake:
             "count_if(NOT loaded) AS rejected_lines",
         )
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        written = storage.find(self.spark, f"{self.output}/{name}")
-        return self.spark.read.schema(schema).parquet(*written)
+    @property
+    def _rows(self) -> MergedTable:
+        typed = self.line_format.layout.schema(self.line_format.labelled)
+        return MergedTable(self.spark, f"{self.output}/rows", f"{typed}, file_name STRING")
+
+    @property
+    def _rejected(self) -> MergedTable:
+        schema = "line_id BIGINT, file_name STRING, reason STRING, raw_line STRING"
+        return MergedTable(self.spark, f"{self.output}/quarantine", schema)
 
 
 @dataclass(frozen=True)
 class RequestScoring:
     """Scores each online request once and keeps the unreadable payloads in a quarantine.
 
-    By default every request id is remembered, on disk, so that a redelivery is recognised however
-    late it comes. A ``horizon`` such as "2 days" bounds that state; requests that are later than
-    the horizon are then dropped.
+    Every request id is remembered, on disk, so a redelivery is recognised however late it comes.
     """
 
     spark: SparkSession
     output: str
     model: ClickModel
-    horizon: str | None = None
 
     def start(self, requests: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         self.model.require_fitted()
@@ -89,8 +96,7 @@ class RequestScoring:
         model = self.model.with_layout(layout)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            parsed = parse_requests(batch, layout).persist()
-            try:
+            with _cached(parse_requests(batch, layout)) as parsed:
                 results = model.score(parsed.drop("payload")).selectExpr(
                     "request_id",
                     "requested_at",
@@ -99,14 +105,8 @@ class RequestScoring:
                 )
                 self._results.upsert(results, batch_id)
                 self._rejected.upsert(parsed.where("NOT readable").select(batch.columns), batch_id)
-            finally:
-                parsed.unpersist()
-
-        if self.horizon:
-            recent = requests.withWatermark("requested_at", self.horizon)
-            first_deliveries = recent.dropDuplicatesWithinWatermark(["request_id"])
-        else:
-            first_deliveries = requests.dropDuplicates(["request_id"])
+
+        first_deliveries = requests.dropDuplicates(["request_id"])
         with runner.state_on_disk(self.spark):
             return [runner.each_batch(first_deliveries, handle, self.output, every)]
 
@@ -125,3 +125,16 @@ class RequestScoring:
     def _rejected(self) -> MergedTable:
         schema = "request_id BIGINT, requested_at TIMESTAMP, payload STRING"
         return MergedTable(self.spark, f"{self.output}/quarantine", schema)
+
+
+def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
+    line_id = f"{batch_id}L * {BATCH_LINES}L + line_id AS line_id"
+    return number_lines(batch).selectExpr(line_id, "file_name", "raw_line")
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.sources import storage
+from clickloom.sources.lines import holds_table, located_lines
+from clickloom.sources.tables import LINE_SCHEMA
 
 # The most files in one micro-batch, so that a backlog is worked off in steps that can be resumed.
 FILES_PER_BATCH = 1000
@@ -21,13 +23,18 @@ def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream."""
-    storage.require(spark, path)
-    if storage.is_file(spark, path):
-        # The file source takes a pattern but not a plain file.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(_watchable(spark, path))
+
+
+def read_line_stream(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Arriving tab-separated files, or arriving files of a table of lines, as a stream."""
+    if holds_table(spark, path):
+        return read_stream(spark, path, LINE_SCHEMA, files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return located_lines(reader.text(_watchable(spark, path), lineSep="\n"))
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -63,3 +70,10 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(STATE_STORE_SETTING)
+
+
+def _watchable(spark: SparkSession, path: str) -> str:
+    """The file source takes a folder or a pattern, but not a plain file."""
+    storage.require(spark, path)
+    folder, slash, name = path.rpartition("/")
+    return f"{folder}{slash}{{{name}}}" if storage.is_file(spark, path) else path

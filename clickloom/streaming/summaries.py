@@ -8,6 +8,7 @@ also holds its checkpoint. Starting it again on the same folder goes on where it
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ from clickloom.operators.joins import sized_join
 from clickloom.streaming import runner
 from clickloom.streaming.table import MergedTable
 
+# A batch's ids are cut into this many buckets, and these joined into at most this many ranges.
+ID_BUCKETS = 4096
+ID_RANGES = 64
+
 
 @dataclass(frozen=True)
 class RunningVocabulary:
@@ -138,10 +143,9 @@ class HourlyQuality:
         )
 
     def _labels_for(self, batch: DataFrame) -> DataFrame:
-        """Only the batch's range of ids is scanned, and only its own ids go on to the join."""
-        low, high = batch.select(F.min(self.row_id), F.max(self.row_id)).head()
-        labels = self.labelled.select(self.row_id, "label")
-        in_range = labels.where(F.col(self.row_id).between(low, high))
+        """Only the ranges of ids that the batch holds are scanned, and only its own ids go on."""
+        ranges = (f"{self.row_id} BETWEEN {a}L AND {b}L" for a, b in id_ranges(batch, self.row_id))
+        in_range = self.labelled.select(self.row_id, "label").where(" OR ".join(["false", *ranges]))
         return sized_join(in_range, batch.select(self.row_id).distinct(), [self.row_id])
 
     @staticmethod
@@ -183,3 +187,16 @@ class LatestScores:
         key = ["impression_id", "model_name"]
         newest = summarise(scores, key, "max(struct(scored_at, score)) AS newest")
         return newest.select(*key, "newest.score", "newest.scored_at")
+
+
+def id_ranges(rows: DataFrame, row_id: str) -> list[tuple[int, int]]:
+    """A few closed ranges that hold all the rows' ids and leave out the widest gaps among them."""
+    ends = (f"min({row_id})", f"max({row_id})")
+    low, high = rows.selectExpr(*ends).head()
+    if low is None:
+        return []
+    bucketed = rows.selectExpr(row_id, f"{row_id} DIV {(high - low) // ID_BUCKETS + 1} AS _bucket")
+    spans = sorted(row[1:] for row in summarise(bucketed.dropna(), ["_bucket"], *ends).collect())
+    widest_first = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+    cuts = [0, *sorted(widest_first[: ID_RANGES - 1]), len(spans)]
+    return [(spans[first][0], spans[stop - 1][1]) for first, stop in pairwise(cuts)]

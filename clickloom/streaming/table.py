@@ -4,56 +4,91 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources import outputs
+from clickloom.sources import outputs, storage
+
+LAST_BATCH = 999_999_999
+
+
+class Part(NamedTuple):
+    """A folder that holds the batches from ``first`` on, up to the one that wrote it."""
+
+    folder: str
+    first: int
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """Each batch publishes one folder: either its own changes or a snapshot of the whole table.
+    """Each batch publishes one part, and parts are merged in tiers.
 
-    ``merge`` reduces any mix of such rows to one per key; without it, batches are only appended.
-    The table is the newest snapshot merged with the changes since. A batch thus costs what it
-    changes, and the table is rewritten only once in ``snapshot_every`` batches. A batch that is
-    run again after a restart supersedes its earlier attempt instead of adding to it.
+    ``merge`` reduces any mix of rows to one per key; without it, batches are only appended. Every
+    ``fan_in``-th batch takes in the parts since the last such batch, every ``fan_in ** 2``-th the
+    parts so made, and so on. A row is thus rewritten once per tier, and a reader opens fewer than
+    ``fan_in`` parts per tier. Folders are nested by batch number, so none lists the whole history.
+    A batch that is run again after a restart supersedes its earlier attempt.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 32
+    fan_in: int = 32
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Merge in a batch's changes, which have one row per key."""
-        earlier = self._current_parts(before=batch_id) if self.merge else []
-        if len(earlier) >= self.snapshot_every:
-            self.replace(self.merge(self._rows(earlier).unionByName(changes)), batch_id)
-        else:
-            self._publish(changes, batch_id, "changes")
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        earlier = self._parts_up_to(batch_id - 1) if span > 1 else []
+        absorbed = list(takewhile(lambda part: part.first > batch_id - span, earlier))
+        if absorbed:
+            changes = self._merged(self._rows(absorbed).unionByName(changes))
+        self._publish(changes, batch_id, absorbed[-1].first if absorbed else batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        self._publish(rows, batch_id, "snapshot")
+        self._publish(rows, batch_id, first=0)
 
     def read(self) -> DataFrame:
-        parts = self._current_parts()
-        return self.merge(self._rows(parts)) if self.merge and len(parts) > 1 else self._rows(parts)
+        parts = self._parts_up_to(LAST_BATCH)
+        return self._merged(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
-    def _publish(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        with outputs.publish(self.spark, self.folder, f"batch-{batch_id:012d}-{kind}") as part:
+    def _publish(self, rows: DataFrame, batch_id: int, first: int) -> None:
+        home = "/".join([self.folder, *_nesting(batch_id)])
+        with outputs.publish(self.spark, home, f"from-{first}") as part:
             rows.write.parquet(part)
 
-    def _current_parts(self, before: float = float("inf")) -> list[str]:
-        parts: dict[int, str] = {}
-        for part in reversed(outputs.published(self.spark, self.folder, "batch")):
-            _, number, kind, *_ = part.rpartition("/")[2].split("-")
-            if int(number) < before and int(number) not in parts:
-                parts[int(number)] = part
-                if kind == "snapshot":
-                    break
-        return list(parts.values())
-
-    def _rows(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*parts)
+    def _parts_up_to(self, batch_id: int) -> list[Part]:
+        """The parts that hold each batch up to this one once, newest first."""
+
+        @cache
+        def inside(*path: str) -> list[str]:
+            found = storage.find(self.spark, "/".join([self.folder, *path, "[0-9]*"]))
+            return [folder.rpartition("/")[2] for folder in reversed(found)]
+
+        def newest(limit: tuple[str, ...], *path: str) -> str | None:
+            if len(path) == len(limit):
+                attempts = outputs.published(self.spark, "/".join([self.folder, *path]), "from")
+                return attempts[-1] if attempts else None
+            below = (newest(limit, *path, name) for name in inside(*path) if (*path, name) <= limit)
+            return next(filter(None, below), None)
+
+        parts = []
+        while batch_id >= 0 and (folder := newest(_nesting(batch_id))):
+            parts.append(Part(folder, int(folder.rpartition("/")[2].split("-")[1])))
+            batch_id = parts[-1].first - 1
+        return parts
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows) if self.merge else rows
+
+    def _rows(self, parts: list[Part]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(part.folder for part in parts))
+
+
+def _nesting(batch_id: int) -> tuple[str, ...]:
+    return tuple(f"{batch_id:011,}".split(","))

@@ -35,7 +35,7 @@ def test_a_model_trained_from_the_command_line_scores_alike_later(spark, run, to
     report = json.loads((folder / "metrics.json").read_text())
     assert len(report["epochs"]) == 2 and report["test"]["valid_count"] == 1000
     assert report["validation"]["auc"] == pytest.approx(report["epochs"][-1]["val_auc"], abs=1e-3)
-    assert (folder / "model" / "model.onnx").exists()
+    assert len(list(tmp_path.glob("mlp/progress/*/epoch-*/state.npz"))) == 2
 
     scored = run("score", tmp_path / "mlp", toy_files[1], tmp_path / "scored")
     again = spark.read.parquet(f"{scored}/scores").drop("predicted_label")
@@ -48,7 +48,7 @@ def test_the_command_line_reports_a_missing_input(spark, tmp_path, capsys):
 
 
 def test_a_rerun_replaces_the_feature_report(spark, run, toy_files, tmp_path):
-    run("feature-report", toy_files[0], tmp_path / "report", "--max-rows", 50)
+    run("feature-report", toy_files[1], tmp_path / "report")
     folder = Path(run("feature-report", toy_files[0], tmp_path / "report"))
     [summary] = outputs.read_output(spark, str(tmp_path / "report"), "summary").collect()
     assert (summary.records, summary.top_iv_feature) == (1000, "views")
@@ -61,7 +61,7 @@ def test_a_loaded_table_feeds_training_export_and_a_stream(spark, run, toy_files
     run("train-resumable", "mlp", table, tmp_path / "mlp", "--set", "epochs=1", by_line)
     run("export", tmp_path / "mlp", toy_files[1], tmp_path / "export")
     [check] = outputs.read_output(spark, str(tmp_path / "export"), "checks").collect()
-    assert (check.format, check.checked_rows, check.mismatched_rows) == ("onnx", 1000, 0)
+    assert (check.file_format, check.scored_rows) == ("onnx", 1000) and check.max_difference < 1e-4
 
     run("stream", "vocabulary", table, tmp_path / "vocabulary", by_line)
     frequent = RunningVocabulary(spark, str(tmp_path / "vocabulary"), TOY).result()

@@ -59,8 +59,29 @@ def test_a_strict_load_names_the_first_fault_and_writes_nothing(load, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_trial_takes_the_first_accepted_lines(load):
-    assert sorted(map(tuple, load(max_rows=2).rows.collect())) == LOADED[:2]
+def test_a_trial_takes_the_first_lines_and_says_so(load, tmp_path):
+    loaded = load(max_lines=5)
+    assert sorted(map(tuple, loaded.rows.collect())) == LOADED[:3]
+    assert reasons(loaded) == {5: "too_many_fields"}
+    [counts] = tmp_path.glob("out/*/counts.json")
+    assert json.loads(counts.read_text())["max_lines"] == 5
+
+
+@pytest.mark.parametrize("count", [0, 2, 4])
+def test_a_trial_leaves_later_files_unread(spark, tmp_path, count):
+    (tmp_path / "a [1].txt").write_text("1\n2\n3\n")
+    (tmp_path / "b.txt").write_text("4\n5\n")
+    # Deliberately not a gzip file: reading it would fail.
+    (tmp_path / "c.txt.gz").write_text("damaged")
+    read = read_lines(spark, str(tmp_path), count).select("line_id", "raw_line")
+    assert sorted(read.collect()) == [(n + 1, str(n + 1)) for n in range(count)]
+
+
+def test_a_table_of_lines_is_recognised_whatever_its_name(spark, tiny_dir, tmp_path):
+    lines, copy = read_lines(spark, f"{tiny_dir}/train_lines.parquet"), str(tmp_path / "lines")
+    lines.write.parquet(copy)
+    assert sorted(read_lines(spark, copy).collect()) == sorted(lines.collect())
+    assert sorted(read_lines(spark, copy, 9).collect()) == sorted(lines.collect())[:9]
 
 
 @pytest.mark.parametrize("name", ["absent.txt", "absent-*.txt", "absent.parquet"])

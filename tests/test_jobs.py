@@ -2,12 +2,13 @@ import math
 
 import pytest
 
-from clickloom.layout import LINES
+from clickloom.errors import SettingError
+from clickloom.layout import LINES, Layout
 from clickloom.models.presets import preset
 from clickloom.plans import experiments, reports
 from clickloom.sources import outputs
 from clickloom.sources.sql import INGEST_TEST_LINES, INGEST_TRAIN_LINES
-from tests.support import TOY, pairwise_auc, run_sql
+from tests.support import TOY, pairwise_auc, run_sql, toy_records
 
 
 def held_out_auc(scores):
@@ -71,6 +72,41 @@ class TestTrainingJobs:
         assert lift.auc_lift.tolist() == pytest.approx((lift.auc - lift.auc["codes"]).tolist())
 
 
+class TestQualityOnTheLargestTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def setting(cls, spark, data_root):
+        return spark, str(data_root / "sf0.1")
+
+    @pytest.mark.parametrize(
+        "name, floor",
+        [
+            ("lr_click_model_job", 0.70),
+            ("mlp_click_model_job", 0.65),
+            ("deepfm_click_model_job", 0.65),
+            ("train_factorization_machine", 0.65),
+            ("train_boosted_trees", 0.66),
+        ],
+    )
+    def test_held_out_auc(self, results, name, floor):
+        assert held_out_auc(results[name].result().to_pandas()) >= floor
+
+
+def test_features_may_have_everyday_names(spark, tmp_path):
+    layout = Layout(("position", "value", "fold"), ("category", "line"), "line_id")
+    source = tmp_path / "train.txt"
+    source.write_text("".join("\t".join(map(str, row[1:])) + "\n" for row in toy_records(600)))
+    features = reports.feature_report(spark, str(source), str(tmp_path / "a"), layout)
+    assert features["summary"].head().top_iv_feature == "position"
+    profile = reports.profile_report(spark, str(source), str(tmp_path / "b"), layout)
+    assert profile["cramers_v"].count() == 3
+    rows = outputs.read_output(spark, str(tmp_path / "a"), "input/rows")
+    lift = experiments.feature_lift(rows, str(tmp_path / "c"), layout, [layout.categorical])
+    assert all(row.auc > 0.7 for row in lift.collect())
+    with pytest.raises(SettingError, match="subset"):
+        Layout(("x",), ("subset",))
+
+
 def test_a_ranking_agrees_with_the_written_probabilities(spark, toy_rows, tmp_path):
     models = {name: preset("boosted_trees", TOY, trees=1, depth=int(name)) for name in ("1", "3")}
     ranking = experiments.compare_models(toy_rows, str(tmp_path), models).toPandas()

@@ -11,6 +11,7 @@ from clickloom.models.linear import Equation
 from clickloom.models.pmml import from_pmml
 from clickloom.models.presets import PRESETS, preset
 from clickloom.models.saved import load_model
+from clickloom.operators.joins import BROADCAST_SETTING
 from clickloom.operators.sampling import Holdout
 from clickloom.plans import serving
 from clickloom.plans.queries import lr_coefficients
@@ -126,10 +127,33 @@ def test_terms_for_other_features_are_refused(spark, tiny_dir):
 
 def test_stored_models_agree_with_their_exported_files(spark, tiny_dir):
     checks = queries.portable_model_export(spark, tiny_dir).toPandas().set_index("model_name")
-    assert checks["format"].to_dict() == {"linear": "pmml", "mlp": "onnx", "deepfm": "onnx"}
+    assert checks.file_format.to_dict() == {"linear": "pmml", "mlp": "onnx", "deepfm": "onnx"}
     new_rows = read_table(spark, tiny_dir, "unlabelled_impressions")
-    assert set(checks.checked_rows) == {new_rows.count()}
-    assert checks.max_difference.max() < 1e-5
+    assert set(checks.scored_rows) == {new_rows.count()}
+    assert checks.max_difference.max() < 1e-5 and checks.max_difference["linear"] < 1e-9
+    scores = queries.score_deepfm(spark, tiny_dir).toPandas().probability
+    figures = checks.loc["deepfm", ["mean_probability", "min_probability", "max_probability"]]
+    assert figures.tolist() == pytest.approx([scores.mean(), scores.min(), scores.max()], rel=1e-4)
+
+
+def test_an_export_holds_the_same_files_at_every_size(toy_rows, fitted, tmp_path, configure):
+    for budget in (1 << 26, 0):
+        configure({BROADCAST_SETTING: budget})
+        serving.export_models({"linear": fitted["logistic"]}, toy_rows, str(tmp_path))
+    for name in ("model.pmml", "preprocessor.json"):
+        first, second = (path.read_bytes() for path in tmp_path.glob(f"*/linear/{name}"))
+        assert first == second
+
+
+def test_no_two_inputs_of_the_factorisation_machine_share_parameters(split):
+    model = preset("factorization_machine", TOY, iterations=1, min_count=1).fit(split)
+    packed = model.pipeline.transform(model._inputs(split)).select("features", *TOY.categorical)
+    owners = {}
+    for vector, *codes in packed.collect():
+        slots = [slot for slot in vector.toArray().nonzero()[0] if slot >= len(TOY.numeric)]
+        for slot, owner in zip(slots, zip(TOY.categorical, codes), strict=True):
+            assert owners.setdefault(slot, owner) == owner
+    assert len(owners) == model.preprocessor.codes.entries.count() > 2400
 
 
 def test_an_export_is_published_only_if_it_agrees(spark, toy_rows, fitted, tmp_path, monkeypatch):

@@ -80,7 +80,7 @@ def test_one_worker_takes_the_steps_of_textbook_adam(vectors):
         np.testing.assert_allclose(trained, weights[name], atol=1e-6)
 
 
-def test_workers_and_blocks_learn_the_same_in_any_layout(spark, vectors, tmp_path, monkeypatch):
+def test_workers_and_blocks_learn_the_same_in_any_layout(vectors, tmp_path, monkeypatch):
     settings = TrainingSettings(
         epochs=2, batch_size=8, learning_rate=0.03, workers=5, sync_batches=13
     )
@@ -93,9 +93,43 @@ def test_workers_and_blocks_learn_the_same_in_any_layout(spark, vectors, tmp_pat
     scores = layers.probabilities(SMALL_DEEPFM, trainer.tensors(tree, tree.state[0]), X[1000:])
     assert tree.history[-1].val_auc == pytest.approx(pairwise_auc(LABELS[1000:], scores))
     assert tree.history[-1].val_auc > 0.85
-    blocks = map(spark.read.parquet, trainer._pack(tree, str(tmp_path / "shards")))
+    blocks = trainer._pack(tree, str(tmp_path / "shards"))
     sizes = [[len(shard.examples) // 16 for shard in block.collect()] for block in blocks]
     assert np.shape(sizes) == (2, 5) and np.sum(sizes) == 1000
+    assert len({file.name.split("-")[1] for file in tmp_path.glob("shards/*/part-*")}) == 10
+
+
+def test_the_size_of_the_cluster_does_not_change_the_model(spark, vectors, monkeypatch):
+    states = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        settings = TrainingSettings(epochs=1, batch_size=4)
+        states.append(Trainer(vectors, SMALL_MLP, settings).run().state)
+    np.testing.assert_array_equal(*states)
+
+
+def test_inputs_can_be_left_as_they_are(vectors):
+    settings = TrainingSettings(epochs=1, standardise_inputs=False)
+    progress = Trainer(vectors, SMALL_MLP, settings).run()
+    assert not progress.input_mean.any() and (progress.input_gain == 1).all()
+
+
+def test_a_failed_fit_has_logged_and_saved_its_epochs(toy_rows, tmp_path, monkeypatch, caplog):
+    model = replace(preset("mlp", TOY, epochs=3), progress_root=str(tmp_path))
+    model = replace(model, preprocessor=model.preprocessor.fit(toy_rows))
+    started, train_epoch = [], Trainer._train_epoch
+
+    def failing_once(trainer, progress, blocks, epoch):
+        started.append(epoch)
+        if started == [1, 2, 3]:
+            raise RuntimeError("the machine is gone")
+        return train_epoch(trainer, progress, blocks, epoch)
+
+    monkeypatch.setattr(Trainer, "_train_epoch", failing_once)
+    with caplog.at_level("INFO", "clickloom"), pytest.raises(RuntimeError):
+        model.fit(toy_rows)
+    assert "epoch_no=2" in caplog.text
+    assert len(model.fit(toy_rows).history) == 3 and started == [1, 2, 3, 3]
 
 
 def test_validation_rows_are_never_trained_on(vectors):
@@ -149,6 +183,8 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, toy_rows, tmp_path, monkeyp
         assert pairwise_auc(scores.label, scores.probability) == pytest.approx(expected, abs=1e-4)
     with pytest.raises(ArtifactError, match="other rows"):
         train_resumable(toy_rows.where("id != -100"), output, model)
+    with pytest.raises(ArtifactError, match="other rows"):
+        train_resumable(toy_rows.withColumn("noise", toy_rows.noise + 1), output, model)
     with pytest.raises(ArtifactError, match="other settings"):
         train_resumable(toy_rows, output, preset("deepfm", TOY))
 

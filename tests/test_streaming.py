@@ -77,35 +77,71 @@ def test_a_batch_that_fails_halfway_leaves_no_trace(spark, tiny_dir, tmp_path, m
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
         broken.setattr(outputs.storage, "write_bytes", fail)
         catch_up(job, source, "impressions")
-    assert list(tmp_path.glob("counts/*/*.parquet")) and job.result().count() == 0
+    assert list(tmp_path.glob("counts/**/*.parquet")) and job.result().count() == 0
     catch_up(job, source, "impressions")
     assert_same_rows(job.result(), run_sql(sql.STREAM_VOCABULARY, tiny_dir))
 
 
-def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
+def test_tiers_bound_what_is_rewritten_and_what_a_reader_opens(spark, tmp_path):
     schema = "key INT, total BIGINT"
 
     def merge(rows):
         return rows.groupBy("key").sum("total").toDF("key", "total")
 
-    table = MergedTable(spark, str(tmp_path), schema, merge, snapshot_every=2)
-    for batch_id in (0, 1, 1, 2, 2, 3, 4, 5):
-        table.upsert(small_table(spark, [(0, 1), (batch_id + 1, 10)], schema), batch_id)
-        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 2
-    assert dict(table.read().collect()) == {0: 6} | dict.fromkeys(range(1, 7), 10)
+    table = MergedTable(spark, str(tmp_path), schema, merge, fan_in=4)
+    batches = range(976, 1016)
+    for batch_id in sorted([*batches, 977, 979, 991]):
+        table.upsert(small_table(spark, [(0, 1), (batch_id, 10)], schema).coalesce(1), batch_id)
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 7
+    assert dict(table.read().collect()) == {0: 40} | dict.fromkeys(batches, 10)
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("**/*.parquet"))
+    assert written < 2 * 2 * len(batches)
 
 
-def test_redeliveries_within_a_horizon_are_scored_once(spark, tiny_dir, tmp_path):
+def test_labels_are_pruned_to_the_ranges_that_a_batch_holds(spark):
+    ids = [*range(500_000, 500_900), -(2**63), 3, 2**63 - 1, None]
+    batch = small_table(spark, [(n,) for n in ids], "id BIGINT")
+    for rows in (batch, batch.where("id BETWEEN 0 AND 1000000")):
+        ranges = summaries.id_ranges(rows, "id")
+        assert all(any(a <= n <= b for a, b in ranges) for (n,) in rows.dropna().collect())
+    assert sum(b - a + 1 for a, b in ranges) == 901
+
+
+def test_text_files_stream_in_and_survive_a_crash(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    job = intake.LineIntake(spark, str(output))
+    # Made-up lines, one of them with a bad label.
+    for name, content in (("a.txt", "1\t5\n0\t6\nx\n"), ("b.txt", "1\t5\n")):
+        (inbox / name).write_text(content)
+        runner.wait_for(*job.start(runner.read_line_stream(spark, str(inbox))))
+        forget_last_commits(output)
+    stored = job.rows().orderBy("line_id").select("file_name", "i1").collect()
+    assert stored == [("a.txt", 5), ("a.txt", 6), ("b.txt", 5)]
+    assert job.quarantine().collect() == [(3, "a.txt", "bad_label", "x")]
+
+
+def test_a_file_of_lines_that_is_delivered_twice_is_stored_once(spark, tiny_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("first", "again"):
+        pq.write_table(pq.read_table(f"{tiny_dir}/train_lines.parquet"), inbox / f"{name}.parquet")
+    job = intake.LineIntake(spark, str(tmp_path / "output"))
+    catch_up(job, inbox, "train_lines")
+    assert_same_rows(job.result(), run_sql(sql.STREAM_INGEST_LINES, tiny_dir))
+
+
+def test_late_requests_and_redeliveries_are_scored_once(spark, tiny_dir, tmp_path):
     inbox, start = tmp_path / "inbox", datetime(2025, 1, 1, tzinfo=timezone.utc)
     inbox.mkdir()
     for number, ids in enumerate([(1, 2), (2, 3)]):
         calls = [
-            {"request_id": n, "requested_at": start + timedelta(hours=n), "payload": "{}"}
+            {"request_id": n, "requested_at": start - timedelta(days=99 * n), "payload": "{}"}
             for n in ids
         ]
         pq.write_table(pa.Table.from_pylist(calls), inbox / f"{number}.parquet")
     model = stored_linear_model(spark, tiny_dir)
-    job = intake.RequestScoring(spark, str(tmp_path / "output"), model, horizon="1 day")
+    job = intake.RequestScoring(spark, str(tmp_path / "output"), model)
     catch_up(job, inbox, "score_requests")
     assert sorted(row.request_id for row in job.result().collect()) == [1, 2, 3]
     assert spark.conf.get(runner.STATE_STORE_SETTING, None) is None
