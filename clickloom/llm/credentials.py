@@ -51,10 +51,12 @@ FINDINGS = "ARRAY<STRUCT<kind STRING, start BIGINT, stop BIGINT, log10_guesses D
 
 
 class Finding(NamedTuple):
+    """Keys that are known by their form alone are not priced: their guesses are null."""
+
     kind: str
     start: int
     stop: int
-    log10_guesses: float
+    log10_guesses: float | None
 
 
 class Scanner:
@@ -72,18 +74,21 @@ class Scanner:
         """The secrets of one text by start and kind, in code points with ``stop`` exclusive."""
         found, covered = [], bytearray(len(text))
 
-        def add(kind: str, start: int, stop: int, least: float) -> None:
-            if (cost := self.guesser.cheapest(text[start:stop])[0]) >= least:
-                found.append(Finding(kind, start, stop, cost))
-                covered[start:stop] = b"\1" * (stop - start)
+        def price(start: int, stop: int) -> float:
+            return self.guesser.cheapest(text[start:stop])[0]
+
+        def add(kind: str, start: int, stop: int, cost: float | None) -> None:
+            found.append(Finding(kind, start, stop, cost))
+            covered[start:stop] = b"\1" * (stop - start)
 
         for kind, pattern, shortest in FORMS:
             for start, stop in _values(pattern, text):
                 if stop - start >= shortest:
-                    add(kind, start, stop, 0)
+                    add(kind, start, stop, price(start, stop) if kind == "assign" else None)
         for start, stop in (span for pattern in CONTEXTS for span in _values(pattern, text)):
-            if 0 in covered[start:stop] and not re.fullmatch(HARMLESS, text[start:stop]):
-                add("credential", start, stop, self.least)
+            open_case = 0 in covered[start:stop] and not re.fullmatch(HARMLESS, text[start:stop])
+            if open_case and (cost := price(start, stop)) >= self.least:
+                add("credential", start, stop, cost)
         return sorted(found, key=lambda one: (one.start, KINDS.index(one.kind), one.stop))
 
 

@@ -7,7 +7,9 @@ linear in the length of the value.
 
 from __future__ import annotations
 
+import heapq
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from math import inf, log10
 from string import ascii_lowercase, ascii_uppercase
@@ -55,8 +57,9 @@ DATES = (
 SHORT_REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
 LONG_REPEAT = re.compile(r"(.{1,32})\1+", re.DOTALL)
 LONGEST_WALK = 24
-# Each further segment can be of any of the five kinds.
-SEGMENT_COST = log10(5)
+KINDS = ("brute", "word", "date", "walk", "repeat")
+# Each further segment can be of any kind.
+SEGMENT_COST = log10(len(KINDS))
 
 
 class Segment(NamedTuple):
@@ -76,28 +79,34 @@ class Guesser:
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
         """The least cost of the value, and the segments that give it."""
-        # best[i] is the least cost of value[:i], and last[i] the segment that ends it.
-        best, last = [-SEGMENT_COST] + [inf] * len(value), [None] * (len(value) + 1)
+        # For each i: the least cost of value[:i], and the start and kind of its last segment.
+        best = array("d", [-SEGMENT_COST]) + array("d", [inf]) * len(value)
+        starts, kinds = array("i", [0]) * len(best), bytearray(len(best))
 
-        def offer(segment: Segment) -> None:
-            if (total := best[segment.start] + SEGMENT_COST + segment.cost) < best[segment.stop]:
-                best[segment.stop], last[segment.stop] = total, segment
+        def offer(kind: str, start: int, stop: int, cost: float) -> None:
+            if (total := best[start] + SEGMENT_COST + cost) < best[stop]:
+                best[stop], starts[stop], kinds[stop] = total, start, KINDS.index(kind)
 
         repeats = self.repeats(value)
+        repeat = next(repeats, None)
         brute_start, brute_cost = 0, 0.0
         for place, character in enumerate(value):
             # Brute force adds up by character, so one open span stands for all possible ones.
             if best[place] < best[brute_start] + brute_cost:
                 brute_start, brute_cost = place, 0.0
             brute_cost += brute_force_cost(character)
-            offer(Segment("brute", brute_start, place + 1, brute_cost))
-            for segment in (*self.patterns_at(value, place), *repeats.get(place, ())):
-                offer(segment)
-
-        segments, place = [], len(value)
-        while place:
-            segments.append(last[place])
-            place = last[place].start
+            offer("brute", brute_start, place + 1, brute_cost)
+            for segment in self.patterns_at(value, place):
+                offer(*segment)
+            while repeat and repeat.start == place:
+                offer(*repeat)
+                repeat = next(repeats, None)
+
+        segments, stop = [], len(value)
+        while stop:
+            cost = best[stop] - best[starts[stop]] - SEGMENT_COST
+            segments.append(Segment(KINDS[kinds[stop]], starts[stop], stop, cost))
+            stop = starts[stop]
         return max(best[-1], 0.0), segments[::-1]
 
     def patterns_at(self, value: str, start: int) -> Iterator[Segment]:
@@ -114,14 +123,13 @@ class Guesser:
                     yield Segment("date", start, date.end(), log10(guesses))
         yield from _walks(value, start)
 
-    def repeats(self, value: str) -> dict[int, list[Segment]]:
+    def repeats(self, value: str) -> Iterator[Segment]:
         """By start, the runs of one unit. A run costs its unit times the number of turns."""
-        found = {}
-        for run in (*SHORT_REPEAT.finditer(value), *LONG_REPEAT.finditer(value)):
+        runs = (pattern.finditer(value) for pattern in (SHORT_REPEAT, LONG_REPEAT))
+        for run in heapq.merge(*runs, key=re.Match.start):
             unit = run[1][: (run[1] * 2).index(run[1], 1)]
             cost = self.cheapest(unit)[0] + log10(len(run[0]) / len(unit))
-            found.setdefault(run.start(), []).append(Segment("repeat", *run.span(), cost))
-        return found
+            yield Segment("repeat", *run.span(), cost)
 
 
 def brute_force_cost(character: str) -> float:
