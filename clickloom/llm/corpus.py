@@ -86,11 +86,11 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
     then needs the disk of its largest step, not of all its steps.
     """
     spark = rows.sparkSession
-    previous = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    if switched := spark.conf.get(SHUFFLE_CLEANUP) == "false":
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         rows.write.options(**INTERIM_FILES).parquet(path)
     finally:
-        if previous != "true":
-            spark.conf.set(SHUFFLE_CLEANUP, previous)
+        if switched:
+            spark.conf.set(SHUFFLE_CLEANUP, "false")
     return spark.read.schema(rows.schema).parquet(path)

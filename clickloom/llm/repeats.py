@@ -113,9 +113,11 @@ def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch(places | {"content": _bytes(batch, text, start, stop - start)})
 
     # Only the first occurrence in a batch names its anchor, so a frequent one crowds no task.
+    # The sort makes a task that is run again form the same batches.
     meeting = "coalesce(anchor, xxhash64(ordinal, version, start))"
     suspects = (
-        texts.mapInArrow(list_anchors, f"{PLACE}, anchor BIGINT, suspect BOOLEAN")
+        texts.sortWithinPartitions(*KEY)
+        .mapInArrow(list_anchors, f"{PLACE}, anchor BIGINT, suspect BOOLEAN")
         .withColumn("anchor", F.expr(meeting))
         .withColumn("met", F.expr("count(*) OVER (PARTITION BY anchor) > 1"))
         .where("suspect OR met")
