@@ -132,9 +132,10 @@ def _scatter_cells(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _by_bucket(pair: int, sums: list[float], cells: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for the cells of each bucket, and at least one. The first also carries the sums."""
+    """One row for the cells of each bucket. Bucket 0 always has one, which carries the sums."""
     bucket = (cells[0] * 0x2545F4914F6CDD1D + cells[1] * 0x5851F42D4C957F2D >> 16) % buckets
-    used, sizes = np.unique(bucket, return_counts=True) if len(bucket) else ([0], [0])
+    used, sizes = np.unique(np.append(bucket, 0), return_counts=True)
+    sizes[0] -= 1
     offsets = pa.py_buffer(np.cumsum([0, *sizes], dtype=np.int32) * 8)
     fields = (pa.py_buffer(field.tobytes()) for field in cells[:, bucket.argsort(kind="stable")])
     return pa.record_batch(
