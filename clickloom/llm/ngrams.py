@@ -26,6 +26,11 @@ from clickloom.llm.corpus import Store, doc_id, document_key, readable_text
 from clickloom.operators.concurrency import shuffle_tasks
 
 BLOCK_BYTES = 6 << 20
+# The most blocks whose counts of one n-gram meet in one place. More are summed in stripes first.
+STRIPE_BLOCKS = 250_000
+
+QUESTIONS = "bucket INT, block BIGINT, asking BOOLEAN, ngrams BINARY, counts BINARY"
+ANSWERS = "block BIGINT, bucket INT, counts BINARY"
 
 
 class Block(NamedTuple):
@@ -90,9 +95,9 @@ def join_counts(
     ``summarise`` gets one array for each: the counts of the distinct n-grams, by ascending hash.
     """
     # A bucket then holds about one block's worth of n-grams, whatever the size of the corpus.
-    buckets = max(blocks.count(), shuffle_tasks(blocks.sparkSession))
+    buckets = max(senders := blocks.count(), shuffle_tasks(blocks.sparkSession))
     answers = [
-        store(_count(blocks, ngrams_of, buckets)).withColumn("kind", F.lit(kind))
+        store(_answer(_ask(blocks, ngrams_of, buckets), senders)).withColumn("kind", F.lit(kind))
         for kind, ngrams_of in enumerate(explode)
     ]
 
@@ -107,7 +112,9 @@ def join_counts(
     return asking.cogroup(found).applyInArrow(finish, schema)
 
 
-def _count(blocks: DataFrame, ngrams_of: Callable[[Block], np.ndarray], buckets: int) -> DataFrame:
+def _ask(blocks: DataFrame, ngrams_of: Callable[[Block], np.ndarray], buckets: int) -> DataFrame:
+    """Per block and bucket: the block's distinct ``ngrams`` and its own ``counts`` of them."""
+
     def scatter(batches: columnar.Batches) -> columnar.Batches:
         for row in columnar.single_rows(batches):
             ngrams, counts = np.unique(ngrams_of(_open_block(row)), return_counts=True)
@@ -123,25 +130,55 @@ def _count(blocks: DataFrame, ngrams_of: Callable[[Block], np.ndarray], buckets:
                 }
             )
 
-    exploded = blocks.mapInArrow(
-        scatter, "bucket INT, block BIGINT, asking BOOLEAN, ngrams BINARY, counts BINARY"
-    )
-    return _by_number(exploded, "bucket").applyInArrow(
-        _join_bucket, "block BIGINT, bucket INT, counts BINARY"
-    )
+    return blocks.mapInArrow(scatter, QUESTIONS)
 
 
-def _join_bucket(rows: pa.Table) -> pa.Table:
+def _answer(questions: DataFrame, senders: int) -> DataFrame:
+    """The rows that are asking, with the counts summed over all blocks."""
+    if senders <= STRIPE_BLOCKS:
+        by_bucket = _by_number(questions, "bucket")
+        return by_bucket.applyInArrow(lambda rows: _join_table(rows, None), ANSWERS)
+    # Each stripe of blocks asks as if it were one block, and passes the answer on.
+    stripes = -(-senders // STRIPE_BLOCKS)
+    striped = questions.withColumn("stripe", F.expr(f"pmod(xxhash64(block), {stripes})"))
+    shares = _by_number(striped, "stripe", "bucket").applyInArrow(_sum_stripe, QUESTIONS)
+    totals = _by_number(_answer(shares, stripes), "block", "bucket")
+    members = _by_number(striped, "stripe", "bucket")
+    return members.cogroup(totals).applyInArrow(_join_table, ANSWERS)
+
+
+def _count_table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams and their counts, and each row's entries in that table with offsets."""
     ngrams, offsets = columnar.unpack(rows["ngrams"].combine_chunks(), np.uint64)
-    _, entry = np.unique(ngrams, return_inverse=True)
-    table = np.bincount(entry, columnar.unpack_counts(rows["counts"].combine_chunks()))
-    totals = columnar.pack_counts(table.astype(np.int64)[entry], offsets)
-    return rows.select(["block", "bucket"]).append_column("counts", totals).filter(rows["asking"])
+    distinct, entry = np.unique(ngrams, return_inverse=True)
+    counts = np.bincount(entry, columnar.unpack_counts(rows["counts"].combine_chunks()))
+    return distinct, counts.astype(np.int64), entry, offsets
+
+
+def _join_table(rows: pa.Table, totals: pa.Table | None) -> pa.Table:
+    _, counts, entry, offsets = _count_table(rows)
+    if totals is not None:
+        counts = columnar.unpack_counts(totals["counts"].combine_chunks())
+    found = columnar.pack_counts(counts[entry], offsets)
+    return rows.select(["block", "bucket"]).append_column("counts", found).filter(rows["asking"])
+
+
+def _sum_stripe(rows: pa.Table) -> pa.Table:
+    ngrams, counts, *_ = _count_table(rows)
+    return pa.table(
+        {
+            "bucket": rows["bucket"][:1],
+            "block": rows["stripe"][:1],
+            "asking": [True],
+            "ngrams": [ngrams.tobytes()],
+            "counts": columnar.pack_counts(counts, np.array([0, len(counts)])),
+        }
+    )
 
 
-def _by_number(rows: DataFrame, column: str) -> GroupedData:
+def _by_number(rows: DataFrame, *columns: str) -> GroupedData:
     """Group into a fixed number of tasks; Spark would merge these small but laborious rows."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession), column).groupBy(column)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *columns).groupBy(*columns)
 
 
 def _make_blocks(batches: columnar.Batches) -> columnar.Batches:

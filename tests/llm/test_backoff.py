@@ -21,7 +21,9 @@ def test_a_hand_worked_score_against_another_corpus(spark):
     assert (scored.n_unseen, scored.n_matched) == (1, [2, 2, 1])
 
 
-def test_odd_rows_in_many_blocks_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("stripe_blocks", [1000, 4])
+def test_odd_rows_in_many_blocks_match_brute_force(spark, monkeypatch, stripe_blocks):
+    monkeypatch.setattr(ngrams, "STRIPE_BLOCKS", stripe_blocks)
     monkeypatch.setattr(ngrams, "BLOCK_BYTES", 1500)
     rows = ODD_ROWS + [(100 + seed, prose(seed, 150, vocabulary=12)) for seed in range(40)]
     scores = score_documents(documents(spark, rows), order=4).drop("perplexity")
