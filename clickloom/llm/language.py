@@ -8,6 +8,7 @@ the scores usable as probabilities (Guo et al., 2017).
 
 from __future__ import annotations
 
+import io
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -23,7 +24,7 @@ from clickloom.errors import SettingError
 from clickloom.llm import columnar
 from clickloom.llm.corpus import doc_id, readable_text
 from clickloom.operators.counts import summarise
-from clickloom.sources.storage import materialize
+from clickloom.sources import storage
 from clickloom.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -98,6 +99,17 @@ class LanguageModel:
             TILE,
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        archive = io.BytesIO()
+        np.savez_compressed(archive, **vars(self))
+        storage.write_bytes(spark, path, archive.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        saved = np.load(io.BytesIO(storage.read_bytes(spark, path)))
+        languages = tuple(saved["languages"].tolist())
+        return cls(languages, saved["idf"], saved["weights"], float(saved["temperature"]))
+
     def _classify(self, texts: pa.Array) -> pa.StructArray:
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -123,7 +135,7 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
         return LanguageModel((), np.zeros(width), np.zeros((0, width)))
 
     idf = _inverse_frequencies(labelled, width)
-    examples = materialize(_examples(labelled, sizes, idf, training))
+    examples = storage.materialize(_examples(labelled, sizes, idf, training))
     state = np.zeros((2, len(sizes), width), np.float32)
     for _ in range(training.epochs):
         state = _epoch(spark, examples.where("NOT set_aside"), state, training)

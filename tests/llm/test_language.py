@@ -53,6 +53,12 @@ def test_odd_rows(spark, model):
     assert all(row.score == 0 if row in unknown else 0.5 <= row.score <= 1 for row in predicted)
 
 
+def test_a_loaded_model_predicts_the_same(spark, model, tmp_path):
+    path, docs = str(tmp_path / "languages.npz"), similar_languages(spark, 2, 50)
+    model.save(spark, path)
+    assert bag(language.LanguageModel.load(spark, path).predict(docs)) == bag(model.predict(docs))
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_language_model(similar_languages(spark, 0, 0))
     assert list(bag(model.predict(documents(spark, [(1, "words")])))) == [(1, "und", 0.0)]
