@@ -139,6 +139,11 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def is_one_of(content: np.ndarray, wanted: bytes) -> np.ndarray:
+    flags = bytes(value in wanted for value in range(256))
+    return np.frombuffer(content.tobytes().translate(flags), bool)
+
+
 def run_offsets(*keys: np.ndarray) -> np.ndarray:
     """The offsets of the runs in which none of the keys changes."""
     starts = np.ones(len(keys[0]) + 1, bool)

@@ -176,4 +176,4 @@ def _codes(values: pa.Array) -> np.ndarray:
 
 def _count_bytes(texts: pa.Array, wanted: bytes) -> np.ndarray:
     content, offsets = columnar.unpack(texts)
-    return columnar.row_sums(np.isin(np.arange(256), list(wanted)).take(content), offsets)
+    return columnar.row_sums(columnar.is_one_of(content, wanted), offsets)

@@ -7,6 +7,7 @@ that a trainer maps into memory, and that Spark moves and hashes without taking
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -26,16 +27,26 @@ ID_TYPE = np.dtype("<u4")
 TEXT_BYTES = 4 << 20
 MEMO_BYTES = 48 << 20
 CALL_BYTES = 8 << 10
+# A word of one token. It stands between new words, so that many can be encoded as one text.
+DIVIDER = " 7"
 
-# A text that shows whether a tokenizer looks across the space before a word.
-PROBE = "It's  the end, of the day ! \n\n A 1234 5 'll état x\t y . . 中 文 "
+# Bytes before which a text may be cut into words, from the finest choice to the coarsest.
+CUT_CHOICES = (b" \n\t.,;:!?)", b" ")
+ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+# A text that shows whether a tokenizer looks across such a cut.
+PROBE = "".join(
+    f"{word}{mark}{space}"
+    for word in ("It's", "the", "1234", "état", "é", "'ll", "中文", "com")
+    for mark in ("", ".", ",", ";", ":", "!", "?", ")", "...", "?!")
+    for space in ("", " ", "  ", "\n", "\n\n", " \n ", "\t")
+)
 
 
 class Codec:
     """Encodes and decodes as the library does, without added special tokens, truncation or padding.
 
-    Where spaces separate tokens anyway, texts are cut there and the library sees each distinct
-    word only once. The ids of up to ``MEMO_BYTES`` of words are remembered.
+    Where white space and punctuation separate tokens anyway, texts are cut there and the library
+    sees each distinct word only once. The ids of up to ``MEMO_BYTES`` of words are remembered.
     """
 
     def __init__(self, definition: str):
@@ -43,19 +54,18 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
-        self.spellings = None
+        self.spellings, self.divider = None, self.encode_one(DIVIDER)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = " x ".join([PROBE, *added, PROBE])
-        by_word = self._encode_words(_cut_at_spaces(pa.array([probe]))[0])
-        self.by_word = columnar.unpack(by_word, ID_TYPE)[0].tolist() == self.encode_one(probe)
+        self.cuts = next((cuts for cuts in CUT_CHOICES if self._respects(cuts, probe)), None)
 
     def encode_one(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets, with ``end_id``, if given, after each text."""
-        if self.by_word:
-            words, word_offsets = _cut_at_spaces(texts)
+        if self.cuts:
+            words, word_offsets = _cut_into_words(texts, self.cuts)
             coded = words.dictionary_encode()
             word_ids = self._recall(coded.dictionary).take(coded.indices)
             ids, offsets = columnar.unpack(word_ids, ID_TYPE)
@@ -82,12 +92,16 @@ class Codec:
             offsets = columnar.offsets_of(np.asarray(spelled.is_valid()))[offsets]
         return pc.binary_join(columnar.lists_of(spelled.drop_null(), offsets), " ")
 
+    def _respects(self, cuts: bytes, probe: str) -> bool:
+        by_word = self._encode_words(_cut_into_words(pa.array([probe]), cuts)[0], cuts)
+        return columnar.unpack(by_word, ID_TYPE)[0].tolist() == self.encode_one(probe)
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, asking the library only for those that are new."""
         asked = pc.index_in(self.words, value_set=words)
         known, known_ids = asked.drop_null().to_numpy(), self.word_ids.filter(asked.is_valid())
         new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
-        new_ids = self._encode_words(words.take(new))
+        new_ids = self._encode_words(words.take(new), self.cuts)
         ids = pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known, new])))
         if self.words.nbytes + self.word_ids.nbytes > MEMO_BYTES:
             self.words, self.word_ids = words, ids
@@ -96,14 +110,34 @@ class Codec:
             self.word_ids = pa.concat_arrays([self.word_ids, new_ids])
         return ids
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, lengths = [np.empty(0, ID_TYPE)], np.zeros(len(words), np.int64)
-        for some in columnar.bounded_slices(columnar.row_bytes(words), CALL_BYTES):
-            listed = words[some].to_numpy(zero_copy_only=False).tolist()
-            found = self.tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, ID_TYPE))
-            lengths[some] = np.bincount(np.array(found.word_ids, np.int64), minlength=len(listed))
-        return columnar.pack(np.concatenate(ids), columnar.offsets_of(lengths))
+    def _encode_words(self, words: pa.Array, cuts: bytes) -> pa.Array:
+        # Most words would be cut off on both sides if they stood between two dividers.
+        pattern = f"^[{cuts.decode()}][^{DIVIDER}]*$"
+        regular = pc.and_(
+            pc.match_substring_regex(words, pattern), pc.match_substring_regex(words, r"\pL$")
+        ).to_numpy(zero_copy_only=False)
+        encoded = [pa.array([], pa.binary())]
+        for chosen, encode in ((~regular, self._encode_apart), (regular, self._encode_divided)):
+            sizes = columnar.row_bytes(alike := words.filter(chosen))
+            encoded += [encode(alike[some]) for some in columnar.bounded_slices(sizes, CALL_BYTES)]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(regular, kind="stable")))
+
+    def _encode_divided(self, words: pa.Array) -> pa.Array:
+        """Twice as fast as ``_encode_apart``, since the library need not track offsets."""
+        text = DIVIDER.join(words.to_numpy(zero_copy_only=False))
+        [found] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found.ids, ID_TYPE)
+        dividers = np.flatnonzero(ids == self.divider[0]) if len(self.divider) == 1 else None
+        if dividers is None or len(dividers) != len(words) - 1:
+            return self._encode_apart(words)
+        offsets = np.concatenate([[0], dividers + 1, [len(ids) + 1]]) - np.arange(len(words) + 1)
+        return columnar.pack(np.delete(ids, dividers), offsets)
+
+    def _encode_apart(self, words: pa.Array) -> pa.Array:
+        listed = words.to_pylist()
+        found = self.tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(listed))
+        return columnar.pack(np.array(found.ids, ID_TYPE), columnar.offsets_of(lengths))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -148,14 +182,15 @@ def ids_as_binary(ids: str) -> Column:
     return columnar.apply_to_column(convert, F.col(ids), "BINARY")
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that follows something other than white space."""
+def _cut_into_words(texts: pa.Array, cuts: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Cut before white space that follows something else, and before a mark that ends a word."""
     content, offsets = columnar.unpack(texts)
-    spaces = np.flatnonzero(content == 0x20)
-    one, two, three = (content.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    # Beyond ASCII, the UTF-8 form of white space starts with C2 or with E1 to E3.
-    doubtful = (one >= 0x80) & ((two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3)))
+    places = np.flatnonzero(columnar.is_one_of(content, cuts))
+    one, two, three = (content.take(places - back, mode="clip") for back in (1, 2, 3))
+    # In UTF-8, white space beyond ASCII starts with C2 or E1 to E3. C3 starts a letter, × or ÷.
+    solid = (one > 0x20) & ((one < 0x80) | (two != 0xC2) & ((three < 0xE1) | (three > 0xE3)))
+    in_word = columnar.is_one_of(one, ALPHANUMERIC) | (two == 0xC3) & (one | 0x20 != 0xB7)
     begins = np.zeros(len(content) + 1, bool)
-    begins[offsets] = begins[spaces[(one > 0x20) & ~doubtful]] = True
-    cuts = np.flatnonzero(begins)
-    return columnar.pack(content, cuts, pa.string()), np.searchsorted(cuts, offsets)
+    begins[offsets] = begins[places[np.where(content[places] <= 0x20, solid, in_word)]] = True
+    borders = np.flatnonzero(begins)
+    return columnar.pack(content, borders, pa.string()), np.searchsorted(borders, offsets)

@@ -14,7 +14,7 @@ from tests.llm.samples import ODD_ROWS, bag, documents
 
 FRAGMENTS = [" ", " ", "\n", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "'", "s", "ll", "!", "7"]
 FRAGMENTS += ["a", "the", "Σ", "İ", "e", "\u0301", "\u0316", "\u1100", "\u1161", "\u11a8", "中", "à"]
-FRAGMENTS += ["😀", "<|endoftext|>", "<|", "ab"]
+FRAGMENTS += ["😀", "<|endoftext|>", "<|", "ab", ".", ",", ")", "\t", "×", "÷"]
 
 
 def tricky_texts(count):
@@ -39,7 +39,7 @@ def test_joined_halves_equal_the_whole(vocabulary):
 def test_remembered_words_equal_the_whole(vocabulary, monkeypatch):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 200_000)
     codec, texts = tokens.Codec(Path(vocabulary).read_text()), ["", *tricky_texts(300)]
-    assert codec.by_word
+    assert codec.cuts == tokens.CUT_CHOICES[0]
     for first in range(0, len(texts), 20):
         some = texts[first : first + 30]
         ids, offsets = codec.encode(pa.array(some))
