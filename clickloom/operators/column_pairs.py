@@ -32,7 +32,8 @@ NO_LEVEL = -(2**63)
 
 CELL = ("a", "b", "level_a", "level_b")
 TABLE_SUMS = ("n", "r", "k", "cell_sum")
-PACKED_CELLS = ("level_a", "level_b", "total_a", "total_b", "size")
+# Cells travel in three binary columns, which compress well: each side's level and total, and sizes.
+PACKED_CELLS = {"side_a": 2, "side_b": 2, "size": 1}
 MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y")
 
 
@@ -120,38 +121,41 @@ def _scatter_cells(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         facts = [own.cast(pa.int64()).to_numpy().reshape(-1, len(columns) + 1) for own in numbers]
         codes = [column.indices.fill_null(-1).to_numpy() for column in columns]
         for pair, (a, b) in enumerate(combinations(range(len(columns)), 2)):
-            keys = codes[a].astype(np.int64) << 32 | codes[b]
+            outer, inner = sorted((a, b), key=lambda place: -len(facts[place]))
+            keys = codes[outer].astype(np.int64) << 32 | codes[inner]
             keys, size = np.unique(keys[keys >= 0], return_counts=True)
-            level_a, total_a = (facts[a][keys >> 32, place] for place in (0, 1 + b))
-            level_b, total_b = (facts[b][keys & 0xFFFFFFFF, place] for place in (0, 1 + a))
+            code = {outer: keys >> 32, inner: keys & 0xFFFFFFFF}
+            level_a, total_a = (facts[a][code[a], place] for place in (0, 1 + b))
+            level_b, total_b = (facts[b][code[b], place] for place in (0, 1 + a))
             once, shares = (level_a < 0) | (level_b < 0), size / total_a
             # The shares of a level's cells add up to 1, so all shares together count the levels.
             sums = [part.sum() for part in (size, shares, size / total_b, (shares / total_b)[once])]
-            cells = np.stack([level_a, level_b, total_a, total_b, size])[:, ~once]
+            cells = np.stack([level_a, total_a, level_b, total_b, size])[:, ~once]
             yield _by_bucket(pair, sums, cells, buckets)
 
 
 def _by_bucket(pair: int, sums: list[float], cells: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row for the cells of each bucket. Bucket 0 always has one, which carries the sums."""
-    bucket = (cells[0] * 0x2545F4914F6CDD1D + cells[1] * 0x5851F42D4C957F2D >> 16) % buckets
+    bucket = (cells[0] * 0x2545F4914F6CDD1D + cells[2] * 0x5851F42D4C957F2D >> 16) % buckets
     used, sizes = np.unique(np.append(bucket, 0), return_counts=True)
     sizes[0] -= 1
-    offsets = pa.py_buffer(np.cumsum([0, *sizes], dtype=np.int32) * 8)
-    fields = (pa.py_buffer(field.tobytes()) for field in cells[:, bucket.argsort(kind="stable")])
-    return pa.record_batch(
-        [
-            np.full(len(used), pair),
-            used,
-            *np.outer(sums, np.arange(len(used)) == 0),
-            *(pa.Array.from_buffers(pa.binary(), len(used), [None, offsets, f]) for f in fields),
-        ],
-        ["pair", "bucket", *TABLE_SUMS, *PACKED_CELLS],
-    )
+    ordered = cells[:, bucket.argsort(kind="stable")]
+
+    def packed(fields: np.ndarray) -> pa.Array:
+        offsets = np.cumsum([0, *sizes], dtype=np.int32) * 8 * len(fields)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(fields.T.tobytes())]
+        return pa.Array.from_buffers(pa.binary(), len(used), buffers)
+
+    columns = [*np.outer(sums, used == 0), *map(packed, np.split(ordered, [2, 4]))]
+    names = ["pair", "bucket", *TABLE_SUMS, *PACKED_CELLS]
+    return pa.record_batch([np.full(len(used), pair), used, *columns], names)
 
 
 def _merge_cells(rows: pa.Table) -> pa.Table:
-    level_a, level_b, total_a, total_b, size = (
-        np.frombuffer(b"".join(rows[name].to_pylist()), np.int64) for name in PACKED_CELLS
+    level_a, total_a, level_b, total_b, size = (
+        field
+        for name, width in PACKED_CELLS.items()
+        for field in np.frombuffer(b"".join(rows[name].to_pylist()), np.int64).reshape(-1, width).T
     )
     a, b = (np.unique(levels, return_inverse=True)[1] for levels in (level_a, level_b))
     _, cell = np.unique(a << 32 | b, return_inverse=True)
