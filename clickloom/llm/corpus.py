@@ -13,7 +13,6 @@ from clickloom.sources.storage import temporary_folder
 from clickloom.sources.tables import read_parquet, table_path
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
-EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
 
 KEY = ("ordinal", "version")
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -35,7 +34,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, "embeddings"), EMBEDDINGS)
+    """``vec_id, embedding, label``, in whatever precision and with whatever type of label."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
 
 
 def doc_id() -> Column:

@@ -13,9 +13,9 @@ import numpy as np
 
 # Lengths are rounded up to this many sizes, the rows of the linear program.
 SIZE_CLASSES = 256
-# The program stops once it is provably this close to its optimum, or else after so many rounds.
+# The program stops once it is provably this close to its optimum, or else after so many pricings.
 GAP = 1e-3
-MAX_PRICING_ROUNDS = 2000
+MAX_PRICINGS = 2000
 ROUNDING_PASSES = 4
 
 
@@ -111,7 +111,7 @@ def solve_relaxation(
     # A slight, uneven excess keeps ties from stalling the method.
     amounts = inverse @ (demand + 1e-5 * np.random.default_rng(0).random(len(demand)))
     lower_bound = demand @ (sizes / room)
-    for _ in range(MAX_PRICING_ROUNDS):
+    for _ in range(MAX_PRICINGS):
         prices = inverse.sum(axis=0)
         columns = priced_patterns(sizes, prices, room)
         column, row = np.nonzero(columns)

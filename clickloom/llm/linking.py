@@ -98,7 +98,7 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """For edges ``node, parent``, each node but a component's smallest with that one as parent.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014) until only stars are
-    left. Neither adds edges, and the rounds grow with the logarithm of a component's size.
+    left. Neither adds edges, and few steps are needed even for a long path.
     """
     while True:
         edges = store(edges.mapInArrow(_contract, edges.schema).where("node != parent"))
