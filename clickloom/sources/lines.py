@@ -139,7 +139,8 @@ class LineFormat:
 
     def faults(self, lines: DataFrame) -> DataFrame:
         """The first fault of each line that breaks the declared types, and the field at fault."""
-        place = "CASE WHEN _rejection IS NULL THEN _bad_field WHEN _rejection = 'bad_label' THEN 0 END"
+        place = """CASE WHEN _rejection IS NULL THEN _bad_field
+                        WHEN _rejection = 'bad_label' THEN 0 END"""
         reasons = """CASE WHEN _rejection IS NOT NULL THEN array(_rejection)
                           WHEN _bad_field IS NOT NULL THEN array('bad_number') END"""
         return (
