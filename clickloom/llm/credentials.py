@@ -102,8 +102,10 @@ def scan_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
     kind = pa.list_(pa.struct(fields))
 
     def scan(texts: pa.Array) -> pa.Array:
-        suspects = pc.if_else(_suspect(texts), texts, None).to_pylist()
-        return pa.array([scanner.findings(text) if text else [] for text in suspects], kind)
+        found = [[]] * len(texts)
+        for place in pc.indices_nonzero(_suspect(texts)).to_pylist():
+            found[place] = scanner.findings(texts[place].as_py())
+        return pa.array(found, kind)
 
     findings = columnar.apply_to_column(scan, readable_text(), FINDINGS)
     return docs.select(doc_id(), findings.alias("findings"))
