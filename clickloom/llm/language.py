@@ -99,17 +99,6 @@ class LanguageModel:
             TILE,
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        archive = io.BytesIO()
-        np.savez_compressed(archive, **vars(self))
-        storage.write_bytes(spark, path, archive.getvalue())
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
-        saved = np.load(io.BytesIO(storage.read_bytes(spark, path)))
-        languages = tuple(saved["languages"].tolist())
-        return cls(languages, saved["idf"], saved["weights"], float(saved["temperature"]))
-
     def _classify(self, texts: pa.Array) -> pa.StructArray:
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -143,6 +132,18 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     return replace(model, temperature=_temperature(examples.where("set_aside"), model.weights))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    archive = io.BytesIO()
+    np.savez_compressed(archive, **vars(model))
+    storage.write_bytes(spark, path, archive.getvalue())
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    saved = np.load(io.BytesIO(storage.read_bytes(spark, path)))
+    languages = tuple(saved["languages"].tolist())
+    return LanguageModel(languages, saved["idf"], saved["weights"], float(saved["temperature"]))
+
+
 def ngram_counts(texts: pa.Array, width: int) -> Vectors:
     """How often each of ``width`` hashed n-grams occurs in each text."""
     joined = f" {' '.join(texts.to_pylist())} "

@@ -1,9 +1,40 @@
+import pickle
+import subprocess
+import sys
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from clickloom.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from clickloom.llm.tokens import vocabulary_path
 
+LOAD_WITHOUT_THE_PACKAGE = """
+import pickle, sys
+from pyspark.core import broadcast
+
+sys.modules["clickloom"] = None
+broadcast._from_id = lambda number: None
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)
+"""
+
+
+@pytest.fixture(scope="module", autouse=True)
+def executors_need_no_installation():
+    """Every function that a module's tests send to executors must load without the package."""
+    tasks, dumps = [], CloudPickleSerializer.dumps
+
+    def recording(serializer, task):
+        tasks.append(pickled := dumps(serializer, task))
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", recording)
+        yield
+    command = [sys.executable, "-c", LOAD_WITHOUT_THE_PACKAGE]
+    subprocess.run(command, input=pickle.dumps(tasks), check=True)
+
 
 @pytest.fixture(scope="session")
 def corpus(tiny_dir) -> list[tuple[int, str]]:

@@ -55,8 +55,8 @@ def test_odd_rows(spark, model):
 
 def test_a_loaded_model_predicts_the_same(spark, model, tmp_path):
     path, docs = str(tmp_path / "languages.npz"), similar_languages(spark, 2, 50)
-    model.save(spark, path)
-    assert bag(language.LanguageModel.load(spark, path).predict(docs)) == bag(model.predict(docs))
+    language.save_language_model(spark, model, path)
+    assert bag(language.load_language_model(spark, path).predict(docs)) == bag(model.predict(docs))
 
 
 def test_nothing_to_learn_from(spark):
