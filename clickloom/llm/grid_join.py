@@ -10,6 +10,7 @@ size, and each task goes on within a pair of blocks. No link is missed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,14 +22,15 @@ from clickloom.errors import SettingError
 from clickloom.functions.literals import array
 from clickloom.llm import columnar
 from clickloom.llm.corpus import workspace
-from clickloom.llm.linking import Side, distinct_nodes, label_rows, tally_links
+from clickloom.llm.linking import Side, Tile, distinct_nodes, label_rows, tally_links
 from clickloom.operators.counts import summarise
 from clickloom.operators.ranking import number_rows
 from clickloom.sources.storage import materialize
 
-BLOCK_VECTORS = 2048
-BLOCK_BYTES = 8 << 20
-LEAF_VECTORS = 128
+# A block is shuffled once for each partner, so larger blocks move less data.
+BLOCK_VECTORS = 32_768
+BLOCK_BYTES = 16 << 20
+LEAF_VECTORS = 384
 FAN_OUT = 16
 # The axes are fitted to this many leading components. Cosines always use all of them.
 FITTED_COMPONENTS = 1024
@@ -80,7 +82,7 @@ def principal_axes(nodes: DataFrame, count: int) -> np.ndarray:
 
     def moments(batches: columnar.Batches) -> np.ndarray:
         sums = np.zeros((width + 1, width + 1))
-        for batch in columnar.regroup(batches, "embedding", BLOCK_BYTES // 8):
+        for batch in columnar.regroup(batches, "embedding", BLOCK_BYTES // 16):
             points = np.column_stack([np.ones(len(batch)), _leading(batch["embedding"], width)])
             sums += points.T @ points
         return sums.ravel()
@@ -181,10 +183,9 @@ def _open_block(block: dict, basis: np.ndarray) -> tuple[Side, np.ndarray, np.nd
 
 def _compare_blocks(
     low: dict, high: dict | None, basis: np.ndarray, threshold: float, reach: float
-) -> tuple[Side, Side, np.ndarray]:
+) -> Iterator[Tile]:
     left, left_units, left_points = _open_block(low, basis)
     right, right_units, right_points = _open_block(high or low, basis)
-    linked = np.zeros((len(left_units), len(right_units)), bool)
     intervals = [(0, len(left_units), 0, len(right_units))]
     while intervals:
         top, bottom, first, stop = intervals.pop()
@@ -193,12 +194,15 @@ def _compare_blocks(
         if gaps @ gaps > reach or (not high and top >= stop):
             continue
         if max(len(a), len(b)) <= LEAF_VECTORS:
-            cosines = left_units[top:bottom] @ right_units[first:stop].T
-            linked[top:bottom, first:stop] = cosines >= threshold
+            linked = left_units[top:bottom] @ right_units[first:stop].T >= threshold
+            yield Tile(
+                Side(*(values[top:bottom] for values in left)),
+                Side(*(values[first:stop] for values in right)),
+                linked if high else np.triu(linked, top - first + 1),
+            )
         elif len(a) >= len(b):
             middle = (top + bottom) // 2
             intervals += [(top, middle, first, stop), (middle, bottom, first, stop)]
         else:
             middle = (first + stop) // 2
             intervals += [(top, bottom, first, middle), (top, bottom, middle, stop)]
-    return left, right, linked

@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 from clickloom.errors import SettingError
 from clickloom.llm import columnar
 from clickloom.llm.corpus import KEY, Store, keyed_rows, workspace
-from clickloom.llm.linking import Side, distinct_nodes, label_rows, tally_links
+from clickloom.llm.linking import Side, Tile, distinct_nodes, label_rows, tally_links
 from clickloom.llm.ngrams import Block, join_counts, ngram_hashes, word_blocks
 from clickloom.sources.storage import materialize
 
@@ -199,7 +199,7 @@ class _Opened:
         return held
 
 
-def _compare_groups(low: dict, high: dict | None, share: Fraction) -> tuple[Side, Side, np.ndarray]:
+def _compare_groups(low: dict, high: dict | None, share: Fraction) -> Iterator[Tile]:
     if high:
         unions = (np.frombuffer(group["shingles"], np.int64) for group in (low, high))
         common, in_low, in_high = np.intersect1d(*unions, assume_unique=True, return_indices=True)
@@ -213,4 +213,5 @@ def _compare_groups(low: dict, high: dict | None, share: Fraction) -> tuple[Side
         for tile in pairwise([*tiles, len(common)]):
             overlap += (left.matrix(*tile) @ right.matrix(*tile).T).astype(np.int64)
     union = left.sizes[:, None] + right.sizes - overlap
-    return left.side, right.side, overlap * share.denominator >= union * share.numerator
+    linked = overlap * share.denominator >= union * share.numerator
+    yield Tile(left.side, right.side, linked if high else np.triu(linked, 1))

@@ -6,7 +6,7 @@ never listed: a task reduces those it finds to a count and a spanning forest.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +23,22 @@ FOREST_BYTES = 8 << 20
 
 
 class Side(NamedTuple):
-    """Nodes of one block, and the number of rows that each stands for."""
+    """Some nodes, and the number of rows that each stands for."""
 
     nodes: np.ndarray
     weights: np.ndarray
 
 
-# Gets two blocks, or one and None for the links within it. Gives a flag for each pair of nodes.
-Compare = Callable[[dict, dict | None], tuple[Side, Side, np.ndarray]]
+class Tile(NamedTuple):
+    """Which nodes on the left are ``linked`` with which on the right."""
+
+    left: Side
+    right: Side
+    linked: np.ndarray
+
+
+# Gets two blocks, or one and None for the links within it. Gives each link in exactly one place.
+Compare = Callable[[dict, dict | None], Iterator[Tile]]
 
 
 def distinct_nodes(rows: DataFrame, *content: str) -> DataFrame:
@@ -58,9 +66,7 @@ def tally_links(blocks: DataFrame, pairs: DataFrame, compare: Compare) -> DataFr
     def tallies(batches: columnar.Batches) -> columnar.Batches:
         for row in columnar.single_rows(batches):
             low, high = row["low_block"][0].as_py(), row["high_block"][0].as_py()
-            left, right, linked = compare(low, high)
-            if (linked := linked if high else np.triu(linked, 1)).any():
-                yield _tally(left, right, linked)
+            yield from (_tally(*tile) for tile in compare(low, high) if tile.linked.any())
 
     between = pairs.join(side("low"), "low").join(side("high"), "high")
     between = between.repartition(shuffle_tasks(blocks.sparkSession), "low", "high")
