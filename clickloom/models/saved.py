@@ -11,15 +11,13 @@ from clickloom.layout import IMPRESSIONS, Layout
 from clickloom.models.base import MANIFEST, ClickModel
 from clickloom.models.layers import Architecture
 from clickloom.models.linear import LogisticModel
-from clickloom.models.mllib import BoostedTreesModel, FactorizationModel
+from clickloom.models.mllib import BoostedTreesModel, FactorizationModel, SparseLogisticModel
 from clickloom.models.network import NetworkModel
 from clickloom.sources import outputs, storage
 from clickloom.sources.tables import read_table
 
-FAMILIES = {
-    model.family: model
-    for model in (LogisticModel, NetworkModel, BoostedTreesModel, FactorizationModel)
-}
+MODELS = (LogisticModel, SparseLogisticModel, NetworkModel, BoostedTreesModel, FactorizationModel)
+FAMILIES = {model.family: model for model in MODELS}
 
 
 def load_model(spark: SparkSession, folder: str, layout: Layout = IMPRESSIONS) -> ClickModel:
