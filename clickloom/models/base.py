@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.errors import ArtifactError, FaultyInputError, NotFittedError
 from clickloom.features.preprocessor import Preprocessor
 from clickloom.layout import IMPRESSIONS, Layout
-from clickloom.operators.counts import label_totals
+from clickloom.operators.counts import label_totals, summarise
 from clickloom.operators.sampling import FIT, subset
 from clickloom.sources import outputs
+from clickloom.sources.storage import materialize
 from clickloom.sources.tables import small_table
 
 MANIFEST = "model.json"
@@ -66,6 +67,22 @@ class ClickModel(ABC):
         row = small_table(self.spark, [record], self.layout.schema(labelled=False))
         return self.score(row).collect()[0].probability
 
+    def outage_scores(self, rows: DataFrame) -> DataFrame:
+        """Per row, its ``label`` and ``probabilities``: as it is, then with each feature null."""
+        features = self.layout.features
+        numbered = rows.selectExpr("monotonically_increasing_id() AS _serial", "label", *features)
+        variants = (
+            materialize(numbered)
+            .selectExpr("*", f"explode(sequence(0, {len(features)})) AS _absent")
+            .selectExpr(
+                f"* EXCEPT ({', '.join(features)})",
+                *(f"if(_absent = {n}, NULL, {name}) {name}" for n, name in enumerate(features, 1)),
+            )
+        )
+        in_order = "sort_array(collect_list(struct(_absent, probability))).probability"
+        scored = summarise(self.score(variants), ["_serial", "label"], f"{in_order} probabilities")
+        return scored.drop("_serial")
+
     def save(self, folder: str) -> None:
         """Write everything that another process needs to score. The manifest comes last."""
         self.require_fitted()

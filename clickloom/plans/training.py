@@ -12,11 +12,11 @@ from clickloom.evaluation import metrics
 from clickloom.features.preprocessor import Preprocessor
 from clickloom.models.base import PREPROCESSOR, ClickModel, require_both_labels
 from clickloom.models.network import NetworkModel
-from clickloom.models.training import best_epoch
+from clickloom.models.training import Monitor, best_epoch, log_block, read_log
 from clickloom.operators.concurrency import together
 from clickloom.operators.counts import label_totals
 from clickloom.operators.sampling import FIT, Holdout, subset
-from clickloom.plans.ingest import load_lines
+from clickloom.plans.ingest import ingest, load_lines
 from clickloom.sources import outputs
 from clickloom.sources.lines import LineFormat, read_lines
 
@@ -117,11 +117,50 @@ def train_resumable(
     history of every epoch in ``progress``. Once the last epoch is done, a run is published with
     the models ``best`` and ``last`` and the table ``history``.
     """
-    spark = rows.sparkSession
     prepared = _prepare_once(rows, f"{output}/prepared", model, holdout)
+    return _train_prepared(rows.sparkSession, prepared, output, model, stop_after=stop_after)
+
+
+def train_monitored(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    model: NetworkModel,
+    holdout: Holdout = Holdout(),
+    monitor: Monitor = log_block,
+) -> DataFrame:
+    """``train_resumable`` on raw lines, preprocessed as by ``train_from_lines``; returns the log.
+
+    An epoch begins only once the one before is validated, saved and visible to ``training_log``.
+    ``monitor`` hears of every block, and ends the attempt if it raises. A later attempt reads the
+    lines only to refuse changed labels or features; of the settings, only ``epochs`` may change.
+    """
+    line_format, prepared = LineFormat(model.layout), f"{output}/prepared"
+    if outputs.published(spark, prepared):
+        rows = line_format.accepted(read_lines(spark, source))
+    else:
+        rows = ingest(spark, source, f"{output}/input", line_format).rows
+    prepared = _prepare_once(rows, prepared, model, holdout, preprocess_all=True)
+    _train_prepared(spark, prepared, output, model, monitor=monitor)
+    return training_log(spark, output)
+
+
+def training_log(spark: SparkSession, output: str) -> DataFrame:
+    """The epochs that a resumable or monitored job has finished so far; see ``read_log``."""
+    return read_log(spark, f"{output}/progress")
+
+
+def _train_prepared(
+    spark: SparkSession,
+    prepared: str,
+    output: str,
+    model: NetworkModel,
+    stop_after: int | None = None,
+    monitor: Monitor | None = None,
+) -> NetworkModel:
     preprocessor = Preprocessor.load(spark, f"{prepared}/{PREPROCESSOR}", model.layout)
     model = replace(model, preprocessor=preprocessor).train(
-        spark.read.parquet(f"{prepared}/vectors"), f"{output}/progress", stop_after
+        spark.read.parquet(f"{prepared}/vectors"), f"{output}/progress", stop_after, monitor
     )
     if len(model.history) >= model.settings.epochs:
         with outputs.publish(spark, output) as folder:
@@ -134,14 +173,23 @@ def train_resumable(
     return model
 
 
-def _prepare_once(rows: DataFrame, output: str, model: NetworkModel, holdout: Holdout) -> str:
-    """The folder with the training vectors, refusing one that was made from other rows."""
+def _prepare_once(
+    rows: DataFrame,
+    output: str,
+    model: NetworkModel,
+    holdout: Holdout,
+    preprocess_all: bool = False,
+) -> str:
+    """The folder with the training vectors, refusing one that was made from other rows.
+
+    ``preprocess_all`` fits the preprocessor on the held-out rows too.
+    """
     spark, row_id = rows.sparkSession, model.layout.row_id
     # The hash skips a null, so each value comes with a flag that keeps it in its column.
     values = ", ".join(f"{name} IS NULL, {name}" for name in ("label", *model.layout.features))
     checked = rows.selectExpr("count(*)", f"bit_xor(xxhash64({row_id}, {values}))")
     row_count, checksum = checked.head()
-    origin = {"rows": row_count, "checksum": checksum}
+    origin = {"rows": row_count, "checksum": checksum, "preprocess_all": preprocess_all}
     origin |= asdict(holdout) | asdict(model.preprocessor.recipe)
     if outputs.published(spark, output):
         folder = outputs.current_run(spark, output)
@@ -151,7 +199,8 @@ def _prepare_once(rows: DataFrame, output: str, model: NetworkModel, holdout: Ho
     rows = holdout.split(rows, row_id)
     require_both_labels(*label_totals(subset(rows, FIT)))
     with outputs.publish(spark, output) as folder:
-        model = replace(model, preprocessor=model.preprocessor.fit(subset(rows, FIT)))
+        seen = rows if preprocess_all else subset(rows, FIT)
+        model = replace(model, preprocessor=model.preprocessor.fit(seen))
         model.preprocessor.save(f"{folder}/{PREPROCESSOR}")
         outputs.save_table(model.training_vectors(rows), f"{folder}/vectors")
         outputs.save_json(spark, f"{folder}/origin.json", origin)
