@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.errors import ClickloomError, SettingError
 from clickloom.layout import IMPRESSIONS, LINES, Layout
 from clickloom.models.base import ClickModel
+from clickloom.models.calibration import Calibration
 from clickloom.models.network import NetworkModel
 from clickloom.models.presets import PRESETS, preset
 from clickloom.models.saved import load_model
 from clickloom.operators.sampling import Holdout
-from clickloom.plans import experiments, reports, serving, training
+from clickloom.plans import experiments, monitoring, reports, search, serving, training
 from clickloom.plans.ingest import ingest
 from clickloom.session import build_session
 from clickloom.sources.lines import LineFormat, read_lines
@@ -93,6 +94,40 @@ def _train_resumable(spark: SparkSession, args: Arguments) -> None:
     model.history_table().show(len(model.history))
 
 
+def _train_monitored(spark: SparkSession, args: Arguments) -> None:
+    """Train a network on raw lines, publishing each epoch before the next; a rerun goes on."""
+    log = training.train_monitored(spark, args.source, args.output, _model(args), _holdout(args))
+    log.orderBy("epoch_no").show(log.count())
+
+
+def _search(spark: SparkSession, args: Arguments) -> None:
+    """Cross-validate the penalty of the sparse logistic model, and save the best model."""
+    rows, model = _typed(spark, args.table, args), _model(args)
+    trials = search.search_penalty(rows, args.output, model, args.penalties, args.folds)
+    trials.show(trials.count())
+
+
+def _calibrate(spark: SparkSession, args: Arguments) -> None:
+    """Fit and save a correction of a saved model's probabilities, and score two tables with it."""
+    model = load_model(spark, args.model_folder, _layout(args))
+    monitoring.calibrate(model, *_old_and_new(spark, args), args.output)
+    print(current_run(spark, args.output))
+
+
+def _drift(spark: SparkSession, args: Arguments) -> None:
+    """Rank the features and a saved model's score by how far new traffic has moved."""
+    model = load_model(spark, args.model_folder, _layout(args))
+    monitoring.drift_report(model, *_old_and_new(spark, args), args.output)
+    print(current_run(spark, args.output))
+
+
+def _outages(spark: SparkSession, args: Arguments) -> None:
+    """Measure how a saved model fares when each feature in turn stops arriving."""
+    model = load_model(spark, args.model_folder, _layout(args))
+    monitoring.outage_report(model, _typed(spark, args.table, args), args.output)
+    print(current_run(spark, args.output))
+
+
 def _compare(spark: SparkSession, args: Arguments) -> None:
     """Train several models on one split of a typed table and rank them."""
     models = {name: preset(name, _layout(args)) for name in args.models}
@@ -103,7 +138,8 @@ def _compare(spark: SparkSession, args: Arguments) -> None:
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score raw unlabelled lines with a saved model."""
     model = load_model(spark, args.model_folder, _layout(args))
-    serving.score_lines(model, read_lines(spark, args.source), args.output)
+    calibration = Calibration.load(spark, args.calibration) if args.calibration else None
+    serving.score_lines(model, read_lines(spark, args.source), args.output, calibration)
     print(current_run(spark, args.output))
 
 
@@ -156,6 +192,11 @@ def _typed(spark: SparkSession, path: str, args: Arguments) -> DataFrame:
     return read_parquet(spark, path, _layout(args).schema(), spread=True)
 
 
+def _old_and_new(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    new = read_parquet(spark, args.new_table, _layout(args).schema(labelled=False), spread=True)
+    return _typed(spark, args.table, args), new
+
+
 def _holdout(args: Arguments) -> Holdout:
     return Holdout(args.validation_share, args.split_seed, stratified=not args.unstratified)
 
@@ -206,12 +247,22 @@ def _parser() -> argparse.ArgumentParser:
     train = command(_train, by_line, model=list(PRESETS), train=lines, test=lines, output=output)
     resume = command(_train_resumable, by_impression, model=networks, table=table, output=output)
     resume.add_argument("--stop-after", type=int, metavar="EPOCH")
+    watched = command(_train_monitored, by_line, model=networks, source=lines, output=output)
+    tune = command(_search, by_impression, table=table, output=output)
+    tune.add_argument("--penalties", nargs="+", type=float, default=search.PENALTIES, metavar="C")
+    tune.add_argument("--folds", type=int, default=search.FOLDS)
+    tune.set_defaults(model="sparse_logistic")
     compare = command(_compare, by_impression, table=table, output=output)
     compare.add_argument(
         "--models", nargs="+", choices=list(PRESETS), default=["logistic", "boosted_trees", "mlp"]
     )
     saved = "a saved model, or the output folder of a training job"
-    command(_score, by_line, model_folder=saved, source=lines, output=output)
+    score = command(_score, by_line, model_folder=saved, source=lines, output=output)
+    score.add_argument("--calibration", help="the output folder of the calibrate command")
+    new = "a Parquet table of typed rows, which need no label"
+    for job in (_calibrate, _drift):
+        command(job, by_impression, model_folder=saved, table=table, new_table=new, output=output)
+    command(_outages, by_impression, model_folder=saved, table=table, output=output)
     command(_export, by_line, model_folder=saved, source=lines, output=output)
     stream = command(
         _stream, by_impression, job=STREAMS, source="the folder to watch", output=output
@@ -227,9 +278,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (load, train):
         sub.add_argument("--max-lines", type=int, help="for a trial, read only the first lines")
-    for sub in (train, resume):
+    for sub in (train, resume, watched, tune):
         sub.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
-    for sub in (train, resume, compare):
+    for sub in (train, resume, watched, compare):
         sub.add_argument("--validation-share", type=float, default=Holdout.share)
         sub.add_argument("--split-seed", type=int, default=Holdout.seed)
         sub.add_argument("--unstratified", action="store_true", help="split regardless of label")

@@ -13,6 +13,7 @@ from clickloom.features.preprocessor import Preprocessor
 from clickloom.functions.literals import text
 from clickloom.functions.measures import predicts_click
 from clickloom.models.base import PREPROCESSOR, ClickModel
+from clickloom.models.calibration import Calibration
 from clickloom.models.linear import LogisticModel
 from clickloom.models.network import NetworkModel
 from clickloom.models.onnx import onnx_probability, to_onnx
@@ -30,10 +31,15 @@ def score_rows(model: ClickModel, rows: DataFrame, output: str) -> DataFrame:
     return outputs.publish_table(_predictions(model, rows), "scores", output)
 
 
-def score_lines(model: ClickModel, lines: DataFrame, output: str) -> DataFrame:
-    """``score_rows`` for raw unlabelled lines; the broken ones are published as ``quarantine``."""
+def score_lines(
+    model: ClickModel, lines: DataFrame, output: str, calibration: Calibration | None = None
+) -> DataFrame:
+    """``score_rows`` for raw unlabelled lines; the broken ones are published as ``quarantine``.
+
+    A ``calibration`` corrects the probabilities before the labels are predicted from them.
+    """
     line_format = LineFormat(model.layout, labelled=False)
-    predictions = _predictions(model, line_format.accepted(lines))
+    predictions = _predictions(model, line_format.accepted(lines), calibration)
     with outputs.publish(lines.sparkSession, output) as folder:
         outputs.save_table(line_format.rejected(lines), f"{folder}/quarantine")
         return outputs.save_table(predictions, f"{folder}/scores")
@@ -56,9 +62,11 @@ def export_models(models: Mapping[str, ClickModel], rows: DataFrame, output: str
     return checks
 
 
-def _predictions(model: ClickModel, rows: DataFrame) -> DataFrame:
-    predicted = f"int({predicts_click('probability')}) AS predicted_label"
-    return model.score(rows).selectExpr("*", predicted)
+def _predictions(
+    model: ClickModel, rows: DataFrame, calibration: Calibration | None = None
+) -> DataFrame:
+    scores = calibration.apply(model.score(rows)) if calibration else model.score(rows)
+    return scores.selectExpr("*", f"int({predicts_click('probability')}) AS predicted_label")
 
 
 def _export(name: str, model: ClickModel, rows: DataFrame, folder: str) -> DataFrame:
