@@ -11,7 +11,7 @@ def linear_scores(table: str) -> str:
     SELECT impression_id, 1 / (1 + exp(
                - (SELECT coefficient FROM linear_terms WHERE term = 'intercept')
                - sum(coefficient * (if(feature LIKE 'c%', coalesce(code_out, -1), input) - center)
-                     / spread))) AS probability
+                     / spread ORDER BY feature))) AS probability
     FROM {saved_inputs(table, "linear")} JOIN linear_terms t ON t.term = feature
     LEFT JOIN linear_codes c ON c.term = feature AND code_in = input GROUP BY impression_id"""
 

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions.literals import double
+from clickloom.functions.literals import double, text
 from clickloom.layout import IMPRESSIONS, LINES, Layout
 from clickloom.models.base import ClickModel
+from clickloom.models.layers import DEEPFM
 from clickloom.models.linear import LogisticModel
 from clickloom.models.network import NetworkModel
 from clickloom.models.presets import PRESETS, preset
+from clickloom.models.saved import stored_linear_model, stored_networks
+from clickloom.operators.concurrency import together
 from clickloom.operators.sampling import Holdout
-from clickloom.plans import experiments, reports, training
+from clickloom.plans import experiments, monitoring, reports, search, training
 from clickloom.sources.storage import scratch_folder
 from clickloom.sources.tables import read_table, table_path
 
@@ -76,6 +82,54 @@ def train_deepfm_resumable(spark: SparkSession, data_dir: str, pause_after: int
     return training.train_resumable(rows, output, _model(spark, "deepfm")).history_table()
 
 
+def monitored_training_job(spark: SparkSession, data_dir: str, failing_epoch: int = 9) -> DataFrame:
+    """Rehearse a late failure of the three raw-line networks, resume them and return their logs."""
+    source = table_path(data_dir, "train_lines")
+    jobs = {
+        "mlp_baseline_job": "mlp_baseline",
+        "mlp_click_model_job": "mlp",
+        "deepfm_click_model_job": "deepfm",
+    }
+
+    def fail(epoch_no: int, done: int, blocks: int) -> None:
+        if epoch_no == failing_epoch:
+            raise _RehearsedFailure
+
+    def rehearse(job: str) -> DataFrame:
+        output, model = scratch_folder(spark, job), _model(spark, jobs[job], LINES)
+        with suppress(_RehearsedFailure):
+            training.train_monitored(spark, source, output, model, monitor=fail)
+        log = training.train_monitored(spark, source, output, model)
+        return log.selectExpr(f"{text(job)} AS job_name", "*")
+
+    return reduce(DataFrame.union, together(spark, *(partial(rehearse, job) for job in jobs)))
+
+
+def sparse_logistic_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the penalty of a regression with a weight per category, and save the best."""
+    rows = _impressions(spark, data_dir)
+    return search.search_penalty(rows, scratch_folder(spark, "search")).drop("c")
+
+
+def calibrated_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the stored logistic model against observed clicks, and score all impressions."""
+    model, output = stored_linear_model(spark, data_dir), scratch_folder(spark, "calibration")
+    return monitoring.calibrate(model, *_old_and_new(spark, data_dir), output)
+
+
+def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features and the stored logistic model's score by how far new traffic has moved."""
+    model, output = stored_linear_model(spark, data_dir), scratch_folder(spark, "drift")
+    return monitoring.drift_report(model, *_old_and_new(spark, data_dir), output)
+
+
+def feature_outage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how the stored DeepFM fares when each feature in turn stops arriving."""
+    [model] = stored_networks(spark, data_dir, DEEPFM)
+    rows = _impressions(spark, data_dir)
+    return monitoring.outage_report(model, rows, scratch_folder(spark, "outages"))
+
+
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a regression, boosted trees and a network on one split and rank them."""
     models = {"logistic": LogisticModel()} | {
@@ -90,6 +144,10 @@ def engineered_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.feature_lift(_impressions(spark, data_dir), scratch_folder(spark, "lift"))
 
 
+class _RehearsedFailure(Exception):
+    """Ends a training attempt on purpose."""
+
+
 def _model(spark: SparkSession, name: str, layout: Layout = IMPRESSIONS) -> ClickModel:
     workers = spark.conf.get(WORKERS_SETTING, None)
     if workers and isinstance(PRESETS[name], NetworkModel):
@@ -101,6 +159,11 @@ def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "impressions", spread=True)
 
 
+def _old_and_new(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    new = read_table(spark, data_dir, "unlabelled_impressions", spread=True)
+    return _impressions(spark, data_dir), new
+
+
 def _from_rows(spark: SparkSession, data_dir: str, name: str) -> training.Trained:
     rows = _impressions(spark, data_dir)
     return training.train_from_rows(rows, scratch_folder(spark, name), _model(spark, name))

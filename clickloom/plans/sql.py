@@ -1,6 +1,7 @@
 """What the report jobs return, stated independently in DuckDB's SQL for the tests."""
 
-from clickloom.features.sql import long_form
+from clickloom.features.sql import filled, long_form
+from clickloom.models.sql import linear_scores
 from clickloom.profiling.sql import IV_RANKING, LABEL_CORRELATION_RANKING, MISSING_VALUES
 from clickloom.sources.sql import CATEGORICAL, INGEST_STRICT_LINES, INGEST_TRAIN_LINES, NUMERIC
 
@@ -34,3 +35,36 @@ PROFILE_REPORT_JOB = f"WITH sound AS MATERIALIZED ({INGEST_STRICT_LINES})" + " U
     FROM {long_form("sound", names)} GROUP BY feature"""
     for kind, names, description in KINDS
 )
+
+FEATURE_DRIFT_JOB = f"""
+WITH traffic AS (SELECT false AS is_new, * EXCLUDE (label) FROM impressions
+                 UNION ALL BY NAME SELECT true AS is_new, * FROM unlabelled_impressions),
+     numbers AS MATERIALIZED (
+         SELECT is_new, feature, x FROM {long_form("traffic", NUMERIC)}
+         UNION ALL SELECT false, 'probability', probability FROM ({linear_scores("impressions")})
+         UNION ALL SELECT true, 'probability', probability
+                   FROM ({linear_scores("unlabelled_impressions")})),
+     edges AS (
+         SELECT feature, [sorted[k * (len(sorted) - 1) // 10 + 1] FOR k IN range(1, 10)] AS cuts
+         FROM (SELECT feature, list(x ORDER BY x) AS sorted FROM numbers
+               WHERE isfinite(x) AND NOT is_new GROUP BY feature)),
+     binned AS (
+         SELECT is_new, feature,
+                if(isfinite(x), coalesce(len([c FOR c IN cuts IF c < x]), 0)::TEXT, 'missing') bin
+         FROM numbers LEFT JOIN edges USING (feature)
+         UNION ALL
+         SELECT is_new, feature,
+                CASE WHEN x = 'UNK' THEN 'missing'
+                     WHEN sum((NOT is_new)::INT) OVER (PARTITION BY feature, x) >= 100 THEN '=' || x
+                     ELSE 'other' END
+         FROM {filled("traffic")}),
+     shares AS (
+         SELECT feature, bin,
+                sum((NOT is_new)::INT) / (SELECT greatest(count(*), 1) FROM impressions) AS p,
+                sum(is_new::INT) / (SELECT greatest(count(*), 1) FROM unlabelled_impressions) AS q
+         FROM binned GROUP BY feature, bin)
+SELECT *, (row_number() OVER (ORDER BY round(psi, 9) DESC, feature))::INT AS rank_no
+FROM (SELECT feature, count(*) AS bin_count, sum((q - p) * ln((q + 1e-10) / (p + 1e-10))) AS psi,
+             sum(if(bin = 'missing', p, 0)) AS old_missing_share,
+             sum(if(bin = 'missing', q, 0)) AS new_missing_share
+      FROM shares GROUP BY feature)"""
