@@ -77,8 +77,8 @@ def test_drift_of_a_worked_case(spark):
         ("x", 3, psi, 0.25, 0.25, 2),
         ("empty", 0, 0, 0, 0, 3),
     ]
-    uncut = drift.numeric_bins(old.limit(0), new, ["x"]).collect()
-    assert {row[1:] for row in uncut} == {("range", None, None, 0, 3), ("missing", None, None, 0, 1)}
+    uncut = {row[1:] for row in drift.numeric_bins(old.limit(0), new, ["x"]).collect()}
+    assert uncut == {("range", None, None, 0, 3), ("missing", None, None, 0, 1)}
 
 
 def test_an_outage_equals_scoring_rows_without_the_feature(network, toy_rows, tmp_path):
