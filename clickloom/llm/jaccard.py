@@ -8,11 +8,14 @@
    groups a document has to be held against. Common shingles are never joined on.
 4. A document's overlap with a group's union bounds its overlap with every member. The group is
    opened, and exact overlaps are counted, only where that bound reaches the threshold.
+
+Counting links opens every qualifying pair of groups. Deduplication needs only the components, and
+skips the pairs that are known to be connected, so a crowd of near copies takes linear time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -26,14 +29,34 @@ from xxhash import xxh3_128_digest
 from clickloom.errors import SettingError
 from clickloom.llm import columnar
 from clickloom.llm.corpus import KEY, Store, keyed_rows, workspace
-from clickloom.llm.linking import Side, Tile, distinct_nodes, label_rows, tally_links
+from clickloom.llm.linking import (
+    Side,
+    Tile,
+    connected_components,
+    distinct_nodes,
+    label_rows,
+    tally_links,
+)
 from clickloom.llm.ngrams import Block, join_counts, ngram_hashes, word_blocks
+from clickloom.operators.joins import sized_join
+from clickloom.operators.ranking import over
 from clickloom.sources.storage import materialize
 
 GROUP_MEMBERS = 1024
 GROUP_BYTES = 4 << 20
 MATRIX_CELLS = 4 << 20
 
+# Documents with one signature are a crowd if they fill more groups than this. With fewer, opening
+# all their pairs costs less than a second pass.
+CROWD_GROUPS = 64
+
+# Groups of one family need no comparing with each other. A component's family is its root node.
+NO_FAMILY = -1
+COMPARED_ALREADY = -(2**63)
+
+# Finds links between nodes, as the stored tallies of ``tally_links``.
+Search = Callable[[DataFrame, Fraction, Store], DataFrame]
+
 
 def link_documents(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id, n_links``.
@@ -46,7 +69,7 @@ def link_documents(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     A null or wordless text has no shingle and no link. Rows are compared by text alone, so a
     repeated row is a copy like any other. A null id names a component only if it has no other.
     """
-    linked = _link(docs, shingle_words, threshold)
+    linked = _link(docs, shingle_words, threshold, _all_links)
     return linked.selectExpr("identity.doc_id", "n_shingles", "head.doc_id component_id", "n_links")
 
 
@@ -54,31 +77,76 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """One row of each component of ``link_documents``, with all its columns: the smallest id."""
-    heads = _link(docs, shingle_words, threshold).where("identity = head").select("head.*")
+    linked = _link(docs, shingle_words, threshold, _spanning_links)
+    heads = linked.where("identity = head").select("head.*")
     distinct = keyed_rows(docs).dropDuplicates(list(KEY))
     return distinct.join(heads.select(*KEY).distinct(), list(KEY), "semi").select("row.*")
 
 
-def _link(docs: DataFrame, size: int, threshold: float) -> DataFrame:
+def _link(docs: DataFrame, size: int, threshold: float, search: Search) -> DataFrame:
     if size < 1 or not 0 < threshold <= 1:
         raise SettingError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
     with workspace(docs.sparkSession, "jaccard") as store:
         sets = _shingle_sets(docs, size, share, store)
         nodes = store(distinct_nodes(sets, "n_shingles", "signature", "shared"))
-        order = ("signature", "n_shingles", "node")
-        groups = store(
-            nodes.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .mapInArrow(
-                partial(_make_groups, share=share),
-                "block BIGINT, members BINARY, shingles BINARY, cells BINARY, rarest ARRAY<BIGINT>",
-            )
-        )
-        compare = partial(_compare_groups, share=share)
-        tallies = store(tally_links(groups.drop("rarest"), _group_pairs(groups), compare))
         rows = sets.select("identity", "n_shingles", "fingerprint")
-        return materialize(label_rows(rows, nodes, tallies, store))
+        return materialize(label_rows(rows, nodes, search(nodes, share, store), store))
+
+
+def _all_links(nodes: DataFrame, share: Fraction, store: Store) -> DataFrame:
+    groups = store(_grouped(nodes.withColumn("family", F.lit(NO_FAMILY)), share))
+    return store(_tally(groups, _group_pairs(groups), share))
+
+
+def _spanning_links(nodes: DataFrame, share: Fraction, store: Store) -> DataFrame:
+    """Links that give the same components as ``_all_links``, though not the same counts.
+
+    At first, each later group of a crowd meets only the one before it. Crowds are then regrouped
+    by the components found so far, and every pair that could still join two of them is opened.
+    """
+    groups = store(_grouped(nodes.withColumn("family", F.lit(NO_FAMILY)), share))
+    in_order = over(["signature"], ["n_shingles", "block"])
+    places = groups.selectExpr(
+        "block",
+        "signature",
+        f"lag(block) {in_order} AS previous",
+        f"row_number() {in_order} > {CROWD_GROUPS} AS later",
+        f"count(*) {over(['signature'])} > {CROWD_GROUPS} AS crowded",
+    )
+    later = store(places.where("later"))
+    if later.isEmpty():
+        return store(_tally(groups, _group_pairs(groups), share))
+
+    pairs = _group_pairs(groups.join(later, "block", "anti"))
+    early = store(_tally(groups, pairs.union(later.select("previous", "block")), share))
+    stars = connected_components(early.select("node", "parent"), store)
+    families = stars.union(stars.select("parent", "parent").distinct()).toDF("node", "family")
+    crowds = sized_join(nodes, later.select("signature").distinct(), ["signature"])
+    crowds = crowds.join(families, "node", "left").fillna({"family": NO_FAMILY})
+    others = groups.join(places.where("crowded"), "block", "anti")
+    groups = store(_grouped(crowds, share)).unionByName(
+        others.withColumn("family", F.lit(COMPARED_ALREADY))
+    )
+    return early.union(store(_tally(groups, _pairs_across_families(groups), share)))
+
+
+def _grouped(nodes: DataFrame, share: Fraction) -> DataFrame:
+    order = ("signature", "family", "n_shingles", "node")
+    return (
+        nodes.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(
+            partial(_make_groups, share=share),
+            "block BIGINT, signature BIGINT, n_shingles BIGINT, family BIGINT, "
+            "members BINARY, shingles BINARY, cells BINARY, rarest ARRAY<BIGINT>",
+        )
+    )
+
+
+def _tally(groups: DataFrame, pairs: DataFrame, share: Fraction) -> DataFrame:
+    blocks = groups.select("block", "members", "shingles", "cells")
+    return tally_links(blocks, pairs, partial(_compare_groups, share=share))
 
 
 def _shingle_sets(docs: DataFrame, size: int, share: Fraction, store: Store) -> DataFrame:
@@ -153,12 +221,18 @@ def _make_groups(batches: columnar.Batches, share: Fraction) -> columnar.Batches
         rare[columnar.ranges(offsets[:-1], probes)] = True
 
         groups = []
-        for group in columnar.bounded_runs(columnar.numbers(batch["signature"]), GROUP_MEMBERS):
+        signatures, families = (columnar.numbers(batch[name]) for name in ("signature", "family"))
+        for group in columnar.bounded_runs(signatures, GROUP_MEMBERS):
+            block, family = nodes[group.start], families[group.start]
+            connected = family != NO_FAMILY and (families[group] == family).all()
             own = slice(offsets[group.start], offsets[group.stop])
             union, cells = np.unique(shared[own], return_inverse=True)
             groups.append(
                 {
-                    "block": nodes[group.start],
+                    "block": block,
+                    "signature": signatures[group.start],
+                    "n_shingles": sizes[group.start],
+                    "family": family if connected else NO_FAMILY - 1 - block,
                     "members": members[group].tobytes(),
                     "shingles": union.tobytes(),
                     "cells": cells.astype(np.int32).tobytes(),
@@ -178,6 +252,14 @@ def _group_pairs(groups: DataFrame) -> DataFrame:
     return meetings.select("low", "high").distinct()
 
 
+def _pairs_across_families(groups: DataFrame) -> DataFrame:
+    """``_group_pairs`` without those of one family, which are not even listed on the way."""
+    entries = groups.select(F.explode("rarest").alias("shingle"), "family", "block")
+    others = entries.toDF("shingle", "other", "high")
+    meetings = entries.join(others.drop("high").distinct(), "shingle").where("other < family")
+    return meetings.join(others, ["shingle", "other"]).selectExpr("block AS low", "high").distinct()
+
+
 class _Opened:
     """The members of a group that hold enough of some shingles of its union, and which ones."""
 

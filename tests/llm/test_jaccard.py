@@ -42,6 +42,36 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(bag(kept, "doc_id", "text").elements()) == [rows[1], rows[3], rows[5]]
 
 
+def test_crowds_keep_every_link_that_matters(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(jaccard, "GROUP_MEMBERS", 3)
+    monkeypatch.setattr(jaccard, "CROWD_GROUPS", 1)
+    # All share a body, and only those that also share three of their four endings are linked.
+    choose, endings = random.Random(1), [prose(50 + n, 30) for n in range(24)]
+    rows = [(n, " ".join([prose(30, 220), *choose.sample(endings, 4)])) for n in range(120)]
+    rows += [(200 + n, edited(prose(31, 200), n, n % 9)) for n in range(60)]
+    rows += [(300, prose(32, 90)), (301, edited(prose(32, 90), 1, 1)), (302, None), (303, "")]
+    heads = {head for _, _, head, _ in plain.jaccard_groups(rows, 3, "0.8")}
+    kept = jaccard.drop_near_duplicates(documents(spark, rows), 3, 0.8)
+    assert 20 < len(heads) < 120
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(heads)
+
+
+def test_a_crowd_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    opened = []
+
+    def counting(blocks, pairs, compare):
+        opened.append(pairs.count())
+        return linking.tally_links(blocks, pairs, compare)
+
+    monkeypatch.setattr(jaccard, "GROUP_MEMBERS", 4)
+    monkeypatch.setattr(jaccard, "CROWD_GROUPS", 8)
+    monkeypatch.setattr(jaccard, "tally_links", counting)
+    rows = [(n, f"{prose(30, 200)} copy{n}") for n in range(400)]
+    kept = jaccard.drop_near_duplicates(documents(spark, rows))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert sum(opened) < 150, "the 100 groups have 4,950 pairs"
+
+
 def test_components_of_a_long_path_and_a_hub(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(linking, "FOREST_BYTES", 400)
     path = random.Random(0).sample(range(100), 100)
