@@ -39,7 +39,7 @@ from clickloom.llm.linking import (
 )
 from clickloom.llm.ngrams import Block, join_counts, ngram_hashes, word_blocks
 from clickloom.operators.joins import sized_join
-from clickloom.operators.ranking import over
+from clickloom.operators.ranking import over, sum_before
 from clickloom.sources.storage import materialize
 
 GROUP_MEMBERS = 1024
@@ -106,14 +106,13 @@ def _spanning_links(nodes: DataFrame, share: Fraction, store: Store) -> DataFram
     by the components found so far, and every pair that could still join two of them is opened.
     """
     groups = store(_grouped(nodes.withColumn("family", F.lit(NO_FAMILY)), share))
-    in_order = over(["signature"], ["n_shingles", "block"])
+    window = (["signature"], ["n_shingles", "block"])
     places = groups.selectExpr(
         "block",
         "signature",
-        f"lag(block) {in_order} AS previous",
-        f"row_number() {in_order} > {CROWD_GROUPS} AS later",
-        f"count(*) {over(['signature'])} > {CROWD_GROUPS} AS crowded",
-    )
+        f"lag(block) {over(*window)} AS previous",
+        f"{sum_before('fullness', *window)} >= {CROWD_GROUPS} AS later",
+    ).selectExpr("*", f"max(later) {over(['signature'])} AS crowded")
     later = store(places.where("later"))
     if later.isEmpty():
         return store(_tally(groups, _group_pairs(groups), share))
@@ -138,7 +137,7 @@ def _grouped(nodes: DataFrame, share: Fraction) -> DataFrame:
         .sortWithinPartitions(*order)
         .mapInArrow(
             partial(_make_groups, share=share),
-            "block BIGINT, signature BIGINT, n_shingles BIGINT, family BIGINT, "
+            "block BIGINT, signature BIGINT, n_shingles BIGINT, family BIGINT, fullness DOUBLE, "
             "members BINARY, shingles BINARY, cells BINARY, rarest ARRAY<BIGINT>",
         )
     )
@@ -226,6 +225,7 @@ def _make_groups(batches: columnar.Batches, share: Fraction) -> columnar.Batches
             block, family = nodes[group.start], families[group.start]
             connected = family != NO_FAMILY and (families[group] == family).all()
             own = slice(offsets[group.start], offsets[group.stop])
+            fullness = max(len(nodes[group]) / GROUP_MEMBERS, shared[own].nbytes / GROUP_BYTES)
             union, cells = np.unique(shared[own], return_inverse=True)
             groups.append(
                 {
@@ -233,6 +233,7 @@ def _make_groups(batches: columnar.Batches, share: Fraction) -> columnar.Batches
                     "signature": signatures[group.start],
                     "n_shingles": sizes[group.start],
                     "family": family if connected else NO_FAMILY - 1 - block,
+                    "fullness": fullness,
                     "members": members[group].tobytes(),
                     "shingles": union.tobytes(),
                     "cells": cells.astype(np.int32).tobytes(),
