@@ -5,13 +5,16 @@ after a projection. The vectors are sorted by their cells in a grid of that widt
 principal axes. Two intervals of this sequence are joined by joining their parts, unless their
 bounding boxes lie further apart than epsilon. Spark runs this recursion down to blocks of bounded
 size, and each task goes on within a pair of blocks. No link is missed.
+
+The recursion also ends where the balls around two intervals lie within epsilon as a whole. All
+their pairs are then linked, so a tight crowd of near copies is counted and not compared.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from clickloom.errors import SettingError
 from clickloom.functions.literals import array
 from clickloom.llm import columnar
-from clickloom.llm.corpus import workspace
+from clickloom.llm.corpus import Store, workspace
 from clickloom.llm.linking import Side, Tile, distinct_nodes, label_rows, tally_links
 from clickloom.operators.counts import summarise
 from clickloom.operators.ranking import number_rows
@@ -34,9 +37,11 @@ LEAF_VECTORS = 384
 FAN_OUT = 16
 # The axes are fitted to this many leading components. Cosines always use all of them.
 FITTED_COMPONENTS = 1024
-# Added to the squared reach, so that rounding never rules out a true link.
+# A margin on the squared reach, so that rounding in a bound never decides a link.
 SLACK = 1e-9
 
+CREDIT_TOTALS = ("sum(links) AS links", "min(parent) AS parent", "max(settled) AS settled")
+
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.98, axes: int = 16) -> DataFrame:
     """Per row of ``vec_id, embedding, label``: ``vec_id, n_links, component_id, kept``.
@@ -67,9 +72,15 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, axes: int = 16) ->
         nodes = store(distinct_nodes(rows, "family", "embedding"))
         basis = principal_axes(nodes, axes)
         blocks = store(_grid_ordered_blocks(nodes, basis, math.sqrt(reach)))
-        pairs = _block_pairs(blocks, basis.shape[1], reach)
+        levels = _interval_levels(blocks, basis.shape[1], store)
+        pairs, certain, bridges = _join_intervals(levels, basis.shape[1], reach, store)
+        contents = blocks.join(certain, "block", "left").selectExpr(
+            "block", "members", "dtype", "vectors", "settled IS TRUE AS settled"
+        )
         compare = partial(_compare_blocks, basis=basis, threshold=threshold, reach=reach)
-        tallies = tally_links(blocks.select("block", "members", "dtype", "vectors"), pairs, compare)
+        counted = blocks.select("block", "members").join(certain, "block")
+        counted = counted.mapInArrow(_credit_members, "node BIGINT, parent BIGINT, links BIGINT")
+        tallies = tally_links(contents, pairs, compare).union(counted).union(bridges)
         labelled = label_rows(store(rows.drop("family", "embedding")), nodes, store(tallies), store)
         return materialize(labelled).selectExpr(
             "identity.vec_id", "n_links", "head.vec_id AS component_id", "identity = head AS kept"
@@ -109,8 +120,16 @@ def _leading(embeddings: pa.Array, width: int) -> np.ndarray:
     return points
 
 
+def _project(units: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    return units[:, : len(basis)] @ basis[: units.shape[1]]
+
+
 def _grid_ordered_blocks(nodes: DataFrame, basis: np.ndarray, epsilon: float) -> DataFrame:
-    """Blocks of one family, numbered in grid order, with the ``lows`` and ``highs`` of a box."""
+    """Blocks of one family, numbered in grid order.
+
+    Each has a box on the axes (``lows``, ``highs``), a ball in the whole space (``centre``,
+    ``radius``), its number of rows as ``weight`` and its smallest node as ``root``.
+    """
 
     def cells(embeddings: pa.Array) -> pa.Array:
         places = np.floor(_leading(embeddings, len(basis)) @ basis / epsilon).astype(np.int32)
@@ -120,14 +139,20 @@ def _grid_ordered_blocks(nodes: DataFrame, basis: np.ndarray, epsilon: float) ->
         for batch in columnar.regroup(batches, "embedding", BLOCK_BYTES):
             for some in columnar.bounded_runs(np.asarray(batch["family"]), BLOCK_VECTORS):
                 block = batch[some]
-                points = _leading(block["embedding"], len(basis)) @ basis
                 components = block["embedding"].flatten().to_numpy()
+                units = _unit(components.reshape(len(block), -1))
+                points, centre = _project(units, basis), units.mean(axis=0)
+                members = np.stack([block["node"], block["weight"]])
                 yield pa.record_batch(
                     {
                         "family": block["family"][:1],
                         "lows": [points.min(axis=0)],
                         "highs": [points.max(axis=0)],
-                        "members": [np.stack([block["node"], block["weight"]]).tobytes()],
+                        "centre": [centre],
+                        "radius": [np.linalg.norm(units - centre, axis=1).max()],
+                        "root": [members[0].min()],
+                        "weight": [members[1].sum()],
+                        "members": [members.tobytes()],
                         "dtype": [components.dtype.name],
                         "vectors": [components.tobytes()],
                     }
@@ -139,46 +164,101 @@ def _grid_ordered_blocks(nodes: DataFrame, basis: np.ndarray, epsilon: float) ->
     ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("cell")
     blocks = ordered.mapInArrow(
         cut,
-        "family STRING, lows ARRAY<DOUBLE>, highs ARRAY<DOUBLE>, "
-        "members BINARY, dtype STRING, vectors BINARY",
+        "family STRING, lows ARRAY<DOUBLE>, highs ARRAY<DOUBLE>, centre ARRAY<DOUBLE>, "
+        "radius DOUBLE, root BIGINT, weight BIGINT, members BINARY, dtype STRING, vectors BINARY",
     )
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _block_pairs(blocks: DataFrame, axes: int, reach: float) -> DataFrame:
-    """The pairs ``low < high`` of blocks that may hold a link, from the whole sequence down."""
-    boxes = blocks.selectExpr("0 AS sequence", "block", "family", "lows", "highs")
-    ranked = number_rows(boxes, "sequence", ["block"], "place")
-    widths, count = [1], blocks.count()
-    while widths[0] * FAN_OUT < count:
-        widths.insert(0, widths[0] * FAN_OUT)
+def _distance(one: str, other: str) -> str:
+    squares = f"zip_with({one}, {other}, (x, y) -> (x - y) * (x - y))"
+    return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+
 
-    box = (
-        "struct(min(block) AS block, min(family) AS first, max(family) AS last, "
-        f"{array(f'min(lows[{axis}])' for axis in range(axes))} AS lows, "
-        f"{array(f'max(highs[{axis}])' for axis in range(axes))} AS highs) AS box"
+def _interval_levels(blocks: DataFrame, axes: int, store: Store) -> list[DataFrame]:
+    """The bounds of the blocks, then of ``FAN_OUT`` of those and so on, numbered as ``part``."""
+    bounds = blocks.selectExpr(
+        "* EXCEPT (family, members, dtype, vectors)", "family AS first", "family AS last"
     )
+    ranked = number_rows(bounds.withColumn("sequence", F.lit(0)), "sequence", ["block"], "part")
+    levels, count = [ranked], blocks.count()
+    while FAN_OUT ** len(levels) < count:
+        wholes = summarise(
+            levels[-1].withColumn("part", F.expr(f"part DIV {FAN_OUT}")),
+            ["part"],
+            *(f"min({name}) AS {name}" for name in ("block", "root", "first")),
+            "max(last) AS last",
+            "sum(weight) AS weight",
+            f"{array(f'min(lows[{axis}])' for axis in range(axes))} AS lows",
+            f"{array(f'max(highs[{axis}])' for axis in range(axes))} AS highs",
+            "min_by(centre, block) AS centre",
+            "collect_list(struct(centre, radius)) AS balls",
+        )
+        reaches = f"transform(balls, ball -> ball.radius + {_distance('ball.centre', 'centre')})"
+        levels.append(store(wholes.selectExpr("* EXCEPT (balls)", f"array_max({reaches}) radius")))
+    return levels
+
+
+def _join_intervals(
+    levels: list[DataFrame], axes: int, reach: float, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Join the sequence with itself, from the longest intervals down to the blocks.
+
+    Gives the pairs ``low < high`` of blocks that are still in doubt, and two accounts of the
+    intervals that are linked throughout. One says per ``block`` how many ``links`` each member
+    has from them, to which ``parent`` they lead, and whether the block itself is ``settled``.
+    The other holds the edges between the intervals' roots, as tallies.
+    """
     gaps = (
         f"pow(greatest(0, a.lows[{axis}] - b.highs[{axis}], b.lows[{axis}] - a.highs[{axis}]), 2)"
         for axis in range(axes)
     )
-    near = f"a_part <= b_part AND a.last >= b.first AND {' + '.join(gaps)} <= {reach!r}D"
-    pairs = blocks.sparkSession.range(1).selectExpr("id AS a_whole", "id AS b_whole")
-    for width in widths:
-        parts = summarise(ranked.withColumn("part", F.expr(f"place DIV {width}")), ["part"], box)
+    near = f"a.part <= b.part AND a.last >= b.first AND {' + '.join(gaps)} <= {reach!r}D"
+    farthest = f"{_distance('a.centre', 'b.centre')} + a.radius + b.radius"
+    all_linked = f"a.first = b.last AND pow({farthest}, 2) <= {reach - 2 * SLACK!r}D"
+
+    pairs = levels[0].sparkSession.range(1).selectExpr("id AS a_whole", "id AS b_whole")
+    credits, bridges = [], []
+    for level, parts in reversed(list(enumerate(levels))):
         for side in "ab":
-            columns = (f"part DIV {FAN_OUT} AS {side}_whole", f"part {side}_part", f"box {side}")
-            pairs = pairs.join(parts.selectExpr(*columns), f"{side}_whole")
-        pairs = pairs.where(near).selectExpr(
-            "a_part AS a_whole", "b_part AS b_whole", "a.block AS low", "b.block AS high"
-        )
-    return pairs.where("low < high").select("low", "high")
+            own = parts.selectExpr(f"part DIV {FAN_OUT} AS {side}_whole", f"struct(*) AS {side}")
+            pairs = pairs.join(own, f"{side}_whole")
+        brief = (f"struct({s}.part, {s}.block, {s}.root, {s}.weight) AS {s}" for s in "ab")
+        judged = store(pairs.where(near).selectExpr(*brief, f"{all_linked} AS all_linked"))
+        linked, in_doubt = judged.where("all_linked"), judged.where("NOT all_linked")
+        places = levels[0].selectExpr("block", f"part DIV {FAN_OUT**level} AS part")
+        credits.append(places.join(_credit_parts(linked), "part"))
+        bridges.append(linked.selectExpr("a.root AS node", "b.root AS parent", "0L AS links"))
+        pairs = in_doubt.selectExpr("a.part AS a_whole", "b.part AS b_whole")
+    return (
+        in_doubt.selectExpr("a.block AS low", "b.block AS high").where("low < high"),
+        store(summarise(reduce(DataFrame.union, credits), ["block"], *CREDIT_TOTALS)),
+        reduce(DataFrame.union, bridges),
+    )
+
+
+def _credit_parts(linked: DataFrame) -> DataFrame:
+    both_ways = linked.select("a", "b").union(linked.where("a.part < b.part").select("b", "a"))
+    credits = both_ways.selectExpr(
+        "a.part", "b.weight AS links", "a.root AS parent", "a.part = b.part AS settled"
+    )
+    return summarise(credits, ["part"], *CREDIT_TOTALS)
+
+
+def _credit_members(batches: columnar.Batches) -> columnar.Batches:
+    for row in columnar.single_rows(batches):
+        [block] = row.to_pylist()
+        nodes, weights = np.frombuffer(block["members"], np.int64).reshape(2, -1)
+        parents, links = np.full(len(nodes), block["parent"]), block["links"]
+        # An interval that is linked with itself has counted each node's own rows too.
+        links = links - block["settled"] * weights
+        yield pa.record_batch({"node": nodes, "parent": parents, "links": links})
 
 
 def _open_block(block: dict, basis: np.ndarray) -> tuple[Side, np.ndarray, np.ndarray]:
     side = Side(*np.frombuffer(block["members"], np.int64).reshape(2, -1))
     units = _unit(np.frombuffer(block["vectors"], block["dtype"]).reshape(len(side.nodes), -1))
-    return side, units, units[:, : len(basis)] @ basis[: units.shape[1]]
+    return side, units, _project(units, basis)
 
 
 def _compare_blocks(

@@ -9,8 +9,9 @@
 4. A document's overlap with a group's union bounds its overlap with every member. The group is
    opened, and exact overlaps are counted, only where that bound reaches the threshold.
 
-Counting links opens every qualifying pair of groups. Deduplication needs only the components, and
-skips the pairs that are known to be connected, so a crowd of near copies takes linear time.
+A crowd of near copies would make all its pairs of groups qualify. Deduplication needs only the
+components, and skips the pairs that are known to be connected. Counting skips those in the crowd's
+*core*, whose members lie so close to one pivot set that all of them are linked with each other.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from clickloom.llm.linking import (
     tally_links,
 )
 from clickloom.llm.ngrams import Block, join_counts, ngram_hashes, word_blocks
+from clickloom.operators.counts import summarise
 from clickloom.operators.joins import sized_join
 from clickloom.operators.ranking import over, sum_before
 from clickloom.sources.storage import materialize
@@ -95,8 +97,35 @@ def _link(docs: DataFrame, size: int, threshold: float, search: Search) -> DataF
 
 
 def _all_links(nodes: DataFrame, share: Fraction, store: Store) -> DataFrame:
+    """Every link, once. Those within the core of a crowd follow from its size."""
     groups = store(_grouped(nodes.withColumn("family", F.lit(NO_FAMILY)), share))
-    return store(_tally(groups, _group_pairs(groups), share))
+    fullest = "max_by(block, struct(fullness, block)) AS block"
+    crowds = summarise(groups, ["signature"], "sum(fullness) AS filled", fullest)
+    crowds = crowds.where(f"filled > {CROWD_GROUPS}")
+    if crowds.isEmpty():
+        return store(_tally(groups, _group_pairs(groups), share))
+
+    matrix = groups.select("block", "signature", "members", "shingles", "cells")
+    pivots = matrix.join(crowds, "block", "semi").mapInArrow(
+        _pivots, "signature BIGINT, majority ARRAY<BIGINT>"
+    )
+    members = store(
+        sized_join(matrix, pivots, ["signature"]).mapInArrow(
+            partial(_mark_cores, share=share),
+            "signature BIGINT, node BIGINT, weight BIGINT, in_core BOOLEAN",
+        )
+    )
+    core = members.where("in_core")
+    cores = summarise(core, ["signature"], "min(node) AS parent", "sum(weight) AS total")
+    certain = store(
+        sized_join(core, cores, ["signature"]).selectExpr("node", "parent", "total - weight links")
+    )
+    inner = nodes.join(certain.selectExpr("node", "parent AS family"), "node")
+    outer = nodes.join(members.where("NOT in_core"), "node", "semi")
+    outer = outer.withColumn("family", F.lit(NO_FAMILY))
+    others = groups.join(members.selectExpr("node AS block"), "block", "anti")
+    groups = store(_grouped(inner, share).union(_grouped(outer, share))).unionByName(others)
+    return certain.union(store(_tally(groups, _pairs_across_families(groups), share)))
 
 
 def _spanning_links(nodes: DataFrame, share: Fraction, store: Store) -> DataFrame:
@@ -144,7 +173,8 @@ def _grouped(nodes: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _tally(groups: DataFrame, pairs: DataFrame, share: Fraction) -> DataFrame:
-    blocks = groups.select("block", "members", "shingles", "cells")
+    settled = (F.col("family") > NO_FAMILY) | (F.col("family") == COMPARED_ALREADY)
+    blocks = groups.select("block", "members", "shingles", "cells", settled.alias("settled"))
     return tally_links(blocks, pairs, partial(_compare_groups, share=share))
 
 
@@ -243,6 +273,39 @@ def _make_groups(batches: columnar.Batches, share: Fraction) -> columnar.Batches
         yield pa.RecordBatch.from_pylist(groups)
 
 
+def _unpack_group(group: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The members' nodes, weights, sizes and numbers of cells; the union; the cells' columns."""
+    members = np.frombuffer(group["members"], np.int64).reshape(-1, 4).T
+    union = np.frombuffer(group["shingles"], np.int64)
+    return members, union, np.frombuffer(group["cells"], np.int32)
+
+
+def _pivots(batches: columnar.Batches) -> columnar.Batches:
+    """Per group, the shingles that most members hold: what they are near copies of."""
+    for row in columnar.single_rows(batches):
+        (nodes, *_), union, cells = _unpack_group(row.to_pylist()[0])
+        majority = union[2 * np.bincount(cells) > len(nodes)]
+        yield pa.record_batch({"signature": row["signature"], "majority": [majority]})
+
+
+def _mark_cores(batches: columnar.Batches, share: Fraction) -> columnar.Batches:
+    """Jaccard distance is a metric: sets within half its limit of one pivot are all linked."""
+    for row in columnar.single_rows(batches):
+        [group] = row.to_pylist()
+        (nodes, weights, sizes, held), union, cells = _unpack_group(group)
+        in_pivot = np.isin(union, np.array(group["majority"], np.int64))
+        overlap = columnar.row_sums(in_pivot[cells], columnar.offsets_of(held))
+        together = sizes + len(group["majority"]) - overlap
+        yield pa.record_batch(
+            {
+                "signature": np.full(len(nodes), group["signature"]),
+                "node": nodes,
+                "weight": weights,
+                "in_core": overlap >= _least_overlap(together, (1 + share) / 2),
+            }
+        )
+
+
 def _group_pairs(groups: DataFrame) -> DataFrame:
     """The pairs of groups that meet in a row of the matrix for one of their rarest shingles."""
 
@@ -265,10 +328,10 @@ class _Opened:
     """The members of a group that hold enough of some shingles of its union, and which ones."""
 
     def __init__(self, group: dict, columns: np.ndarray, share: Fraction):
-        nodes, weights, sizes, held = np.frombuffer(group["members"], np.int64).reshape(-1, 4).T
-        place = np.full(len(group["shingles"]) // 8, -1)
+        (nodes, weights, sizes, held), union, cells = _unpack_group(group)
+        place = np.full(len(union), -1)
         place[columns] = np.arange(len(columns))
-        member, column = columnar.owners_of(held), place[np.frombuffer(group["cells"], np.int32)]
+        member, column = columnar.owners_of(held), place[cells]
         bound = np.bincount(member[column >= 0], minlength=len(nodes))
         qualifies = bound >= _least_overlap(sizes, share)
         wanted = qualifies[member] & (column >= 0)

@@ -57,7 +57,8 @@ def tally_links(blocks: DataFrame, pairs: DataFrame, compare: Compare) -> DataFr
     """Compare each block with itself and with its partners: ``node, parent, links``.
 
     ``pairs`` names two different values of ``block`` as ``low`` and ``high``. A pair is a bounded
-    piece of work, and the pairs are dealt evenly, however large a group of similar rows is.
+    piece of work, and the pairs are dealt evenly, however large a group of similar rows is. A
+    block is ``settled`` if the links within it are known, and then meets its partners only.
     """
 
     def side(name: str) -> DataFrame:
@@ -70,7 +71,8 @@ def tally_links(blocks: DataFrame, pairs: DataFrame, compare: Compare) -> DataFr
 
     between = pairs.join(side("low"), "low").join(side("high"), "high")
     between = between.repartition(shuffle_tasks(blocks.sparkSession), "low", "high")
-    work = between.unionByName(side("low"), allowMissingColumns=True)
+    within = side("low").where("NOT low_block.settled")
+    work = between.unionByName(within, allowMissingColumns=True)
     return work.select("low_block", "high_block").mapInArrow(
         lambda batches: _contract(tallies(batches)), "node BIGINT, parent BIGINT, links BIGINT"
     )

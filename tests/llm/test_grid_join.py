@@ -39,7 +39,9 @@ def small_blocks(monkeypatch, as_if_large):
         monkeypatch.setattr(grid_join, name, value)
 
 
-def test_distant_blocks_are_skipped_and_no_link_is_lost(spark, small_blocks, monkeypatch):
+@pytest.fixture
+def counts(monkeypatch):
+    """The number of blocks and of the pairs of them that get compared."""
     counts, tally = [], grid_join.tally_links
 
     def counting(blocks, pairs, compare):
@@ -47,6 +49,10 @@ def test_distant_blocks_are_skipped_and_no_link_is_lost(spark, small_blocks, mon
         return tally(blocks, pairs, compare)
 
     monkeypatch.setattr(grid_join, "tally_links", counting)
+    return counts
+
+
+def test_distant_blocks_are_skipped_and_no_link_is_lost(spark, small_blocks, counts):
     rng = np.random.default_rng(0)
     points = [*rng.normal(size=(400, 3)), *rng.normal(5, 0.5, (100, 3)), *np.ones((100, 3))]
     rows = ODD_VECTORS + [(n, point.tolist(), int(n % 9 == 0)) for n, point in enumerate(points)]
@@ -54,6 +60,15 @@ def test_distant_blocks_are_skipped_and_no_link_is_lost(spark, small_blocks, mon
     assert counts[1] < math.comb(counts[0], 2) / 2
 
 
+def test_a_tight_crowd_is_counted_without_comparing_it(spark, small_blocks, counts):
+    rng = np.random.default_rng(1)
+    crowd, fringe = rng.normal(1, 0.01, (900, 6)), rng.normal(1, 0.2, (12, 6))
+    points = [*crowd, *crowd[:50], *fringe, *rng.normal(size=(40, 6))]
+    rows = [(n, point.tolist(), int(n % 10 == 0)) for n, point in enumerate(points)]
+    assert bag(grid_join.link_vectors(vectors(spark, rows))) == plain.cosine_groups(rows, 0.98)
+    assert counts[1] < math.comb(counts[0], 2) / 3
+
+
 def test_the_query_matches_brute_force(spark, tiny_dir):
     rows = [tuple(row) for row in read_embeddings(spark, tiny_dir).collect()]
     assert bag(queries.similar_embeddings(spark, tiny_dir)) == plain.cosine_groups(rows, 0.98)

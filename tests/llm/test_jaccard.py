@@ -56,7 +56,9 @@ def test_crowds_keep_every_link_that_matters(spark, monkeypatch, as_if_large):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(heads)
 
 
-def test_a_crowd_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+@pytest.fixture
+def opened(monkeypatch):
+    """Makes groups small, and lists how many pairs of them each pass compares."""
     opened = []
 
     def counting(blocks, pairs, compare):
@@ -66,12 +68,27 @@ def test_a_crowd_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "GROUP_MEMBERS", 4)
     monkeypatch.setattr(jaccard, "CROWD_GROUPS", 8)
     monkeypatch.setattr(jaccard, "tally_links", counting)
+    return opened
+
+
+def test_a_crowd_of_near_copies_takes_few_comparisons(spark, opened):
     rows = [(n, f"{prose(30, 200)} copy{n}") for n in range(400)]
     kept = jaccard.drop_near_duplicates(documents(spark, rows))
     assert [row.doc_id for row in kept.collect()] == [0]
     assert sum(opened) < 150, "the 100 groups have 4,950 pairs"
 
 
+def test_the_core_of_a_crowd_is_counted_without_comparing_it(spark, opened, as_if_large):
+    rows = [(n, f"{prose(30, 200)} copy{n}") for n in range(300)]
+    rows += [(300 + n, text) for n, text in rows[:20]]
+    rows += [(400 + n, edited(prose(30, 200), n, 1 + n % 6)) for n in range(18)]
+    rows += [(500 + n, f"{prose(31, 200)} copy{n}") for n in range(60)]
+    rows += [(600, prose(32, 90)), (601, edited(prose(32, 90), 1, 1)), (602, None)]
+    found = jaccard.link_documents(documents(spark, rows), 3, 0.9)
+    assert bag(found) == plain.jaccard_groups(rows, 3, "0.9")
+    assert sum(opened) < 1000, "the 80 groups of the larger crowd have 3,160 pairs"
+
+
 def test_components_of_a_long_path_and_a_hub(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(linking, "FOREST_BYTES", 400)
     path = random.Random(0).sample(range(100), 100)
