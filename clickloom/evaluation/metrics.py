@@ -17,11 +17,10 @@ from clickloom.operators.counts import summarise
 from clickloom.operators.joins import sized_join, skew_join
 from clickloom.operators.ranking import (
     SLICE,
-    cut_into_slices,
     over,
     running_totals,
-    slice_per_task,
     sum_before,
+    totals_within_slices,
 )
 from clickloom.sources.storage import materialize
 
@@ -59,15 +58,14 @@ def quality(scored: DataFrame, groups: Groups) -> DataFrame:
     sums = ("positives", "negatives", "score_sum", "correct", "loss", "ordered_pairs")
     totals = [f"sum({name}) AS {name}" for name in sums]
     place = [*groups, SLICE]
-    lower_in_slice = sum_before("negatives", place, ["score"])
-    sliced = cut_into_slices(score_counts(scored, groups), [*groups, "score"])
-    per_score = slice_per_task(sliced).selectExpr(
+    sliced = totals_within_slices(score_counts(scored, groups), groups, ["score"], "negatives")
+    per_score = sliced.selectExpr(
         "*",
         "(positives + negatives) * score AS score_sum",
         f"if({measures.predicts_click('score')}, positives, negatives) AS correct",
         f"""positives * {measures.surprise("score")}
             + negatives * {measures.surprise("1 - score")} AS loss""",
-        f"positives * ({lower_in_slice} + negatives / 2) AS ordered_pairs",
+        "positives * (negatives_before + negatives / 2) AS ordered_pairs",
     )
     lower_slices = sum_before("negatives", groups, [SLICE])
     per_slice = summarise(per_score, place, *totals).selectExpr(

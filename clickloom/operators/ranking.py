@@ -7,8 +7,10 @@ handled on its own and then shifted by the totals of the slices before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +57,30 @@ def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*_sort_keys(order)).withColumn(SLICE, F.spark_partition_id())
 
 
-def slice_per_task(sliced: DataFrame) -> DataFrame:
-    """Prepare for a window within slices. Its own shuffle by hash would pile some of them up."""
-    return sliced.repartitionById(shuffle_tasks(sliced.sparkSession), SLICE)
+def totals_within_slices(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], count: str
+) -> DataFrame:
+    """Add ``slice_no`` and, as ``_before``, the count of the group's earlier rows in that slice.
+
+    A slice is summed in the task where the range shuffle leaves it. A window would shuffle it anew.
+    """
+    name = f"{count}_before"
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group, carried = None, 0
+        for batch in batches:
+            counts, starts = batch[count].to_numpy(), np.zeros(len(batch), bool)
+            for group in groups:
+                starts[1:] |= np.diff(batch[group].dictionary_encode("encode").indices) != 0
+            first, last = ([batch[group][end].as_py() for group in groups] for end in (0, -1))
+            before = np.cumsum(counts) - counts + (carried if first == open_group else 0)
+            before -= np.maximum.accumulate(before * starts)
+            open_group, carried = last, before[-1] + counts[-1]
+            yield batch.append_column(name, pa.array(before))
+
+    keys = [*groups, *order]
+    sliced = cut_into_slices(rows, keys).sortWithinPartitions(*_sort_keys(keys))
+    return sliced.mapInArrow(accumulate, sliced.withColumn(name, F.expr("0L")).schema)
 
 
 def running_totals(
@@ -76,7 +99,9 @@ def running_totals(
         *(f"{sum_before(w, groups, [SLICE])} AS {w}_shift" for w in weights),
         *(f"sum({w}) {over(groups)} AS {w}_overall" for w in weights),
     )
-    shifted = slice_per_task(sliced).join(F.broadcast(shifts.where("slices > 1")), place, "left")
+    # The window's own shuffle, by hash, would pile some of the slices up.
+    dealt = sliced.repartitionById(shuffle_tasks(rows.sparkSession), SLICE)
+    shifted = dealt.join(F.broadcast(shifts.where("slices > 1")), place, "left")
     return shifted.selectExpr(
         *rows.columns,
         *(f"coalesce({w}_shift, 0) + {sum_before(w, place, order)} AS {w}_before" for w in weights),

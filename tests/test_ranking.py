@@ -25,6 +25,17 @@ def test_running_totals_equal_a_cumulative_sum(skewed):
     assert totals.weight_total.tolist() == by_group.transform("sum").tolist()
 
 
+@pytest.mark.parametrize("groups", [[], ["name"]])
+def test_totals_within_slices_take_one_shuffle(skewed, configure, groups):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    totals = ranking.totals_within_slices(skewed, groups, ["key"], "weight")
+    assert physical_plan(totals).count("Exchange") == 1
+    totals = totals.toPandas().sort_values("key")
+    expected = totals.groupby([*groups, ranking.SLICE]).weight.cumsum() - totals.weight
+    assert len(totals) == 4000
+    assert totals.weight_before.tolist() == expected.tolist()
+
+
 def test_rows_are_numbered_without_gaps(skewed):
     numbered = ranking.number_rows(skewed, "name", ["weight DESC", "key"], "place").toPandas()
     numbered = numbered.sort_values(["weight", "key"], ascending=[False, True])
