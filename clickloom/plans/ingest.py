@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.operators.concurrency import together
 from clickloom.profiling.overview import with_descriptions
 from clickloom.sources import outputs
-from clickloom.sources.lines import TRAIN_FORMAT, LineFormat, read_lines
+from clickloom.sources.lines import TRAIN_FORMAT, LineFormat, read_and_sift
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +36,14 @@ def ingest(
     bad_numbers: BadNumbers = "null",
     max_lines: int | None = None,
 ) -> Loaded:
-    """Publish ``rows``, ``quarantine`` and ``counts.json`` in ``output``; see ``load_lines``.
-
-    ``max_lines`` loads only the first lines, for a trial.
-    """
-    lines = read_lines(spark, source, max_lines)
+    """Publish ``rows``, ``quarantine`` and ``counts.json`` in ``output``; see ``load_lines``."""
     with outputs.publish(spark, output) as folder:
-        return load_lines(lines, folder, line_format, bad_numbers, max_lines)
+        return load_lines(spark, source, folder, line_format, bad_numbers, max_lines)
 
 
 def load_lines(
-    lines: DataFrame,
+    spark: SparkSession,
+    source: str,
     folder: str,
     line_format: LineFormat = TRAIN_FORMAT,
     bad_numbers: BadNumbers = "null",
@@ -55,15 +52,15 @@ def load_lines(
     """Write the accepted lines as typed rows, and the others unchanged with their reason.
 
     ``bad_numbers`` says what a field that is no number leads to: a null, the quarantine of its
-    line, or a failure before anything is written, as does then any other fault. If the lines were
-    read with ``max_lines``, pass it on: ``counts.json`` records it.
+    line, or a failure before anything is written, as does then any other fault. ``max_lines``
+    loads only the first lines, and ``counts.json`` records it.
     """
-    spark, layout = lines.sparkSession, line_format.layout
+    lines, doubtful = read_and_sift(spark, source, line_format, bad_numbers != "null", max_lines)
     if bad_numbers == "fail":
-        line_format.require_sound(lines)
+        line_format.require_sound(doubtful)
     strict = bad_numbers == "quarantine"
     accepted = line_format.accepted(lines, strict=strict)
-    set_aside = line_format.faults(lines) if strict else line_format.rejected(lines)
+    set_aside = line_format.faults(doubtful) if strict else line_format.rejected(doubtful)
 
     def store(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
         stored = outputs.save_table(rows, f"{folder}/{name}")
@@ -71,7 +68,7 @@ def load_lines(
 
     typed, quarantined = together(
         spark,
-        lambda: store(with_descriptions(accepted, layout), "rows"),
+        lambda: store(with_descriptions(accepted, line_format.layout), "rows"),
         lambda: store(set_aside, "quarantine"),
     )
     loaded = Loaded(*typed, *quarantined)

@@ -24,7 +24,7 @@ from clickloom.profiling import categorical, correlation, evidence, numeric, ove
 from clickloom.profiling.alerts import feature_alerts
 from clickloom.profiling.association import cramers_v
 from clickloom.sources import outputs, storage
-from clickloom.sources.lines import LineFormat, read_lines
+from clickloom.sources.lines import LineFormat
 from clickloom.sources.storage import materialize
 from clickloom.sources.tables import small_table
 
@@ -44,9 +44,8 @@ SUMMARY_SCHEMA = """records BIGINT, positive_share DOUBLE, negative_share DOUBLE
 
 def feature_report(spark: SparkSession, source: str, output: str, layout: Layout = LINES) -> Tables:
     """Publish the tables that show which features help to predict clicks, and return them."""
-    lines = read_lines(spark, source)
     with outputs.publish(spark, output) as folder:
-        loaded = load_lines(lines, f"{folder}/input", LineFormat(layout))
+        loaded = load_lines(spark, source, f"{folder}/input", LineFormat(layout))
         rows, total = loaded.rows, loaded.row_count
         missing, (bins, quartiles), categories, pairs = together(
             spark,
@@ -90,9 +89,8 @@ def profile_report(spark: SparkSession, source: str, output: str, layout: Layout
 
     Lines with any fault, a bad number included, go to ``input/quarantine``.
     """
-    lines = read_lines(spark, source)
     with outputs.publish(spark, output) as folder:
-        loaded = load_lines(lines, f"{folder}/input", LineFormat(layout), "quarantine")
+        loaded = load_lines(spark, source, f"{folder}/input", LineFormat(layout), "quarantine")
         rows, total = loaded.rows, loaded.row_count
         labelled, categories, pairs = together(
             spark,

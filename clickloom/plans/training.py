@@ -17,7 +17,7 @@ from clickloom.operators.concurrency import together
 from clickloom.operators.counts import label_totals
 from clickloom.operators.sampling import FIT, Holdout, subset
 from clickloom.plans.ingest import ingest, load_lines
-from clickloom.sources import outputs
+from clickloom.sources import outputs, storage
 from clickloom.sources.lines import LineFormat, read_lines
 
 log = logging.getLogger(__name__)
@@ -52,15 +52,15 @@ def train_from_lines(
     """
     layout = model.layout
     labelled, unlabelled = LineFormat(layout), LineFormat(layout, labelled=False)
-    train_lines = read_lines(spark, train_source, max_lines)
-    test_lines = read_lines(spark, test_source)
+    for source in (train_source, test_source):
+        storage.require(spark, source)
     if isinstance(model, NetworkModel):
         model = replace(model, progress_root=f"{output}/progress")
     with outputs.publish(spark, output) as folder:
         train, test = together(
             spark,
-            lambda: load_lines(train_lines, f"{folder}/train", labelled, max_lines=max_lines),
-            lambda: load_lines(test_lines, f"{folder}/test", unlabelled),
+            lambda: load_lines(spark, train_source, f"{folder}/train", labelled, "null", max_lines),
+            lambda: load_lines(spark, test_source, f"{folder}/test", unlabelled),
         )
         preprocessor, rows = together(
             spark,

@@ -19,12 +19,16 @@ from clickloom.errors import FaultyInputError, SettingError
 from clickloom.functions.cleaning import finite, is_missing_token, parse_category, parse_number
 from clickloom.functions.literals import name_at, unfused
 from clickloom.layout import LINES, Layout
+from clickloom.operators.counts import summarise
 from clickloom.operators.joins import sized_join
 from clickloom.operators.ranking import running_totals
 from clickloom.operators.sampling import first_rows
 from clickloom.sources import storage
 from clickloom.sources.tables import LINE_SCHEMA, read_parquet
 
+BLOCK = ("file_path", "block_start")
+BLOCK_EXTENT = ("count(*) AS size", "min(line_id) AS first")
+
 
 def read_lines(spark: SparkSession, path: str, max_lines: int | None = None) -> DataFrame:
     """``line_id, file_name, raw_line`` from text files or a Parquet table, as their content shows.
@@ -43,6 +47,27 @@ def read_lines(spark: SparkSession, path: str, max_lines: int | None = None) ->
     return _first_text_lines(spark, path, max_lines)
 
 
+def read_and_sift(
+    spark: SparkSession, path: str, line_format: LineFormat, strict: bool, max_lines: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """``read_lines``, and some of those lines that include all which the format does not accept.
+
+    Text files are read once ahead, to number their lines. That pass also keeps the broken ones,
+    so reporting them or setting them aside takes no further scan.
+    """
+    if max_lines is not None or holds_table(spark, path):
+        lines = read_lines(spark, path, max_lines)
+        return lines, lines
+    lines = _with_serials(storage.pin_partitions(_scan_text(spark, path)))
+    marked = line_format.with_verdict(lines, *BLOCK, strict=strict).selectExpr(
+        "*", "if(accepted, NULL, struct(line_id, file_name, raw_line)) AS refused"
+    )
+    extents = storage.materialize(summarise(marked, [*BLOCK, "refused"], *BLOCK_EXTENT))
+    shifts = _block_shifts(summarise(extents, BLOCK, "sum(size) AS size", "min(first) AS first"))
+    refused = extents.where("refused IS NOT NULL").select(*BLOCK, "refused.*")
+    return _shifted(lines, shifts), _shifted(refused, shifts)
+
+
 def holds_table(spark: SparkSession, path: str) -> bool:
     """Whether the first file of a path is Parquet; without any file, whether it is named so."""
     first = next(_files(spark, path), None)
@@ -64,15 +89,23 @@ def number_lines(located: DataFrame) -> DataFrame:
 
     A first pass counts the lines of each file block, which gives every block its first number.
     """
-    lines = located.selectExpr("*", "monotonically_increasing_id() AS serial")
-    block = ["file_path", "block_start"]
-    blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-    shifts = running_totals(blocks, [], block, ["size"]).selectExpr(
-        *block, "size_before + 1 - first AS shift"
-    )
-    return sized_join(lines, shifts, block).selectExpr(
-        "serial + shift AS line_id", "file_name", "raw_line"
-    )
+    lines = _with_serials(located)
+    return _shifted(lines, _block_shifts(summarise(lines, BLOCK, *BLOCK_EXTENT)))
+
+
+def _with_serials(located: DataFrame) -> DataFrame:
+    """A provisional ``line_id``, which has no gaps within a block."""
+    return located.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def _block_shifts(extents: DataFrame) -> DataFrame:
+    placed = running_totals(extents, [], BLOCK, ["size"])
+    return placed.selectExpr(*BLOCK, "size_before + 1 - first AS shift")
+
+
+def _shifted(lines: DataFrame, shifts: DataFrame) -> DataFrame:
+    joined = sized_join(lines, shifts, BLOCK)
+    return joined.selectExpr("line_id + shift AS line_id", "file_name", "raw_line")
 
 
 def _scan_text(spark: SparkSession, *paths: str) -> DataFrame:
@@ -129,6 +162,12 @@ class LineFormat:
             parsed = parsed.selectExpr("*", f"explode({sound}) AS _sound")
         return parsed.selectExpr(f"line_id AS {self.layout.row_id}", *keep, *self.columns)
 
+    def with_verdict(self, lines: DataFrame, *keep: str, strict: bool = False) -> DataFrame:
+        """The lines unchanged, each saying whether it is ``accepted``."""
+        judged = self._parse(lines, *keep) if strict else self._classify(lines, *keep)
+        sound = "NOT _blank AND _rejection IS NULL" + " AND _bad_field IS NULL" * strict
+        return judged.selectExpr("line_id", "file_name", "raw_line", *keep, f"{sound} AS accepted")
+
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The lines that cannot be loaded, unchanged, each with its ``reason``."""
         return (
@@ -185,13 +224,13 @@ class LineFormat:
             )
         )
 
-    def _classify(self, lines: DataFrame) -> DataFrame:
+    def _classify(self, lines: DataFrame, *keep: str) -> DataFrame:
         """Decide each line's fate without splitting it, so that filters on the fate are cheap."""
         line = r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
         first_number = parse_number(r"substring_index(_line, '\t', 1)")
         bad_label = "WHEN label IS NULL THEN 'bad_label'" if self.labelled else ""
         return (
-            lines.selectExpr("line_id", "file_name", "raw_line", f"{line} AS _line")
+            lines.selectExpr("line_id", "file_name", "raw_line", *keep, f"{line} AS _line")
             .selectExpr(
                 "*",
                 "coalesce(_line, '') = '' AS _blank",
@@ -205,13 +244,13 @@ class LineFormat:
             )
         )
 
-    def _parse(self, lines: DataFrame) -> DataFrame:
+    def _parse(self, lines: DataFrame, *keep: str) -> DataFrame:
         numeric, categorical = self.layout.numeric, self.layout.categorical
         leftmost_bad = " ".join(
             f"WHEN {self._is_bad(name)} THEN {self.columns.index(name)}" for name in numeric
         )
         return (
-            self._classify(lines)
+            self._classify(lines, *keep)
             .selectExpr("*", r"split(_line, '\t', -1) AS _fields")
             .selectExpr("*", *(f"{parse_number(self._field(n))} AS _number_{n}" for n in numeric))
             .selectExpr(

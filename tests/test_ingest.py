@@ -9,7 +9,7 @@ from clickloom.errors import FaultyInputError, MissingInputError
 from clickloom.layout import Layout
 from clickloom.plans.ingest import ingest
 from clickloom.sources import outputs
-from clickloom.sources.lines import LineFormat, read_lines
+from clickloom.sources.lines import LineFormat, read_and_sift, read_lines
 from clickloom.sources.requests import parse_requests
 from clickloom.sources.tables import small_table
 
@@ -59,6 +59,17 @@ def test_a_strict_load_names_the_first_fault_and_writes_nothing(load, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("strict, places", [(False, {3, 4, 5}), (True, {1, 3, 4, 5})])
+def test_broken_lines_need_no_scan_of_their_own(spark, tmp_path, configure, strict, places):
+    configure({"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 1})
+    source, lines = tmp_path / "train.txt", TEXT.split("\n") * 20
+    source.write_bytes("\n".join(lines).encode())
+    _, doubtful = read_and_sift(spark, str(source), NARROW, strict, None)
+    source.write_bytes(b"")
+    expected = [(n + 1, "train.txt", line) for n, line in enumerate(lines) if n % 7 in places]
+    assert sorted(doubtful.collect()) == expected
+
+
 def test_a_trial_takes_the_first_lines_and_says_so(load, tmp_path):
     loaded = load(max_lines=5)
     assert sorted(map(tuple, loaded.rows.collect())) == LOADED[:3]
