@@ -65,13 +65,18 @@ def select_ranks[Name: Hashable](
 
 
 def exact_quantiles[Name: Hashable](
-    rows: DataFrame, columns: Mapping[Name, str], steps: Sequence[int], out_of: int
+    rows: DataFrame,
+    columns: Mapping[Name, str],
+    steps: Sequence[int] | Mapping[Name, Sequence[int]],
+    out_of: int,
 ) -> dict[Name, list[float]]:
     """The quantiles step / out_of of each column's finite values; columns with none are left out.
 
     Quantile p lies at position p * (n - 1) of the sorted values, interpolated linearly. Positions
-    are worked out on integers, so a quantile that falls on a value is exactly that value.
+    are worked out on integers, so a quantile that falls on a value is exactly that value. ``steps``
+    are the same for all columns, or given for each.
     """
+    steps = steps if isinstance(steps, Mapping) else dict.fromkeys(columns, steps)
 
     def neighbours(step: int, size: int) -> tuple[int, int, float]:
         below, rest = divmod(step * (size - 1), out_of)
@@ -79,7 +84,7 @@ def exact_quantiles[Name: Hashable](
 
     def wanted(sizes: dict[Name, int]) -> dict[Name, list[int]]:
         return {
-            name: [rank for step in steps for rank in neighbours(step, size)[:2]]
+            name: [rank for step in steps[name] for rank in neighbours(step, size)[:2]]
             for name, size in sizes.items()
             if size
         }
@@ -91,7 +96,7 @@ def exact_quantiles[Name: Hashable](
 
     selected = select_ranks(rows, {name: finite(value) for name, value in columns.items()}, wanted)
     return {
-        name: [quantile(step, column) for step in steps]
+        name: [quantile(step, column) for step in steps[name]]
         for name, column in selected.items()
         if column.size
     }

@@ -47,26 +47,28 @@ def feature_report(spark: SparkSession, source: str, output: str, layout: Layout
     with outputs.publish(spark, output) as folder:
         loaded = load_lines(spark, source, f"{folder}/input", LineFormat(layout))
         rows, total = loaded.rows, loaded.row_count
-        missing, (bins, quartiles), categories, pairs = together(
+        labelled, (bins, quartiles, boxes), categories, pairs = together(
             spark,
-            lambda: materialize(overview.missing_values(rows, layout)),
+            lambda: materialize(numeric.moments(rows, ["label", *layout.numeric])),
             lambda: _bins_and_quartiles(rows, layout),
             lambda: materialize(category_counts(rows, layout.categorical)),
             lambda: materialize(correlation.all_correlations(rows, layout.numeric)),
         )
+        moments = labelled.where("feature != 'label'")
+        missing = materialize(overview.missing_values_from(moments, categories))
         by_information = evidence.information_ranking(bins, layout.numeric)
         by_correlation = correlation.label_ranking(pairs)
         tables = _save_all(
             spark,
             folder,
             {
-                "label_distribution": lambda: overview.label_distribution(rows),
+                "label_distribution": lambda: overview.label_distribution_from(labelled),
                 "preview": lambda: _preview(rows, layout.row_id),
                 "missing_numbers": lambda: missing.where("kind = 'numeric'"),
                 "missing_categories": lambda: missing.where("kind = 'categorical'"),
                 "iv_ranking": lambda: by_information,
                 "box_plots": lambda: numeric.box_plots(
-                    rows, evidence.leading_features(by_information)
+                    rows, evidence.leading_features(by_information), boxes
                 ),
                 "woe_trends": lambda: evidence.leading_trends(bins, layout.numeric),
                 "category_overview": lambda: categorical.overview(categories),
@@ -74,7 +76,7 @@ def feature_report(spark: SparkSession, source: str, output: str, layout: Layout
                 "correlation_matrix": lambda: correlation.full_matrix(pairs),
                 "label_correlation": lambda: by_correlation,
                 "high_correlation": lambda: correlation.high_pairs(pairs),
-                "numeric_statistics": lambda: numeric.statistics(rows, layout.numeric, quartiles),
+                "numeric_statistics": lambda: numeric.statistics_from(moments, quartiles),
                 "woe_details": lambda: evidence.leading_details(bins, by_correlation, total),
             },
         )
@@ -123,13 +125,16 @@ def profile_report(spark: SparkSession, source: str, output: str, layout: Layout
     return tables
 
 
-def _bins_and_quartiles(rows: DataFrame, layout: Layout) -> tuple[DataFrame, dict]:
-    """The evidence of the decile bins, and the quartiles, from one selection of twentieths."""
-    steps = [5, 10, 15, *range(0, 21, 2)]
-    found = exact_quantiles(rows, {name: name for name in layout.numeric}, steps, 20)
+def _bins_and_quartiles(rows: DataFrame, layout: Layout) -> tuple[DataFrame, dict, dict]:
+    """The decile bins' evidence and the quartiles, overall and by label, from one selection."""
+    whole, by_label = {name: name for name in layout.numeric}, numeric.by_label(layout.numeric)
+    quarters, tenths = [5, 10, 15], [*range(0, 21, 2)]
+    steps = dict.fromkeys(whole, quarters + tenths) | dict.fromkeys(by_label, quarters)
+    found = exact_quantiles(rows, whole | by_label, steps, 20)
+    boxes = {key: found.pop(key) for key in by_label if key in found}
     edges = distinct_edges({name: values[3:] for name, values in found.items()})
     bins = materialize(evidence.evidence_table(rows, layout.numeric, edges))
-    return bins, {name: values[:3] for name, values in found.items()}
+    return bins, {name: values[:3] for name, values in found.items()}, boxes
 
 
 def _preview(rows: DataFrame, row_id: str) -> DataFrame:

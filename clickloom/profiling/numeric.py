@@ -63,14 +63,16 @@ def distinct_values(counts: DataFrame) -> DataFrame:
     return summarise(counts, ["feature"], f"count({finite('value')}) AS distinct_count")
 
 
-def statistics(
-    rows: DataFrame, features: Sequence[str], quartiles: Mapping[str, list[float]] | None = None
-) -> DataFrame:
-    """Missing share, mean, deviation, range and exact quartiles, found here unless given."""
+def statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Missing share, mean, deviation, range and exact quartiles."""
+    quartiles = exact_quantiles(rows, {name: name for name in features}, [1, 2, 3], 4)
+    return statistics_from(moments(rows, features), quartiles)
+
+
+def statistics_from(measured: DataFrame, quartiles: Mapping[str, list[float]]) -> DataFrame:
+    """``statistics`` from ``moments`` and quartiles that are at hand."""
     names = ("q25", "median", "q75")
-    if quartiles is None:
-        quartiles = exact_quantiles(rows, {name: name for name in features}, [1, 2, 3], 4)
-    return _beside(moments(rows, features), quartiles, names).selectExpr(
+    return _beside(measured, quartiles, names).selectExpr(
         "feature",
         "missing_count",
         "try_divide(missing_count, all_rows) AS missing_ratio",
@@ -166,16 +168,28 @@ def extreme_values(counts: DataFrame, listed: int = LISTED_VALUES) -> DataFrame:
     )
 
 
-def box_plots(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Quartiles and whiskers of the features, for each label."""
-    columns = {
-        (position, label): f"if(label = {label}, {name}, NULL)"
-        for position, name in enumerate(features)
-        for label in (0, 1)
+def by_label(features: Sequence[str]) -> dict[tuple[str, int], str]:
+    """For each feature and label, an expression that is null in the rows of the other label."""
+    return {
+        (name, label): f"if(label = {label}, {name}, NULL)" for name in features for label in (0, 1)
     }
+
+
+def box_plots(
+    rows: DataFrame,
+    features: Sequence[str],
+    quartiles: Mapping[tuple[str, int], list[float]] | None = None,
+) -> DataFrame:
+    """Quartiles and whiskers of the features ``by_label``. Quartiles are found unless given."""
+    if quartiles is None:
+        quartiles = exact_quantiles(rows, by_label(features), [1, 2, 3], 4)
     boxes = small_table(
         rows.sparkSession,
-        [(*key, *box) for key, box in exact_quantiles(rows, columns, [1, 2, 3], 4).items()],
+        [
+            (features.index(name), label, *box)
+            for (name, label), box in quartiles.items()
+            if name in features
+        ],
         "position INT, label INT, q1 DOUBLE, median DOUBLE, q3 DOUBLE",
     )
     reach = f"{double(WHISKER_REACH)} * (q3 - q1)"

@@ -21,7 +21,16 @@ SEVERE_MISSING_PERCENT = 20
 
 def label_distribution(rows: DataFrame) -> DataFrame:
     """The rows of each label that occurs, with their share and rounded percentage."""
-    counts = summarise(rows, ["label"], "count(*) AS row_count")
+    return _label_shares(summarise(rows, ["label"], "count(*) AS row_count"))
+
+
+def label_distribution_from(moments: DataFrame) -> DataFrame:
+    """``label_distribution`` from the moments of the label."""
+    both = "stack(2, 0, zero_count, 1, n - zero_count) AS (label, row_count)"
+    return _label_shares(moments.where("feature = 'label'").selectExpr(both).where("row_count > 0"))
+
+
+def _label_shares(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "sum(row_count) OVER () AS total").selectExpr(
         "label",
         "if(label = 1, 'Positive(1)', 'Negative(0)') AS class_name",
@@ -38,10 +47,26 @@ def missing_values(rows: DataFrame, layout: Layout) -> DataFrame:
         f" count(*) - count({value}) AS missing_count)"
         for name, value in _values(layout).items()
     )
+    counted = rows.selectExpr("count(*) AS total", f"{per_feature} AS features")
+    return _rank_gaps(counted.selectExpr("total", "inline(features)"))
+
+
+def missing_values_from(moments: DataFrame, categories: DataFrame) -> DataFrame:
+    """``missing_values`` from the numeric features' moments and the counts of the categories."""
+    numbers = moments.selectExpr("all_rows total", "feature", "'numeric' kind", "missing_count")
+    texts = summarise(
+        categories,
+        ["feature"],
+        "sum(row_count) AS total",
+        "'categorical' AS kind",
+        "sum(if(category IS NULL, row_count, 0)) AS missing_count",
+    )
+    return _rank_gaps(numbers.unionByName(texts))
+
+
+def _rank_gaps(counts: DataFrame) -> DataFrame:
     missing = (
-        rows.selectExpr("count(*) AS total", f"{per_feature} AS features")
-        .selectExpr("total", "inline(features)")
-        .where("missing_count > 0")
+        counts.where("missing_count > 0")
         .selectExpr("* EXCEPT (total)", f"{percentage('missing_count', 'total')} AS missing_pct")
         .selectExpr("*", f"missing_pct > {SEVERE_MISSING_PERCENT} AS severe")
     )

@@ -6,9 +6,10 @@ from clickloom.errors import SettingError
 from clickloom.layout import LINES, Layout
 from clickloom.models.presets import preset
 from clickloom.plans import experiments, reports
+from clickloom.profiling import numeric, overview
 from clickloom.sources import outputs
 from clickloom.sources.sql import INGEST_TEST_LINES, INGEST_TRAIN_LINES
-from tests.support import TOY, pairwise_auc, run_sql, toy_records
+from tests.support import TOY, assert_same_rows, pairwise_auc, run_sql, toy_records
 
 
 def held_out_auc(scores):
@@ -107,6 +108,19 @@ def test_features_may_have_everyday_names(spark, tmp_path):
         Layout(("x",), ("subset",))
 
 
+def test_tables_from_shared_passes_equal_those_computed_alone(spark, tmp_path):
+    source = tmp_path / "train.txt"
+    fields = (("" if cell is None else str(cell) for cell in row[1:]) for row in toy_records(500))
+    source.write_text("\n".join(map("\t".join, fields)))
+    tables = reports.feature_report(spark, str(source), str(tmp_path / "out"), TOY)
+    rows = outputs.read_output(spark, str(tmp_path / "out"), "input/rows")
+    missing = tables["missing_numbers"].union(tables["missing_categories"])
+    assert_same_rows(missing, overview.missing_values(rows, TOY))
+    assert_same_rows(tables["label_distribution"], overview.label_distribution(rows))
+    assert_same_rows(tables["numeric_statistics"], numeric.statistics(rows, TOY.numeric))
+    assert_same_rows(tables["box_plots"], numeric.box_plots(rows, TOY.numeric))
+
+
 def test_a_ranking_agrees_with_the_written_probabilities(spark, toy_rows, tmp_path):
     models = {name: preset("boosted_trees", TOY, trees=1, depth=int(name)) for name in ("1", "3")}
     ranking = experiments.compare_models(toy_rows, str(tmp_path), models).toPandas()
