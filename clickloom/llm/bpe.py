@@ -5,16 +5,11 @@ over the cluster and encoded on their own. Halves are then joined up the tree: t
 join is encoded again in a window that doubles until, on each side, its tokens agree with those
 already there. Only the tokens in between are replaced. A short text is a tree of one leaf and is
 encoded where it is read.
-
-A sequence of tokens is the BPE of its text exactly if each pair of neighbours is the BPE of its
-own. After a join, every pair comes from one of the halves or from the window.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +19,8 @@ from pyspark.sql import functions as F
 from clickloom.errors import SettingError
 from clickloom.llm import columnar
 from clickloom.llm.corpus import doc_id, readable_text
-from clickloom.llm.tokens import ID_TYPE, TEXT_BYTES, Codec, read_vocabulary, shared_codec
-
-FIRST_WINDOW_CHARS = 64
-# One equal token would do for the merges. The others cover the patterns that split a text first.
-AGREEING_TOKENS = 4
-
-
-class Encoded(NamedTuple):
-    text: str
-    ids: np.ndarray
+from clickloom.llm.joining import ID_TYPE, Encoded, concatenate, halves
+from clickloom.llm.tokens import TEXT_BYTES, Codec, read_vocabulary, shared_codec
 
 
 def encode_documents(
@@ -89,53 +76,6 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     return encoded.withColumn("decoded", decoded)
 
 
-def halves(text: str, leaf_chars: int) -> Iterator[str]:
-    """The leaves of a text. Marks stay with their letter, which may absorb any one of them."""
-    if len(text) > leaf_chars:
-        for middle in range(len(text) // 2, len(text)):
-            if not unicodedata.category(text[middle]).startswith("M"):
-                yield from halves(text[:middle], leaf_chars)
-                yield from halves(text[middle:], leaf_chars)
-                return
-    yield text
-
-
-def concatenate(parts: Sequence[Encoded], encode: Callable[[str], list[int]]) -> Encoded:
-    """The encoding of consecutive parts of a text, from the encodings of the parts."""
-    if len(parts) == 1:
-        return parts[0]
-    left = concatenate(parts[: len(parts) // 2], encode)
-    right = concatenate(parts[len(parts) // 2 :], encode)
-    width = FIRST_WINDOW_CHARS
-    while (ids := _mend(left, right, width, encode)) is None:
-        width *= 2
-    return Encoded(left.text + right.text, ids)
-
-
-def _mend(
-    left: Encoded, right: Encoded, width: int, encode: Callable[[str], list[int]]
-) -> np.ndarray | None:
-    """The ids of both halves together, if ``width`` characters on each side settle the join."""
-    tail, head = left.text[-width:], right.text[:width]
-    before, after, across = (np.array(encode(text), ID_TYPE) for text in (tail, head, tail + head))
-    # Tokens at the window's ends that the join leaves alone, and those in between that it replaces.
-    leading = _shared_start(before, across)
-    trailing = _shared_start(after[::-1], across[leading:][::-1])
-    left_changed, right_changed = len(before) - leading, len(after) - trailing
-    left_agreeing = _shared_start(before[::-1], left.ids[::-1]) - left_changed
-    right_agreeing = _shared_start(after, right.ids) - right_changed
-    for half, agreeing in ((left, left_agreeing), (right, right_agreeing)):
-        if width < len(half.text) and agreeing < AGREEING_TOKENS:
-            return None
-    kept_left, kept_right = left.ids[: len(left.ids) - left_changed], right.ids[right_changed:]
-    return np.concatenate([kept_left, across[leading : len(across) - trailing], kept_right])
-
-
-def _shared_start(one: np.ndarray, other: np.ndarray) -> int:
-    size = min(len(one), len(other))
-    return int(np.append(one[:size] != other[:size], True).argmax())
-
-
 def _encoded_leaves(texts: DataFrame, codec: Callable[[], Codec], leaf_chars: int) -> DataFrame:
     """Per distinct row: ``doc_id``, its number of ``copies`` and its encoded ``leaves``."""
 

@@ -17,7 +17,8 @@ from clickloom.errors import SettingError
 from clickloom.llm import columnar
 from clickloom.llm.corpus import KEY, doc_id, document_key, readable_text, store_table
 from clickloom.llm.cutting_stock import plan_placements
-from clickloom.llm.tokens import ID_TYPE, TEXT_BYTES, ids_as_array, read_vocabulary, shared_codec
+from clickloom.llm.joining import ID_TYPE
+from clickloom.llm.tokens import TEXT_BYTES, ids_as_array, read_vocabulary, shared_codec
 from clickloom.operators.counts import summarise
 from clickloom.operators.ranking import number_rows
 from clickloom.sources.storage import scratch_folder

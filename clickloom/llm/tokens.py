@@ -20,13 +20,15 @@ from tokenizers import Tokenizer
 
 from clickloom.errors import SettingError
 from clickloom.llm import columnar
+from clickloom.llm.joining import ID_TYPE, Encoded, concatenate, halves
 from clickloom.sources import storage
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-ID_TYPE = np.dtype("<u4")
 TEXT_BYTES = 4 << 20
 MEMO_BYTES = 48 << 20
 CALL_BYTES = 8 << 10
+# The library needs hundreds of bytes per character, so a longer word is encoded in parts.
+LONG_WORD_CHARS = 128 << 10
 # A word of one token. It stands between new words, so that many can be encoded as one text.
 DIVIDER = " 7"
 
@@ -62,6 +64,12 @@ class Codec:
     def encode_one(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_in_parts(self, text: str) -> np.ndarray:
+        """The ids of ``encode_one`` by tree concatenation, for a text of any length."""
+        leaves = halves(text, LONG_WORD_CHARS)
+        parts = [Encoded(leaf, np.array(self.encode_one(leaf), ID_TYPE)) for leaf in leaves]
+        return concatenate(parts, self.encode_one).ids
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets, with ``end_id``, if given, after each text."""
         if self.cuts:
@@ -71,7 +79,7 @@ class Codec:
             ids, offsets = columnar.unpack(word_ids, ID_TYPE)
             offsets = offsets[word_offsets]
         else:
-            encoded = [np.array(self.encode_one(text), ID_TYPE) for text in texts.to_pylist()]
+            encoded = [self.encode_in_parts(text) for text in texts.to_pylist()]
             ids, offsets = np.concatenate(encoded), columnar.offsets_of(list(map(len, encoded)))
         if end_id is None:
             return ids, offsets
@@ -116,11 +124,16 @@ class Codec:
         regular = pc.and_(
             pc.match_substring_regex(words, pattern), pc.match_substring_regex(words, r"\pL$")
         ).to_numpy(zero_copy_only=False)
+        ways = (self._encode_apart, self._encode_divided, self._encode_long)
+        way = np.where(columnar.numbers(pc.utf8_length(words)) > LONG_WORD_CHARS, 2, regular)
         encoded = [pa.array([], pa.binary())]
-        for chosen, encode in ((~regular, self._encode_apart), (regular, self._encode_divided)):
-            sizes = columnar.row_bytes(alike := words.filter(chosen))
+        for number, encode in enumerate(ways):
+            sizes = columnar.row_bytes(alike := words.filter(way == number))
             encoded += [encode(alike[some]) for some in columnar.bounded_slices(sizes, CALL_BYTES)]
-        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(regular, kind="stable")))
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(way, kind="stable")))
+
+    def _encode_long(self, words: pa.Array) -> pa.Array:
+        return pa.array([self.encode_in_parts(word).tobytes() for word in words.to_pylist()])
 
     def _encode_divided(self, words: pa.Array) -> pa.Array:
         """Twice as fast as ``_encode_apart``, since the library need not track offsets."""

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from clickloom.llm import bpe, queries, tokens
+from clickloom.llm import bpe, joining, queries, tokens
 from tests.llm import plain
 from tests.llm.samples import ODD_ROWS, bag, documents
 
@@ -30,9 +30,9 @@ def test_joined_halves_equal_the_whole(vocabulary):
     encode = tokens.Codec(Path(vocabulary).read_text()).encode_one
     runs = ["a" * 1001, "=" * 3333, "x" + "ab" * 900, "e" + "\u0316" * 400 + "\u0301", "!'s" * 300]
     for number, text in enumerate([*runs, *tricky_texts(120)]):
-        leaves = list(bpe.halves(text, (11, 90, 300)[number % 3]))
-        parts = [bpe.Encoded(leaf, np.array(encode(leaf), tokens.ID_TYPE)) for leaf in leaves]
-        joined = bpe.concatenate(parts, encode)
+        leaves = list(joining.halves(text, (11, 90, 300)[number % 3]))
+        parts = [joining.Encoded(leaf, np.array(encode(leaf), joining.ID_TYPE)) for leaf in leaves]
+        joined = joining.concatenate(parts, encode)
         assert (joined.text, joined.ids.tolist()) == (text, encode(text))
 
 
@@ -47,6 +47,22 @@ def test_remembered_words_equal_the_whole(vocabulary, monkeypatch):
         assert by_text == list(map(codec.encode_one, some))
 
 
+def test_long_words_are_encoded_in_parts(vocabulary, monkeypatch):
+    codec, sizes = tokens.Codec(Path(vocabulary).read_text()), []
+    encode_whole, word = codec.encode_one, "".join(random.Random(0).choices("abcé中文", k=50_000))
+
+    def measuring(text):
+        sizes.append(len(text))
+        return encode_whole(text)
+
+    monkeypatch.setattr(tokens, "LONG_WORD_CHARS", 200)
+    monkeypatch.setattr(codec, "encode_one", measuring)
+    assert codec.encode(pa.array([f"a {word} b"]))[0].tolist() == encode_whole(f"a {word} b")
+    assert max(sizes) < 1000
+    ids, offsets = codec.encode(pa.array(texts := tricky_texts(100)))
+    assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == list(map(encode_whole, texts))
+
+
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts():
     definition = json.loads(Path(tokens.vocabulary_path(queries.BYTE_VOCABULARY)).read_text())
     definition["normalizer"] = {"type": "Prepend", "prepend": "_"}
