@@ -196,6 +196,8 @@ def _make_blocks(batches: columnar.Batches) -> columnar.Batches:
                 "codes": columnar.pack_counts(coded.indices.to_numpy(), np.array([0, len(coded)])),
             }
         )
+    # The worker lives on, and NumPy cannot reuse what Arrow's pool holds back.
+    pa.default_memory_pool().release_unused()
 
 
 def _open_block(row: pa.RecordBatch) -> Block:
