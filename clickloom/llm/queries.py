@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.backoff import score_documents
 from clickloom.llm.bpe import encode_documents
 from clickloom.llm.corpus import read_documents, read_embeddings
-from clickloom.llm.credentials import FORMS, scan_secrets
+from clickloom.llm.credentials import FORMS, KINDS, scan_secrets
 from clickloom.llm.grid_join import link_vectors
 from clickloom.llm.jaccard import link_documents
 from clickloom.llm.language import fit_language_model
@@ -66,10 +66,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and locate the secrets in each document."""
+    """Count and locate the secrets in each document. An assignment's span includes its name."""
+    rank = f"array_position(array{KINDS}, f.kind)"
 
     def listed(found: str) -> str:
-        return f"array_join(transform({found}, f -> concat_ws(':', f.kind, f.start, f.stop)), ',')"
+        spans = f"transform({found}, f -> struct(f.match_start, {rank} AS rank, f.stop, f.kind))"
+        as_text = "s -> concat_ws(':', s.kind, s.match_start, s.stop)"
+        return f"array_join(transform(sort_array({spans}), {as_text}), ',')"
 
     by_form = listed("filter(findings, f -> f.kind != 'credential')")
     return scan_secrets(read_documents(spark, data_dir)).selectExpr(

@@ -114,9 +114,10 @@ def base_measures(text) -> tuple:
     )
 
 
-def secret_forms(text) -> list[tuple]:
+def secret_forms(text, whole_match: bool = False) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2), 8) for m in re.finditer(assign, text or "", re.I | re.A)]
+    assigned = (m for m in re.finditer(assign, text or "", re.I | re.A) if len(m[2]) >= 8)
+    found = [("assign", *m.span(0 if whole_match else 2), 8) for m in assigned]
     found += [("access", *m.span(), 16) for m in re.finditer("AKIA[A-Z0-9]+", text or "")]
     found += [("hex", *m.span(), 32) for m in re.finditer("[0-9a-f]+", text or "")]
     spans = [(kind, start, stop) for kind, start, stop, least in found if stop - start >= least]
