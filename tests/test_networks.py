@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickloom.errors import ArtifactError
@@ -207,3 +208,28 @@ def test_damaged_tensors_are_refused(spark, tiny_dir, damage, complaint):
     for architecture in (MLP, DEEPFM):
         with pytest.raises(ArtifactError, match=complaint):
             NetworkModel.from_table(preprocessor, damaged, architecture)
+
+
+def test_states_are_collected_once_per_epoch(vectors, tmp_path, monkeypatch):
+    settings = TrainingSettings(batch_size=50, workers=2, sync_batches=3)
+    heard, collected, to_arrow = [], [], type(vectors).toArrow
+    trainer = Trainer(vectors, SMALL_DEEPFM, settings, lambda *place: heard.append(place))
+    start = trainer._start()
+    blocks = trainer._pack(start, str(tmp_path / "shards"))
+    monkeypatch.setattr(
+        type(vectors), "toArrow", lambda rows: collected.append(rows.columns) or to_arrow(rows)
+    )
+    trained, loss = trainer._train_epoch(start, blocks, 1)
+    assert len(collected) == 1 and heard == [(1, done, 4) for done in (1, 2, 3, 4)]
+
+    state, steps, total = start.state, 0, 0.0
+    for block in np.random.default_rng([settings.seed, 1]).permutation(4):
+        task = shards.LocalTraining(
+            SMALL_DEEPFM, settings, start.input_mean, start.input_gain, state, steps
+        )
+        results = pa.Table.from_batches(task.run(blocks[block].toArrow().to_batches()))
+        [merged] = shards.merge(results).to_pylist()
+        state = np.frombuffer(merged["state"], np.float32).reshape(state.shape)
+        steps, total = merged["steps"], total + merged["loss"]
+    np.testing.assert_array_equal(trained.state, state)
+    assert (trained.steps, loss) == (steps, total / 1000)
