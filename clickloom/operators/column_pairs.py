@@ -10,7 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from clickloom.operators import packets
 from clickloom.operators.counts import summarise
 
 # The task code travels with the tasks, so executors need NumPy and Arrow but not this package.
@@ -27,13 +28,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK_BYTES = 64 << 20
 # The cells of one column pair are merged in buckets, one for this many rows of the table.
 BUCKET_ROWS = 1_000_000
+# A level with at most this share of a bucket's rows is light: its cells need not be spread.
+LIGHT_SHARE = 0.05
 
 NO_LEVEL = -(2**63)
 
 CELL = ("a", "b", "level_a", "level_b")
 TABLE_SUMS = ("n", "r", "k", "cell_sum")
-# Cells travel in three binary columns, which compress well: each side's level and total, and sizes.
-PACKED_CELLS = {"side_a": 2, "side_b": 2, "size": 1}
 MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y")
 
 
@@ -57,12 +58,11 @@ def pair_table_sums(rows: DataFrame, values: Sequence[str], row_count: int) -> D
     negative level marks a value that occurs once, whose cells are summed where they are found.
     """
     sums = ", ".join(f"{name} DOUBLE" for name in TABLE_SUMS)
-    cells = ", ".join(f"{name} BINARY" for name in PACKED_CELLS)
     columns = (f"{value} AS _{place}" for place, value in enumerate(values))
     scatter = partial(_scatter_cells, row_count // BUCKET_ROWS + 1)
     merged = (
         rows.selectExpr(*columns)
-        .mapInArrow(scatter, f"pair BIGINT, bucket BIGINT, {sums}, {cells}")
+        .mapInArrow(scatter, f"pair BIGINT, bucket BIGINT, {sums}, cells BINARY")
         .groupBy("pair", "bucket")
         .applyInArrow(_merge_cells, f"pair BIGINT, {sums}")
     )
@@ -130,37 +130,75 @@ def _scatter_cells(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             once, shares = (level_a < 0) | (level_b < 0), size / total_a
             # The shares of a level's cells add up to 1, so all shares together count the levels.
             sums = [part.sum() for part in (size, shares, size / total_b, (shares / total_b)[once])]
-            cells = np.stack([level_a, total_a, level_b, total_b, size])[:, ~once]
-            yield _by_bucket(pair, sums, cells, buckets)
+            # A light level's cells share a bucket, so that the level is sent only once.
+            light = np.minimum(total_a, total_b) <= LIGHT_SHARE * BUCKET_ROWS
+            by_a, by_b = ~light | (total_a <= total_b), ~light | (total_a > total_b)
+            bucket = _bucket_of(level_a * by_a, level_b * by_b, buckets)[~once]
+            sides = [
+                (code[own][~once], facts[own][:, 0], facts[own][:, 1 + other])
+                for own, other in ((a, b), (b, a))
+            ]
+            # Bucket 0 always has a row, which carries the sums.
+            cells = {0: None} | _pack_cells(bucket, sides, [size[~once]])
+            used = np.array(list(cells))
+            packed = pa.array(cells.values(), pa.binary())
+            yield pa.record_batch(
+                [np.full(len(used), pair), used, *np.outer(sums, used == 0), packed],
+                ["pair", "bucket", *TABLE_SUMS, "cells"],
+            )
+
+
+def _bucket_of(level_a: np.ndarray, level_b: np.ndarray, buckets: int) -> np.ndarray:
+    return (level_a * 0x2545F4914F6CDD1D + level_b * 0x5851F42D4C957F2D >> 32) % buckets
+
+
+def _pack_cells(
+    bucket: np.ndarray, sides: Sequence[Sequence[np.ndarray]], counts: Sequence[np.ndarray]
+) -> dict[int, bytes]:
+    """The cells of each bucket as a packet, which describes each of its levels once.
+
+    A side is each cell's code, followed by arrays that hold a fact for each code.
+    """
+    order = bucket.astype(np.min_scalar_type(bucket.max(initial=0))).argsort(kind="stable")
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    packed = {}
+    for members in np.split(order, starts)[1:]:
+        arrays = []
+        for codes, *facts in sides:
+            used, index = np.unique(codes[members], return_inverse=True)
+            arrays += [index, *(fact[used] for fact in facts)]
+        packed[bucket[members[0]]] = packets.pack([*arrays, *(own[members] for own in counts)])
+    return packed
+
+
+def _unpack_cells(packed: pa.ChunkedArray, facts: int) -> list[np.ndarray]:
+    """Per cell: the ``facts`` of one side, those of the other, and the counts."""
 
+    def fields(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        for _ in range(2):
+            index = next(arrays)
+            yield from (fact[index] for fact in islice(arrays, facts))
+        yield from arrays
 
-def _by_bucket(pair: int, sums: list[float], cells: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for the cells of each bucket. Bucket 0 always has one, which carries the sums."""
-    bucket = (cells[0] * 0x2545F4914F6CDD1D + cells[2] * 0x5851F42D4C957F2D >> 16) % buckets
-    used, sizes = np.unique(np.append(bucket, 0), return_counts=True)
-    sizes[0] -= 1
-    ordered = cells[:, bucket.argsort(kind="stable")]
+    opened = (fields(packets.unpack(packet.as_py())) for packet in packed)
+    return [np.concatenate(parts) for parts in zip(*opened)]
 
-    def packed(fields: np.ndarray) -> pa.Array:
-        offsets = np.cumsum([0, *sizes], dtype=np.int32) * 8 * len(fields)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(fields.T.tobytes())]
-        return pa.Array.from_buffers(pa.binary(), len(used), buffers)
 
-    columns = [*np.outer(sums, used == 0), *map(packed, np.split(ordered, [2, 4]))]
-    names = ["pair", "bucket", *TABLE_SUMS, *PACKED_CELLS]
-    return pa.record_batch([np.full(len(used), pair), used, *columns], names)
+def _number_cells(level_a: np.ndarray, level_b: np.ndarray) -> np.ndarray:
+    """Numbers from 0 without gaps, equal exactly where both levels are."""
+
+    def numbered(values: np.ndarray) -> np.ndarray:
+        return np.unique(values, return_inverse=True)[1]
+
+    return numbered(numbered(level_a) << 32 | numbered(level_b))
 
 
 def _merge_cells(rows: pa.Table) -> pa.Table:
-    level_a, total_a, level_b, total_b, size = (
-        field
-        for name, width in PACKED_CELLS.items()
-        for field in np.frombuffer(b"".join(rows[name].to_pylist()), np.int64).reshape(-1, width).T
-    )
-    a, b = (np.unique(levels, return_inverse=True)[1] for levels in (level_a, level_b))
-    _, cell = np.unique(a << 32 | b, return_inverse=True)
     sums = {name: rows[name].to_numpy().sum(keepdims=True) for name in TABLE_SUMS}
-    sums["cell_sum"] += np.sum(size / total_a * np.bincount(cell, size)[cell] / total_b)
+    if cells := _unpack_cells(rows["cells"].drop_null(), facts=2):
+        level_a, total_a, level_b, total_b, size = cells
+        cell = _number_cells(level_a, level_b)
+        sums["cell_sum"] += np.sum(size / total_a * np.bincount(cell, size)[cell] / total_b)
     return pa.table({"pair": rows["pair"][:1], **sums})
 
 

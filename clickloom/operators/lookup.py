@@ -10,6 +10,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from clickloom.functions.literals import array, text, unfused
 from clickloom.operators.counts import summarise
@@ -87,9 +88,10 @@ class LookupTable:
     def _attach_by_shuffle(self, rows: DataFrame, keys: Mapping[str, str], room: int) -> DataFrame:
         # Stored, so that the rows are computed once and each has a number that only it has.
         numbered = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _serial"))
-        numbered = _join_broadcast(numbered, keys, self._most_frequent(numbered, keys, room))
+        frequent = self._most_frequent(numbered, keys, room)
+        probed = _join_broadcast(numbered, keys, frequent)
         missed = (f"nvl2({_matched(name)}, NULL, {key})" for name, key in _qualified(keys).items())
-        wanted = numbered.selectExpr(
+        wanted = probed.selectExpr(
             "_serial", f"posexplode({array(missed)}) AS (position, lookup_key)"
         )
         matches = summarise(
@@ -100,7 +102,10 @@ class LookupTable:
                 for position, name in enumerate(keys)
             ),
         )
-        return numbered.join(matches.hint("merge"), "_serial", "left").select(
+        # Texts would make the rows far wider, so the frequent ones are attached after the shuffle.
+        is_text = isinstance(self._values.schema["lookup_value"].dataType, StringType)
+        joined = (numbered if is_text else probed).join(matches.hint("merge"), "_serial", "left")
+        return (_join_broadcast(joined, keys, frequent) if is_text else joined).select(
             *rows.columns,
             *(F.coalesce(found(name), f"_rare_{name}").alias(found(name)) for name in keys),
         )

@@ -3,9 +3,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from clickloom.operators import column_pairs
+from clickloom.operators import column_pairs, packets
+from clickloom.operators.joins import BROADCAST_SETTING
 from clickloom.profiling.association import cramers_v
 from clickloom.sources.tables import small_table
 
@@ -59,3 +61,29 @@ def test_cramers_v_over_many_buckets_equals_the_full_table(spark):
         excess = max(0, chi_squared / n - (r - 1) * (k - 1) / (n - 1))
         levels = min(count - (count - 1) ** 2 / (n - 1) for count in (r, k))
         assert measured == pytest.approx([n, r, k, np.sqrt(excess / (levels - 1))])
+
+
+def test_packets_keep_any_integers():
+    arrays = [[], [0, 0], [-(2**63), -1, 2**63 - 1], [5, 300, 2**40], [70_000, -3, 1]]
+    packet = packets.pack([np.array(values, np.int64) for values in arrays])
+    assert [values.tolist() for values in packets.unpack(packet)] == arrays
+
+
+def test_a_cell_travels_in_a_few_bytes(monkeypatch):
+    monkeypatch.setattr(column_pairs, "BUCKET_ROWS", 5000)
+    levels = np.random.default_rng(3).integers([3000, 200], size=(20_000, 2))
+    columns = [
+        [f"{level},{total},{total}" for level, total in zip(own, np.bincount(own)[own])]
+        for own in levels.T
+    ]
+    [sent] = column_pairs._scatter_cells(5, [pa.record_batch(columns, ["x", "y"])])
+    assert sent.nbytes < 5 * len(np.unique(levels, axis=0))
+
+
+def test_cramers_v_is_the_same_when_its_totals_are_joined_by_shuffle(spark, configure):
+    records = np.random.default_rng(4).zipf(1.4, (400, 2)).astype(str).tolist()
+    rows = small_table(spark, records, "x STRING, y STRING")
+    [expected] = cramers_v(rows, rows.columns).collect()
+    configure({BROADCAST_SETTING: 600})
+    [measured] = cramers_v(rows, rows.columns).collect()
+    assert measured[2:] == pytest.approx(expected[2:])
