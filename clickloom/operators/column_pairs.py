@@ -95,7 +95,8 @@ def pair_moments(
     ).selectExpr("int(pair) AS pair", "* EXCEPT (pair)")
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a task in tables of about ``CHUNK_BYTES``."""
     batches = iter(batches)
     for first in batches:
         chunk, size = [first], first.nbytes
@@ -112,7 +113,7 @@ def _coded_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Diction
         )
         for batch in batches
     )
-    return ([column.combine_chunks() for column in chunk.columns] for chunk in _chunks(encoded))
+    return ([column.combine_chunks() for column in chunk.columns] for chunk in chunks(encoded))
 
 
 def _scatter_cells(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +221,7 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _measure_pairs(
     pairs: Sequence[tuple[int, int]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches):
+    for chunk in chunks(batches):
         columns = [column.to_numpy() for column in chunk.columns]
         finite, measured = [np.isfinite(column) for column in columns], []
         for pair, (a, b) in enumerate(pairs):

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from clickloom.evaluation.metrics import quality
+from clickloom.evaluation.variants import variant_quality
 from clickloom.features.vocabulary import MIN_COUNT
 from clickloom.functions.literals import name_at, text
 from clickloom.models.base import ClickModel
@@ -87,7 +87,7 @@ def outage_report(model: ClickModel, rows: DataFrame, output: str) -> DataFrame:
     )
     shifts = summarise(scored, ["position"], "avg(abs(score - unchanged)) AS mean_shift")
     worst_first = over(["position = 0"], ["log_loss DESC", "position"])
-    measured = quality(scored, ["position"]).join(shifts, "position")
+    measured = variant_quality(stored, "probabilities").join(shifts, "position")
     report = measured.selectExpr(
         f"{name_at([NO_OUTAGE, *model.layout.features], 'position')} AS feature",
         "row_count",
