@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -233,3 +234,18 @@ def test_states_are_collected_once_per_epoch(vectors, tmp_path, monkeypatch):
         steps, total = merged["steps"], total + merged["loss"]
     np.testing.assert_array_equal(trained.state, state)
     assert (trained.steps, loss) == (steps, total / 1000)
+
+
+def test_an_adam_step_works_in_place_and_spares_tensors_without_a_gradient():
+    shapes = DEEPFM.shapes(39)
+    state = np.float32([[1], [0], [0]]).repeat(sum(map(np.prod, shapes.values())), axis=1)
+    adam = shards.Adam(TrainingSettings(), state, shapes)
+    gradients = {"dense1.weight": np.ones(shapes["dense1.weight"], np.float32)}
+    tracemalloc.start()
+    for number in (1, 2):
+        adam.step(gradients, number)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < state[0].nbytes / 10
+    for name, tensor in shards.as_tensors(state[0], shapes).items():
+        np.testing.assert_allclose(tensor, 0.998 if name in gradients else 1, rtol=1e-6)
