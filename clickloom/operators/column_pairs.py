@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What a task holds at a time. A larger chunk leaves fewer partial results to shuffle.
 CHUNK_BYTES = 64 << 20
+# Splitting a text of numbers takes several times its room, so this many are split at a time.
+PARSED_TEXTS = 4096
 # The cells of one column pair are merged in buckets, one for this many rows of the table.
 BUCKET_ROWS = 1_000_000
 # A level with at most this share of a bucket's rows is light: its cells need not be spread.
@@ -107,46 +109,67 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _coded_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.DictionaryArray]]:
-    encoded = (
-        pa.record_batch(
-            [column.dictionary_encode() for column in batch.columns], batch.column_names
-        )
-        for batch in batches
-    )
-    return ([column.combine_chunks() for column in chunk.columns] for chunk in chunks(encoded))
+    """Each chunk's columns with one dictionary each. A chunk is emptied when the next is due."""
+    encoded = ([column.dictionary_encode() for column in batch.columns] for batch in batches)
+    for first in encoded:
+        columns, size = [[part] for part in first], sum(part.nbytes for part in first)
+        while size < CHUNK_BYTES and (batch := next(encoded, None)) is not None:
+            for place, part in enumerate(batch):
+                columns[place].append(part)
+                size += part.nbytes
+        for place in range(len(columns)):
+            columns[place] = pa.chunked_array(columns[place]).combine_chunks()
+        # Arrow would keep the freed memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        yield columns
+        columns.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def _parse_facts(texts: pa.Array, width: int) -> np.ndarray:
+    """Texts of ``width`` numbers as a matrix, in which each column is contiguous."""
+    facts = np.empty((len(texts), width), np.int64, order="F")
+    for start in range(0, len(texts), PARSED_TEXTS):
+        part = slice(start, start + PARSED_TEXTS)
+        numbers = pc.split_pattern(texts[part], ",").flatten().cast(pa.int64())
+        facts[part] = numbers.to_numpy().reshape(-1, width)
+    return facts
 
 
 def _scatter_cells(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for columns in _coded_chunks(batches):
-        numbers = (pc.split_pattern(column.dictionary, ",").flatten() for column in columns)
-        facts = [own.cast(pa.int64()).to_numpy().reshape(-1, len(columns) + 1) for own in numbers]
-        codes = [column.indices.fill_null(-1).to_numpy() for column in columns]
-        for pair, (a, b) in enumerate(combinations(range(len(columns)), 2)):
-            outer, inner = sorted((a, b), key=lambda place: -len(facts[place]))
-            keys = codes[outer].astype(np.int64) << 32 | codes[inner]
-            keys, size = np.unique(keys[keys >= 0], return_counts=True)
-            code = {outer: keys >> 32, inner: keys & 0xFFFFFFFF}
-            level_a, total_a = (facts[a][code[a], place] for place in (0, 1 + b))
-            level_b, total_b = (facts[b][code[b], place] for place in (0, 1 + a))
-            once, shares = (level_a < 0) | (level_b < 0), size / total_a
-            # The shares of a level's cells add up to 1, so all shares together count the levels.
-            sums = [part.sum() for part in (size, shares, size / total_b, (shares / total_b)[once])]
-            # A light level's cells share a bucket, so that the level is sent only once.
-            light = np.minimum(total_a, total_b) <= LIGHT_SHARE * BUCKET_ROWS
-            by_a, by_b = ~light | (total_a <= total_b), ~light | (total_a > total_b)
-            bucket = _bucket_of(level_a * by_a, level_b * by_b, buckets)[~once]
-            sides = [
-                (code[own][~once], facts[own][:, 0], facts[own][:, 1 + other])
-                for own, other in ((a, b), (b, a))
-            ]
-            # Bucket 0 always has a row, which carries the sums.
-            cells = {0: None} | _pack_cells(bucket, sides, [size[~once]])
-            used = np.array(list(cells))
-            packed = pa.array(cells.values(), pa.binary())
-            yield pa.record_batch(
-                [np.full(len(used), pair), used, *np.outer(sums, used == 0), packed],
-                ["pair", "bucket", *TABLE_SUMS, "cells"],
-            )
+        yield from _scatter_chunk(buckets, columns)
+
+
+def _scatter_chunk(buckets: int, columns: list[pa.DictionaryArray]) -> Iterator[pa.RecordBatch]:
+    facts = [_parse_facts(column.dictionary, len(columns) + 1) for column in columns]
+    codes = [column.indices.fill_null(-1).to_numpy() for column in columns]
+    for pair, (a, b) in enumerate(combinations(range(len(columns)), 2)):
+        outer, inner = sorted((a, b), key=lambda place: -len(facts[place]))
+        keys = codes[outer].astype(np.int64) << 32 | codes[inner]
+        keys, size = np.unique(keys[keys >= 0], return_counts=True)
+        code = {outer: keys >> 32, inner: keys & 0xFFFFFFFF}
+        level_a, total_a = (facts[a][code[a], place] for place in (0, 1 + b))
+        level_b, total_b = (facts[b][code[b], place] for place in (0, 1 + a))
+        once, shares = (level_a < 0) | (level_b < 0), size / total_a
+        # The shares of a level's cells add up to 1, so all shares together count the levels.
+        sums = [part.sum() for part in (size, shares, size / total_b, (shares / total_b)[once])]
+        # A light level's cells share a bucket, so that the level is sent only once.
+        light = np.minimum(total_a, total_b) <= LIGHT_SHARE * BUCKET_ROWS
+        by_a, by_b = ~light | (total_a <= total_b), ~light | (total_a > total_b)
+        bucket = _bucket_of(level_a * by_a, level_b * by_b, buckets)[~once]
+        sides = [
+            (code[own][~once], facts[own][:, 0], facts[own][:, 1 + other])
+            for own, other in ((a, b), (b, a))
+        ]
+        # Bucket 0 always has a row, which carries the sums.
+        cells = {0: None} | _pack_cells(bucket, sides, [size[~once]])
+        used = np.array(list(cells))
+        packed = pa.array(cells.values(), pa.binary())
+        yield pa.record_batch(
+            [np.full(len(used), pair), used, *np.outer(sums, used == 0), packed],
+            ["pair", "bucket", *TABLE_SUMS, "cells"],
+        )
 
 
 def _bucket_of(level_a: np.ndarray, level_b: np.ndarray, buckets: int) -> np.ndarray:

@@ -87,3 +87,13 @@ def test_cramers_v_is_the_same_when_its_totals_are_joined_by_shuffle(spark, conf
     configure({BROADCAST_SETTING: 600})
     [measured] = cramers_v(rows, rows.columns).collect()
     assert measured[2:] == pytest.approx(expected[2:])
+
+
+def test_a_chunk_does_not_keep_the_batches_it_was_made_of(monkeypatch):
+    monkeypatch.setattr(column_pairs, "CHUNK_BYTES", 4 << 20)
+    batch = pa.record_batch([[f"{n:0200}" for n in range(1000)]], ["x"])
+    before, rows = pa.total_allocated_bytes(), 0
+    for [column] in column_pairs._coded_chunks([batch] * 50):
+        assert pa.total_allocated_bytes() - before < 2 << 20
+        rows += len(column)
+    assert rows == 50_000
