@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from clickloom.operators import packets
+from clickloom.operators.concurrency import shuffle_tasks
 from clickloom.operators.counts import summarise
 
 # The task code travels with the tasks, so executors need NumPy and Arrow but not this package.
@@ -35,20 +36,33 @@ LIGHT_SHARE = 0.05
 
 NO_LEVEL = -(2**63)
 
-CELL = ("a", "b", "level_a", "level_b")
+CELL_COUNTS = ("a", "b", "level_a", "level_b", "row_count", "click_count")
 TABLE_SUMS = ("n", "r", "k", "cell_sum")
 MOMENTS = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y")
 
 
-def pair_counts(rows: DataFrame, levels: Sequence[str], label: str = "0") -> DataFrame:
+def pair_counts(
+    rows: DataFrame,
+    levels: Sequence[str],
+    label: str = "0",
+    min_count: int = 1,
+    row_count: int | None = None,
+) -> DataFrame:
     """The contingency tables of integer expressions, null ones being left out.
 
-    The result has ``a, b, level_a, level_b, row_count, click_count``, for places a < b.
+    The result has ``a, b, level_a, level_b, row_count, click_count``, for places a < b and the
+    cells with at least ``min_count`` rows. Giving the table's ``row_count`` saves counting it.
     """
     columns = (f"coalesce({level}, {NO_LEVEL}L) AS _{place}" for place, level in enumerate(levels))
-    schema = ", ".join(f"{name} BIGINT" for name in (*CELL, "label", "size"))
-    partials = rows.selectExpr(f"{label} AS label", *columns).mapInArrow(_count_cells, schema)
-    return summarise(partials, CELL, "sum(size) AS row_count", "sum(size * label) AS click_count")
+    buckets = (rows.count() if row_count is None else row_count) // BUCKET_ROWS + 1
+    schema = ", ".join(f"{name} BIGINT" for name in CELL_COUNTS)
+    return (
+        rows.selectExpr(f"{label} AS label", *columns)
+        .mapInArrow(partial(_count_cells, buckets), "a LONG, b LONG, bucket LONG, cells BINARY")
+        .repartition(max(buckets, shuffle_tasks(rows.sparkSession)), "a", "b", "bucket")
+        .groupBy("a", "b", "bucket")
+        .applyInArrow(lambda cells: _merge_counts(min_count, cells), schema)
+    )
 
 
 def pair_table_sums(rows: DataFrame, values: Sequence[str], row_count: int) -> DataFrame:
@@ -226,7 +240,7 @@ def _merge_cells(rows: pa.Table) -> pa.Table:
     return pa.table({"pair": rows["pair"][:1], **sums})
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_cells(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for label_column, *columns in _coded_chunks(batches):
         labels = label_column.dictionary_decode().to_numpy()
         levels = [column.dictionary.to_numpy() for column in columns]
@@ -236,9 +250,25 @@ def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = (codes[a] * np.int64(shape[1]) + codes[b]) * 2 + labels
             keys, sizes = np.unique(keys, return_counts=True)
             code_a, code_b, label = np.unravel_index(keys, shape)
-            cells = np.broadcast_arrays(a, b, levels[a][code_a], levels[b][code_b], label, sizes)
-            complete = (cells[2] != NO_LEVEL) & (cells[3] != NO_LEVEL)
-            yield pa.record_batch([part[complete] for part in cells], [*CELL, "label", "size"])
+            level_a, level_b = levels[a][code_a], levels[b][code_b]
+            complete = (level_a != NO_LEVEL) & (level_b != NO_LEVEL)
+            bucket = _bucket_of(level_a, level_b, buckets)[complete]
+            sides = [(code_a[complete], levels[a]), (code_b[complete], levels[b])]
+            if cells := _pack_cells(bucket, sides, [label[complete], sizes[complete]]):
+                fields = [[a] * len(cells), [b] * len(cells), list(cells), list(cells.values())]
+                yield pa.record_batch(fields, ["a", "b", "bucket", "cells"])
+
+
+def _merge_counts(min_count: int, rows: pa.Table) -> pa.Table:
+    level_a, level_b, label, size = _unpack_cells(rows["cells"], facts=1)
+    cell = _number_cells(level_a, level_b)
+    merged = np.zeros((4, cell.max() + 1), np.int64)
+    merged[0, cell], merged[1, cell] = level_a, level_b
+    np.add.at(merged[2], cell, size)
+    np.add.at(merged[3], cell, size * label)
+    kept = merged[:, merged[2] >= min_count]
+    places = (np.full(kept.shape[1], rows[place][0].as_py()) for place in "ab")
+    return pa.table([*places, *kept], CELL_COUNTS)
 
 
 def _measure_pairs(

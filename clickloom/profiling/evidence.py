@@ -127,8 +127,7 @@ def cross_screening(rows: DataFrame, layout: Layout, min_count: int = MIN_COUNT)
     levels = LookupTable(frequent.withColumn("level", F.monotonically_increasing_id()), "level")
     keys = {name: fill_unknown(name) for name in features}
     coded = levels.attach(rows, keys)
-    counts = pair_counts(coded, list(map(found, features)), "label")
-    combined = counts.where(f"row_count >= {min_count}")
+    combined = pair_counts(coded, list(map(found, features)), "label", min_count, totals[0])
     pairs = list(combinations(range(len(features)), 2))
     crosses = _information(combined, small_table(rows.sparkSession, pairs, "a INT, b INT"), totals)
     crosses = crosses.selectExpr(

@@ -10,6 +10,7 @@ from clickloom.operators import column_pairs, packets
 from clickloom.operators.joins import BROADCAST_SETTING
 from clickloom.profiling.association import cramers_v
 from clickloom.sources.tables import small_table
+from tests.support import physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -97,3 +98,14 @@ def test_a_chunk_does_not_keep_the_batches_it_was_made_of(monkeypatch):
         assert pa.total_allocated_bytes() - before < 2 << 20
         rows += len(column)
     assert rows == 50_000
+
+
+def test_frequent_cells_are_merged_bucket_by_bucket(spark):
+    records = [(n % 2, n % 7, n % 11) for n in range(600)]
+    rows = small_table(spark, records, "label INT, x BIGINT, y BIGINT")
+    assert "HashAggregate" not in physical_plan(column_pairs.pair_counts(rows, ["x", "y"]))
+    sizes = Counter(record[1:] for record in records)
+    counted = column_pairs.pair_counts(rows, ["x", "y"], "label", min_count=8).collect()
+    assert sorted(row[2:5] for row in counted) == sorted(
+        (*cell, size) for cell, size in sizes.items() if size >= 8
+    )
