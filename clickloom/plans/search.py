@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickloom.errors import SettingError
 from clickloom.evaluation.metrics import quality
 from clickloom.models.base import require_both_labels
-from clickloom.models.mllib import SparseLogisticModel, click_probability
+from clickloom.models.mllib import SparseLogisticModel, click_probability, is_large
 from clickloom.operators.concurrency import together
 from clickloom.operators.counts import label_totals
 from clickloom.operators.sampling import FIT, VALIDATION, subset
@@ -84,9 +84,13 @@ def _try_fold(
     fit_rows, clicks = label_totals(subset(rows, FIT))
     require_both_labels(fit_rows, clicks)
     model = replace(model, preprocessor=model.preprocessor.fit(subset(rows, FIT)))
-    examples = model.examples(rows)
-    fits = (partial(model.with_penalty(c).train, subset(examples, FIT)) for c in penalties)
-    fitted = together(rows.sparkSession, *fits)
+    if is_large(fit_rows):
+        fitted = model.train_together(subset(rows, FIT), penalties)
+        examples = model.examples(subset(rows, VALIDATION))
+    else:
+        examples = model.examples(rows)
+        fits = (partial(model.with_penalty(c).train, subset(examples, FIT)) for c in penalties)
+        fitted = together(rows.sparkSession, *fits)
     scores = (
         candidate.classifier.transform(subset(examples, VALIDATION)).select(
             F.lit(number).alias("setting_no"), "label", click_probability().alias("score")
