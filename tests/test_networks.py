@@ -249,3 +249,13 @@ def test_an_adam_step_works_in_place_and_spares_tensors_without_a_gradient():
     assert peak < state[0].nbytes / 10
     for name, tensor in shards.as_tensors(state[0], shapes).items():
         np.testing.assert_allclose(tensor, 0.998 if name in gradients else 1, rtol=1e-6)
+
+
+def test_fitting_many_blocks_collects_only_each_epochs_states(toy_rows, tmp_path, monkeypatch):
+    model = preset("deepfm", TOY, epochs=2, hidden=(4,), workers=2, sync_batches=2)
+    collected, to_arrow = [], type(toy_rows).toArrow
+    monkeypatch.setattr(
+        type(toy_rows), "toArrow", lambda rows: collected.extend(rows.columns) or to_arrow(rows)
+    )
+    fitted = replace(model, progress_root=str(tmp_path)).fit(toy_rows)
+    assert len(fitted.history) == collected.count("state") == 2
