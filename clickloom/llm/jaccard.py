@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from clickloom.errors import SettingError
 from clickloom.llm import columnar
-from clickloom.llm.corpus import KEY, Store, keyed_rows, workspace
+from clickloom.llm.corpus import KEY, Store, keyed_rows, small_batches, workspace
 from clickloom.llm.linking import (
     Side,
     Tile,
@@ -89,7 +89,7 @@ def _link(docs: DataFrame, size: int, threshold: float, search: Search) -> DataF
     if size < 1 or not 0 < threshold <= 1:
         raise SettingError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
-    with workspace(docs.sparkSession, "jaccard") as store:
+    with small_batches(docs.sparkSession), workspace(docs.sparkSession, "jaccard") as store:
         sets = _shingle_sets(docs, size, share, store)
         nodes = store(distinct_nodes(sets, "n_shingles", "signature", "shared"))
         rows = sets.select("identity", "n_shingles", "fingerprint")
@@ -175,7 +175,9 @@ def _grouped(nodes: DataFrame, share: Fraction) -> DataFrame:
 def _tally(groups: DataFrame, pairs: DataFrame, share: Fraction) -> DataFrame:
     settled = (F.col("family") > NO_FAMILY) | (F.col("family") == COMPARED_ALREADY)
     blocks = groups.select("block", "members", "shingles", "cells", settled.alias("settled"))
-    return tally_links(blocks, pairs, partial(_compare_groups, share=share))
+    tallies = tally_links(blocks, pairs, partial(_compare_groups, share=share))
+    # A comparing task finds few rows, and each would otherwise store them in a file of its own.
+    return tallies.hint("rebalance", "node")
 
 
 def _shingle_sets(docs: DataFrame, size: int, share: Fraction, store: Store) -> DataFrame:

@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data
-folder. All but the last return the columns they were given.
+folder. All but the last return the columns they were given. A stage's result is lazy, so it leaves
+the session with batches that suit long texts; ``run`` takes those settings back when it ends.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm.corpus import read_documents, store_table
+from clickloom.llm.corpus import limit_batches, read_documents, small_batches, store_table
 from clickloom.llm.credentials import redact_secrets
 from clickloom.llm.jaccard import drop_near_duplicates
 from clickloom.llm.packing import pack_documents
@@ -28,26 +29,31 @@ from clickloom.sources.storage import scratch_folder
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are not prose, and documents that are null, short or mostly such."""
+    limit_batches(spark)
     return clean_documents(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their 5-word shingles."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every later copy of a passage of 100 bytes or more. All rows stay."""
+    limit_batches(spark)
     return remove_repeats(docs, min_bytes=100)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace keys, tokens and passwords by a marker. All rows stay."""
+    limit_batches(spark)
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place all tokens in sequences of 2,048: a row per piece, with its ids and their checksum."""
+    limit_batches(spark)
     pieces = pack_documents(docs, vocabulary_path(BYTE_VOCABULARY), END_ID, capacity=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -67,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     The stages' tables are published as one run of ``output``, by default in the shared folder.
     """
     rows = read_documents(spark, sf_dir)
-    with publish(spark, output or scratch_folder(spark, "corpus")) as folder:
+    with small_batches(spark), publish(spark, output or scratch_folder(spark, "corpus")) as folder:
         for name, stage in STAGES:
             rows = store_table(stage(spark, rows, sf_dir), f"{folder}/{name}")
     return rows
